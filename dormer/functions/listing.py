@@ -1,12 +1,11 @@
 """What the business rules say about one listing: its type, its bands and what is plausible."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dormer import rules
-from dormer.functions.text import first_match, lowered, recode, uppered
+from dormer.functions.constants import mapped
+from dormer.functions.text import first_match, lowered, non_empty, recode, uppered
 
 
 def standard_type(raw_type: Column | str) -> Column:
@@ -15,6 +14,11 @@ def standard_type(raw_type: Column | str) -> Column:
     return F.coalesce(recode(name, rules.PROPERTY_TYPE_ALIASES), name)
 
 
+def place_columns() -> dict[str, Column]:
+    """A raw row's city and neighborhood as they are compared; each is null if it is blank."""
+    return {"city": non_empty(F.trim("city")), "neighborhood": non_empty(lowered("neighborhood"))}
+
+
 def year_range(year_built: Column) -> Column:
     """The construction period; an unknown year counts as the earliest period."""
     periods = ((year_built >= first, name) for name, first in rules.YEAR_RANGES.items())
@@ -27,26 +31,24 @@ def surface_range(surface: Column) -> Column:
     return first_match(bands).otherwise(rules.SMALLEST_SURFACE_BAND)
 
 
-def smallest_surface(property_type: Column) -> Column:
+def smallest_surface(property_type: Column | str) -> Column:
     """The type's lowest plausible surface; null for a type without a range."""
-    return _per_type(property_type, {name: low for name, (low, _) in rules.SURFACE_RANGES.items()})
+    lows = {name: low for name, (low, _) in rules.SURFACE_RANGES.items()}
+    return mapped(property_type, lows, "double")
 
 
-def largest_surface(property_type: Column) -> Column:
+def largest_surface(property_type: Column | str) -> Column:
     """The type's highest plausible surface; null for a type without a range."""
-    return _per_type(property_type, {name: high for name, (_, high) in rules.SURFACE_RANGES.items()})
+    highs = {name: high for name, (_, high) in rules.SURFACE_RANGES.items()}
+    return mapped(property_type, highs, "double")
 
 
-def room_limit(property_type: Column) -> Column:
+def room_limit(property_type: Column | str) -> Column:
     """The type's highest plausible room count; null for a type without a limit."""
-    return _per_type(property_type, rules.ROOM_LIMITS)
-
+    return mapped(property_type, rules.ROOM_LIMITS, "double")
 
-def _per_type(property_type: Column, limits: Mapping[str, int]) -> Column:
-    return first_match((property_type == name, limit) for name, limit in limits.items())
 
-
-def plausible_surface(surface: Column, property_type: Column) -> Column:
+def plausible_surface(surface: Column, property_type: Column | str) -> Column:
     """The surface, or null if it stands for 'unknown' or lies outside its type's range."""
     rejected = (
         (surface == rules.UNKNOWN_SURFACE)
@@ -56,11 +58,16 @@ def plausible_surface(surface: Column, property_type: Column) -> Column:
     return F.when(rejected, None).otherwise(surface)
 
 
-def plausible_rooms(rooms: Column, property_type: Column) -> Column:
+def plausible_rooms(rooms: Column, property_type: Column | str) -> Column:
     """The room count, or null if it exceeds its type's limit."""
     return F.when(rooms > room_limit(property_type), None).otherwise(rooms)
 
 
+def stated_condition(raw_condition: Column | str) -> Column:
+    """The condition with each word capitalised; null if it is blank."""
+    return F.initcap(non_empty(F.trim(raw_condition)))
+
+
 def parking_answer(raw_parking: Column | str) -> Column:
     """'YES' or 'NO'; null for any answer that means neither."""
     return recode(lowered(raw_parking), rules.PARKING_ANSWERS)
@@ -68,14 +75,12 @@ def parking_answer(raw_parking: Column | str) -> Column:
 
 def rating_letter(raw_rating: Column | str) -> Column:
     """The energy class from A to G; null for anything else."""
-    rating = uppered(raw_rating)
-    return F.when(rating.isin(*rules.ENERGY_RATINGS), rating)
+    return recode(uppered(raw_rating), {letter: [letter] for letter in rules.ENERGY_RATINGS})
 
 
 def stated_rating(raw_rating: Column | str) -> Column:
     """Whatever rating the source stated, on the scale or not; null if it stated none."""
-    rating = uppered(raw_rating)
-    return F.when(~rating.isin("", rules.UNKNOWN_RATING), rating)
+    return F.nullif(F.upper(non_empty(F.trim(raw_rating))), F.lit(rules.UNKNOWN_RATING))
 
 
 def property_age(year_built: Column, year: int) -> Column:

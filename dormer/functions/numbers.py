@@ -1,12 +1,9 @@
-"""Bins, UTC days and constant arrays."""
-
-import json
-from collections.abc import Iterable
+"""Bins, limits and UTC days."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
+_MICROSECONDS_PER_DAY = 86_400_000_000
 
 
 def bin_start(value: Column, width: int) -> Column:
@@ -14,11 +11,17 @@ def bin_start(value: Column, width: int) -> Column:
     return F.try_multiply(F.floor(value / width), F.lit(width))
 
 
-def utc_day(timestamp: Column | str) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+def within(value: Column, low: float, high: float) -> Column:
+    """The value, or null if it lies outside the range, both ends included."""
+    return F.when(value.between(low, high), value)
+
 
+def clamped(value: Column, low: Column, high: Column) -> Column:
+    """The value moved into the range; a null limit does not limit."""
+    return F.least(F.greatest(value, low), high)
 
-def constant_array(values: Iterable[float], element_type: str) -> Column:
-    """An array literal, sent to the JVM in one call instead of one call per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+def utc_day(timestamp: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(timestamp) / _MICROSECONDS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))

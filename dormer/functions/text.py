@@ -1,10 +1,23 @@
 """Text standardisation. Trimming removes spaces only; tabs and no-break spaces are content."""
 
+import unicodedata
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dormer.functions.constants import mapped
+
+# Every lower-case Latin letter that Unicode composes from a plain letter and accents.
+_PLAIN_LETTERS = {
+    letter: plain
+    for letter in map(chr, [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)])
+    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]) != letter
+}
+
+# UTF-8 that was decoded as Latin-1: ASCII mixed with pairs of a lead and a continuation byte.
+_MISREAD_UTF8 = r"\A[\x00-\x7F]*+(?:[\xC2-\xDF][\x80-\xBF][\x00-\x7F]*+)++\z"
+
 
 def lowered(text: Column | str) -> Column:
     """The text trimmed and in lower case."""
@@ -16,7 +29,7 @@ def uppered(text: Column | str) -> Column:
     return F.upper(F.trim(text))
 
 
-def non_empty(text: Column) -> Column:
+def non_empty(text: Column | str) -> Column:
     """The text, or null where it is empty."""
     return F.nullif(text, F.lit(""))
 
@@ -35,6 +48,21 @@ def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     return chain
 
 
-def recode(text: Column, spellings: Mapping[str, Iterable[str]]) -> Column:
+def recode(text: Column | str, spellings: Mapping[str, Iterable[str]]) -> Column:
     """The key of `spellings` under which the text is listed; null if it is not listed."""
-    return first_match((text.isin(*listed), name) for name, listed in spellings.items())
+    names = {spelling: name for name, listed in spellings.items() for spelling in listed}
+    return mapped(text, names, "string")
+
+
+def tidied(text: Column) -> Column:
+    """The text with a wrong Latin-1 decoding undone and any white space made single spaces."""
+    reread = F.decode(F.encode(text, "ISO-8859-1"), "UTF-8")
+    repaired = F.when(text.rlike(_MISREAD_UTF8), reread).otherwise(text)
+    return F.trim(F.regexp_replace(repaired, r"[\s\p{Z}\p{Cf}]+", " "))
+
+
+def match_key(name: Column) -> Column:
+    """A name without case, accents or punctuation, so that equal keys mean the same name."""
+    unmarked = F.regexp_replace(F.lower(name), r"\p{InCombiningDiacriticalMarks}+", "")
+    plain = F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.trim(F.regexp_replace(F.replace(plain, F.lit("ß"), F.lit("ss")), r"[ \p{P}]+", " "))

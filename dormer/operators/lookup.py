@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormer.operators.sizing import is_small
@@ -50,16 +50,28 @@ def lookup(
     return joined.drop("_salt")
 
 
+def lookup_where(
+    needed: Column, rows: DataFrame, table: DataFrame, on: Sequence[str], *, profile: DataFrame
+) -> DataFrame:
+    """A left `lookup` whose answer only matters where `needed`, which must never be null.
+
+    If the table is too large to broadcast, the other rows skip the shuffle and get nulls.
+    """
+    if is_small(table):
+        return lookup(rows, table, on)
+    answered = lookup(rows.where(needed), table, on, profile=profile.where(needed))
+    return answered.unionByName(rows.where(~needed), allowMissingColumns=True)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:
     """An equi-join by column names that keeps the left side's columns first and in order."""
     renamed = {name: f"_right_{name}" for name in on}
-    matches = [
-        F.col(name).eqNullSafe(F.col(other)) if null_safe else F.col(name) == F.col(other)
-        for name, other in renamed.items()
-    ]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    equals = "<=>" if null_safe else "="
+    matches = " AND ".join(f"`{name}` {equals} `{other}`" for name, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(matches), how)
+    return joined.drop(*renamed.values())
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -67,6 +79,6 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(*on).sample(_PROFILE_FRACTION, seed=0).groupBy(*on).count()
     fair_shares = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
-    hot = counts.withColumn("_shares", fair_shares).where(F.col("_shares") > 1)
+    hot = counts.withColumn("_shares", fair_shares).where("_shares > 1")
     pieces = F.ceil(F.col("_shares") * _PIECES_PER_TASK).cast("int")
     return materialize(hot.select(*on, pieces.alias("_pieces")))

@@ -10,22 +10,21 @@ from dormer.operators.ordering import in_slices
 from dormer.operators.sizing import is_small
 
 
-def medians(rows: DataFrame, by: Sequence[str], value: Column | str) -> DataFrame:
+def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group with a non-null value: `by`, the `count` of its values and their `median`.
 
     With an even count the median is the mean of the two middle values. Equal values are counted
     before the shuffle. Spark's own median keeps a group's distinct values in one task, so it only
     gets a histogram that is known to be small.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    values = rows.select(*by, value.cast("double").alias("value")).where("value IS NOT NULL")
+    values = rows.selectExpr(*by, f"double(`{value}`) AS value").where("value IS NOT NULL")
     histogram = values.groupBy(*by, "value").count()
     if not is_small(histogram):
         histogram = in_slices(histogram, [*by, "value"])
         if not is_small(histogram):
             return _medians_of_slices(histogram, by)
     return histogram.groupBy(*by).agg(
-        F.sum("count").alias("count"), F.percentile("value", 0.5, F.col("count")).alias("median")
+        F.expr("sum(count) AS count"), F.expr("percentile(value, 0.5, count) AS median")
     )
 
 
@@ -33,25 +32,23 @@ def _medians_of_slices(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """Find the one or two slices that hold a group's middle, then walk through only those."""
     slices = histogram.groupBy(*by, "slice").agg(F.sum("count").alias("in_slice"))
     group = Window.partitionBy(*by)
-    slices = slices.select(
-        "*",
-        F.sum("in_slice").over(group).alias("total"),
-        (F.sum("in_slice").over(group.orderBy("slice")) - F.col("in_slice")).alias("before_slice"),
+    slices = slices.withColumns(
+        {
+            "total": F.sum("in_slice").over(group),
+            "before_slice": F.sum("in_slice").over(group.orderBy("slice")) - F.col("in_slice"),
+        }
     )
-    middle_slices = slices.where(_holds_middle(F.col("before_slice"), F.col("in_slice")))
+    middle_slices = slices.where(_holds_middle("before_slice", "in_slice"))
 
     candidates = join_on(histogram, middle_slices, [*by, "slice"], "inner", null_safe=True)
     up_to_here = F.sum("count").over(Window.partitionBy(*by, "slice").orderBy("row_in_slice"))
-    candidates = candidates.withColumn(
-        "before", F.col("before_slice") + up_to_here - F.col("count")
-    )
-    middle = candidates.where(_holds_middle(F.col("before"), F.col("count")))
+    before = F.col("before_slice") + up_to_here - F.col("count")
+    middle = candidates.withColumn("before", before).where(_holds_middle("before", "count"))
     return middle.groupBy(*by).agg(
-        F.max("total").alias("count"), (F.min("value") / 2 + F.max("value") / 2).alias("median")
+        F.expr("max(total) AS count"), F.expr("min(value) / 2 + max(value) / 2 AS median")
     )
 
 
-def _holds_middle(before: Column, size: Column) -> Column:
+def _holds_middle(before: str, size: str) -> Column:
     """Whether `size` values that follow `before` others include a middle one of `total`."""
-    total = F.col("total")
-    return (2 * before <= total) & (2 * (before + size) >= total)
+    return F.expr(f"2 * {before} <= total AND 2 * ({before} + {size}) >= total")

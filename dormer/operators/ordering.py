@@ -1,4 +1,4 @@
-"""Positions in a total order, without sorting a table in one task."""
+"""Positions in a total order, without sorting a large table in one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dormer.functions.numbers import constant_array
+from dormer.functions.constants import constant
+from dormer.operators.sizing import is_small
 from dormer.sources.scratch import materialize
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
@@ -16,8 +17,9 @@ _ROW_BITS = 33
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows that are distinct in `order` into consecutive slices of similar size.
 
-    Adds `slice` and `row_in_slice` (from 0); the order is ascending with nulls last. Spark draws
-    the slice borders from a sample, so the result is stored to make every reader see the same.
+    Adds `slice` and `row_in_slice`, both from 0 without gaps; the order is ascending with nulls
+    last. Spark draws the slice borders from a sample of the rows, so the result is stored to make
+    every reader see the same.
     """
     ascending = [F.asc_nulls_last(name) for name in order]
     ordered = rows.repartitionByRange(*ascending).sortWithinPartitions(*ascending)
@@ -29,10 +31,14 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number distinct rows without gaps, in ascending `order` with nulls last."""
+    if is_small(rows):
+        ordered = rows.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order))
+        return ordered.select((F.monotonically_increasing_id() + first).alias(name), "*")
+
     sliced = in_slices(rows, order)
     # One count per shuffle partition is all that leaves the cluster.
     sizes = dict(sliced.groupBy("slice").count().collect())
     slices = range(max(sizes, default=0))
-    starts = accumulate((sizes.get(index, 0) for index in slices), initial=first)
-    number = F.get(constant_array(starts, "bigint"), "slice") + F.col("row_in_slice")
+    starts = list(accumulate((sizes.get(index, 0) for index in slices), initial=first))
+    number = F.get(constant(starts, "array<bigint>"), "slice") + F.col("row_in_slice")
     return sliced.select(number.alias(name), *rows.columns)

@@ -1,18 +1,22 @@
 """Many group statistics at once, with one narrow scan for each kind of statistic."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from enum import Enum
-from functools import reduce
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dormer.functions.text import first_match
+from dormer.functions.constants import mapped
 from dormer.operators.medians import medians
+from dormer.operators.modes import modes
+from dormer.operators.stacking import union_all
+from dormer.sources.scratch import materialize_parts
 
+type Grouping = tuple[str, ...]
 
-class Kind(Enum):
+
+class Kind(StrEnum):
     MEAN = "mean"
     MEDIAN = "median"
     MODE = "mode"
@@ -25,80 +29,63 @@ class Statistic:
     name: str
     kind: Kind
     value: Column
-    by: tuple[str, ...] = ()
+    by: Grouping = ()
 
 
-def modes(rows: DataFrame, by: Sequence[str], value: Column | str) -> DataFrame:
-    """Per group with a non-null value: `by`, `mode`, `votes`, `total_votes` and `tied`.
+def group_statistics(rows: DataFrame, statistics: Sequence[Statistic]) -> dict[Grouping, DataFrame]:
+    """For each grouping, a table of its group columns and one column per statistic.
 
-    Ties go to the smallest value. Both steps are aggregates that combine before their shuffle,
-    so a group may have any number of rows and of distinct values.
-    """
-    value = F.col(value) if isinstance(value, str) else value
-    ballots = rows.select(*by, value.alias("mode")).where("mode IS NOT NULL")
-    votes = F.col("count")
-    ends = (
-        ballots.groupBy(*by, "mode")
-        .count()
-        .groupBy(*by)
-        .agg(
-            F.min(F.struct((-votes).alias("rank"), "mode")).alias("first"),
-            F.max(F.struct(votes.alias("votes"), "mode")).alias("last"),
-            F.sum(votes).alias("total_votes"),
-        )
-    )
-    tied = F.col("first.mode") != F.col("last.mode")
-    return ends.select(*by, "first.mode", "last.votes", "total_votes", tied.alias("tied"))
-
-
-def group_statistics(rows: DataFrame, statistics: Sequence[Statistic]) -> DataFrame:
-    """All statistics in one table, with one column for each; `for_grouping` picks it apart.
-
-    Null values are skipped, and null is a group like any other.
+    Null values are skipped, and null is a group like any other. Tables of several groupings come
+    from one shared computation, which is run at once and stored so that it is not repeated.
     """
+    groupings = list(dict.fromkeys(statistic.by for statistic in statistics))
+    columns = [[*by, *(s.name for s in statistics if s.by == by)] for by in groupings]
+    if not statistics:
+        return {}
+    if len(statistics) == 1:
+        (only,) = statistics
+        table = _compute(only.kind, rows.withColumn("value", only.value), only.by)
+        return {only.by: table.withColumnRenamed(only.kind.value, only.name)}
+
+    table = _side_by_side(rows, statistics, groupings)
+    parts = [table] if len(groupings) == 1 else materialize_parts(table, "part", len(groupings))
+    return {by: part.select(*names) for by, part, names in zip(groupings, parts, columns)}
+
+
+def _side_by_side(
+    rows: DataFrame, statistics: Sequence[Statistic], groupings: list[Grouping]
+) -> DataFrame:
+    """One row per group and one column per statistic; `part` is the number of the grouping."""
     results = []
-    for kind, compute in _COMPUTATIONS.items():
-        alike = [statistic for statistic in statistics if statistic.kind is kind]
-        if alike:
-            results.append(compute(_stacked(rows, alike), ["statistic", *_group_columns(alike)]))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), results)
-
-    is_named = {s.name: F.col("statistic") == s.name for s in statistics}
-    grouping = first_match((is_named[s.name], _label(s.by)) for s in statistics)
-    return stacked.groupBy(grouping.alias("grouping"), *_group_columns(statistics)).agg(
-        *(F.max(F.when(is_named[s.name], F.col(s.kind.value))).alias(s.name) for s in statistics)
-    )
-
-
-def for_grouping(table: DataFrame, statistics: Iterable[Statistic], by: Sequence[str]) -> DataFrame:
-    """From a `group_statistics` table, the columns `by` and the statistics grouped by them."""
-    names = [statistic.name for statistic in statistics if statistic.by == tuple(by)]
-    return table.where(F.col("grouping") == _label(by)).select(*by, *names)
+    for kind in Kind:
+        if alike := [statistic for statistic in statistics if statistic.kind is kind]:
+            by = ["statistic", *_group_columns(alike)]
+            results.append(_compute(kind, _stacked(rows, alike), by))
+    part = mapped("statistic", {s.name: groupings.index(s.by) for s in statistics}, "int")
+    picks = [f"max({s.kind}) FILTER (WHERE statistic = '{s.name}') AS {s.name}" for s in statistics]
+    stacked = union_all(results).withColumn("part", part)
+    return stacked.groupBy("part", *_group_columns(statistics)).agg(*map(F.expr, picks))
 
 
 def _stacked(rows: DataFrame, statistics: Sequence[Statistic]) -> DataFrame:
     """One row per input row and statistic, with nulls in the group columns it does not use."""
     columns = _group_columns(statistics)
-    values = rows.select(*columns, *(s.value.alias(s.name) for s in statistics))
-    stacked = values.unpivot(columns, [s.name for s in statistics], "statistic", "value")
+    values = {statistic.name: statistic.value for statistic in statistics}
+    stacked = rows.withColumns(values).unpivot(columns, list(values), "statistic", "value")
+    keys = []
     for column in columns:
-        users = [s.name for s in statistics if column in s.by]
-        if len(users) < len(statistics):
-            used = F.col("statistic").isin(*users)
-            stacked = stacked.withColumn(column, F.when(used, F.col(column)))
-    return stacked
+        users = ", ".join(f"'{s.name}'" for s in statistics if column in s.by)
+        keys.append(f"CASE WHEN statistic IN ({users}) THEN {column} END AS {column}")
+    return stacked.selectExpr("statistic", "value", *keys)
 
 
-def _group_columns(statistics: Iterable[Statistic]) -> list[str]:
-    return list(dict.fromkeys(column for statistic in statistics for column in statistic.by))
-
-
-def _label(by: Sequence[str]) -> str:
-    return ",".join(by)
+def _compute(kind: Kind, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`by` and the statistic of the column `value`, named after its kind."""
+    if kind is Kind.MEAN:
+        return rows.groupBy(*by).agg(F.expr("avg(value) AS mean"))
+    operator = medians if kind is Kind.MEDIAN else modes
+    return operator(rows, by, "value").select(*by, kind.value)
 
 
-_COMPUTATIONS: dict[Kind, Callable[[DataFrame, list[str]], DataFrame]] = {
-    Kind.MEAN: lambda stacked, by: stacked.groupBy(*by).agg(F.avg("value").alias("mean")),
-    Kind.MEDIAN: lambda stacked, by: medians(stacked, by, "value").select(*by, "median"),
-    Kind.MODE: lambda stacked, by: modes(stacked, by, "value").select(*by, "mode"),
-}
+def _group_columns(statistics: Iterable[Statistic]) -> list[str]:
+    return list(dict.fromkeys(column for statistic in statistics for column in statistic.by))

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from dormer import schemas
 from dormer.functions.text import is_blank
+from dormer.operators.lookup import lookup
 
-CSV_OPTIONS = {
+_LINE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "corrupt_line",
     "encoding": "UTF-8",
@@ -20,73 +20,72 @@ CSV_OPTIONS = {
     "maxColumns": "262144",
 }
 
-_DELIVERY_COLUMNS = [
-    StructField("file_name", StringType()),
-    StructField("received_at", TimestampType()),
-]
+_FILE_OPTIONS = {**_LINE_OPTIONS, "header": "true", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The folder in which deliveries arrive. Every file starts with a header line.
+    """The folder under which deliveries arrive. Every file starts with a header line.
 
-    By default each file is one delivery, received when it was last modified. With `partitioned`,
-    a delivery is a folder `file_name=<name>/received_at=<time>/` of any number of files, which is
-    how a cluster writes an export too large for one file.
-
-    The readers return the 16 delivered fields, corrupt_line, file_name and received_at.
+    A file is one delivery, named as the file and received when it was last modified. An upload
+    service may instead store a delivery in pieces, in subfolders with names of its own. For those,
+    `register` gives each `subfolder`'s real `file_name` and `received_at`.
     """
 
     folder: str
-    partitioned: bool = False
+    register: DataFrame | None = None
 
     def files(self, spark: SparkSession) -> DataFrame:
-        """The path of every file that has arrived; no file is opened."""
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", self.partitioned)
+        """The `path` of every file that has arrived; no file is opened."""
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return listing.load(self.folder).select("path")
 
-    def read(self, spark: SparkSession, paths: Sequence[str] | None = None) -> DataFrame:
-        """The lines of the given files, or of all files."""
-        reader = spark.read.schema(self._schema).options(header=True, **CSV_OPTIONS)
-        if paths is None:
-            return self._with_origin(reader.csv(self.folder))
+    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The lines of the given files, to be passed to `with_origin`."""
         literal_paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
-        return self._with_origin(reader.option("basePath", self.folder).csv(literal_paths))
+        reader = spark.read.schema(schemas.DELIVERED_LINE).options(**_FILE_OPTIONS)
+        return _with_source_file(reader.csv(literal_paths))
 
     def stream(self, spark: SparkSession, **source_options: str) -> DataFrame:
-        """The lines of files as they arrive."""
-        reader = spark.readStream.schema(self._schema)
-        reader = reader.options(header=True, **CSV_OPTIONS, **source_options)
-        return self._with_origin(reader.csv(self.folder))
-
-    @property
-    def _schema(self) -> StructType:
-        origin = _DELIVERY_COLUMNS if self.partitioned else []
-        return StructType(schemas.DELIVERED_LINE.fields + origin)
-
-    def _with_origin(self, parsed: DataFrame) -> DataFrame:
-        if not self.partitioned:
-            # Spark reports file names in their URL form, where '+' stands for itself.
-            encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-            parsed = parsed.select(
-                "*",
-                F.url_decode(encoded).alias("file_name"),
-                F.col("_metadata.file_modification_time").alias("received_at"),
-            )
-        return _without_partial_fields(parsed)
+        """The lines of files as they arrive; each batch is to be passed to `with_origin`."""
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        options = {**_FILE_OPTIONS, "maxFileAge": "36500d", **source_options}
+        reader = spark.readStream.schema(schemas.DELIVERED_LINE).options(**options)
+        return _with_source_file(reader.csv(self.folder))
+
+    def with_origin(self, lines: DataFrame) -> DataFrame:
+        """The lines as the 16 delivered fields, corrupt_line, file_name and received_at."""
+        # Spark reports paths in their URL form, where '+' stands for itself.
+        path = F.url_decode(F.replace("source_path", F.lit("+"), F.lit("%2B")))
+        origin = {"file_name": F.substring_index(path, "/", -1), "received_at": F.col("modified_at")}
+        if self.register is not None:
+            subfolder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+            lines = lookup(lines.withColumn("subfolder", subfolder), self.register, ["subfolder"])
+            origin = {name: F.coalesce(name, value) for name, value in origin.items()}
+        return lines.withColumns(origin).select(*schemas.DELIVERED_LINE.names, *origin)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Read deliveries that are stored as a table of lines, with the same result as from files."""
-    data_lines = lines.where((F.col("line_no") != 1) & ~is_blank("line"))
-    fields = F.from_csv("line", schemas.DELIVERED_LINE.toDDL(), CSV_OPTIONS)
+    data_lines = lines.where("line_no != 1").where(~is_blank("line"))
+    fields = F.from_csv("line", schemas.DELIVERED_LINE.toDDL(), _LINE_OPTIONS)
     # A generator is evaluated once per row, however many fields later filters refer to.
     parsed = data_lines.select(F.inline(F.array(fields)), "file_name", "received_at")
-    return _without_partial_fields(parsed)
+    return _without_partial_fields(parsed, "file_name", "received_at")
+
+
+def _with_source_file(parsed: DataFrame) -> DataFrame:
+    return _without_partial_fields(
+        parsed,
+        "_metadata.file_path AS source_path",
+        "_metadata.file_modification_time AS modified_at",
+    )
 
 
-def _without_partial_fields(parsed: DataFrame) -> DataFrame:
+def _without_partial_fields(parsed: DataFrame, *others: str) -> DataFrame:
     """Blank what the parser salvaged from malformed lines, since fields may have shifted."""
-    well_formed = F.col("corrupt_line").isNull()
-    fields = {name: F.when(well_formed, F.col(name)) for name in schemas.DELIVERED_FIELDS}
-    return parsed.withColumns(fields)
+    fields = (
+        f"CASE WHEN corrupt_line IS NULL THEN {name} END AS {name}"
+        for name in schemas.DELIVERED_FIELDS
+    )
+    return parsed.selectExpr(*fields, "corrupt_line", *others)

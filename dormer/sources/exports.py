@@ -16,6 +16,7 @@ EXPORTED_SCHEMAS = {
 
 
 def export_path(data_dir: str, table: str) -> str:
+    """Where an export keeps the table."""
     return f"{data_dir}/{table}.parquet"
 
 

@@ -1,11 +1,11 @@
-"""Small JSON files on whichever file system Spark is configured for."""
+"""Folders and small JSON files on whichever file system Spark is configured for."""
 
 import json
 import uuid
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -14,6 +14,17 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def write_parts(rows: DataFrame, column: str, parts: int, path: str) -> list[list[str]]:
+    """Write rows in one pass, split by a column that holds a number below `parts`.
+
+    Returns for each number the name of its subfolder, or no name if it has no rows.
+    """
+    rows.write.partitionBy(column).parquet(path)
+    file_system, location = hadoop_path(rows.sparkSession, path)
+    names = [f"{column}={number}" for number in range(parts)]
+    return [[name] if file_system.exists(location.suffix(f"/{name}")) else [] for name in names]
+
+
 class JsonFolder:
     """A folder of write-once JSON documents, each of which appears whole or not at all."""
 

@@ -12,18 +12,21 @@ removing them is left to the storage's retention policy. A layer has one writer
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dormer.sources.files import JsonFolder
+from dormer.sources.files import JsonFolder, write_parts
+
+# Folders inside the layer are listed relative to it, so that the layer can be copied elsewhere.
+_INSIDE = "<layer>"
 
 
 class Snapshot:
-    """The tables of a layer as of one release."""
+    """The tables of a layer as of one release, and the `marks` that jobs published with them."""
 
     def __init__(self, layer: "Layer", number: int, contents: dict[str, Any]) -> None:
         self.layer = layer
@@ -33,9 +36,7 @@ class Snapshot:
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table; none if the layer has no such table."""
-        folders = self.tables[table]["folders"] if table in self.tables else []
-        return [folder.replace("./", f"{self.layer.root}/", 1) if folder.startswith("./") else folder
-                for folder in folders]
+        return [folder.replace(_INSIDE, self.layer.root, 1) for folder in self._listed(table)]
 
     def read(self, table: str, missing: StructType | None = None) -> DataFrame:
         """The table's rows. With `missing`, a table not yet written is empty, with that schema."""
@@ -47,6 +48,9 @@ class Snapshot:
             raise LookupError(f"no table {table} has been published in {self.layer.root}")
         return self.layer.spark.read.schema(schema).parquet(*self.folders(table))
 
+    def _listed(self, table: str) -> list[str]:
+        return self.tables[table]["folders"] if table in self.tables else []
+
 
 class Release(Snapshot):
     """The next release while it is being written. It reads its own changes; nobody else does."""
@@ -56,6 +60,19 @@ class Release(Snapshot):
         self._list(table, rows.schema, [self.layer.write_folder(table, rows)])
         return self.read(table)
 
+    def replace_split(
+        self, tables: Mapping[str, Sequence[str]], rows: DataFrame, column: str
+    ) -> None:
+        """Replace several tables, each with the given columns, in one pass over `rows`.
+
+        `column` holds the position in `tables` of the table that a row goes to.
+        """
+        folder = _new_folder(next(iter(tables)))
+        parts = write_parts(rows, column, len(tables), f"{self.layer.root}/{folder}")
+        for (table, columns), names in zip(tables.items(), parts):
+            folders = [f"{_INSIDE}/{folder}/{name}" for name in names]
+            self._list(table, rows.select(*columns).schema, folders)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table without rewriting it and return the added rows as stored."""
         self._check_columns(table, rows.schema)
@@ -65,13 +82,8 @@ class Release(Snapshot):
     def adopt(self, table: str, folder: str, schema: StructType) -> None:
         """Add existing Parquet data to the table where it lies, without copying it."""
         self._check_columns(table, schema)
-        folders = self.tables[table]["folders"] if table in self.tables else []
-        if folder not in folders:
-            self._list(table, schema, [*folders, folder])
-
-    def clear(self, table: str, schema: StructType) -> None:
-        """Make the table empty."""
-        self._list(table, schema, [])
+        if folder not in self._listed(table):
+            self._list(table, schema, [*self._listed(table), folder])
 
     def _list(self, table: str, schema: StructType, folders: list[str]) -> None:
         self.tables[table] = {"schema": schema.jsonValue(), "folders": folders}
@@ -96,8 +108,9 @@ class Layer:
         if number is None:
             last = self._releases.last_name()
             number = int(last.removesuffix(".json")) if last else 0
-        contents = self._releases.read(_file_name(number)) if number else {"tables": {}, "marks": {}}
-        return Snapshot(self, number, contents)
+        if number == 0:
+            return Snapshot(self, 0, {"tables": {}, "marks": {}})
+        return Snapshot(self, number, self._releases.read(_file_name(number)))
 
     def read(self, table: str, missing: StructType | None = None) -> DataFrame:
         """The table as of the latest release."""
@@ -119,10 +132,14 @@ class Layer:
             return release.replace(table, rows)
 
     def write_folder(self, table: str, rows: DataFrame) -> str:
-        """Write rows to a new, unpublished folder and return its path relative to the layer."""
-        folder = f"{table}/{uuid.uuid4().hex}"
+        """Write rows to a new, unpublished folder and return it as a release lists it."""
+        folder = _new_folder(table)
         rows.write.parquet(f"{self.root}/{folder}")
-        return f"./{folder}"
+        return f"{_INSIDE}/{folder}"
+
+
+def _new_folder(table: str) -> str:
+    return f"{table}/{uuid.uuid4().hex}"
 
 
 def _file_name(number: int) -> str:

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dormer.sources.files import hadoop_path
+from dormer.sources.files import hadoop_path, write_parts
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,6 +30,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_parts(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """Compute the rows once and store them as one table for each number below `parts`."""
+    path = scratch_path(rows.sparkSession, "tables")
+    reader = rows.sparkSession.read.schema(rows.drop(column).schema)
+    return [
+        reader.parquet(*(f"{path}/{name}" for name in names))
+        for names in write_parts(rows, column, parts, path)
+    ]
+
+
 def _own_folder(spark: SparkSession) -> str:
     """The application's own subfolder, which is the only thing this library ever removes."""
     application = spark.sparkContext.applicationId

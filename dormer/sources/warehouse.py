@@ -43,6 +43,11 @@ class Warehouse:
         return cls.at(spark, scratch_path(spark, "warehouse"))
 
 
+def layer_at(spark: SparkSession, root: str | None) -> Layer:
+    """The layer under `root`; without one, an empty layer that lasts as long as the application."""
+    return Layer(spark, root or scratch_path(spark, "layer"))
+
+
 def register_views(layer: Layer, schema_name: str) -> list[str]:
     """Point the views `<schema_name>.<table>` at the layer's latest release, for SQL clients."""
     spark, snapshot = layer.spark, layer.snapshot()
