@@ -1,10 +1,11 @@
 """Small Python tables as literals in a plan, so that using them needs no join."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def constant(value: Sequence | Mapping, sql_type: str) -> Column:
@@ -15,3 +16,11 @@ def constant(value: Sequence | Mapping, sql_type: str) -> Column:
 def mapped(key: Column | str, table: Mapping[str, object], value_type: str) -> Column:
     """The table's value for the key; null if it has none."""
     return F.try_element_at(constant(table, f"map<string,{value_type}>"), key)
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few rows as a table. Unlike createDataFrame, reading it starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    listed = constant(records, f"array<{schema.simpleString()}>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from dormer import rules
 from dormer.functions.constants import mapped
-from dormer.functions.text import first_match, lowered, non_empty, recode, uppered
+from dormer.functions.text import lowered, non_empty, recode, uppered
 
 
-def standard_type(raw_type: Column | str) -> Column:
+def standard_type(raw_type: str) -> Column:
     """The property type in lower case with aliases resolved; unknown names pass through."""
     name = lowered(raw_type)
     return F.coalesce(recode(name, rules.PROPERTY_TYPE_ALIASES), name)
@@ -19,80 +19,89 @@ def place_columns() -> dict[str, Column]:
     return {"city": non_empty(F.trim("city")), "neighborhood": non_empty(lowered("neighborhood"))}
 
 
-def year_range(year_built: Column) -> Column:
+def year_range(year_built: str) -> Column:
     """The construction period; an unknown year counts as the earliest period."""
-    periods = ((year_built >= first, name) for name, first in rules.YEAR_RANGES.items())
-    return first_match(periods).otherwise(rules.EARLIEST_YEAR_RANGE)
+    cases = (f"WHEN {year_built} >= {low} THEN '{name}'" for name, low in rules.YEAR_RANGES.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE '{rules.EARLIEST_YEAR_RANGE}' END")
 
 
-def surface_range(surface: Column) -> Column:
+def surface_range(surface: str) -> Column:
     """The size band; an unknown surface counts as the smallest band."""
-    bands = ((surface > above, name) for name, above in rules.SURFACE_BANDS.items())
-    return first_match(bands).otherwise(rules.SMALLEST_SURFACE_BAND)
+    cases = (f"WHEN {surface} > {low} THEN '{name}'" for name, low in rules.SURFACE_BANDS.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE '{rules.SMALLEST_SURFACE_BAND}' END")
 
 
-def smallest_surface(property_type: Column | str) -> Column:
+def smallest_surface(property_type: str) -> Column:
     """The type's lowest plausible surface; null for a type without a range."""
     lows = {name: low for name, (low, _) in rules.SURFACE_RANGES.items()}
     return mapped(property_type, lows, "double")
 
 
-def largest_surface(property_type: Column | str) -> Column:
+def largest_surface(property_type: str) -> Column:
     """The type's highest plausible surface; null for a type without a range."""
     highs = {name: high for name, (_, high) in rules.SURFACE_RANGES.items()}
     return mapped(property_type, highs, "double")
 
 
-def room_limit(property_type: Column | str) -> Column:
+def room_limit(property_type: str) -> Column:
     """The type's highest plausible room count; null for a type without a limit."""
     return mapped(property_type, rules.ROOM_LIMITS, "double")
 
 
-def plausible_surface(surface: Column, property_type: Column | str) -> Column:
+def known_surface(surface: str) -> Column:
+    """The surface, or null if it stands for 'unknown'."""
+    return F.expr(f"nullif({surface}, {rules.UNKNOWN_SURFACE})")
+
+
+def counted_surface(surface: str) -> Column:
+    """The surface, or null if it stands for 'unknown' or is too small for any dwelling."""
+    return F.when(F.expr(f"{surface} >= {rules.MIN_COUNTED_SURFACE}"), known_surface(surface))
+
+
+def plausible_surface(surface: str, property_type: str) -> Column:
     """The surface, or null if it stands for 'unknown' or lies outside its type's range."""
-    rejected = (
-        (surface == rules.UNKNOWN_SURFACE)
-        | (surface < smallest_surface(property_type))
-        | (surface > largest_surface(property_type))
-    )
-    return F.when(rejected, None).otherwise(surface)
+    known = known_surface(surface)
+    in_range = known.between(smallest_surface(property_type), largest_surface(property_type))
+    return F.when(F.coalesce(in_range, F.lit(True)), known)
 
 
-def plausible_rooms(rooms: Column, property_type: Column | str) -> Column:
+def plausible_rooms(rooms: str, property_type: str) -> Column:
     """The room count, or null if it exceeds its type's limit."""
-    return F.when(rooms > room_limit(property_type), None).otherwise(rooms)
+    count = F.expr(rooms)
+    return F.when(F.coalesce(count <= room_limit(property_type), F.lit(True)), count)
 
 
-def stated_condition(raw_condition: Column | str) -> Column:
+def stated_condition(raw_condition: str) -> Column:
     """The condition with each word capitalised; null if it is blank."""
     return F.initcap(non_empty(F.trim(raw_condition)))
 
 
-def parking_answer(raw_parking: Column | str) -> Column:
+def parking_answer(raw_parking: str) -> Column:
     """'YES' or 'NO'; null for any answer that means neither."""
     return recode(lowered(raw_parking), rules.PARKING_ANSWERS)
 
 
-def rating_letter(raw_rating: Column | str) -> Column:
+def rating_letter(raw_rating: str) -> Column:
     """The energy class from A to G; null for anything else."""
     return recode(uppered(raw_rating), {letter: [letter] for letter in rules.ENERGY_RATINGS})
 
 
-def stated_rating(raw_rating: Column | str) -> Column:
+def stated_rating(raw_rating: str) -> Column:
     """Whatever rating the source stated, on the scale or not; null if it stated none."""
-    return F.nullif(F.upper(non_empty(F.trim(raw_rating))), F.lit(rules.UNKNOWN_RATING))
+    rating = f"upper(trim({raw_rating}))"
+    return F.expr(f"IF({rating} NOT IN ('', '{rules.UNKNOWN_RATING}'), {rating}, NULL)")
 
 
-def property_age(year_built: Column, year: int) -> Column:
+def property_age(year_built: str, year: int) -> Column:
     """The age of the building in `year`."""
-    return year - year_built
+    return F.expr(f"{year:d} - {year_built}")
 
 
-def exact_price_per_m2(price: Column, surface: Column) -> Column:
+def exact_price_per_m2(price: str, surface: str) -> Column:
     """Price over surface; null unless both are positive."""
-    return F.when((price > 0) & (surface > 0), price / surface)
+    return F.expr(f"IF({price} > 0 AND {surface} > 0, {price} / {surface}, NULL)")
 
 
-def price_per_m2(price: Column, surface: Column) -> Column:
+def price_per_m2(price: str, surface: str) -> Column:
     """Price over surface in euros and cents, halves away from zero."""
     return F.round(exact_price_per_m2(price, surface), 2)

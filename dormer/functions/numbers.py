@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
-def bin_start(value: Column, width: int) -> Column:
+def bin_start(value: str, width: int) -> Column:
     """The largest multiple of `width` not above the value; null if that overflows a bigint."""
-    return F.try_multiply(F.floor(value / width), F.lit(width))
+    if width <= 0:
+        raise ValueError(f"a bin must have a positive width, not {width}")
+    return F.expr(f"try_multiply(floor({value} / {width:d}), {width:d})")
 
 
 def within(value: Column, low: float, high: float) -> Column:
@@ -17,11 +19,12 @@ def within(value: Column, low: float, high: float) -> Column:
 
 
 def clamped(value: Column, low: Column, high: Column) -> Column:
-    """The value moved into the range; a null limit does not limit."""
-    return F.least(F.greatest(value, low), high)
+    """The value moved into the range; a null limit does not limit, and a null value stays null."""
+    return F.when(F.isnotnull(value), F.least(F.greatest(value, low), high))
 
 
-def utc_day(timestamp: Column | str) -> Column:
+def utc_day(timestamp: str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    days = F.floor(F.unix_micros(timestamp) / _MICROSECONDS_PER_DAY)
-    return F.date_from_unix_date(days.cast("int"))
+    micros = f"unix_micros({timestamp})"
+    midnight = f"{micros} - pmod({micros}, {_MICROSECONDS_PER_DAY})"
+    return F.expr(f"date_from_unix_date(int(({midnight}) DIV {_MICROSECONDS_PER_DAY}))")

@@ -1,7 +1,8 @@
 """Strict readers for numbers, prices and dates. Unreadable text gives null and never an error.
 
 Spark's own casts are too forgiving for delivered data: they read '95000d', 'NaN' and text padded
-with tabs as numbers. Every reader here therefore checks the shape of the text first.
+with tabs as numbers. Every reader here therefore checks the shape of the text first. Each takes
+the name of a text column.
 """
 
 import re
@@ -19,43 +20,43 @@ _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9
 # There is no year zero in the calendar, although Spark would accept one.
 _DATE_PARTS = {"YYYY": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "DD": "[0-9]{2}"}
 
+_LARGEST_DOUBLE = sys.float_info.max
 
-def whole_number(text: Column, sql_type: str) -> Column:
+
+def whole_number(text: str, sql_type: str) -> Column:
     """Digits with an optional sign as `sql_type`; null if they do not fit that type."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(sql_type))
+    return F.expr(f"IF({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS {sql_type}), NULL)")
 
 
-def decimal_number(text: Column, at_least: float = -sys.float_info.max) -> Column:
+def decimal_number(text: str, at_least: float = -_LARGEST_DOUBLE) -> Column:
     """A finite decimal number with optional sign and exponent; null if below `at_least`."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & number.between(at_least, sys.float_info.max), number)
+    number = f"try_cast({text} AS double)"
+    in_range = f"{number} >= {at_least}D AND {number} <= {_LARGEST_DOUBLE}D"
+    return F.expr(f"IF({text} RLIKE r'{_DECIMAL_NUMBER}' AND {in_range}, {number}, NULL)")
 
 
-def stated_price(text: Column | str) -> Column:
-    """The number that a price text states, realistic or not."""
-    return decimal_number(_without_currency(text))
+def stated_price(text: str, at_least: float = -_LARGEST_DOUBLE) -> Column:
+    """The number that a price text states, with or without the currency."""
+    return decimal_number(f"replace({text}, '{rules.PRICE_SUFFIX}')", at_least)
 
 
-def valid_price(text: Column | str) -> Column:
+def valid_price(text: str) -> Column:
     """The number that a price text states, if it is a realistic price."""
-    return decimal_number(_without_currency(text), at_least=rules.MIN_PRICE)
-
-
-def _without_currency(text: Column | str) -> Column:
-    return F.replace(text, F.lit(rules.PRICE_SUFFIX))
+    return stated_price(text, at_least=rules.MIN_PRICE)
 
 
-def date_in_format(text: Column, date_format: str) -> Column:
+def date_in_format(text: str, date_format: str) -> Column:
     """The calendar day written exactly in a format made of YYYY, MM, DD and separators.
 
-    The parts are cut out by position and cast, which is several times faster than a pattern
-    parser that raises and catches an exception for every row in another format.
+    The parts are cut out by position and cast, because a pattern parser would raise and catch an
+    exception for every row in another format.
     """
     shape = re.sub("|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], re.escape(date_format))
-    parts = [F.substring(text, date_format.index(part) + 1, len(part)) for part in _DATE_PARTS]
-    return F.when(text.rlike(rf"\A{shape}\z"), F.concat_ws("-", *parts).try_cast("date"))
+    parts = (f"substr({text}, {date_format.index(part) + 1}, {len(part)})" for part in _DATE_PARTS)
+    day = f"try_cast(concat_ws('-', {', '.join(parts)}) AS date)"
+    return F.expr(rf"IF({text} RLIKE r'\A{shape}\z', {day}, NULL)")
 
 
-def listing_date(text: Column) -> Column:
+def listing_date(text: str) -> Column:
     """The day in the first known format that reads the text."""
     return F.coalesce(*(date_in_format(text, name) for name in rules.DATE_FORMATS))

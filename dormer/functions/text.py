@@ -61,7 +61,7 @@ def tidied(text: Column) -> Column:
     return F.trim(F.regexp_replace(repaired, r"[\s\p{Z}\p{Cf}]+", " "))
 
 
-def match_key(name: Column) -> Column:
+def match_key(name: Column | str) -> Column:
     """A name without case, accents or punctuation, so that equal keys mean the same name."""
     unmarked = F.regexp_replace(F.lower(name), r"\p{InCombiningDiacriticalMarks}+", "")
     plain = F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))

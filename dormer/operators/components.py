@@ -1,11 +1,20 @@
 """Connected components of a graph of any size and shape."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormer.operators.lookup import lookup
+from dormer.operators.sizing import measured
 from dormer.sources.scratch import materialize
 
+# How many Arrow batches of edges a task holds at a time: about two million edges by default.
+_BATCHES_IN_MEMORY = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges given as two columns, each linked `node` with the smallest node of its `component`.
@@ -13,25 +22,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every pass moves the ends of each edge to their smallest neighbours, until each component is a
     star around its smallest node (Liu and Tarjan, "Simple concurrent labeling algorithms for
     connected components", 2019). A chain about halves per pass, the number of edges never grows,
-    and no task ever holds a whole component or all the neighbours of a node.
+    and no task has to hold a whole component or all the neighbours of a node.
     """
-    edges = materialize(_ordered(edges))
-    while not (unsettled := materialize(_unsettled_nodes(edges))).isEmpty():
+    edges = materialize(_contracted(edges))
+    while not (unsettled := measured(_unsettled_nodes(edges))).isEmpty():
         moving = edges
         for end in ("low", "high"):
             moving = lookup(moving, unsettled.toDF(end, f"{end}_parent"), [end], profile=edges)
         # A node keeps the edge to its own parent, which moves on to the grandparent.
         moved = moving.selectExpr(
-            "coalesce(low_parent, low)", "if(high_parent < low, high_parent, high)"
+            "coalesce(low_parent, low)", "IF(high_parent < low, high_parent, high)"
         )
-        edges = materialize(_ordered(moved))
+        edges = materialize(_contracted(moved))
     return edges.selectExpr("explode(array(low, high)) AS node", "low AS component").distinct()
 
 
-def _ordered(edges: DataFrame) -> DataFrame:
-    """The edges between two different nodes, as `low` and `high`."""
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replace the edges that each task happens to hold by stars from `low` to `high`.
+
+    This connects the same nodes with fewer and shorter paths, which saves passes.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in batched(batches, _BATCHES_IN_MEMORY):
+            pairs = np.stack([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+            nodes, ends = np.unique(pairs, return_inverse=True)
+            roots = np.arange(len(nodes))
+            while np.any((trees := roots[ends.reshape(pairs.shape)])[0] != trees[1]):
+                np.minimum.at(roots, trees.max(axis=0), trees.min(axis=0))
+                while np.any(roots[roots] != roots):
+                    roots = roots[roots]
+            leaves = nodes[roots] != nodes
+            yield pa.record_batch({"low": nodes[roots][leaves], "high": nodes[leaves]})
+
     proper = edges.toDF("one", "other").where("one != other")
-    return proper.selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+    balanced = proper.selectExpr("bigint(one)", "bigint(other)").hint("rebalance")
+    return balanced.mapInArrow(stars, "low bigint, high bigint")
 
 
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:

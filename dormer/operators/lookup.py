@@ -1,6 +1,8 @@
 """Joins of many rows to a table with one row per key, whatever its size and the rows' skew."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ def lookup(
 
     # At most one hot key per shuffle partition, so this broadcast is bounded.
     hot = F.broadcast(_hot_keys(rows if profile is None else profile, on))
+    if hot.isEmpty():
+        return join_on(rows, table, on, how, null_safe=null_safe)
+
     pieces = F.coalesce("_pieces", F.lit(1))
     # The salt is the input partition. Unlike a hash of the row it separates identical rows, and
     # unlike a random number it is the same when a lost task runs again.
@@ -50,17 +55,23 @@ def lookup(
     return joined.drop("_salt")
 
 
-def lookup_where(
-    needed: Column, rows: DataFrame, table: DataFrame, on: Sequence[str], *, profile: DataFrame
+def lookup_for_gaps(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    *,
+    gaps_in: Sequence[Column],
+    profile: DataFrame,
 ) -> DataFrame:
-    """A left `lookup` whose answer only matters where `needed`, which must never be null.
+    """A left `lookup` whose answer only matters to rows in which one of `gaps_in` is null.
 
     If the table is too large to broadcast, the other rows skip the shuffle and get nulls.
     """
     if is_small(table):
-        return lookup(rows, table, on)
-    answered = lookup(rows.where(needed), table, on, profile=profile.where(needed))
-    return answered.unionByName(rows.where(~needed), allowMissingColumns=True)
+        return join_on(rows, F.broadcast(table), on, "left")
+    has_gap = reduce(or_, map(F.isnull, gaps_in))
+    answered = lookup(rows.where(has_gap), table, on, profile=profile.where(has_gap))
+    return answered.unionByName(rows.where(~has_gap), allowMissingColumns=True)
 
 
 def join_on(

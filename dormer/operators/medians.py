@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dormer.operators.lookup import join_on
 from dormer.operators.ordering import in_slices
-from dormer.operators.sizing import is_small
+from dormer.operators.sizing import has_small_inputs
 
 
 def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -19,9 +19,9 @@ def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """
     values = rows.selectExpr(*by, f"double(`{value}`) AS value").where("value IS NOT NULL")
     histogram = values.groupBy(*by, "value").count()
-    if not is_small(histogram):
+    if not has_small_inputs(histogram):
         histogram = in_slices(histogram, [*by, "value"])
-        if not is_small(histogram):
+        if not has_small_inputs(histogram):
             return _medians_of_slices(histogram, by)
     return histogram.groupBy(*by).agg(
         F.expr("sum(count) AS count"), F.expr("percentile(value, 0.5, count) AS median")

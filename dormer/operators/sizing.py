@@ -1,4 +1,8 @@
-"""The one size check behind every broadcast and every single-task shortcut."""
+"""The size checks behind every broadcast and every shortcut for small inputs.
+
+All of them compare with the session's spark.sql.autoBroadcastJoinThreshold, so that one familiar
+setting decides what counts as small, and -1 turns every shortcut off.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +15,21 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the table is within the session's spark.sql.autoBroadcastJoinThreshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    """Whether the table may be broadcast."""
+    return estimated_bytes(table) <= _threshold(table)
+
+
+def has_small_inputs(table: DataFrame) -> bool:
+    """Whether all the stored tables that this one is computed from are small, taken together."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    return sum(sizes) <= _threshold(table)
 
 
 def measured(table: DataFrame) -> DataFrame:
     """The table with a size worth checking: stored, unless its estimate already shows it small."""
     return table if is_small(table) else materialize(table)
+
+
+def _threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

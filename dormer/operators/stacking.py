@@ -1,6 +1,6 @@
-"""Several tables as one."""
+"""Several tables as one, and wide rows as long ones."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,3 +9,18 @@ from pyspark.sql import DataFrame
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def one_row_per_column(
+    wide: DataFrame, columns: Sequence[str], figures: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Turn figures named `<column>_<figure>` into one row per `column_name`.
+
+    This lets a single aggregate, and so a single scan, measure many columns at once.
+    """
+    rows = (
+        ", ".join([f"'{column}'", *(f"`{column}_{figure}`" for figure in figures)])
+        for column in columns
+    )
+    names = ", ".join(["column_name", *figures])
+    return wide.selectExpr(*keep, f"stack({len(columns)}, {', '.join(rows)}) AS ({names})")

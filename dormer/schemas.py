@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -19,6 +20,9 @@ _DOUBLE = DoubleType()
 _DATE = DateType()
 _TIME = TimestampType()
 
+# An exact sum of up to a hundred trillion numbers below a billion.
+AMOUNT = DecimalType(38, 15)
+
 
 def _table(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
@@ -52,6 +56,9 @@ LISTING_FIELDS = tuple(name for name in DELIVERED_FIELDS if name != "listing_id"
 # A delivered line as text. corrupt_line holds the whole line when it has too few or too many fields.
 DELIVERED_LINE = _table(**dict.fromkeys(DELIVERED_FIELDS, _TEXT), corrupt_line=_TEXT)
 
+# Bronze as delivered: every line with the file it came from and the time it was loaded.
+DELIVERED_LISTINGS = StructType([*DELIVERED_LINE, *_table(file_name=_TEXT, load_timestamp=_TIME)])
+
 # Deliveries that arrive as a table of lines instead of files.
 LISTING_FILES = _table(file_name=_TEXT, line_no=_LONG, line=_TEXT, received_at=_TIME)
 
@@ -106,3 +113,24 @@ FACT_LISTING = _table(
     price_per_m2=_DOUBLE,
     listing_date=_DATE,
 )
+
+# Tables that the streaming jobs keep current.
+CITY_PRICE_TOTALS = _table(city=_TEXT, magnitude=_INT, listings=_LONG, priced=_LONG, amount=AMOUNT)
+
+LOAD_DEFECTS = _table(
+    load_day=_DATE,
+    row_count=_LONG,
+    missing_id=_LONG,
+    bad_surface=_LONG,
+    bad_price=_LONG,
+    bad_date=_LONG,
+)
+
+PRICE_ALERTS = _table(
+    listing_id=_LONG,
+    load_timestamp=_TIME,
+    city=_TEXT,
+    price_per_m2=_DOUBLE,
+    baseline=_DOUBLE,
+    direction=_TEXT,
+)

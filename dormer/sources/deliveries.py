@@ -1,15 +1,13 @@
 """CSV deliveries, read as text with a declared schema so that no line can fail a load."""
 
-import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dormer import schemas
-from dormer.functions.text import is_blank
 from dormer.operators.lookup import lookup
+from dormer.sources.files import NO_FILE_IS_TOO_OLD
 
 _LINE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -35,40 +33,34 @@ class Landing:
     folder: str
     register: DataFrame | None = None
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """The `path` of every file that has arrived; no file is opened."""
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return listing.load(self.folder).select("path")
-
-    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """The lines of the given files, to be passed to `with_origin`."""
-        literal_paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The lines of all files that have arrived, to be passed to `with_origin`."""
         reader = spark.read.schema(schemas.DELIVERED_LINE).options(**_FILE_OPTIONS)
-        return _with_source_file(reader.csv(literal_paths))
+        return _with_source_file(reader.csv(self.folder))
 
-    def stream(self, spark: SparkSession, **source_options: str) -> DataFrame:
+    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The lines of files as they arrive; each batch is to be passed to `with_origin`."""
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        options = {**_FILE_OPTIONS, "maxFileAge": "36500d", **source_options}
-        reader = spark.readStream.schema(schemas.DELIVERED_LINE).options(**options)
+        reader = spark.readStream.schema(schemas.DELIVERED_LINE)
+        reader = reader.options(**_FILE_OPTIONS, **NO_FILE_IS_TOO_OLD)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _with_source_file(reader.csv(self.folder))
 
     def with_origin(self, lines: DataFrame) -> DataFrame:
         """The lines as the 16 delivered fields, corrupt_line, file_name and received_at."""
-        # Spark reports paths in their URL form, where '+' stands for itself.
-        path = F.url_decode(F.replace("source_path", F.lit("+"), F.lit("%2B")))
-        origin = {"file_name": F.substring_index(path, "/", -1), "received_at": F.col("modified_at")}
+        origin = {"file_name": _path_part(-1), "received_at": "modified_at"}
         if self.register is not None:
-            subfolder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-            lines = lookup(lines.withColumn("subfolder", subfolder), self.register, ["subfolder"])
-            origin = {name: F.coalesce(name, value) for name, value in origin.items()}
-        return lines.withColumns(origin).select(*schemas.DELIVERED_LINE.names, *origin)
+            placed = lines.selectExpr("*", f"{_path_part(-2)} AS subfolder")
+            lines = lookup(placed, self.register, ["subfolder"])
+            origin = {name: f"coalesce({name}, {value})" for name, value in origin.items()}
+        named = (f"{value} AS {name}" for name, value in origin.items())
+        return lines.selectExpr(*schemas.DELIVERED_LINE.names, *named)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Read deliveries that are stored as a table of lines, with the same result as from files."""
-    data_lines = lines.where("line_no != 1").where(~is_blank("line"))
-    fields = F.from_csv("line", schemas.DELIVERED_LINE.toDDL(), _LINE_OPTIONS)
+    data_lines = lines.where("line_no != 1 AND trim(line) != ''")
+    fields = F.from_csv("line", schemas.DELIVERED_LINE.simpleString(), _LINE_OPTIONS)
     # A generator is evaluated once per row, however many fields later filters refer to.
     parsed = data_lines.select(F.inline(F.array(fields)), "file_name", "received_at")
     return _without_partial_fields(parsed, "file_name", "received_at")
@@ -84,8 +76,11 @@ def _with_source_file(parsed: DataFrame) -> DataFrame:
 
 def _without_partial_fields(parsed: DataFrame, *others: str) -> DataFrame:
     """Blank what the parser salvaged from malformed lines, since fields may have shifted."""
-    fields = (
-        f"CASE WHEN corrupt_line IS NULL THEN {name} END AS {name}"
-        for name in schemas.DELIVERED_FIELDS
-    )
+    fields = (f"IF(corrupt_line IS NULL, {n}, NULL) AS {n}" for n in schemas.DELIVERED_FIELDS)
     return parsed.selectExpr(*fields, "corrupt_line", *others)
+
+
+def _path_part(position: int) -> str:
+    """A name in the file's path, from the end. Spark gives a URL, where '+' stands for itself."""
+    part = f"substring_index(substring_index(source_path, '/', {position}), '/', 1)"
+    return f"url_decode(replace({part}, '+', '%2B'))"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dormer import schemas
+from dormer.sources.files import NO_FILE_IS_TOO_OLD
 
 EXPORTED_SCHEMAS = {
     "listing_files": schemas.LISTING_FILES,
@@ -33,3 +34,11 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported silver table."""
     return read_export(spark, data_dir, "silver_archive")
+
+
+def stream_bronze(spark: SparkSession, data_dir: str, batch_bytes: int = 256 << 30) -> DataFrame:
+    """The exported bronze table as a stream of the files that are added to it."""
+    reader = spark.readStream.schema(schemas.RAW_LISTINGS)
+    reader = reader.options(**NO_FILE_IS_TOO_OLD, maxBytesPerTrigger=batch_bytes)
+    # A stream's plain path must be a folder, whereas a pattern may also match a single file.
+    return reader.parquet(export_path(data_dir, "{raw_listings}"))

@@ -1,12 +1,16 @@
 """Folders and small JSON files on whichever file system Spark is configured for."""
 
 import json
+import re
 import uuid
 from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a file stream ignores a file that is a week older than the newest one it has seen.
+NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path as that file system names it."""
@@ -14,12 +18,26 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def escape_glob(path: str) -> str:
+    """A Hadoop pattern that matches just this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write rows as Parquet to a folder that must not exist yet.
+
+    Nobody learns the folder's name before the write has returned, so it needs no success marker.
+    """
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
 def write_parts(rows: DataFrame, column: str, parts: int, path: str) -> list[list[str]]:
     """Write rows in one pass, split by a column that holds a number below `parts`.
 
     Returns for each number the name of its subfolder, or no name if it has no rows.
     """
-    rows.write.partitionBy(column).parquet(path)
+    write_new(rows, path, column)
     file_system, location = hadoop_path(rows.sparkSession, path)
     names = [f"{column}={number}" for number in range(parts)]
     return [[name] if file_system.exists(location.suffix(f"/{name}")) else [] for name in names]
@@ -30,7 +48,7 @@ class JsonFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._jvm = spark._jvm
+        self._spark = spark
         self._fs, self._folder = hadoop_path(spark, path)
 
     def create(self, name: str, document: Any) -> None:
@@ -47,21 +65,16 @@ class JsonFolder:
 
     def names(self) -> list[str]:
         """The names of all documents, in ascending order."""
-        names = (entry.getPath().getName() for entry in self._entries())
-        return [name for name in names if not name.startswith(".")]
+        return [entry.getPath().getName() for entry in self._sorted_entries()]
 
     def last_name(self) -> str | None:
         """The greatest name, found without bringing the whole listing over from the JVM."""
-        entries = self._entries()
-        name = entries[-1].getPath().getName() if len(entries) else "."
-        return None if name.startswith(".") else name
-
-    def _entries(self) -> Any:
-        if not self._fs.exists(self._folder):
-            return []
-        entries = self._fs.listStatus(self._folder)
-        self._jvm.java.util.Arrays.sort(entries)
-        return entries
+        entries = self._sorted_entries()
+        return entries[-1].getPath().getName() if len(entries) else None
+
+    def _sorted_entries(self) -> Any:
+        _, pattern = hadoop_path(self._spark, f"{escape_glob(self.path)}/*.json")
+        return self._fs.globStatus(pattern)
 
     def _child(self, name: str) -> Any:
         return self._folder.suffix(f"/{name}")

@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dormer.sources.files import JsonFolder, write_parts
+from dormer.sources.files import JsonFolder, write_new, write_parts
 
 # Folders inside the layer are listed relative to it, so that the layer can be copied elsewhere.
 _INSIDE = "<layer>"
@@ -85,6 +85,10 @@ class Release(Snapshot):
         if folder not in self._listed(table):
             self._list(table, schema, [*self._listed(table), folder])
 
+    def drop(self, table: str) -> None:
+        """Stop listing the table. Its files stay for the earlier releases."""
+        del self.tables[table]
+
     def _list(self, table: str, schema: StructType, folders: list[str]) -> None:
         self.tables[table] = {"schema": schema.jsonValue(), "folders": folders}
 
@@ -134,7 +138,7 @@ class Layer:
     def write_folder(self, table: str, rows: DataFrame) -> str:
         """Write rows to a new, unpublished folder and return it as a release lists it."""
         folder = _new_folder(table)
-        rows.write.parquet(f"{self.root}/{folder}")
+        write_new(rows, f"{self.root}/{folder}")
         return f"{_INSIDE}/{folder}"
 
 

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dormer.sources.files import hadoop_path, write_parts
+from dormer.sources.files import hadoop_path, write_new, write_parts
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them as Parquet and return the stored table."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    write_new(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
