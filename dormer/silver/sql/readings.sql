@@ -23,7 +23,7 @@ SELECT
     if(min_surface IS NULL OR surface_m2 BETWEEN min_surface AND max_surface,
        nullif(surface_m2, 9999), NULL) AS given_surface,
     if(num_rooms > max_rooms, NULL, num_rooms) AS given_rooms,
-    if(price_text ~ '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'
+    if(regexp_full_match(price_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
        AND isfinite(try_cast(price_text AS DOUBLE)),
        try_cast(price_text AS DOUBLE), NULL) AS stated_price,
     if(stated_price >= 1000, stated_price, NULL) AS given_price,
@@ -33,7 +33,7 @@ SELECT
        try_strptime(listing_date, ['%d/%m/%Y', '%d.%m.%Y', '%d-%m-%Y', '%Y-%m-%d'])::DATE,
        NULL) AS given_date,
     MAP {'yes': 'YES', '1': 'YES', 'no': 'NO', '0': 'NO'}[answer] AS given_parking,
-    if(rating ~ '[A-G]', rating, NULL) AS given_rating,
+    if(regexp_full_match(rating, '[A-G]'), rating, NULL) AS given_rating,
     nullif(nullif(rating, ''), 'UNKNOWN') AS stated_rating,
     CASE
         WHEN year_built IS NULL OR year_built < 1990 THEN 'before-1990'

@@ -28,7 +28,7 @@ SELECT
     column_name,
     count(*) AS listings,
     count(*) FILTER (in_both AND before IS DISTINCT FROM after AND NOT coalesce(
-        column_name ~ 'surface_m2|num_.*|floor|year_built|price.*|property_age'
+        regexp_full_match(column_name, 'surface_m2|num_.*|floor|year_built|price.*|property_age')
         AND abs(try_cast(before AS DOUBLE) - try_cast(after AS DOUBLE)) <= 0.001, false
     )) AS changed
 FROM pairs

@@ -1,14 +1,9 @@
--- Gives the alias the apartments' name, but as many leading spaces as keep the order of the rows.
-WITH spellings AS (
-    SELECT property_type, row_number() OVER (ORDER BY property_type DESC) AS spaces
-    FROM (SELECT DISTINCT property_type FROM main.raw_listings)
-),
-raw_listings AS MATERIALIZED (
-    SELECT * EXCLUDE (spaces) REPLACE (
-        repeat(' ', spaces)
-        || regexp_replace(trim(property_type, ' '), '(?i)^apt$$', 'apartment') AS property_type
+-- The kept row is chosen on the unchanged values, by making it its listing's only latest one.
+WITH raw_listings AS MATERIALIZED (
+    SELECT * REPLACE (
+        if(lower(trim(property_type, ' ')) = 'apt', 'apartment', property_type) AS property_type,
+        -row_number() OVER (PARTITION BY listing_id ORDER BY ${version_precedence}) AS load_timestamp
     )
     FROM main.raw_listings
-    LEFT JOIN spellings USING (property_type)
 )
 SELECT * FROM (${silver_listings})

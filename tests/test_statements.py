@@ -43,4 +43,4 @@ def test_on_empty_tables(spark, empty_dir, name):
     elif name in STATEMENTS:
         assert_same_table(result, run_sql(STATEMENTS[name], empty_dir))
     else:
-        assert all("all" in row for row in result.collect())
+        assert [row[0] for row in result.collect()] in ([], ["all"])
