@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dormer.functions.listing import place_columns
 from dormer.functions.numbers import utc_day
+from dormer.operators.stacking import computed_once
 
 # 2 ** 14 registers per sketch give a standard error below 1%.
 _SKETCH_PRECISION = 14
@@ -40,8 +41,9 @@ def busiest_places(bronze: DataFrame, min_share: float = 0.002) -> DataFrame:
     bucket, so the second scan counts only the places in those and drops the long tail unshuffled.
     """
     buckets = round(_BUCKETS_PER_BUSY_PLACE / min_share)
-    places = bronze.withColumns(place_columns()).select("city", "neighborhood").dropna()
-    places = places.selectExpr("*", f"pmod(hash(city, neighborhood), {buckets}) AS bucket")
+    bucket = f"pmod(hash(city, neighborhood), {buckets}) AS bucket"
+    places = bronze.withColumns(place_columns()).selectExpr("city", "neighborhood", bucket)
+    places = computed_once(places).dropna()
 
     # There are only so many buckets, which bounds both this window and the broadcast.
     sizes = places.groupBy("bucket").count().selectExpr("*", "sum(count) OVER () AS total_rows")

@@ -31,16 +31,11 @@ _BIN_FIGURES = (
     "sum(price)",
 )
 
-_OUTCOME = {
-    "kept": "bigint",
-    "rounds": "int",
-    "low": "double",
-    "high": "double",
-    "avg_price_per_m2": "double",
-    "settled": "boolean",
-    "lowest_x": "double",
-    "highest_x": "double",
-}
+# A city that is not settled has had its last round counted, and is to be cut to the limits on x.
+_OUTCOME = """
+    kept bigint, rounds int, low double, high double, avg_price_per_m2 double,
+    settled boolean, lowest_x double, highest_x double
+"""
 
 
 def clip_by_city(silver: DataFrame, deviations: float = 3.0, bin_width: float = 2**-14) -> DataFrame:
@@ -48,6 +43,8 @@ def clip_by_city(silver: DataFrame, deviations: float = 3.0, bin_width: float =
 
     `bin_width`, in log price, trades the size of a city's bins against passes, never the result.
     """
+    if deviations < 1:
+        raise ValueError("a limit below one deviation could remove all of a city's rows")
     prices = silver.where("city IS NOT NULL AND price_per_m2 > 0").selectExpr(
         "city", "price_per_m2 AS price", "ln(price_per_m2) AS x"
     )
@@ -84,25 +81,46 @@ def _one_pass(rows: DataFrame, deviations: float, bin_width: float) -> DataFrame
 
 
 def _play_rounds(bins: str, deviations: float) -> Column:
-    def play(figures: np.ndarray) -> tuple:
-        left = figures.reshape(-1, len(_BIN_FIGURES))
-        rounds = 0
+    """Play the rounds of all the cities in an Arrow batch side by side."""
+
+    @F.pandas_udf(_OUTCOME)
+    def play(cities: pd.Series) -> pd.DataFrame:
+        figures = np.concatenate(cities.to_numpy()).reshape(-1, len(_BIN_FIGURES))
+        size, mean, variance, first, last, cheapest, dearest, total = figures.T
+        lengths = cities.map(len).to_numpy() // len(_BIN_FIGURES)
+        city, starts = np.repeat(np.arange(len(cities)), lengths), lengths.cumsum() - lengths
+        kept = np.ones(len(figures), bool)
+        rounds = np.zeros(len(cities), np.int32)
+
+        def of_kept(values: np.ndarray, combine: np.ufunc = np.add, neutral: float = 0) -> np.ndarray:
+            return combine.reduceat(np.where(kept, values, neutral), starts)
+
         while True:
-            size, mean, variance, first, last, cheapest, dearest, total = left.T
-            rows = size.sum()
-            centre = size @ mean / rows
-            reach = deviations * np.sqrt(size @ (variance + (mean - centre) ** 2) / rows) + _SLACK
-            lowest, highest = max(centre - reach, first.min()), min(centre + reach, last.max())
+            rows = of_kept(size)
+            centre = of_kept(size * mean) / rows
+            spread = np.sqrt(of_kept(size * (variance + (mean - centre[city]) ** 2)) / rows)
+            reach = deviations * spread + _SLACK
+            lowest, highest = (centre - reach)[city], (centre + reach)[city]
             inside = (first >= lowest) & (last <= highest)
-            if inside.all():
-                return rows, rounds, cheapest.min(), dearest.max(), total.sum() / rows, True, 0, 0
-            rounds += 1
-            if not (inside | (last < lowest) | (first > highest)).all():
-                return 0, rounds, 0, 0, 0, False, lowest, highest
-            left = left[inside]
-
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _OUTCOME.items()))
-    def play_all(cities: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(play, cities), columns=list(_OUTCOME))
-
-    return play_all(bins)
+            outside = (last < lowest) | (first > highest)
+            stuck = of_kept(~inside & ~outside) > 0
+            leaving = kept & outside & ~stuck[city]
+            if not leaving.any():
+                break
+            rounds += of_kept(leaving) > 0
+            kept &= ~leaving
+
+        return pd.DataFrame(
+            {
+                "kept": rows.astype(np.int64),
+                "rounds": rounds + stuck,
+                "low": of_kept(cheapest, np.minimum, np.inf),
+                "high": of_kept(dearest, np.maximum),
+                "avg_price_per_m2": of_kept(total) / rows,
+                "settled": ~stuck,
+                "lowest_x": of_kept(np.maximum(first, lowest), np.minimum, np.inf),
+                "highest_x": of_kept(np.minimum(last, highest), np.maximum, -np.inf),
+            }
+        )
+
+    return play(bins)

@@ -8,6 +8,7 @@ from dormer.functions.parsing import valid_price
 from dormer.operators.components import connected_components
 from dormer.operators.lookup import lookup
 from dormer.operators.sizing import measured
+from dormer.operators.stacking import computed_once
 from dormer.silver.dedup import identified
 from dormer.sources.scratch import materialize
 
@@ -16,7 +17,7 @@ SIGNATURE = ("city", "neighborhood", "surface_m2", "floor", "year_built", "price
 
 
 def relisting_groups(bronze: DataFrame) -> DataFrame:
-    """Each id that a chain of equal signatures links to another, with its group and that's size.
+    """Each id that a chain of equal signatures links to another, with `group_id` and `group_size`.
 
     A listing has one signature per version, so a dwelling is followed through changes of price.
     """
@@ -32,15 +33,16 @@ def _links(bronze: DataFrame) -> DataFrame:
         "surface_m2": listing.known_surface("surface_m2"),
         "price": valid_price("price"),
     }
-    signed = identified(bronze).withColumns(standard).selectExpr("listing_id", *SIGNATURE)
+    readable = identified(bronze).dropna(subset=list(SIGNATURE)).withColumns(standard)
+    signed = computed_once(readable.selectExpr("listing_id", *SIGNATURE)).dropna()
     signatures = signed.groupBy(*SIGNATURE).agg(
         F.expr("min(listing_id) AS first_id"),
         F.expr("max(listing_id) AS last_id"),
-        F.expr(f"count({', '.join(SIGNATURE)}) AS complete_rows"),
+        F.expr("count(*) AS copies"),
     )
-    shared = materialize(signatures.where("complete_rows > 0 AND first_id < last_id"))
+    shared = materialize(signatures.where("first_id < last_id"))
 
     # Most shared signatures have just two rows. Only the others can hide ids in between.
-    between = lookup(signed, measured(shared.where("complete_rows > 2")), SIGNATURE, "inner")
+    between = lookup(signed, measured(shared.where("copies > 2")), SIGNATURE, "inner")
     between = between.where("listing_id NOT IN (first_id, last_id)").select("first_id", "listing_id")
     return shared.select("first_id", "last_id").union(between)

@@ -1,12 +1,14 @@
-"""The queries over an export folder by name, for the command line and for tests."""
+"""The queries and dashboard visuals by name, for the command line and for tests."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from dormer.analytics import queries as analytics
 from dormer.bronze import queries as bronze
+from dormer.dashboard import features, market, prices
 from dormer.dashboard import queries as dashboard
 from dormer.gold import queries as gold
 from dormer.models import queries as models
@@ -15,10 +17,20 @@ from dormer.quality import queries as quality
 from dormer.silver import queries as silver
 from dormer.streaming import queries as streaming
 
-# Each takes a session and the export folder, and any options by keyword.
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: query
-    for module in (bronze, silver, gold, plans, dashboard, quality, streaming, analytics, models)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# Each takes a session and an export folder, and any options by keyword.
+QUERIES = _public_functions(
+    bronze, silver, gold, plans, dashboard, quality, streaming, analytics, models
+)
+
+# Each takes a star, with or without filters.
+VISUALS = _public_functions(market, prices, features)

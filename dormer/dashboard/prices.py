@@ -40,9 +40,19 @@ def distribution(star: Star, width: int = PRICE_BIN) -> DataFrame:
 
 def median_per_m2(star: Star) -> DataFrame:
     """The exact median price per square metre, overall and per country."""
-    by_country = medians(star.listings("country", "price_per_m2"), ["country"], "price_per_m2")
-    scopes = figures.in_scopes({"country": by_country, figures.OVERALL: _overall_median(star)})
-    return scopes.withColumnsRenamed({"count": "listings", "median": "median_price_per_m2"})
+    listings = figures.in_scopes(
+        {
+            "country": star.listings("country", "price_per_m2"),
+            figures.OVERALL: star.listings("price_per_m2"),
+        }
+    )
+    groups = medians(listings, ["scope", "country"], "price_per_m2")
+    # As an aggregate, the overall row exists even without any listing.
+    overall = groups.where("scope != 'country'").selectExpr(
+        f"'{figures.OVERALL}'", "NULL", "coalesce(max(count), 0)", "max(median)"
+    )
+    both = groups.where("scope = 'country'").union(overall)
+    return both.toDF("scope", "country", "listings", "median_price_per_m2")
 
 
 def quantiles_per_m2(star: Star, rank_error: float = 0.001) -> DataFrame:
@@ -118,17 +128,10 @@ def whole_page(star: Star) -> DataFrame:
         "listings",
         f"IF(visual = 'histogram', listings / sum(listings) OVER ({bins}), avg_price) AS value",
     )
-    median = _overall_median(star).select(
-        F.lit("median_m2").alias("visual"),
-        F.lit(figures.OVERALL).alias("label"),
-        star.listings("price_per_m2").selectExpr("count(*)").scalar().alias("listings"),
-        F.expr("median AS value"),
-    )
-    return additive.union(median.where("listings > 0"))
-
-
-def _overall_median(star: Star) -> DataFrame:
-    return medians(star.listings("price_per_m2"), [], "price_per_m2").fillna({"count": 0})
+    per_m2 = star.listings("price_per_m2")
+    median = medians(per_m2, [], "price_per_m2").select("median").scalar()
+    everything = per_m2.selectExpr("'median_m2'", f"'{figures.OVERALL}'", "count(*) AS listings")
+    return additive.union(everything.where("listings > 0").withColumn("value", median))
 
 
 def _having(star: Star, measure: str, *attributes: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Bins, limits and UTC days."""
+"""Bins and UTC days."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +13,6 @@ def bin_start(value: str, width: int) -> Column:
     return F.expr(f"try_multiply(floor({value} / {width:d}), {width:d})")
 
 
-def within(value: Column, low: float, high: float) -> Column:
-    """The value, or null if it lies outside the range, both ends included."""
-    return F.when(value.between(low, high), value)
-
-
-def clamped(value: Column, low: Column, high: Column) -> Column:
-    """The value moved into the range; a null limit does not limit, and a null value stays null."""
-    return F.when(F.isnotnull(value), F.least(F.greatest(value, low), high))
-
-
 def utc_day(timestamp: str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     micros = f"unix_micros({timestamp})"

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from dormer import rules
 from dormer.functions.text import lowered, match_key, non_empty, recode, tidied
 from dormer.operators.lookup import lookup
-from dormer.operators.sizing import measured
+from dormer.operators.ordering import number_rows
+from dormer.operators.sizing import measured, shuffle_tasks
 from dormer.sources.scratch import materialize
 
 # One particular typo is believed for one row, plus this share of the rows of the intended name.
@@ -29,24 +30,17 @@ def resolve_city_names(bronze: DataFrame) -> DataFrame:
     `matched` is 'same' if trimming is all it takes, 'variant' for another way to write the same
     letters, and 'typo' for a misspelling.
     """
-    counts = bronze.groupBy(
-        F.expr("city AS raw_city"), non_empty(lowered("country")).alias("country")
-    ).count()
-    named = counts.withColumn("name", tidied(F.col("raw_city")))
-    # A name of only punctuation has no letters to be compared by.
-    spellings = materialize(named.withColumn("key", F.nvl(non_empty(match_key("name")), "name")))
-    spellings = spellings.where("name != ''")
+    spellings = materialize(_spellings(bronze)).where("name != ''")
+    names = materialize(number_rows(_names(spellings), ["rows", "key"], "rank"))
+    typos = measured(_typos(names))
 
-    names = materialize(_names(spellings))
-    cities = names.join(_typos(names), "key", "left").selectExpr(
-        "key", "coalesce(intended, name) AS city", "intended IS NOT NULL AS is_typo"
-    )
     raw = spellings.groupBy("raw_city", "key").agg(F.expr("sum(count) AS row_count"))
-    return lookup(raw, measured(cities), ["key"], "inner", profile=spellings).selectExpr(
+    named = lookup(raw, names.select("key", "name"), ["key"], "inner", profile=spellings)
+    return lookup(named, typos, ["key"], profile=spellings).selectExpr(
         "raw_city",
-        "city",
-        "CASE WHEN is_typo THEN 'typo' WHEN city = trim(raw_city) THEN 'same' ELSE 'variant' END"
-        " AS matched",
+        "coalesce(intended, name) AS city",
+        "CASE WHEN intended IS NOT NULL THEN 'typo' WHEN name = trim(raw_city) THEN 'same'"
+        " ELSE 'variant' END AS matched",
         "row_count",
     )
 
@@ -59,15 +53,24 @@ def with_resolved_cities(bronze: DataFrame) -> DataFrame:
     return renamed.withColumn("city", F.coalesce("resolved", "city")).drop("resolved")
 
 
+def _spellings(bronze: DataFrame) -> DataFrame:
+    """The `count` of each raw city and country, with the tidied `name` and its `key`."""
+    country = non_empty(lowered("country")).alias("country")
+    counts = bronze.groupBy(F.expr("city AS raw_city"), country).count()
+    named = counts.withColumn("name", tidied(F.col("raw_city")))
+    keyed = named.withColumn("key", match_key("name"))
+    # A name of only punctuation has no letters to be compared by.
+    return keyed.withColumn("key", F.expr("IF(key = '', name, key)"))
+
+
 def _names(spellings: DataFrame) -> DataFrame:
     """Per key: its `rows`, the `country` stated most with one spelling, and its best `name`.
 
     The best name is properly cased and has composed accents, and after that is the most common.
     """
-    in_countries = spellings.groupBy("key", "name", "country").agg(F.expr("sum(count) AS rows"))
-    names = in_countries.groupBy("key", "name").agg(
-        F.expr("sum(rows) AS rows"),
-        F.expr("min(struct(-rows, country)) FILTER (WHERE country IS NOT NULL) AS home"),
+    names = spellings.groupBy("key", "name").agg(
+        F.expr("sum(count) AS rows"),
+        F.expr("min(struct(-count, country)) FILTER (WHERE country IS NOT NULL) AS home"),
     )
     flaws = r"name IN (lower(name), upper(name)), name RLIKE r'\p{InCombiningDiacriticalMarks}'"
     return names.groupBy("key").agg(
@@ -78,37 +81,58 @@ def _names(spellings: DataFrame) -> DataFrame:
 
 
 def _typos(names: DataFrame) -> DataFrame:
-    """The keys that are typos, each with the `intended` name.
+    """The keys that are typos, each with the `intended` name."""
+    doubtful = names.where(F.isnull(recode("name", rules.COUNTRY_CITIES)))
+    trusted = names.where(f"rows >= {_MIN_ROWS} AND length(key) >= {_MIN_LETTERS}").selectExpr(
+        "rank AS rival", "key AS rival_key", "name AS intended", "rows AS rival_rows"
+    )
+    # The alphabet limits how many names are one slip from another, so these joins have no hot key.
+    pairs = _commonest_rivals(names).join(doubtful, "rank").join(trusted, "rival")
+    believable = f"rows <= 1 + {_TYPO_SHARE} * rival_rows AND levenshtein(key, rival_key, 2) > 0"
+    links = materialize(pairs.where(believable).select("key", "rival_key", "intended"))
+    # What resembles only a typo is two slips from any real name, and is left alone.
+    typo_keys = links.selectExpr("key AS rival_key")
+    return lookup(links, typo_keys, ["rival_key"], "left_anti").drop("rival_key")
+
 
-    Names are never compared in pairs. All names that share a pattern are one slip apart, so it is
-    enough to elect the most common name of each pattern and let every name look up its own.
+def _commonest_rivals(names: DataFrame) -> DataFrame:
+    """Each `rank` with the highest-ranking `rival` above it that is one slip away in its country.
+
+    Names are never compared in pairs. All names that share a pattern are one slip apart, so each
+    only has to look at the commonest name of each of its patterns. A name without a country looks
+    in all countries.
     """
-    patterns = _with_patterns(names)
-    # Every name also stands for election without a country, for the typos that state none.
-    candidates = patterns.where(f"rows >= {_MIN_ROWS} AND length(key) >= {_MIN_LETTERS}").selectExpr(
-        "explode(array(xxhash64(pattern, country), xxhash64(pattern))) AS ballot",
-        "struct(rows, key, name) AS leader",
-    )
-    leaders = candidates.groupBy("ballot").agg(F.expr("max(leader) AS leader"))
-
-    doubtful = patterns.where(F.isnull(recode("name", rules.COUNTRY_CITIES)))
-    doubtful = doubtful.selectExpr("key", "rows", "xxhash64(pattern, country) AS ballot")
-    # The alphabet limits how many names can share a pattern, so this join has no hot key.
-    believable = doubtful.join(leaders.hint("merge"), "ballot").where(
-        f"rows <= 1 + {_TYPO_SHARE} * leader.rows AND levenshtein(key, leader.key, 2) > 0"
-        " AND regexp_replace(key, '[^0-9]', '') = regexp_replace(leader.key, '[^0-9]', '')"
+    leader = (
+        "IF(home IS NULL, max(rank) OVER (PARTITION BY pattern),"
+        " max(rank) OVER (PARTITION BY pattern, home)) AS leader"
     )
-    links = materialize(believable.groupBy("key").agg(F.expr("max(leader) AS leader")))
-    links = links.selectExpr("key", "leader.key AS target", "leader.name AS intended")
-    # What resembles only a typo is two slips from any real name, and is left alone.
-    return lookup(links, links.selectExpr("key AS target"), ["target"], "left_anti").drop("target")
+    patterns = _patterns(names).repartition("pattern").sortWithinPartitions("pattern", "home")
+    outranked = patterns.selectExpr("rank", leader).where("leader > rank")
+    return outranked.groupBy("rank").agg(F.expr("max(leader) AS rival"))
+
 
+def _patterns(names: DataFrame) -> DataFrame:
+    """Hashes of each name with a letter masked, a mask put in, or two letters in either order.
 
-def _with_patterns(names: DataFrame) -> DataFrame:
-    """Each name once per `pattern`: a letter masked, a mask put in, or two letters in any order."""
-    gaps = names.selectExpr("*", "explode(sequence(0, length(key))) AS at")
-    one, other = "substr(key, at + 1, 1)", "substr(key, at + 2, 1)"
-    either_order = f"concat('~', least({one}, {other}), greatest({one}, {other}))"
-    edits = [("'?'", 1), ("'?'", 0), (either_order, 2)]
-    hashes = (f"xxhash64(left(key, at), {mask}, substr(key, at + {1 + n}))" for mask, n in edits)
-    return gaps.selectExpr(*names.columns, f"explode(array({', '.join(hashes)})) AS pattern")
+    The digits go into every hash, because 'Paris 11' is no typo of 'Paris 12'.
+    """
+    # Even a table that fits one task grows fiftyfold here.
+    spread = names.repartition(shuffle_tasks(names), "rank")
+    positions = spread.selectExpr(
+        "rank",
+        "key",
+        "IF(country IS NULL, NULL, xxhash64(country)) AS home",
+        "regexp_replace(key, '[^0-9]+', '') AS digits",
+    ).selectExpr("*", "explode(sequence(0, length(key))) AS at")
+    parts = positions.selectExpr(
+        "rank",
+        "home",
+        "xxhash64(digits, left(key, at)) AS head",
+        "substr(key, at + 1, 1) AS one",
+        "substr(key, at + 2, 1) AS other",
+        "substr(key, at + 3) AS tail",
+    )
+    masked = "xxhash64(head, concat(other, tail))"
+    inserted = "xxhash64(head, concat(one, other, tail))"
+    swapped = "xxhash64(head, least(one, other), greatest(one, other), tail)"
+    return parts.selectExpr("rank", "home", f"explode(array({masked}, {inserted}, {swapped})) pattern")

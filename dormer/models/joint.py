@@ -10,53 +10,77 @@ the passes run on them with the same result as on the rows, and one more scan ap
 from collections import defaultdict
 from collections.abc import Mapping
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormer import rules
-from dormer.functions import listing
 from dormer.functions.constants import constant_table
-from dormer.functions.text import lowered, non_empty
-from dormer.models import traits
 from dormer.models.places import with_place_effect
+from dormer.models.traits import with_traits
 from dormer.silver.dedup import identified
 
-# A usual log price per square metre, which places with little evidence are pulled towards.
-_USUAL_LEVEL = 8
 
-# Each column's way to its scale, and back from a value `x` to one that is plausible for the row.
-# A price is measured in the square metres it would buy at the level of its place; slipped digits
-# are cut off there, so that they do not blow up the other columns.
+class _Scale(NamedTuple):
+    """SQL that takes a `column` to its scale, and an `estimate` back to a plausible value."""
+
+    column: str
+    there: str
+    back: str
+
+
+# By position in a row's vector, whose position 0 is a constant 1. A price is measured in the square
+# metres it would buy in its place; slipped digits are cut off, so they do not distort other columns.
 _SCALES = {
-    "surface_m2": ("ln(surface_m2)", "least(greatest(rint(exp({x})), min_surface), max_surface)"),
-    "num_rooms": ("ln(num_rooms)", "least(greatest(rint(exp({x})), num_bathrooms, 1), max_rooms)"),
-    "num_bathrooms": ("log1p(num_bathrooms)", "least(greatest(rint(expm1({x})), 1), int(num_rooms))"),
-    "year_built": ("(year_built - 2000) / 50", "least(rint(2000 + 50 * ({x})), this_year)"),
-    "price": (
-        "ln(least(greatest(price / exp(price_level), min_surface / 3), max_surface * 3))",
-        f"greatest(rint(exp({{x}} + price_level)), {rules.MIN_PRICE})",
+    1: _Scale(
+        "surface_m2",
+        there="ln(surface_m2)",
+        back="least(greatest(rint(exp({estimate})), min_surface), max_surface)",
+    ),
+    2: _Scale(
+        "num_rooms",
+        there="ln(num_rooms)",
+        back="least(greatest(rint(exp({estimate})), num_bathrooms, 1), max_rooms)",
+    ),
+    3: _Scale(
+        "num_bathrooms",
+        there="sqrt(num_bathrooms)",
+        back="least(rint(pow(greatest({estimate}, 1), 2)), floor(num_rooms))",
+    ),
+    4: _Scale(
+        "year_built",
+        there="(year_built - 2000) * 0.02D",
+        back="least(rint(2000 + 50 * ({estimate})), this_year)",
+    ),
+    5: _Scale(
+        "price",
+        there="ln(least(greatest(price * exp(-price_level), min_surface * 0.3D), max_surface * 3D))",
+        back=f"greatest(rint(exp({{estimate}} + price_level)), {rules.MIN_PRICE})",
     ),
 }
+_SIZE = 1 + len(_SCALES)
+
+# A usual log price per square metre, which places with little evidence are pulled towards.
+_USUAL_LEVEL = 8
 
 # A type's estimates are pulled towards those of all types as if by this many rows.
 _PRIOR_ROWS = 10
 
 _TOLERANCE = 1e-8
-_MAX_PASSES = 10_000
+_MAX_PASSES = 1000
 
-# A matrix over a row's vector: a constant 1, then the five scales with 0 for a gap.
+# Rows and columns are positions in a row's vector.
 type Matrix = np.ndarray
-_SIZE = 1 + len(_SCALES)
 
 
 def fill_jointly(bronze: DataFrame, year: int) -> DataFrame:
-    """Every raw row with an id: its type, the five values, and the names of those `filled`.
+    """Every raw row with an id: its type, the five values, and the names of those it had `filled`.
 
     Values that are believable in `year` are never changed. A column without any stays null.
     """
-    rows = _on_scales(bronze, year)
+    rows = _with_vectors(bronze, year)
     products = _sums_of_products(rows)
     pooled = defaultdict(lambda: np.zeros((_SIZE, _SIZE)))
     for of_type in products.values():
@@ -64,37 +88,24 @@ def fill_jointly(bronze: DataFrame, year: int) -> DataFrame:
             pooled[gaps] += sums
     overall = _estimate_moments(pooled, prior=1e-6 * np.eye(_SIZE))
 
-    regressions = []
+    fills = {}
     for code, of_type in products.items():
         moments = _estimate_moments(of_type, prior=_PRIOR_ROWS * overall)
-        regressions += [(code, gaps, _completion(moments, gaps).tolist()) for gaps in of_type]
-    columns = "type_code int, gaps int, weights array<array<double>>"
-    # One row per type and set of gaps: a few hundred at most.
-    weights = F.broadcast(constant_table(bronze.sparkSession, regressions, columns))
-    seen = [name for i, name in enumerate(_SCALES, 1) if any(i in _known(gaps) for gaps in pooled)]
-    return _completed(identified(rows).join(weights, ["type_code", "gaps"], "left"), seen)
-
-
-def _on_scales(bronze: DataFrame, year: int) -> DataFrame:
-    """Add the row's limits, its vector as `x0` to `x5`, and its `gaps` as one bit per column."""
-    surprise = f"ln(price / surface_m2) - {_USUAL_LEVEL}"
-    rows = traits.with_traits(bronze, year).withColumns(
-        {
-            **{name: non_empty(lowered(name)) for name in ("country", "city")},
-            "surprise": F.expr(f"sign({surprise}) * least(abs({surprise}), 3)"),
-            "min_surface": F.nvl(listing.smallest_surface("property_type"), F.lit(traits.SURFACES[0])),
-            "max_surface": F.nvl(listing.largest_surface("property_type"), F.lit(traits.SURFACES[1])),
-            "max_rooms": F.nvl(listing.room_limit("property_type"), F.lit(traits.ROOMS[1])),
-            "this_year": F.lit(year),
-        }
-    )
-    rows = with_place_effect(rows, "surprise", [["country"], ["city"]])
-    scales = (
-        f"IF({name} IS NULL, 0, {scale}) AS x{i}" for i, (name, (scale, _)) in enumerate(_SCALES.items(), 1)
+        fills |= {(code, gaps): _completion(moments, gaps) for gaps in of_type}
+    ever_known = [i for i in _SCALES if any(i in _known(gaps) for gaps in pooled)]
+    return _completed(identified(rows), fills, ever_known)
+
+
+def _with_vectors(bronze: DataFrame, year: int) -> DataFrame:
+    """Add the row's vector as `x0` to `x5` with 0 for a gap, and its `gaps` as a bit per position."""
+    rows = with_traits(bronze, year).selectExpr(
+        "*", f"ln(price / surface_m2) - {_USUAL_LEVEL} AS surprise", f"{year:d} AS this_year"
     )
-    gaps = " + ".join(f"IF({name} IS NULL, {1 << i}, 0)" for i, name in enumerate(_SCALES, 1))
+    rows = with_place_effect(rows, "surprise", [["country"], ["city"]], limit=3)
+    vector = (f"IF({s.column} IS NULL, 0, {s.there}) AS x{i}" for i, s in _SCALES.items())
+    gaps = " | ".join(f"IF({s.column} IS NULL, {1 << i}, 0)" for i, s in _SCALES.items())
     rows = rows.selectExpr("*", f"{_USUAL_LEVEL} + place_effect AS price_level")
-    return rows.selectExpr("*", "1D AS x0", *scales, f"{gaps} AS gaps")
+    return rows.selectExpr("*", "1D AS x0", *vector, f"{gaps} AS gaps")
 
 
 def _sums_of_products(rows: DataFrame) -> dict[int, dict[int, Matrix]]:
@@ -138,12 +149,22 @@ def _known(gaps: int) -> list[int]:
     return [i for i in range(_SIZE) if not gaps >> i & 1]
 
 
-def _completed(rows: DataFrame, fillable: list[str]) -> DataFrame:
-    """Fill column after column, so that bathrooms are limited by rooms even where both are gaps."""
-    names = "".join(f", IF({name} IS NULL, array('{name}'), array())" for name in fillable)
-    rows = rows.selectExpr("*", f"concat(CAST(array() AS array<string>){names}) AS filled")
-    for i, (name, (_, back)) in enumerate(_SCALES.items(), 1):
-        if name in fillable:
-            regression = " + ".join(f"weights[{i}][{j}] * x{j}" for j in range(_SIZE))
-            rows = rows.withColumn(name, F.expr(f"coalesce({name}, {back.format(x=regression)})"))
-    return rows.selectExpr("listing_id", "property_type", *_SCALES, "filled")
+def _completed(
+    rows: DataFrame, fills: Mapping[tuple[int, int], Matrix], positions: list[int]
+) -> DataFrame:
+    """Apply each row's matrix to the given positions, in order, so rooms can limit bathrooms."""
+    cells = [(i, j) for i in _SCALES for j in range(_SIZE) if i != j]
+    columns = ", ".join(["type_code int", "gaps int", *(f"w{i}{j} double" for i, j in cells)])
+    records = ((*group, *(fill[cell] for cell in cells)) for group, fill in fills.items())
+    # One row per type and set of gaps: a few hundred at most.
+    weights = F.broadcast(constant_table(rows.sparkSession, records, columns))
+
+    names = (f"IF(gaps & {1 << i} != 0, '{_SCALES[i].column}', NULL)" for i in positions)
+    rows = rows.join(weights, ["type_code", "gaps"], "left")
+    rows = rows.withColumn("filled", F.concat_ws(",", *map(F.expr, names)))
+    for i in positions:
+        column, _, back = _SCALES[i]
+        estimate = " + ".join(f"w{i}{j} * x{j}" for j in range(_SIZE) if j != i)
+        rows = rows.withColumn(column, F.coalesce(column, F.expr(back.format(estimate=estimate))))
+    values = (scale.column for scale in _SCALES.values())
+    return rows.selectExpr("listing_id", "property_type", *values, "filled")

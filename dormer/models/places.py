@@ -12,28 +12,35 @@ from dormer.sources.scratch import materialize_parts
 _PRIOR_ROWS = 1.5
 
 
-def with_place_effect(rows: DataFrame, value: str, places: Sequence[Sequence[str]]) -> DataFrame:
+def with_place_effect(
+    rows: DataFrame, value: str, places: Sequence[Sequence[str]], *, limit: float
+) -> DataFrame:
     """Add `place_effect`, the mean of the non-null `value` in the row's place.
 
     `places` lists the columns that name a place, from the widest to the narrowest. A place with
-    little evidence inherits the effect of the next wider one, and the widest that of zero.
+    little evidence inherits the effect of the next wider one, and the widest that of zero. No
+    value counts as farther from zero than `limit`, so a price with slipped digits does little harm.
     """
     columns = list(dict.fromkeys(column for place in places for column in place))
-    cases = (
-        f"WHEN {' AND '.join(f'grouping({c}) = {int(c not in place)}' for c in columns)} THEN {part}"
-        for part, place in enumerate(places)
-    )
-    sums = rows.select(*columns, value).groupingSets(places, *columns).agg(
-        F.expr(f"CASE {' '.join(cases)} END AS part"),
+    narrowest = rows.groupBy(*columns).agg(
         F.expr(f"count({value}) AS evidence"),
-        F.expr(f"sum({value}) AS total"),
+        F.expr(f"sum(sign({value}) * least(abs({value}), {limit})) AS total"),
+    )
+    sums = narrowest.where("evidence > 0").groupingSets(places, *columns).agg(
+        F.expr(f"{_position_of_grouping_set(places, columns)} AS part"),
+        F.expr("sum(evidence) AS evidence"),
+        F.expr("sum(total) AS total"),
     )
-    tables = materialize_parts(sums.where("evidence > 0"), "part", len(places))
 
     narrowed = f"(total + {_PRIOR_ROWS}D * place_effect) / (evidence + {_PRIOR_ROWS}D)"
     placed = rows.selectExpr("*", "0D AS place_effect")
-    for place, table in zip(places, tables):
+    for place, table in zip(places, materialize_parts(sums, "part", len(places))):
         placed = lookup(placed, table.selectExpr(*place, "evidence", "total"), place, profile=rows)
         placed = placed.withColumn("place_effect", F.expr(f"coalesce({narrowed}, place_effect)"))
         placed = placed.drop("evidence", "total")
     return placed
+
+
+def _position_of_grouping_set(sets: Sequence[Sequence[str]], columns: Sequence[str]) -> str:
+    tests = (" AND ".join(f"grouping({c}) = {c not in used:d}" for c in columns) for used in sets)
+    return f"CASE {' '.join(f'WHEN {test} THEN {i}' for i, test in enumerate(tests))} END"

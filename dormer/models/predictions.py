@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from dormer import rules
 from dormer.functions.numbers import utc_day
-from dormer.functions.text import lowered, non_empty
 from dormer.models import traits
 from dormer.models.additive import Factor, fit_additive
 from dormer.models.places import with_place_effect
@@ -52,16 +51,14 @@ def predict_prices(bronze: DataFrame, held_out_from: datetime) -> DataFrame:
         {
             "load_day": utc_day("load_timestamp"),
             "log_surface": F.expr(f"ln(coalesce(surface_m2, {_NOMINAL_SURFACE}))"),
-            **{name: non_empty(lowered(name)) for name in ("country", "city", "neighborhood")},
         }
     )
     rows = rows.selectExpr("*", "IF(held_out, NULL, ln(price) - log_surface) AS target")
     expected = fit_additive(rows, "target", factors, default=math.log(rules.MIN_PRICE))
 
-    rows = rows.withColumn("expected", expected).selectExpr(
-        "*", f"sign(target - expected) * least(abs(target - expected), {_MAX_SURPRISE}) AS surprise"
-    )
-    rows = with_place_effect(rows, "surprise", [["country"], ["city"], ["city", "neighborhood"]])
+    rows = rows.withColumn("expected", expected).selectExpr("*", "target - expected AS surprise")
+    places = [["country"], ["city"], ["city", "neighborhood"]]
+    rows = with_place_effect(rows, "surprise", places, limit=_MAX_SURPRISE)
     price = "exp(log_surface + expected + place_effect)"
     return identified(rows).selectExpr(
         "listing_id",

@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormer import rules
-from dormer.functions import listing
 from dormer.functions.constants import mapped
-from dormer.functions.numbers import within
+from dormer.functions.listing import standard_type
 from dormer.functions.parsing import valid_price
-from dormer.functions.text import lowered
+from dormer.functions.text import lowered, non_empty
 
-# What any dwelling can be, on top of the limits of its type. Cleaning lets more through, but one
-# surface of -5 or year of 198 would bend a fit.
-SURFACES = (rules.MIN_COUNTED_SURFACE, 2000)
-ROOMS = (1, max(rules.ROOM_LIMITS.values()))
-BATHROOMS = (0, 10)
+# What a dwelling of any type can be. Cleaning lets more through, but one surface of -5 or one year
+# of 198 would bend a fit.
+ANY_SURFACE = (rules.MIN_COUNTED_SURFACE, 2000)
+ANY_ROOMS = max(rules.ROOM_LIMITS.values())
+MAX_BATHROOMS = 10
 EARLIEST_YEAR = 1500
 
 # The heating systems common enough to get an effect of their own.
@@ -24,26 +23,40 @@ HEATING_TYPES = ("central", "district", "electric", "gas", "heat pump", "oil", "
 
 
 def with_traits(bronze: DataFrame, year: int) -> DataFrame:
-    """Standardise the type, null the numbers that are not believable in `year`, add `*_code`s.
+    """Standardise type and place, and null the numbers that are not believable in `year`.
 
-    A code is the value's position in its vocabulary, from 1, or 0 for any other value.
+    Adds the type's `min_surface`, `max_surface` and `max_rooms`, and a `*_code` per category: the
+    value's position in its vocabulary, from 1, or 0 for any other value.
     """
-    typed = bronze.withColumn("property_type", listing.standard_type("property_type"))
-    return typed.withColumns(
+    lows, highs = zip(ANY_SURFACE, *map(rules.SURFACE_RANGES.get, rules.PROPERTY_TYPES))
+    most_rooms = (ANY_ROOMS, *map(rules.ROOM_LIMITS.get, rules.PROPERTY_TYPES))
+    limits = {"min_surface": lows, "max_surface": highs, "max_rooms": most_rooms}
+    believable = {
+        "surface_m2": ("min_surface", "max_surface"),
+        "num_rooms": (1, "max_rooms"),
+        "num_bathrooms": (0, MAX_BATHROOMS),
+        "year_built": (EARLIEST_YEAR, year),
+    }
+
+    coded = bronze.withColumn("property_type", standard_type("property_type")).withColumns(
         {
-            "surface_m2": within(listing.plausible_surface("surface_m2", "property_type"), *SURFACES),
-            "num_rooms": within(listing.plausible_rooms("num_rooms", "property_type"), *ROOMS),
-            "num_bathrooms": within(F.expr("double(num_bathrooms)"), *BATHROOMS),
-            "year_built": within(F.expr("double(year_built)"), EARLIEST_YEAR, year),
+            **{name: non_empty(lowered(name)) for name in ("country", "city", "neighborhood")},
             "price": valid_price("price"),
             "type_code": _code("property_type", rules.PROPERTY_TYPES),
-            "condition_code": _code("condition", rules.CONDITIONS),
-            "heating_code": _code("heating_type", HEATING_TYPES),
-            "rating_code": _code("energy_rating", rules.ENERGY_RATINGS),
+            "condition_code": _code(lowered("condition"), rules.CONDITIONS),
+            "heating_code": _code(lowered("heating_type"), HEATING_TYPES),
+            "rating_code": _code(lowered("energy_rating"), rules.ENERGY_RATINGS),
+        }
+    )
+    limited = coded.selectExpr("*", *(f"array{v}[type_code] AS {n}" for n, v in limits.items()))
+    return limited.withColumns(
+        {
+            name: F.expr(f"IF({name} >= {low} AND {name} <= {high}, double({name}), NULL)")
+            for name, (low, high) in believable.items()
         }
     )
 
 
-def _code(column: str, vocabulary: Sequence[str]) -> Column:
+def _code(lower_case: Column | str, vocabulary: Sequence[str]) -> Column:
     codes = {value.lower(): code for code, value in enumerate(vocabulary, start=1)}
-    return F.zeroifnull(mapped(lowered(column), codes, "int"))
+    return F.zeroifnull(mapped(lower_case, codes, "int"))

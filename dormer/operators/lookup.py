@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dormer.operators.sizing import is_small
+from dormer.operators.sizing import is_small, shuffle_tasks
 from dormer.sources.scratch import materialize
 
 # The sample only finds the hot keys. It decides how work is spread, never which rows come out.
@@ -30,8 +30,11 @@ def lookup(
 
     A small table is broadcast. Otherwise both sides are shuffled, with the rows of each hot key
     spread over several tasks and only that key's table row copied to each. `profile` names a
-    cheaper table with about the same keys as `rows`, to find the hot keys in.
+    cheaper table with about the same keys as `rows`, to find the hot keys in. Without any key
+    columns the table has at most one row, which is added to every row.
     """
+    if not on:
+        return rows.withColumns({name: table.select(name).scalar() for name in table.columns})
     if is_small(table):
         return join_on(rows, F.broadcast(table), on, how, null_safe=null_safe)
 
@@ -67,8 +70,8 @@ def lookup_for_gaps(
 
     If the table is too large to broadcast, the other rows skip the shuffle and get nulls.
     """
-    if is_small(table):
-        return join_on(rows, F.broadcast(table), on, "left")
+    if not on or is_small(table):
+        return lookup(rows, table, on)
     has_gap = reduce(or_, map(F.isnull, gaps_in))
     answered = lookup(rows.where(has_gap), table, on, profile=profile.where(has_gap))
     return answered.unionByName(rows.where(~has_gap), allowMissingColumns=True)
@@ -87,9 +90,8 @@ def join_on(
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that hold more than a task's fair share, each with the pieces to cut it into."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(*on).sample(_PROFILE_FRACTION, seed=0).groupBy(*on).count()
-    fair_shares = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
+    fair_shares = F.col("count") * shuffle_tasks(rows) / counts.agg(F.sum("count")).scalar()
     hot = counts.withColumn("_shares", fair_shares).where("_shares > 1")
     pieces = F.ceil(F.col("_shares") * _PIECES_PER_TASK).cast("int")
     return materialize(hot.select(*on, pieces.alias("_pieces")))

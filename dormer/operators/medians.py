@@ -1,54 +1,81 @@
-"""Exact medians of groups of any size."""
+"""Exact medians of groups of any size.
+
+Spark's own median keeps all of a group's distinct values in one task, so it only gets inputs that
+are known to be small. Otherwise a scan counts each group's values in a bounded number of bins,
+which shows the bin that holds the middle, and the next scan looks at that bin alone. Two scans
+usually do, and the values themselves are never sorted or shuffled.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dormer.operators.lookup import join_on
-from dormer.operators.ordering import in_slices
-from dormer.operators.sizing import has_small_inputs
+from dormer.operators.lookup import lookup
+from dormer.operators.sizing import has_small_inputs, measured
+from dormer.operators.stacking import union_all
+from dormer.sources.scratch import materialize
+
+# The first scan's bins are logarithmic. The fine ones tell all counts and calendar years apart.
+_BINS_PER_DOUBLING = 32
+_FINE_BINS_PER_DOUBLING = 4096
 
+# The equal parts that a middle bin is cut into by the next scan.
+_PARTS = 65_536
 
-def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+
+def medians(rows: DataFrame, by: Sequence[str], value: str, *, few_values: bool = False) -> DataFrame:
     """Per group with a non-null value: `by`, the `count` of its values and their `median`.
 
-    With an even count the median is the mean of the two middle values. Equal values are counted
-    before the shuffle. Spark's own median keeps a group's distinct values in one task, so it only
-    gets a histogram that is known to be small.
+    With an even count the median is the mean of the two middle values. `few_values` is a hint that
+    values repeat a lot, as counts of rooms do; if it is right, one scan is enough.
     """
-    values = rows.selectExpr(*by, f"double(`{value}`) AS value").where("value IS NOT NULL")
-    histogram = values.groupBy(*by, "value").count()
-    if not has_small_inputs(histogram):
-        histogram = in_slices(histogram, [*by, "value"])
-        if not has_small_inputs(histogram):
-            return _medians_of_slices(histogram, by)
-    return histogram.groupBy(*by).agg(
-        F.expr("sum(count) AS count"), F.expr("percentile(value, 0.5, count) AS median")
+    values = rows.selectExpr(*by, f"double(`{value}`) AS value", "1L AS size")
+    values = values.where("value IS NOT NULL")
+    histogram = values.groupBy(*by, "value").agg(F.expr("count(*) AS size"))
+    if has_small_inputs(rows):
+        median = F.expr("percentile(value, 0.5, size) AS median")
+        return histogram.groupBy(*by).agg(F.expr("sum(size) AS count"), median).where("count > 0")
+
+    # No double is below 2 ** -1100, so the offset keeps the bins of the two signs apart.
+    scale = _FINE_BINS_PER_DOUBLING if few_values else _BINS_PER_DOUBLING
+    logarithmic = f"sign(value) * floor((log2(abs(value)) + 1100) * {scale})"
+    bins = _binned(histogram if few_values else values, by, logarithmic).selectExpr(
+        "*", f"sum(size) OVER ({_partition(by)}) AS count", "0L AS skipped"
     )
+    found = []
+    while True:
+        middles = materialize(_middles(bins, by))
+        found.append(middles.where("median IS NOT NULL").select(*by, "count", "median"))
+        undecided = middles.where("median IS NULL").drop("median")
+        if undecided.isEmpty():
+            return union_all(found)
+        inside = lookup(values, measured(undecided), by, "inner", null_safe=True)
+        linear = f"floor((value - low) / (high - low) * {_PARTS})"
+        bins = _binned(inside.where("value BETWEEN low AND high"), [*by, "count", "skipped"], linear)
 
 
-def _medians_of_slices(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Find the one or two slices that hold a group's middle, then walk through only those."""
-    slices = histogram.groupBy(*by, "slice").agg(F.sum("count").alias("in_slice"))
-    group = Window.partitionBy(*by)
-    slices = slices.withColumns(
-        {
-            "total": F.sum("in_slice").over(group),
-            "before_slice": F.sum("in_slice").over(group.orderBy("slice")) - F.col("in_slice"),
-        }
+def _binned(values: DataFrame, by: Sequence[str], bin_of_value: str) -> DataFrame:
+    return values.groupBy(*by, F.expr(f"{bin_of_value} AS bin")).agg(
+        F.expr("sum(size) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
     )
-    middle_slices = slices.where(_holds_middle("before_slice", "in_slice"))
-
-    candidates = join_on(histogram, middle_slices, [*by, "slice"], "inner", null_safe=True)
-    up_to_here = F.sum("count").over(Window.partitionBy(*by, "slice").orderBy("row_in_slice"))
-    before = F.col("before_slice") + up_to_here - F.col("count")
-    middle = candidates.withColumn("before", before).where(_holds_middle("before", "count"))
-    return middle.groupBy(*by).agg(
-        F.expr("max(total) AS count"), F.expr("min(value) / 2 + max(value) / 2 AS median")
+
+
+def _middles(bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the range of its one or two middle bins and how many values are `skipped` below.
+
+    The `median` is known if the middle falls between two bins or into a bin of equal values.
+    """
+    before = f"skipped + sum(size) OVER ({_partition(by)} ORDER BY low) - size AS before"
+    middle = bins.selectExpr("*", before).where("count BETWEEN 2 * before AND 2 * (before + size)")
+    known = "count(*) = 2 OR min(low) = max(high)"
+    return middle.groupBy(*by, "count").agg(
+        F.expr(f"IF({known}, min(high) / 2 + max(low) / 2, NULL) AS median"),
+        F.expr("min(before) AS skipped"),
+        F.expr("min(low) AS low"),
+        F.expr("max(high) AS high"),
     )
 
 
-def _holds_middle(before: str, size: str) -> Column:
-    """Whether `size` values that follow `before` others include a middle one of `total`."""
-    return F.expr(f"2 * {before} <= total AND 2 * ({before} + {size}) >= total")
+def _partition(by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(by)}" if by else ""

@@ -31,5 +31,10 @@ def measured(table: DataFrame) -> DataFrame:
     return table if is_small(table) else materialize(table)
 
 
+def shuffle_tasks(table: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _threshold(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

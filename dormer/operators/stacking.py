@@ -1,4 +1,4 @@
-"""Several tables as one, and wide rows as long ones."""
+"""Changes of shape: several tables as one, and wide rows as long ones."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -24,3 +24,12 @@ def one_row_per_column(
     )
     names = ", ".join(["column_name", *figures])
     return wide.selectExpr(*keep, f"stack({len(columns)}, {', '.join(rows)}) AS ({names})")
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that filters do not pass.
+
+    Spark moves a filter below a projection by repeating the projected formula in it, which for
+    parsed text does the parsing twice.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

@@ -83,8 +83,9 @@ def _compute(kind: Kind, rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """`by` and the statistic of the column `value`, named after its kind."""
     if kind is Kind.MEAN:
         return rows.groupBy(*by).agg(F.expr("avg(value) AS mean"))
-    operator = medians if kind is Kind.MEDIAN else modes
-    return operator(rows, by, "value").select(*by, kind.value)
+    if kind is Kind.MODE:
+        return modes(rows, by, "value").selectExpr(*by, "mode")
+    return medians(rows, by, "value", few_values=True).selectExpr(*by, "median")
 
 
 def _group_columns(statistics: Iterable[Statistic]) -> list[str]:

@@ -86,8 +86,8 @@ class Release(Snapshot):
             self._list(table, schema, [*self._listed(table), folder])
 
     def drop(self, table: str) -> None:
-        """Stop listing the table. Its files stay for the earlier releases."""
-        del self.tables[table]
+        """Stop listing the table, if there is one. Its files stay for the earlier releases."""
+        self.tables.pop(table, None)
 
     def _list(self, table: str, schema: StructType, folders: list[str]) -> None:
         self.tables[table] = {"schema": schema.jsonValue(), "folders": folders}

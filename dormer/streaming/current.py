@@ -14,6 +14,7 @@ from dormer.operators.sizing import estimated_bytes
 from dormer.operators.stacking import union_all
 from dormer.silver.dedup import latest_versions
 from dormer.sources.layer import Layer, Release, Snapshot
+from dormer.sources.scratch import materialize
 from dormer.streaming.sink import merge_stream
 
 CURRENT_TABLE = "current_listings"
@@ -23,7 +24,7 @@ CITY_TOTALS_TABLE = "city_price_totals"
 # Rewriting the table for every batch would cost the table's size each time. Small batches wait in
 # the pending table until they make up this share of it, or have become this many.
 _MERGE_AT_SHARE = 0.2
-_MERGE_AT_BATCHES = 64
+_MAX_PENDING = 64
 
 # Prices are summed as decimals, so taking one back restores the total exactly. To fit a decimal,
 # each is counted in its own unit: euros below a billion, billions below a billion billions, etc.
@@ -43,8 +44,9 @@ def track_city_prices(raw: DataFrame, layer: Layer, *, every: str | None = None)
 def current_listings(layer: Layer) -> DataFrame:
     """Each listing's latest raw row, including the batches that are still pending."""
     snapshot = layer.snapshot()
-    versions = _stored_versions(snapshot)
-    return latest_versions(versions) if PENDING_TABLE in snapshot.tables else versions
+    if PENDING_TABLE in snapshot.tables:
+        return latest_versions(union_all(_stored_tables(snapshot)))
+    return snapshot.read(CURRENT_TABLE, missing=schemas.RAW_LISTINGS)
 
 
 def city_prices(layer: Layer) -> DataFrame:
@@ -57,37 +59,44 @@ def city_prices(layer: Layer) -> DataFrame:
     )
 
 
-def _merge_listings(release: Release, batch: DataFrame) -> DataFrame:
-    """Store the batch's latest versions, merge what is pending if it is due, and return them."""
-    versions = latest_versions(batch.selectExpr(*schemas.RAW_LISTINGS.names))
-    if CURRENT_TABLE not in release.tables:
-        return release.replace(CURRENT_TABLE, versions)
-
-    arrived = release.append(PENDING_TABLE, versions)
-    current, pending = (estimated_bytes(release.read(t)) for t in (CURRENT_TABLE, PENDING_TABLE))
-    batches = len(release.folders(PENDING_TABLE))
-    if pending >= _MERGE_AT_SHARE * current or batches >= _MERGE_AT_BATCHES:
-        release.replace(CURRENT_TABLE, latest_versions(_stored_versions(release)))
-        release.drop(PENDING_TABLE)
-    return arrived
+def _merge_listings(release: Release, batch: DataFrame) -> None:
+    if _is_merge_due(release, batch):
+        _rewrite(release, batch)
+    else:
+        release.append(PENDING_TABLE, latest_versions(batch))
 
 
 def _merge_city_prices(release: Release, batch: DataFrame) -> None:
-    """Take back what the batch's listings contributed before, and add what they contribute now."""
-    if CURRENT_TABLE in release.tables:
-        stored, totals = _stored_versions(release), release.read(CITY_TOTALS_TABLE)
-        arrived = _merge_listings(release, batch)
-        before = lookup(stored, arrived.select("listing_id"), ["listing_id"], "left_semi")
-        taken_back = _contributions(latest_versions(before), -1)
-        changes = [totals, taken_back, _contributions(latest_versions(before.union(arrived)), 1)]
+    if _is_merge_due(release, batch):
+        parts = [_contributions(_rewrite(release, batch), 1)]
     else:
-        changes = [_contributions(_merge_listings(release, batch), 1)]
+        # Take back what the batch's listings contributed before, and add what they contribute now.
+        stored = union_all(_stored_tables(release))
+        arrived = release.append(PENDING_TABLE, latest_versions(batch))
+        before = lookup(stored, arrived.select("listing_id"), ["listing_id"], "left_semi")
+        before = materialize(latest_versions(before))
+        after = latest_versions(before.union(arrived))
+        parts = [release.read(CITY_TOTALS_TABLE), _contributions(before, -1), _contributions(after, 1)]
 
     sums = (F.expr(f"sum({name}) AS {name}") for name in ("listings", "priced", "amount"))
-    totals = union_all(changes).groupBy("city", "magnitude").agg(*sums)
+    totals = union_all(parts).groupBy("city", "magnitude").agg(*sums)
     release.replace(CITY_TOTALS_TABLE, totals.where("listings != 0"))
 
 
+def _is_merge_due(release: Release, batch: DataFrame) -> bool:
+    if CURRENT_TABLE not in release.tables or len(release.folders(PENDING_TABLE)) >= _MAX_PENDING:
+        return True
+    current, *waiting = map(estimated_bytes, [*_stored_tables(release), batch])
+    return sum(waiting) >= _MERGE_AT_SHARE * current
+
+
+def _rewrite(release: Release, batch: DataFrame) -> DataFrame:
+    """Merge the batch and everything pending into the table, and return that as stored."""
+    versions = union_all([*_stored_tables(release), batch])
+    release.drop(PENDING_TABLE)
+    return release.replace(CURRENT_TABLE, latest_versions(versions))
+
+
 def _contributions(listings: DataFrame, sign: int) -> DataFrame:
     priced = listings.select(F.expr("trim(city) AS city"), valid_price("price").alias("price"))
     return priced.selectExpr("*", "int(log10(price) / 9) AS magnitude").selectExpr(
@@ -99,6 +108,5 @@ def _contributions(listings: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _stored_versions(snapshot: Snapshot) -> DataFrame:
-    current = snapshot.read(CURRENT_TABLE, missing=schemas.RAW_LISTINGS)
-    return current.union(snapshot.read(PENDING_TABLE)) if PENDING_TABLE in snapshot.tables else current
+def _stored_tables(snapshot: Snapshot) -> list[DataFrame]:
+    return [snapshot.read(name) for name in (CURRENT_TABLE, PENDING_TABLE) if name in snapshot.tables]

@@ -81,6 +81,14 @@ def csv_line(**fields: object) -> str:
     return ",".join(str(fields.get(name, "")) for name in schemas.DELIVERED_FIELDS)
 
 
+def sound_line(listing_id: int, **changes: object) -> str:
+    """A delivered line whose cleaned row passes every data test."""
+    place = {"listing_id": listing_id, "property_type": "House", "city": "Graz"}
+    sizes = {"surface_m2": 100, "num_rooms": 4, "num_bathrooms": 1, "floor": 0}
+    others = {"year_built": 2000, "price": 300_000, "energy_rating": "c"}
+    return csv_line(**place | sizes | others | changes)
+
+
 def write_delivery(path: Path, lines: Iterable[str], header: str = HEADER) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in [header, *lines]), encoding="utf-8")
