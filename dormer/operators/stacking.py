@@ -11,6 +11,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def stack(cells: Iterable[Sequence[str]], names: Sequence[str]) -> str:
+    """SQL that makes several rows of each: one per sequence of formulas, in the columns `names`."""
+    rows = [", ".join(row) for row in cells]
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({', '.join(names)})"
+
+
 def one_row_per_column(
     wide: DataFrame, columns: Sequence[str], figures: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -18,12 +24,8 @@ def one_row_per_column(
 
     This lets a single aggregate, and so a single scan, measure many columns at once.
     """
-    rows = (
-        ", ".join([f"'{column}'", *(f"`{column}_{figure}`" for figure in figures)])
-        for column in columns
-    )
-    names = ", ".join(["column_name", *figures])
-    return wide.selectExpr(*keep, f"stack({len(columns)}, {', '.join(rows)}) AS ({names})")
+    cells = ([f"'{name}'", *(f"{name}_{figure}" for figure in figures)] for name in columns)
+    return wide.selectExpr(*keep, stack(cells, ["column_name", *figures]))
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

@@ -1,16 +1,15 @@
 """Many group statistics at once, with one narrow scan for each kind of statistic."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dormer.functions.constants import mapped
 from dormer.operators.medians import medians
 from dormer.operators.modes import modes
-from dormer.operators.stacking import union_all
+from dormer.operators.stacking import stack, union_all
 from dormer.sources.scratch import materialize_parts
 
 type Grouping = tuple[str, ...]
@@ -38,45 +37,49 @@ def group_statistics(rows: DataFrame, statistics: Sequence[Statistic]) -> dict[G
     Null values are skipped, and null is a group like any other. Tables of several groupings come
     from one shared computation, which is run at once and stored so that it is not repeated.
     """
-    groupings = list(dict.fromkeys(statistic.by for statistic in statistics))
-    columns = [[*by, *(s.name for s in statistics if s.by == by)] for by in groupings]
-    if not statistics:
-        return {}
-    if len(statistics) == 1:
-        (only,) = statistics
-        table = _compute(only.kind, rows.withColumn("value", only.value), only.by)
-        return {only.by: table.withColumnRenamed(only.kind.value, only.name)}
+    if len(statistics) <= 1:
+        return {only.by: _alone(rows, only) for only in statistics}
 
+    groupings = list(dict.fromkeys(statistic.by for statistic in statistics))
     table = _side_by_side(rows, statistics, groupings)
     parts = [table] if len(groupings) == 1 else materialize_parts(table, "part", len(groupings))
-    return {by: part.select(*names) for by, part, names in zip(groupings, parts, columns)}
+    return {
+        by: part.selectExpr(*by, *(s.name for s in statistics if s.by == by))
+        for by, part in zip(groupings, parts)
+    }
+
+
+def _alone(rows: DataFrame, statistic: Statistic) -> DataFrame:
+    table = _compute(statistic.kind, rows.withColumn("value", statistic.value), statistic.by)
+    return table.withColumnRenamed(statistic.kind.value, statistic.name)
 
 
 def _side_by_side(
     rows: DataFrame, statistics: Sequence[Statistic], groupings: list[Grouping]
 ) -> DataFrame:
     """One row per group and one column per statistic; `part` is the number of the grouping."""
+    numbered = dict(enumerate(statistics))
+    rows = rows.withColumns({statistic.name: statistic.value for statistic in statistics})
     results = []
     for kind in Kind:
-        if alike := [statistic for statistic in statistics if statistic.kind is kind]:
-            by = ["statistic", *_group_columns(alike)]
+        if alike := {number: s for number, s in numbered.items() if s.kind is kind}:
+            by = ["number", *_group_columns(alike.values())]
             results.append(_compute(kind, _stacked(rows, alike), by))
-    part = mapped("statistic", {s.name: groupings.index(s.by) for s in statistics}, "int")
-    picks = [f"max({s.kind}) FILTER (WHERE statistic = '{s.name}') AS {s.name}" for s in statistics]
-    stacked = union_all(results).withColumn("part", part)
-    return stacked.groupBy("part", *_group_columns(statistics)).agg(*map(F.expr, picks))
+
+    parts = ", ".join(str(groupings.index(statistic.by)) for statistic in statistics)
+    picks = (f"max({s.kind}) FILTER (WHERE number = {n}) AS {s.name}" for n, s in numbered.items())
+    groups = union_all(results).selectExpr("*", f"array({parts})[number] AS part")
+    return groups.groupBy("part", *_group_columns(statistics)).agg(*map(F.expr, picks))
 
 
-def _stacked(rows: DataFrame, statistics: Sequence[Statistic]) -> DataFrame:
+def _stacked(rows: DataFrame, statistics: Mapping[int, Statistic]) -> DataFrame:
     """One row per input row and statistic, with nulls in the group columns it does not use."""
-    columns = _group_columns(statistics)
-    values = {statistic.name: statistic.value for statistic in statistics}
-    stacked = rows.withColumns(values).unpivot(columns, list(values), "statistic", "value")
-    keys = []
-    for column in columns:
-        users = ", ".join(f"'{s.name}'" for s in statistics if column in s.by)
-        keys.append(f"CASE WHEN statistic IN ({users}) THEN {column} END AS {column}")
-    return stacked.selectExpr("statistic", "value", *keys)
+    columns = _group_columns(statistics.values())
+    cells = (
+        [str(number), s.name, *(column if column in s.by else "NULL" for column in columns)]
+        for number, s in statistics.items()
+    )
+    return rows.selectExpr(stack(cells, ["number", "value", *columns]))
 
 
 def _compute(kind: Kind, rows: DataFrame, by: Sequence[str]) -> DataFrame:

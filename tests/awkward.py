@@ -36,7 +36,7 @@ _RAW = {
     ],
     "condition": [None, "", " ", "new", " GOOD", "Old", "rénové", "needs  WORK", "semi-new", "éTAT"],
     "heating_type": [None, "", " ", "gas", "GAS ", "Électrique", "none"],
-    "parking": [None, "", "yes", " YES", "1", "No", "0", "maybe", "yes "],
+    "parking": [None, "", "yes", " YES", "1", "No", "0", "maybe", "yes\xa0"],
     "energy_rating": [None, "", " ", "a", "B ", "c", "D", "g", "A+", "A+", "H", "Unknown", " UNKNOWN"],
     "load_timestamp": [
         *(utc(1969, 12, 31, 23, 59, 59), utc(2025, 3, 30, 1, 30), utc(2025, 12, 31, 23, 59, 59, 999999)),
@@ -113,12 +113,12 @@ def _delivered(rows: list[dict], generator: random.Random) -> list[dict]:
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     lines = [",".join(field(name, row[name]) for name in schemas.DELIVERED_FIELDS) for row in rows]
-    lines += ["", "   ", HEADER, f"﻿{HEADER}", "1,cut off", "," * 15, "," * 16, "#1" + "," * 15]
+    lines += ["", "   ", HEADER, f"\ufeff{HEADER}", "1,cut off", "," * 15, "," * 16, "#1" + "," * 15]
     lines += ["2,back\\slash" + "," * 14, '3,"ends in \\"' + "," * 14, "null,NULL" + "," * 14]
     generator.shuffle(lines)
     files = {"a b+c%20.csv": lines[:100], "é/[1].csv": lines[100:], "again.csv": lines[100:], "_.csv": []}
     return [
         {"file_name": name, "line_no": number, "line": line, "received_at": utc(2026, 6, 9 - number % 3)}
         for name, contents in files.items()
-        for number, line in enumerate([f"﻿{HEADER}", *contents], 1)
+        for number, line in enumerate([f"\ufeff{HEADER}", *contents], 1)
     ]

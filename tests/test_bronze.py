@@ -48,7 +48,7 @@ def test_the_sample_deliveries_load_line_for_line(inbox, bronze, data_dir):
 def test_fields_lose_their_quotes_and_nothing_else(inbox, bronze):
     cities = {'"a, ""b"""': 'a, "b"', "  Liège ": "  Liège ", '""': None, "\\": "\\"}
     lines = [csv_line(listing_id=number, city=city) for number, city in enumerate(cities)]
-    write_delivery(inbox / "june 1+2%.csv", ["", *lines, "   "], header=f"﻿{HEADER}")
+    write_delivery(inbox / "june 1+2%.csv", ["", *lines, "   "], header=f"\ufeff{HEADER}")
     loaded = load.load_folder(Landing(str(inbox)), bronze, NOON)
     assert rows_of(loaded.select("listing_id", "city", "file_name")) == [
         (str(number), city, "june 1+2%.csv") for number, city in enumerate(cities.values())

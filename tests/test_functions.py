@@ -118,6 +118,6 @@ def test_utc_day_on_both_sides_of_the_epoch(spark):
 
 def test_match_key_sees_through_case_accents_and_encodings(spark):
     # The third spelling is corrupted on purpose: UTF-8 read as Latin-1.
-    spellings = ["DÜSSEL-DORF", "Düssel dorf\t", "DÃ¼ssel  dorf", " dussel.dorf"]
+    spellings = ["DÜSSEL-DORF", "Du\u0308ssel\xa0dorf\t", "DÃ¼ssel  dorf", " dussel.dorf"]
     formula = text.match_key(text.tidied(F.col("value")))
     check(spark, formula, dict.fromkeys(spellings, "dussel dorf") | {"河畔": "河畔"})

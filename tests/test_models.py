@@ -147,7 +147,7 @@ def test_city_names_are_merged_on_evidence_only(spark, any_size):
         "Liège": ("Belgium", 200, "Liège", "same"),
         " Liège ": ("Belgium", 1, "Liège", "same"),
         "LIEGE\t": ("Belgium", 1, "Liège", "variant"),
-        "Liège": (None, 1, "Liège", "variant"),
+        "Lie\u0300ge": (None, 1, "Liège", "variant"),
         "LiÃ¨ge": ("Belgium", 1, "Liège", "variant"),
         "Lige": ("belgium", 4, "Liège", "typo"),
         "Lièege": (None, 1, "Liège", "typo"),
