@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dormer.functions.constants import constant_table
 from dormer.functions.listing import place_columns
 from dormer.functions.numbers import utc_day
-from dormer.operators.stacking import computed_once
+from dormer.operators.stacking import computed_once, union_all
 
 # 2 ** 14 registers per sketch give a standard error below 1%.
 _SKETCH_PRECISION = 14
@@ -19,13 +20,15 @@ def distinct_by_month(bronze: DataFrame) -> DataFrame:
     place = "IF(city IS NOT NULL AND neighborhood IS NOT NULL, xxhash64(city, neighborhood), NULL)"
     counted = {"distinct_listings": "listing_id", "distinct_places": place}
     month = F.trunc(utc_day("load_timestamp"), "month").alias("month")
-    sketches = bronze.withColumns(place_columns()).groupBy(month).agg(
+    by_month = bronze.withColumns(place_columns()).groupBy(month)
+    sketches = by_month.agg(
         F.expr("count(*) AS row_count"),
         *(F.expr(f"hll_sketch_agg({v}, {_SKETCH_PRECISION}) AS {n}") for n, v in counted.items()),
     )
-    periods = sketches.selectExpr("explode(array(date_format(month, 'yyyy-MM'), 'all')) period", "*")
-    nothing = bronze.limit(0).selectExpr("'all' AS period", "count(*) AS row_count")
-    merged = periods.unionByName(nothing, allowMissingColumns=True).groupBy("period").agg(
+    both_periods = "explode(array(date_format(month, 'yyyy-MM'), 'all')) AS period"
+    always = constant_table(bronze.sparkSession, [("all", 0)], "period string, row_count int")
+    periods = union_all([sketches.selectExpr(both_periods, "*"), always])
+    merged = periods.groupBy("period").agg(
         F.expr("sum(row_count) AS row_count"), *(F.hll_union_agg(n).alias(n) for n in counted)
     )
     # A sketch that was never merged estimates from the order in which it met its values. After a

@@ -2,9 +2,9 @@
 
 A round removes every row whose log price is too many deviations from the mean of the city's
 remaining rows. One Spark job per round would rescan the table a dozen times, and one task per city
-could not hold a capital. So the rows are first summed into very narrow bins, of which a city has
-few however large it is, and a task plays the rounds on those. That is exact as long as no limit
-falls inside a bin. Where one does, the city's rows are cut at that limit and binned again.
+could not hold a capital. So the rows are first summed into very narrow bins, whose number depends
+on a city's range of prices and not on its size, and a task plays the rounds on those. That is exact
+until a limit falls inside a bin. Then the city's rows are cut at that limit and binned again.
 """
 
 import numpy as np
@@ -38,7 +38,9 @@ _OUTCOME = """
 """
 
 
-def clip_by_city(silver: DataFrame, deviations: float = 3.0, bin_width: float = 2**-14) -> DataFrame:
+def clip_by_city(
+    silver: DataFrame, deviations: float = 3.0, bin_width: float = 2**-14
+) -> DataFrame:
     """Per city: the rows `kept` and `removed`, the `rounds` that removed any, and the kept prices.
 
     `bin_width`, in log price, trades the size of a city's bins against passes, never the result.
@@ -92,8 +94,8 @@ def _play_rounds(bins: str, deviations: float) -> Column:
         kept = np.ones(len(figures), bool)
         rounds = np.zeros(len(cities), np.int32)
 
-        def of_kept(values: np.ndarray, combine: np.ufunc = np.add, neutral: float = 0) -> np.ndarray:
-            return combine.reduceat(np.where(kept, values, neutral), starts)
+        def of_kept(values: np.ndarray, fold: np.ufunc = np.add, neutral: float = 0) -> np.ndarray:
+            return fold.reduceat(np.where(kept, values, neutral), starts)
 
         while True:
             rows = of_kept(size)

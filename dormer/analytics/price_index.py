@@ -54,32 +54,39 @@ def _city_histories(silver: DataFrame) -> DataFrame:
     cells = priced.groupBy("city", period).agg(
         F.expr("count(*) AS size"), F.expr("avg(ln(price_per_m2)) AS level")
     )
-    return cells.groupBy("city").agg(
+    cities = cells.groupBy("city").agg(
         F.expr("collect_list(struct(period, size, level)) AS cells"),
         F.expr("sum(size) AS city_size"),
         F.expr("sum(size * level) / sum(size) AS city_level"),
         F.expr("min(period) AS city_start"),
-    ).drop("city")
+    )
+    return cities.drop("city")
 
 
 def _equations(cities: DataFrame) -> DataFrame:
-    """Per quarter, by how much its rows exceed their cities' means, and what weight that has."""
-    return cities.selectExpr("*", "inline(cells)").groupBy("period").agg(
-        F.expr("sum(size)"),
-        F.expr("sum(size * (level - city_level))"),
-        F.expr("sum(size * (1 - size / city_size))"),
-        F.expr("min(city_start)"),
+    """Per quarter, the `excess` of its rows over their cities' means, and the `weight` of that."""
+    cells = cities.selectExpr("*", "inline(cells)")
+    return cells.groupBy("period").agg(
+        F.expr("sum(size) AS listings"),
+        F.expr("sum(size * (level - city_level)) AS excess"),
+        F.expr("sum(size * (1 - size / city_size)) AS weight"),
+        F.expr("min(city_start) AS oldest_neighbour"),
     )
 
 
 def _excess_under(cities: DataFrame, periods: Vector, effects: Vector) -> Vector:
     """The excess that each quarter would show if the quarters had these effects."""
-    by_offset = np.zeros(periods[-1] - periods[0] + 1)
-    by_offset[periods - periods[0]] = effects
-    cities = cities.withColumn("effects", constant(by_offset.tolist(), "array<double>"))
-    in_city = f"aggregate(cells, 0D, (sum, c) -> sum + c.size * effects[c.period - {periods[0]}])"
-    cells = cities.selectExpr("*", f"{in_city} / city_size AS mean").selectExpr("*", "inline(cells)")
-    sums = cells.groupBy("period").agg(F.expr(f"sum(size * (effects[period - {periods[0]}] - mean))"))
+    first = periods[0]
+    by_offset = np.zeros(periods[-1] - first + 1)
+    by_offset[periods - first] = effects
+    in_city = f"aggregate(cells, 0D, (sum, c) -> sum + c.size * effects[c.period - {first}])"
+    sums = (
+        cities.withColumn("effects", constant(by_offset.tolist(), "array<double>"))
+        .selectExpr("*", f"{in_city} / city_size AS city_effect")
+        .selectExpr("*", "inline(cells)")
+        .groupBy("period")
+        .agg(F.expr(f"sum(size * (effects[period - {first}] - city_effect))"))
+    )
     return np.array([excess for _, excess in sorted(sums.collect())])
 
 

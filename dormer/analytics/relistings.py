@@ -44,5 +44,5 @@ def _links(bronze: DataFrame) -> DataFrame:
 
     # Most shared signatures have just two rows. Only the others can hide ids in between.
     between = lookup(signed, measured(shared.where("copies > 2")), SIGNATURE, "inner")
-    between = between.where("listing_id NOT IN (first_id, last_id)").select("first_id", "listing_id")
-    return shared.select("first_id", "last_id").union(between)
+    between = between.where("listing_id NOT IN (first_id, last_id)")
+    return shared.select("first_id", "last_id").union(between.select("first_id", "listing_id"))

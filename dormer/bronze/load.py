@@ -18,18 +18,20 @@ from dormer.streaming.sink import merge_stream
 DELIVERED_TABLE = "delivered_listings"
 RAW_TABLE = "raw_listings"
 
-_TYPED_LOADS = "typed_loads"
+# The part of the delivered table that is still to be typed. It shares its files with that table.
+_UNTYPED_TABLE = "untyped_listings"
 
 
 def load_folder(landing: Landing, bronze: Layer, load_time: datetime) -> DataFrame:
-    """Append every file in the folder, loaded before or not, and return the added rows.
+    """Append every file in the folder, loaded before or not, and return the delivered table.
 
     This is for a one-off delivery or a backfill. A folder that keeps receiving files is a case for
     `load_new_files`.
     """
     lines = landing.with_origin(landing.read(bronze.spark))
     with bronze.release() as release:
-        return release.append(DELIVERED_TABLE, _stamped(lines, load_time))
+        _append(release, lines, load_time)
+    return release.read(DELIVERED_TABLE)
 
 
 def load_new_files(
@@ -46,7 +48,7 @@ def load_new_files(
     """
 
     def append(release: Release, batch: DataFrame) -> None:
-        release.append(DELIVERED_TABLE, _stamped(landing.with_origin(batch), load_time))
+        _append(release, landing.with_origin(batch), load_time)
 
     lines = landing.stream(bronze.spark, files_per_batch)
     merge_stream(lines, bronze, "deliveries", append, every=every)
@@ -55,12 +57,10 @@ def load_new_files(
 def type_new_loads(bronze: Layer) -> None:
     """Extend `raw_listings` by the loads it lacks. A malformed line becomes a row of nulls."""
     with bronze.release() as release:
-        loads = release.folders(DELIVERED_TABLE)
-        if new_loads := loads[release.marks.get(_TYPED_LOADS, 0) :]:
-            lines = bronze.spark.read.schema(schemas.DELIVERED_LISTINGS).parquet(*new_loads)
-            typed = with_typed_numbers(lines).selectExpr(*schemas.RAW_LISTINGS.names)
-            release.append(RAW_TABLE, typed)
-            release.marks[_TYPED_LOADS] = len(loads)
+        if _UNTYPED_TABLE in release.tables:
+            typed = with_typed_numbers(release.read(_UNTYPED_TABLE))
+            release.append(RAW_TABLE, typed.selectExpr(*schemas.RAW_LISTINGS.names))
+            release.drop(_UNTYPED_TABLE)
 
 
 def adopt_history(bronze: Layer, path: str) -> None:
@@ -84,6 +84,9 @@ def loaded_files(bronze: Layer) -> DataFrame:
     )
 
 
-def _stamped(lines: DataFrame, load_time: datetime | None) -> DataFrame:
-    stamp = F.expr("received_at") if load_time is None else F.lit(load_time)
-    return lines.withColumn("load_timestamp", stamp).drop("received_at")
+def _append(release: Release, lines: DataFrame, load_time: datetime | None) -> None:
+    stamp = F.col("received_at") if load_time is None else F.lit(load_time)
+    stamped = lines.withColumn("load_timestamp", stamp).drop("received_at")
+    folder = release.layer.write_folder(DELIVERED_TABLE, stamped)
+    for table in (DELIVERED_TABLE, _UNTYPED_TABLE):
+        release.adopt(table, folder, schemas.DELIVERED_LISTINGS)

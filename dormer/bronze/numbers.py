@@ -7,7 +7,9 @@ from pyspark.sql.types import DoubleType, NumericType, StructField
 from dormer import schemas
 from dormer.functions.parsing import decimal_number, whole_number
 
-_NUMBER_FIELDS = [field for field in schemas.RAW_LISTINGS if isinstance(field.dataType, NumericType)]
+_NUMBER_FIELDS = [
+    field for field in schemas.RAW_LISTINGS if isinstance(field.dataType, NumericType)
+]
 
 
 def with_typed_numbers(lines: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def _build(args: Arguments) -> None:
 def _test(args: Arguments) -> int:
     """Run the declared tests on silver and the integrity checks on gold."""
     warehouse = _warehouse(args)
-    results = [run_suite(warehouse.silver.read(SILVER_TABLE), SILVER_SUITE, warehouse.silver).results]
+    silver = warehouse.silver.read(SILVER_TABLE)
+    results = [run_suite(silver, SILVER_SUITE, warehouse.silver).results]
     if warehouse.gold.snapshot().tables:
         star = Star.published(warehouse.gold)
         results += [materialize(check(star)) for check in (key_integrity, dimension_validity)]
@@ -89,7 +90,16 @@ def _views(args: Arguments) -> None:
     """Point catalog views at the published tables, for SQL clients and dashboard tools."""
     warehouse = _warehouse(args)
     for layer in _ALL_LAYERS:
-        print(*register_views(getattr(warehouse, layer), f"{args.prefix}{layer}"), sep="\n")
+        for view in register_views(getattr(warehouse, layer), f"{args.prefix}{layer}"):
+            print(view)
+
+
+def _stale(args: Arguments) -> None:
+    """List the data folders that recent releases no longer use. Nothing is removed."""
+    warehouse = _warehouse(args)
+    for layer in _ALL_LAYERS:
+        for folder in getattr(warehouse, layer).stale_folders(args.keep):
+            print(folder)
 
 
 def _dashboard(args: Arguments) -> None:
@@ -121,8 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name = run.__name__.removeprefix("_")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        name, purpose = run.__name__.removeprefix("_"), run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(command=run)
         return added
 
@@ -133,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("landing", help="the folder in which CSV files arrive")
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--save", metavar="FOLDER", help="write all rows to this new Parquet folder")
+    result.add_argument("--save", metavar="FOLDER", help="write all rows to a new Parquet folder")
     result.add_argument("--rows", type=int, default=50, help="rows to print without --save")
 
     run = command(_daily, warehouse, landing)
@@ -152,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_test, warehouse)
     command(_views, warehouse).add_argument("--prefix", default="", help="of the schema names")
+    command(_stale, warehouse).add_argument("--keep", type=int, default=7, help="latest releases")
 
     dashboard = command(_dashboard, warehouse, result)
     dashboard.add_argument("visual", choices=VISUALS)

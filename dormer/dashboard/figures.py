@@ -63,7 +63,8 @@ def split(listings: DataFrame, by: str) -> DataFrame:
 
 def with_share(counts: DataFrame) -> DataFrame:
     """Add each row's `share` of all `listings`; the total reuses the shuffle behind the counts."""
-    return counts.withColumn("share", F.try_divide("listings", counts.agg(F.sum("listings")).scalar()))
+    total = counts.agg(F.sum("listings")).scalar()
+    return counts.withColumn("share", F.try_divide("listings", total))
 
 
 def histogram(listings: DataFrame, column: str, width: int) -> DataFrame:

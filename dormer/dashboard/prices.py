@@ -74,8 +74,8 @@ def quantiles_per_m2(star: Star, rank_error: float = 0.001) -> DataFrame:
 def dearest_cities(star: Star, top: int = 10, min_listings: int = 5) -> DataFrame:
     """Each country's `top` cities by exact median price per square metre."""
     places = star.listings("country", "city", "price_per_m2").dropna()
-    cities = medians(places, ["country", "city"], "price_per_m2").where(f"count >= {min_listings:d}")
-    ranked = cities.selectExpr(
+    cities = medians(places, ["country", "city"], "price_per_m2")
+    ranked = cities.where(f"count >= {min_listings:d}").selectExpr(
         "country",
         "row_number() OVER (PARTITION BY country ORDER BY median DESC, city) AS position",
         "city",
@@ -90,8 +90,9 @@ def monthly_city_trend(star: Star) -> DataFrame:
 
     The windows run over monthly totals, so a city's partition is no longer than the calendar.
     """
-    listings = star.listings("city", "year", "month", "price_per_m2").dropna()
-    months = listings.where("price_per_m2 > 0").groupBy("city", "year", "month").agg(
+    by = ["city", "year", "month"]
+    listings = star.listings(*by, "price_per_m2").dropna().where("price_per_m2 > 0")
+    months = listings.groupBy(*by).agg(
         F.expr("count(*) AS listings"), F.expr("sum(price_per_m2) AS total")
     )
     in_time = "PARTITION BY city ORDER BY bigint(year) * 12 + month RANGE BETWEEN"

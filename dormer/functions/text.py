@@ -34,11 +34,6 @@ def non_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def is_blank(text: Column | str) -> Column:
-    """Whether the text is empty or only spaces; null for null."""
-    return F.trim(text) == ""
-
-
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value of the first case whose condition holds; null if none does."""
     (condition, value), *others = cases

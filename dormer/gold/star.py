@@ -61,7 +61,7 @@ class Star:
         return self._filtered(column, F.col(column).between(low, high))
 
     def listings(self, *columns: str) -> DataFrame:
-        """The given fact columns and dimension attributes of every fact row that passes the filters.
+        """The given fact columns and dimension attributes of each fact that passes the filters.
 
         Only the dimensions needed are joined, each cut down to those attributes and filtered first.
         An attribute is null where the fact's key is null or matches nothing.

@@ -22,9 +22,15 @@ class Factor:
     formula: str
     highest: int
 
-    def level(self) -> Column:
-        """The level of a row; 0 where the formula gives null."""
-        return F.expr(f"int(least(greatest({self.formula}, 0), {self.highest}))")
+    @property
+    def level(self) -> str:
+        """SQL for the level of a row; 0 where the formula gives null."""
+        return f"int(least(greatest({self.formula}, 0), {self.highest}))"
+
+    def crossed(self, other: "Factor") -> "Factor":
+        """The factor with a level for each combination of the two factors' levels."""
+        width = other.highest + 1
+        return Factor(f"{self.level} * {width} + {other.level}", (self.highest + 1) * width - 1)
 
 
 def fit_additive(rows: DataFrame, target: str, factors: Sequence[Factor], default: float) -> Column:
@@ -34,7 +40,7 @@ def fit_additive(rows: DataFrame, target: str, factors: Sequence[Factor], defaul
     Without any row to learn from, the prediction is `default`.
     """
     totals = [F.count(target), F.zeroifnull(F.sum(target))]
-    cells = rows.groupBy(*(factor.level() for factor in factors)).agg(*totals)
+    cells = rows.groupBy(*(F.expr(factor.level) for factor in factors)).agg(*totals)
     *levels, weights, sums = (column.to_numpy() for column in cells.toArrow().columns)
     if not weights.any():
         return F.lit(default)
@@ -47,7 +53,7 @@ def fit_additive(rows: DataFrame, target: str, factors: Sequence[Factor], defaul
 
     per_factor = np.split(solution, np.cumsum([factor.highest + 1 for factor in factors]))
     effects = (
-        F.get(constant(effect.tolist(), "array<double>"), factor.level())
+        F.get(constant(effect.tolist(), "array<double>"), F.expr(factor.level))
         for factor, effect in zip(factors, per_factor)
     )
     return reduce(add, effects, F.lit(float(mean)))

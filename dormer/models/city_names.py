@@ -14,6 +14,7 @@ from dormer.functions.text import lowered, match_key, non_empty, recode, tidied
 from dormer.operators.lookup import lookup
 from dormer.operators.ordering import number_rows
 from dormer.operators.sizing import measured, shuffle_tasks
+from dormer.operators.stacking import stack
 from dormer.sources.scratch import materialize
 
 # One particular typo is believed for one row, plus this share of the rows of the intended name.
@@ -23,6 +24,10 @@ _TYPO_SHARE = 0.02
 _MIN_ROWS = 3
 _MIN_LETTERS = 4
 
+# A letter can be dropped in one way but be replaced or added in dozens, which makes each such slip
+# that much rarer. So any slip but a dropped letter is believed only of a name with this many rows.
+_MIN_ROWS_FOR_RARE_SLIPS = 50
+
 
 def resolve_city_names(bronze: DataFrame) -> DataFrame:
     """One row per `raw_city` that is not blank: its `city`, how that was `matched`, its rows.
@@ -88,8 +93,12 @@ def _typos(names: DataFrame) -> DataFrame:
     )
     # The alphabet limits how many names are one slip from another, so these joins have no hot key.
     pairs = _commonest_rivals(names).join(doubtful, "rank").join(trusted, "rival")
-    believable = f"rows <= 1 + {_TYPO_SHARE} * rival_rows AND levenshtein(key, rival_key, 2) > 0"
-    links = materialize(pairs.where(believable).select("key", "rival_key", "intended"))
+    believable = (
+        pairs.where(f"rows <= 1 + {_TYPO_SHARE} * rival_rows")
+        .where(f"length(key) < length(rival_key) OR rival_rows >= {_MIN_ROWS_FOR_RARE_SLIPS}")
+        .where("levenshtein(key, rival_key, 2) > 0")
+    )
+    links = materialize(believable.select("key", "rival_key", "intended"))
     # What resembles only a typo is two slips from any real name, and is left alone.
     typo_keys = links.selectExpr("key AS rival_key")
     return lookup(links, typo_keys, ["rival_key"], "left_anti").drop("rival_key")
@@ -135,4 +144,4 @@ def _patterns(names: DataFrame) -> DataFrame:
     masked = "xxhash64(head, concat(other, tail))"
     inserted = "xxhash64(head, concat(one, other, tail))"
     swapped = "xxhash64(head, least(one, other), greatest(one, other), tail)"
-    return parts.selectExpr("rank", "home", f"explode(array({masked}, {inserted}, {swapped})) pattern")
+    return parts.selectExpr("rank", "home", stack([[masked], [inserted], [swapped]], ["pattern"]))

@@ -20,6 +20,7 @@ from dormer import rules
 from dormer.functions.constants import constant_table
 from dormer.models.places import with_place_effect
 from dormer.models.traits import with_traits
+from dormer.operators.stacking import computed_once
 from dormer.silver.dedup import identified
 
 
@@ -32,7 +33,7 @@ class _Scale(NamedTuple):
 
 
 # By position in a row's vector, whose position 0 is a constant 1. A price is measured in the square
-# metres it would buy in its place; slipped digits are cut off, so they do not distort other columns.
+# metres it would buy in its place; slipped digits are cut off, so they distort no other column.
 _SCALES = {
     1: _Scale(
         "surface_m2",
@@ -56,12 +57,16 @@ _SCALES = {
     ),
     5: _Scale(
         "price",
-        there="ln(least(greatest(price * exp(-price_level), min_surface * 0.3D), max_surface * 3D))",
+        there="least(greatest(ln(price) - price_level, ln(min_surface) - 1), ln(max_surface) + 1)",
         back=f"greatest(rint(exp({{estimate}} + price_level)), {rules.MIN_PRICE})",
     ),
 }
 _SIZE = 1 + len(_SCALES)
 
+_RESULT = ["listing_id", "property_type", *(scale.column for scale in _SCALES.values())]
+_LIMITS = ["min_surface", "max_surface", "max_rooms", "this_year"]
+_HELPERS = [*_LIMITS, "price_level", "type_code", "gaps", *(f"x{i}" for i in range(_SIZE))]
+
 # A usual log price per square metre, which places with little evidence are pulled towards.
 _USUAL_LEVEL = 8
 
@@ -97,7 +102,7 @@ def fill_jointly(bronze: DataFrame, year: int) -> DataFrame:
 
 
 def _with_vectors(bronze: DataFrame, year: int) -> DataFrame:
-    """Add the row's vector as `x0` to `x5` with 0 for a gap, and its `gaps` as a bit per position."""
+    """Add the row's vector as `x0` to `x5` with 0 for a gap, and `gaps` with one bit for each."""
     rows = with_traits(bronze, year).selectExpr(
         "*", f"ln(price / surface_m2) - {_USUAL_LEVEL} AS surprise", f"{year:d} AS this_year"
     )
@@ -160,11 +165,12 @@ def _completed(
     weights = F.broadcast(constant_table(rows.sparkSession, records, columns))
 
     names = (f"IF(gaps & {1 << i} != 0, '{_SCALES[i].column}', NULL)" for i in positions)
+    # Parsing and filling in one generated method would be too long for the JVM to compile.
+    rows = computed_once(rows.selectExpr(*_RESULT, *_HELPERS))
     rows = rows.join(weights, ["type_code", "gaps"], "left")
     rows = rows.withColumn("filled", F.concat_ws(",", *map(F.expr, names)))
     for i in positions:
         column, _, back = _SCALES[i]
         estimate = " + ".join(f"w{i}{j} * x{j}" for j in range(_SIZE) if j != i)
         rows = rows.withColumn(column, F.coalesce(column, F.expr(back.format(estimate=estimate))))
-    values = (scale.column for scale in _SCALES.values())
-    return rows.selectExpr("listing_id", "property_type", *values, "filled")
+    return rows.selectExpr(*_RESULT, "filled")

@@ -26,7 +26,8 @@ def with_place_effect(
         F.expr(f"count({value}) AS evidence"),
         F.expr(f"sum(sign({value}) * least(abs({value}), {limit})) AS total"),
     )
-    sums = narrowest.where("evidence > 0").groupingSets(places, *columns).agg(
+    by_place = narrowest.where("evidence > 0").groupingSets(places, *columns)
+    sums = by_place.agg(
         F.expr(f"{_position_of_grouping_set(places, columns)} AS part"),
         F.expr("sum(evidence) AS evidence"),
         F.expr("sum(total) AS total"),

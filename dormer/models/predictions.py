@@ -25,7 +25,7 @@ _HEATING = Factor("heating_code", len(traits.HEATING_TYPES))
 # levels of their own, which make up for it.
 _NOMINAL_SURFACE = 100
 
-# A price with slipped digits counts in its place's mean as if it were at most this far off, in logs.
+# In its place's mean, a log price counts as at most this far from the expected one.
 _MAX_SURPRISE = 1.5
 
 # Predictions stay between the lowest realistic price and this one.
@@ -40,7 +40,7 @@ def predict_prices(bronze: DataFrame, held_out_from: datetime) -> DataFrame:
     """
     since = f"DATE '{held_out_from.date()}'"
     factors = [
-        Factor("type_code * 2 + int(surface_m2 IS NULL)", 2 * _TYPE.highest + 1),
+        _TYPE.crossed(Factor("int(surface_m2 IS NULL)", 1)),
         Factor("coalesce(log2(surface_m2) + 4, least(num_rooms, 6))", 14),
         _CONDITION,
         Factor(f"1 + ({held_out_from.year} - year_built) / 30", 4),
@@ -75,13 +75,10 @@ def predict_energy_ratings(bronze: DataFrame, held_out_from: datetime) -> DataFr
     heating, condition and type, and the nearest class is predicted.
     """
     # Steps of the square root of the age are finest for new buildings, where standards change most.
-    # Without a known age the condition says much more, so it gets levels of its own there.
-    factors = [
-        Factor(f"1 + 2 * sqrt({held_out_from.year} - year_built)", 24),
-        Factor("condition_code * 2 + int(year_built IS NULL)", 2 * _CONDITION.highest + 1),
-        Factor("heating_code * 2 + int(year_built IS NULL)", 2 * _HEATING.highest + 1),
-        _TYPE,
-    ]
+    # Condition and heating mean different things in each era, and most when the age is unknown.
+    root_of_age = f"sqrt({held_out_from.year} - year_built)"
+    age, era = Factor(f"1 + {root_of_age} * 2", 24), Factor(f"1 + {root_of_age} / 2", 5)
+    factors = [age, _CONDITION.crossed(era), _HEATING.crossed(era), _TYPE]
     classes = len(rules.ENERGY_RATINGS)
     rows = _split(bronze, held_out_from).selectExpr(
         "*", "IF(held_out, NULL, nullif(rating_code, 0)) AS target"
@@ -90,7 +87,8 @@ def predict_energy_ratings(bronze: DataFrame, held_out_from: datetime) -> DataFr
 
     letters = "".join(rules.ENERGY_RATINGS)
     nearest = f"int(least(greatest(position + 0.5, 1), {classes}))"
-    return identified(rows).withColumn("position", position).selectExpr(
+    rated = identified(rows).withColumn("position", position)
+    return rated.selectExpr(
         "listing_id",
         "held_out",
         f"substr('{letters}', nullif(rating_code, 0), 1) AS given_rating",

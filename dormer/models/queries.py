@@ -13,7 +13,7 @@ from dormer.sources.exports import read_bronze, read_silver
 def learned_price_fill(
     spark: SparkSession, data_dir: str, *, held_out_from: datetime = defaults.RECENT_SINCE
 ) -> DataFrame:
-    """Each raw row's price estimated from its place and traits, as a better stand-in than a mean."""
+    """Each raw row's price estimated from its place and traits: a better stand-in than a mean."""
     return predictions.predict_prices(read_bronze(spark, data_dir), held_out_from)
 
 
@@ -27,7 +27,7 @@ def learned_energy_rating_fill(
 def joint_imputation(
     spark: SparkSession, data_dir: str, *, year: int = defaults.RUN_YEAR
 ) -> DataFrame:
-    """Each raw row's surface, rooms, bathrooms, year and price, with gaps filled from the others."""
+    """Each raw row's surface, rooms, bathrooms, year and price, with gaps filled from the rest."""
     return joint.fill_jointly(read_bronze(spark, data_dir), year)
 
 

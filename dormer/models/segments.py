@@ -47,10 +47,9 @@ def _standardised(listings: DataFrame) -> DataFrame:
 
 def _starting_centres(points: DataFrame, segments: int) -> Points:
     """The best of several weighted k-means runs on the grid, cheapest centre first."""
-    cell = "least(greatest(floor({0} * {1}), -{2}), {2})"
-    grid = points.groupBy(
-        *(F.expr(cell.format(axis, _CELLS_PER_DEVIATION, _OUTERMOST_CELL)) for axis in _AXES)
-    ).agg(F.count("*"), *map(F.avg, _AXES))
+    steps = (f"floor({axis} * {_CELLS_PER_DEVIATION})" for axis in _AXES)
+    cell = (f"least(greatest({step}, -{_OUTERMOST_CELL}), {_OUTERMOST_CELL})" for step in steps)
+    grid = points.groupBy(*map(F.expr, cell)).agg(F.count("*"), *map(F.avg, _AXES))
     summary = np.array(sorted(grid.collect()), dtype=float).reshape(-1, 2 * len(_AXES) + 1)
     weights, cells = summary[:, len(_AXES)], summary[:, -len(_AXES) :]
     if len(cells) <= segments:
@@ -91,9 +90,8 @@ def _settled_centres(points: DataFrame, centres: Points, segments: int) -> Point
     previous = None
     while True:
         moved = F.lit(True) if previous is None else _nearest(previous) != F.col("segment")
-        found = points.withColumn("segment", _nearest(centres)).groupBy("segment").agg(
-            F.count("*"), F.count_if(moved), *map(F.avg, _AXES)
-        )
+        by_segment = points.withColumn("segment", _nearest(centres)).groupBy("segment")
+        found = by_segment.agg(F.count("*"), F.count_if(moved), *map(F.avg, _AXES))
         summary = np.array(sorted(found.collect()), dtype=float).reshape(-1, 3 + len(_AXES))
         sizes, moves, means = summary[:, 1], summary[:, 2], summary[:, 3:]
         used = centres[summary[:, 0].astype(int) - 1]

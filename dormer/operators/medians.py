@@ -24,7 +24,9 @@ _FINE_BINS_PER_DOUBLING = 4096
 _PARTS = 65_536
 
 
-def medians(rows: DataFrame, by: Sequence[str], value: str, *, few_values: bool = False) -> DataFrame:
+def medians(
+    rows: DataFrame, by: Sequence[str], value: str, *, few_values: bool = False
+) -> DataFrame:
     """Per group with a non-null value: `by`, the `count` of its values and their `median`.
 
     With an even count the median is the mean of the two middle values. `few_values` is a hint that
@@ -50,9 +52,10 @@ def medians(rows: DataFrame, by: Sequence[str], value: str, *, few_values: bool
         undecided = middles.where("median IS NULL").drop("median")
         if undecided.isEmpty():
             return union_all(found)
-        inside = lookup(values, measured(undecided), by, "inner", null_safe=True)
+        open_groups = lookup(values, measured(undecided), by, "inner", null_safe=True)
+        inside = open_groups.where("value BETWEEN low AND high")
         linear = f"floor((value - low) / (high - low) * {_PARTS})"
-        bins = _binned(inside.where("value BETWEEN low AND high"), [*by, "count", "skipped"], linear)
+        bins = _binned(inside, [*by, "count", "skipped"], linear)
 
 
 def _binned(values: DataFrame, by: Sequence[str], bin_of_value: str) -> DataFrame:

@@ -8,18 +8,18 @@ from dormer.plans.rebuild import preview_city_table, rebuild
 from dormer.sources.exports import read_bronze
 from dormer.sources.warehouse import Warehouse
 
+# What shows that a rebuilt star fits together: the keys, something from each dimension, the prices.
+_KEYS = ("listing_id", "date_key", "location_key", "property_key")
+_ATTRIBUTES = ("country", "city", "neighborhood", "property_type", "condition", "year", "quarter")
+
 
 def warehouse_rebuild(
     spark: SparkSession, data_dir: str, *, year: int = defaults.RUN_YEAR, output: str | None = None
 ) -> DataFrame:
-    """Rebuild silver and gold under `output`, and return the listings as a reader of gold sees them."""
+    """Rebuild silver and gold, and return the listings as a reader of the new star sees them."""
     warehouse = Warehouse.at(spark, output) if output else Warehouse.temporary(spark)
     rebuild(read_bronze(spark, data_dir), warehouse, year)
-    return Star.published(warehouse.gold).listings(
-        *("listing_id", "date_key", "location_key", "property_key"),
-        *("country", "city", "neighborhood", "property_type", "condition", "year", "quarter"),
-        *("price", "price_per_m2"),
-    )
+    return Star.published(warehouse.gold).listings(*_KEYS, *_ATTRIBUTES, "price", "price_per_m2")
 
 
 def city_summary_from_raw(

@@ -29,7 +29,8 @@ class RunLog:
         entry = {"event": event, "at": datetime.now(UTC).isoformat(), **details}
         self._files.create(f"{len(self.events):05d}-{event}.json", entry)
         self.events.append(entry)
-        _log.log(logging.WARNING if details.get("outcome") == "failed" else logging.INFO, "%s", entry)
+        level = logging.WARNING if details.get("outcome") == "failed" else logging.INFO
+        _log.log(level, "%s: %s", event, details)
         return entry
 
     def attempts(self, step: str) -> list[dict[str, Any]]:
@@ -52,7 +53,7 @@ class RunLog:
             try:
                 result = action()
             except Exception as error:
-                self.record("attempt", **this, outcome="failed", error=f"{error!r}: {error}")
+                self.record("attempt", **this, outcome="failed", error=_described(error))
                 if retries <= 0:
                     raise StepFailed(f"{step} failed on attempt {this['number']}") from error
                 retries -= 1
@@ -60,3 +61,7 @@ class RunLog:
             else:
                 self.record("attempt", **this, outcome="succeeded", result=result)
                 return result
+
+
+def _described(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dormer import rules, schemas
 from dormer.functions import listing
 from dormer.functions.constants import constant_table
-from dormer.functions.parsing import stated_price
-from dormer.functions.text import lowered, non_empty, recode
+from dormer.functions.parsing import listing_date, stated_price
+from dormer.functions.text import lowered, recode
 from dormer.operators.modes import elect
-from dormer.operators.stacking import union_all
+from dormer.operators.stacking import stack, union_all
 from dormer.silver.dedup import identified
 
 FREE_TEXT_COLUMNS = (
@@ -31,17 +31,18 @@ def missing_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     so no number has to be turned into text.
     """
     types = {name: kind for name, kind in table.dtypes if name in columns}
-    slots = list(dict.fromkeys(["string", *types.values()]))
+    kinds = list(dict.fromkeys(["string", *types.values()]))
+    slots = ["text", *(f"slot_{index}" for index in range(1, len(kinds)))]
     cells = (
-        ", ".join([f"'{name}'", *(name if slot == kind else f"CAST(NULL AS {slot})" for slot in slots)])
-        for name, kind in types.items()
+        [f"'{name}'", *(name if kind == own_kind else "NULL" for kind in kinds)]
+        for name, own_kind in types.items()
     )
-    names = ["column_name", "text", *(f"slot_{index}" for index in range(1, len(slots)))]
-    stacked = table.selectExpr(f"stack({len(types)}, {', '.join(cells)}) AS ({', '.join(names)})")
+    values = table.selectExpr(stack(cells, ["column_name", *slots]))
     every_column = constant_table(table.sparkSession, zip(types), "column_name string")
+    counts = union_all([values.groupBy(*values.columns).count(), every_column])
 
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in names[1:])
-    profile = union_all([stacked.groupBy(*names).count(), every_column]).groupBy("column_name").agg(
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
+    profile = counts.groupBy("column_name").agg(
         F.expr(f"coalesce(sum(count) FILTER (WHERE {is_null}), 0) AS null_rows"),
         F.expr("coalesce(sum(count) FILTER (WHERE trim(text) = ''), 0) AS blank_rows"),
         F.expr("sum(count) AS all_rows"),
@@ -66,7 +67,8 @@ def outliers_by_type(bronze: DataFrame) -> DataFrame:
         "too_many_rooms": F.expr("num_rooms") > listing.room_limit("property_type"),
         "price_too_low": stated_price("price") < rules.MIN_PRICE,
     }
-    return bronze.withColumn("property_type", lowered("property_type")).groupBy("property_type").agg(
+    typed = bronze.withColumn("property_type", lowered("property_type"))
+    return typed.groupBy("property_type").agg(
         F.expr("count(*) AS row_count"),
         *(F.count_if(condition).alias(name) for name, condition in rejected.items()),
     )
@@ -119,10 +121,26 @@ def country_conflicts(bronze: DataFrame) -> DataFrame:
 
     Cleaning trusts a stated country, so these rows would put the city in two places of the star.
     """
-    places = bronze.select(F.trim("city").alias("city"), non_empty(F.trim("country")).alias("stated"))
+    places = bronze.selectExpr("trim(city) AS city", "nullif(trim(country), '') AS stated")
     well_known = [city for cities in rules.COUNTRY_CITIES.values() for city in cities]
     listed = places.where(F.col("city").isin(well_known)).groupBy("city", "stated").count()
     compared = listed.withColumn("expected", recode("city", rules.COUNTRY_CITIES))
     return compared.where("lower(stated) != lower(expected)").selectExpr(
         "city", "stated AS stated_country", "expected AS expected_country", "count AS row_count"
     )
+
+
+def unreadable_formats(bronze: DataFrame) -> DataFrame:
+    """The `shape`s of the price and date texts that cleaning cannot read, each with an `example`.
+
+    In a shape, 9 stands for any run of digits. A shape with many rows is a format worth adding.
+    """
+    readers = {"price": stated_price, "listing_date": listing_date}
+    unread = bronze.select(
+        *(F.when(F.isnull(read(name)), F.col(name)).alias(name) for name, read in readers.items())
+    )
+    texts = unread.unpivot([], list(readers), "column_name", "text").where("trim(text) != ''")
+    shape = F.expr("regexp_replace(text, '[0-9]+', '9') AS shape")
+    return texts.groupBy("column_name", shape).agg(
+        F.expr("count(*) AS row_count"), F.expr("min(text) AS example")
+    )

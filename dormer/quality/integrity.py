@@ -26,7 +26,8 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, fact: DataFrame) -> D
     """
     layers = {"bronze": bronze, "silver": silver, "gold": fact}
     ids = union_all(
-        identified(table).selectExpr("listing_id", f"true AS {name}") for name, table in layers.items()
+        identified(table).selectExpr("listing_id", f"true AS {name}")
+        for name, table in layers.items()
     )
     listings = ids.groupBy("listing_id").agg(*(F.expr(f"count({n}) AS {n}") for n in layers))
     return listings.groupBy(*(F.expr(f"{name} > 0 AS in_{name}") for name in layers)).agg(
@@ -40,9 +41,8 @@ def _key_integrity(star: Star, dimension: Dimension) -> DataFrame:
     """Counting both sides per key needs no join, and shrinks a hot key before the shuffle."""
     uses = star.fact.selectExpr(f"{dimension.key} AS key", "1 AS facts", "0 AS members")
     offers = star.members(dimension).selectExpr(dimension.key, "0", "1")
-    keys = uses.union(offers).groupBy("key").agg(
-        F.expr("sum(facts) AS facts"), F.expr("sum(members) AS members")
-    )
+    by_key = uses.union(offers).groupBy("key")
+    keys = by_key.agg(F.expr("sum(facts) AS facts"), F.expr("sum(members) AS members"))
     orphan = "key IS NOT NULL AND members = 0"
     return keys.selectExpr(
         f"'{dimension.name}' AS dimension",

@@ -1,4 +1,4 @@
-"""Data tests and profiles over an export folder. A job that writes does so to `output` or scratch."""
+"""Data tests and profiles over an export folder. Tables go to `output`, or else to scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ def silver_test_suite(
 
 
 def dq_unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values outside silver's vocabularies with their rows, to extend a list or fix a source."""
+    """The values outside silver's vocabularies, counted, to extend a list or fix a source."""
     return suite.unaccepted_values(read_silver(spark, data_dir), SILVER_SUITE).drop("test_name")
 
 
@@ -81,3 +81,8 @@ def dq_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stated countries that contradict a well-known city, which cleaning would let through."""
     return bronze_profile.country_conflicts(read_bronze(spark, data_dir))
+
+
+def dq_unreadable_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways of writing prices and dates that cleaning cannot read, and how common each is."""
+    return bronze_profile.unreadable_formats(read_bronze(spark, data_dir))

@@ -1,27 +1,26 @@
 """Whether a silver table agrees with itself, and the figures it is signed off on."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dormer import schemas
 from dormer.functions import listing
+from dormer.operators.stacking import stack
 
 # A stored measure may be this far from the recomputed one, which leaves room for rounding to cents.
 _TOLERANCE = 0.01
 
 
 def incoherent_measures(silver: DataFrame, year: int) -> DataFrame:
-    """Each derived `measure` whose `stored` value is not the one `expected` in a build of `year`."""
+    """Each derived `measure` whose `stored` value is not the one `expected` as of `year`."""
     expected = {
         "price_per_m2": listing.exact_price_per_m2("price", "surface_m2"),
         "property_age": listing.property_age("year_built", year),
     }
-    cells = ", ".join(f"'{name}', {name}, expected_{name}" for name in expected)
     recomputed = silver.withColumns({f"expected_{name}": value for name, value in expected.items()})
-    measures = recomputed.selectExpr(
-        "listing_id", f"stack({len(expected)}, {cells}) AS (measure, stored, expected)"
-    )
-    return measures.where(f"coalesce(abs(stored - expected) > {_TOLERANCE}, NOT stored <=> expected)")
+    cells = ([f"'{name}'", name, f"expected_{name}"] for name in expected)
+    measures = recomputed.selectExpr("listing_id", stack(cells, ["measure", "stored", "expected"]))
+    too_far = f"abs(stored - expected) > {_TOLERANCE}"
+    return measures.where(f"{too_far} OR isnull(stored) != isnull(expected)")
 
 
 def sign_off_figures(silver: DataFrame) -> DataFrame:

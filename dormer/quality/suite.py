@@ -77,8 +77,9 @@ def count_violations(table: DataFrame, suite: Suite) -> DataFrame:
     offenders = [repeated_values(table, column).drop(column) for column in suite.unique]
     if suite.accepted_values:
         offenders.append(unaccepted_values(table, suite).drop("value"))
-    findings = [_null_counts(table, suite), *(o.selectExpr("*", "1 AS violations") for o in offenders)]
-    return union_all(findings).groupBy("test_name", "column_name").agg(
+    violations = (values.selectExpr("*", "1 AS violations") for values in offenders)
+    findings = union_all([_null_counts(table, suite), *violations])
+    return findings.groupBy("test_name", "column_name").agg(
         F.expr("sum(violations) AS violations"),
         F.expr("sum(failing_rows) AS failing_rows"),
         F.expr("sum(violations) = 0 AS passed"),

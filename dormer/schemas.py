@@ -53,7 +53,7 @@ RAW_LISTINGS = _table(
 DELIVERED_FIELDS = tuple(name for name in RAW_LISTINGS.names if name != "load_timestamp")
 LISTING_FIELDS = tuple(name for name in DELIVERED_FIELDS if name != "listing_id")
 
-# A delivered line as text. corrupt_line holds the whole line when it has too few or too many fields.
+# A delivered line as text. corrupt_line holds the whole line if it has too few or too many fields.
 DELIVERED_LINE = _table(**dict.fromkeys(DELIVERED_FIELDS, _TEXT), corrupt_line=_TEXT)
 
 # Bronze as delivered: every line with the file it came from and the time it was loaded.

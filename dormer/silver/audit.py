@@ -1,5 +1,6 @@
 """What cleaning does to the data: how much it fills in, what that distorts, what it changes."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -52,6 +53,27 @@ def price_bias(bronze: DataFrame) -> DataFrame:
     return means.selectExpr("*", "avg_price / avg_given_price AS bias_ratio")
 
 
+def backtest(bronze: DataFrame, since: datetime) -> DataFrame:
+    """How well each column's stand-ins would have replaced values that were in fact given.
+
+    The stand-ins come from the rows loaded before `since` and are held against the later rows.
+    `hit_share` is the share that they got exactly right, and `mean_error` how far off numbers were.
+    """
+    every = fills.every_fill()
+    grouped = fills.with_groups(bronze)
+    is_recent = F.col("load_timestamp") >= F.lit(since)
+    blind = [replace(fill, readings={"hidden": F.lit(None)}) for fill in every]
+    recent = identified(grouped).where(is_recent)
+    rows = fills.with_statistics(recent, blind, grouped.where(~is_recent))
+    pairs = rows.select(
+        *(fill.given().alias(fill.column) for fill in every),
+        *(fill.value().alias(f"{fill.column}_guess") for fill in blind),
+    )
+    columns = [fill.column for fill in every]
+    scores = pairs.selectExpr(*(score for column in columns for score in _scores(column)))
+    return one_row_per_column(scores, columns, ["compared", "hit_share", "mean_error"])
+
+
 def changes_since(bronze: DataFrame, since: datetime, year: int) -> DataFrame:
     """Compare silver as built from the rows loaded before `since` with silver as built from all.
 
@@ -86,6 +108,16 @@ def _missing(column: str) -> str:
     return f"coalesce(trim({column}), '') = ''" if is_text else f"{column} IS NULL"
 
 
+def _scores(column: str) -> list[str]:
+    is_number = schemas.SILVER[column].dataType == DoubleType()
+    error = f"avg(abs({column} - {column}_guess))" if is_number else "double(NULL)"
+    return [
+        f"count({column}, {column}_guess) AS {column}_compared",
+        f"avg(int({column} = {column}_guess)) AS {column}_hit_share",
+        f"{error} AS {column}_mean_error",
+    ]
+
+
 def _differs(field: StructField) -> str:
     unequal = f"NOT {field.name} <=> old_{field.name}"
     if field.dataType == DoubleType():

@@ -1,4 +1,4 @@
-"""Cleaning jobs over an export folder. A job that writes does so to `output`, or else to scratch."""
+"""Cleaning jobs over an export folder. Tables go to `output`, or else to scratch."""
 
 from datetime import datetime
 
@@ -147,6 +147,13 @@ def imputation_price_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.price_bias(read_bronze(spark, data_dir))
 
 
+def imputation_backtest(
+    spark: SparkSession, data_dir: str, *, since: datetime = defaults.RECENT_SINCE
+) -> DataFrame:
+    """How well each column's stand-ins predict the values that recent loads did give."""
+    return audit.backtest(read_bronze(spark, data_dir), since)
+
+
 def refresh_change_report(
     spark: SparkSession,
     data_dir: str,

@@ -17,9 +17,11 @@ from dormer.silver.dedup import identified
 def type_spellings(bronze: DataFrame) -> DataFrame:
     """Each raw spelling of a property type, its standard name and whether that is accepted."""
     spellings = bronze.groupBy("property_type").count().toDF("raw_type", "row_count")
-    named = spellings.select("raw_type", standard_type("raw_type").alias("property_type"), "row_count")
-    accepted = F.col("property_type").isin(*rules.PROPERTY_TYPES)
-    return named.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
+    name = standard_type("raw_type")
+    accepted = F.coalesce(name.isin(*rules.PROPERTY_TYPES), F.lit(False))
+    return spellings.select(
+        "raw_type", name.alias("property_type"), "row_count", accepted.alias("accepted")
+    )
 
 
 def neighborhood_votes(bronze: DataFrame) -> DataFrame:

@@ -18,9 +18,11 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def escape_glob(path: str) -> str:
-    """A Hadoop pattern that matches just this path."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+def matching_entries(spark: SparkSession, folder: str, pattern: str) -> Any:
+    """Hadoop's status of each path under the folder that matches the pattern, sorted by name."""
+    literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)
+    file_system, glob = hadoop_path(spark, f"{literal_folder}/{pattern}")
+    return file_system.globStatus(glob)
 
 
 def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -65,16 +67,15 @@ class JsonFolder:
 
     def names(self) -> list[str]:
         """The names of all documents, in ascending order."""
-        return [entry.getPath().getName() for entry in self._sorted_entries()]
+        return [entry.getPath().getName() for entry in self._entries()]
 
     def last_name(self) -> str | None:
         """The greatest name, found without bringing the whole listing over from the JVM."""
-        entries = self._sorted_entries()
+        entries = self._entries()
         return entries[-1].getPath().getName() if len(entries) else None
 
-    def _sorted_entries(self) -> Any:
-        _, pattern = hadoop_path(self._spark, f"{escape_glob(self.path)}/*.json")
-        return self._fs.globStatus(pattern)
+    def _entries(self) -> Any:
+        return matching_entries(self._spark, self.path, "*.json")
 
     def _child(self, name: str) -> Any:
         return self._folder.suffix(f"/{name}")

@@ -7,8 +7,8 @@ only ever written to new folders, and a numbered JSON file says which folders ma
     <layer>/_releases/0000000007.json
     <layer>/fact_listing/<random>/part-*.parquet
 
-Readers follow the highest number. Superseded folders stay for running queries and for rollback;
-removing them is left to the storage's retention policy. A layer has one writer at a time.
+Readers follow the highest number. Superseded folders stay for running queries and for looking
+back; `Layer.stale_folders` tells an operator which can go. A layer has one writer at a time.
 """
 
 import uuid
@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dormer.sources.files import JsonFolder, write_new, write_parts
+from dormer.sources.files import JsonFolder, matching_entries, write_new, write_parts
 
 # Folders inside the layer are listed relative to it, so that the layer can be copied elsewhere.
 _INSIDE = "<layer>"
@@ -141,6 +141,19 @@ class Layer:
         write_new(rows, f"{self.root}/{folder}")
         return f"{_INSIDE}/{folder}"
 
+    def stale_folders(self, keep: int) -> list[str]:
+        """The data folders that none of the latest `keep` releases uses.
+
+        These include what failed jobs left behind, and so also what a running job is writing.
+        """
+        latest = self.snapshot()
+        earlier = map(self.snapshot, range(max(latest.number - keep + 1, 1), latest.number))
+        kept = [latest, *earlier]
+        used = {part for s in kept for t in s.tables for f in s.folders(t) for part in f.split("/")}
+        entries = matching_entries(self.spark, self.root, f"[^_]*/{'[0-9a-f]' * 32}")
+        paths = (entry.getPath() for entry in entries)
+        return [path.toString() for path in paths if path.getName() not in used]
+
 
 def _new_folder(table: str) -> str:
     return f"{table}/{uuid.uuid4().hex}"

@@ -68,21 +68,25 @@ def _merge_listings(release: Release, batch: DataFrame) -> None:
 
 def _merge_city_prices(release: Release, batch: DataFrame) -> None:
     if _is_merge_due(release, batch):
-        parts = [_contributions(_rewrite(release, batch), 1)]
+        parts = _contributions(_rewrite(release, batch), 1)
     else:
-        # Take back what the batch's listings contributed before, and add what they contribute now.
         stored = union_all(_stored_tables(release))
         arrived = release.append(PENDING_TABLE, latest_versions(batch))
-        before = lookup(stored, arrived.select("listing_id"), ["listing_id"], "left_semi")
-        before = materialize(latest_versions(before))
-        after = latest_versions(before.union(arrived))
-        parts = [release.read(CITY_TOTALS_TABLE), _contributions(before, -1), _contributions(after, 1)]
+        parts = release.read(CITY_TOTALS_TABLE).unionByName(_corrections(stored, arrived))
 
     sums = (F.expr(f"sum({name}) AS {name}") for name in ("listings", "priced", "amount"))
-    totals = union_all(parts).groupBy("city", "magnitude").agg(*sums)
+    totals = parts.groupBy("city", "magnitude").agg(*sums)
     release.replace(CITY_TOTALS_TABLE, totals.where("listings != 0"))
 
 
+def _corrections(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Take back what the arriving listings contributed before, and add what they contribute now."""
+    resent = lookup(stored, arrived.select("listing_id"), ["listing_id"], "left_semi")
+    before = materialize(latest_versions(resent))
+    after = latest_versions(before.unionByName(arrived))
+    return _contributions(before, -1).union(_contributions(after, 1))
+
+
 def _is_merge_due(release: Release, batch: DataFrame) -> bool:
     if CURRENT_TABLE not in release.tables or len(release.folders(PENDING_TABLE)) >= _MAX_PENDING:
         return True
@@ -109,4 +113,5 @@ def _contributions(listings: DataFrame, sign: int) -> DataFrame:
 
 
 def _stored_tables(snapshot: Snapshot) -> list[DataFrame]:
-    return [snapshot.read(name) for name in (CURRENT_TABLE, PENDING_TABLE) if name in snapshot.tables]
+    names = (CURRENT_TABLE, PENDING_TABLE)
+    return [snapshot.read(name) for name in names if name in snapshot.tables]

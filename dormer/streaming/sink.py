@@ -30,8 +30,13 @@ def merge_stream(
                 release.marks[last_batch] = number
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{layer.root}/_checkpoints/{job}").start()
+    query = (
+        stream.writeStream.queryName(f"{job} into {layer.root}")
+        .option("checkpointLocation", f"{layer.root}/_checkpoints/{job}")
+        .trigger(**trigger)
+        .foreachBatch(publish)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:

@@ -7,11 +7,21 @@ from datetime import date
 from dormer import schemas
 from tests.support import HEADER, utc
 
-_CITIES = [None, "", "  ", "Paris", " Paris ", "paris", "Paris\t", "Liège", "Liège", "Ösel", "河畔"]
-_NEIGHBORHOODS = [None, "", " ", "Center", "center ", "ÉST", "a,b", 'the "top"', "🌳", "～", "x" * 5000]
+_CITIES = [None, "", "  ", "Paris", " Paris ", "paris", "Paris\t", "Liège", "Lie\u0300ge", "河畔"]
+_NEIGHBORHOODS = [None, "", " ", "Center", "center ", "ÉST", "a,b", 'a "b"', "🌳", "～", "x" * 5000]
 _TYPES = [None, "", " ", "apartment", "APT", " apt", "Studio", "villa ", "house", "house\t", "loft"]
 _SURFACES = [None, -3.0, 0.0, 9.5, 15.0, 30.0, 50.0, 60.0, 60.5, 100.0, 150.0, 300.5, 801.0, 9999.0]
 _ROOMS = [None, -1.0, 0.0, 1.5, 2.0, 3.0, 6.0, 6.5, 13.0]
+_PRICES = [
+    None, "", " ", "1000", "999.99", "-5", " 7000 ", "254000 EUR", "254000", "2.5e5", "+3100.",
+    ".5e4", "1200EUR", "1200 eur", "12 EUR00 EUR", "1,250,000", "95000d", "NaN", "Infinity",
+    "1e999", "0x1p20", "5000\t", "1_000_000", "٥٠٠٠",
+]
+_DATE_TEXTS = [
+    None, "", "2022-06-05", "05/06/2022", "29.02.2024", "29.02.2023", "05-06-2022", "31-12-9999",
+    "0001-01-01", "1582-10-10", "0000-00-00", "0000-01-01", "5/6/2022", "2022/06/05", "today",
+    " 2022-06-05", "2022-06-05 ", "05/06.2022", "06/25/2022", "2022-06-05T00",
+]
 
 _RAW = {
     "listing_id": [None, -1, 0, 2**63 - 1, *range(1, 200), *[7] * 100],
@@ -24,27 +34,22 @@ _RAW = {
     "num_bathrooms": [None, 0, 1, 2, 2**31 - 1],
     "floor": [None, -(2**31), -1, 0, 3, 99],
     "year_built": [None, -5, 0, 198, 1989, 1990, 1999, 2000, 2019, 2020, 2031],
-    "price": [
-        *(None, "", " ", "1000", "999.99", "-5", " 7000 ", "254000 EUR", "254000", "2.5e5", "+3100."),
-        *(".5e4", "1200EUR", "1200 eur", "12 EUR00 EUR", "1,250,000", "95000d", "NaN", "Infinity"),
-        *("1e999", "0x1p20", "5000\t", "1_000_000", "٥٠٠٠"),
-    ],
-    "listing_date": [
-        *(None, "", "2022-06-05", "05/06/2022", "29.02.2024", "29.02.2023", "05-06-2022", "31-12-9999"),
-        *("0001-01-01", "1582-10-10", "0000-00-00", "0000-01-01", "5/6/2022", "2022/06/05", "today"),
-        *(" 2022-06-05", "2022-06-05 ", "05/06.2022", "06/25/2022", "2022-06-05T00"),
-    ],
-    "condition": [None, "", " ", "new", " GOOD", "Old", "rénové", "needs  WORK", "semi-new", "éTAT"],
+    "price": _PRICES,
+    "listing_date": _DATE_TEXTS,
+    "condition": [None, "", " ", "new", " GOOD", "rénové", "needs  WORK", "semi-new", "éTAT"],
     "heating_type": [None, "", " ", "gas", "GAS ", "Électrique", "none"],
     "parking": [None, "", "yes", " YES", "1", "No", "0", "maybe", "yes\xa0"],
-    "energy_rating": [None, "", " ", "a", "B ", "c", "D", "g", "A+", "A+", "H", "Unknown", " UNKNOWN"],
+    "energy_rating": [None, "", " ", "a", "B ", "c", "D", "g", "A+", "A+", "H", " Unknown"],
     "load_timestamp": [
-        *(utc(1969, 12, 31, 23, 59, 59), utc(2025, 3, 30, 1, 30), utc(2025, 12, 31, 23, 59, 59, 999999)),
-        *(utc(2026, 1, 1), utc(2026, 5, 31, 23)),
+        utc(1969, 12, 31, 23, 59, 59),
+        utc(2025, 3, 30, 1, 30),
+        utc(2025, 12, 31, 23, 59, 59, 999999),
+        utc(2026, 1, 1),
+        utc(2026, 5, 31, 23),
     ],
 }
 
-_DATES = [date(2021, 1, 1), date(2021, 12, 31), date(2022, 1, 1), date(2022, 2, 28), date(2023, 1, 9)]
+_DATES = [date(2021, 1, 1), date(2021, 12, 31), date(2022, 1, 1), date(2022, 2, 28)]
 
 _MEASURES = {
     "listing_id": [*range(100, 500), *[107] * 200],
@@ -85,10 +90,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     def keyed(key: str, rows: list[dict]) -> list[dict]:
         return [{**row, key: k} for row, k in zip(rows, generator.sample(range(-5, 70), len(rows)))]
 
-    calendar = [
-        {"listing_date": d, "year": d.year, "month": d.month, "day": d.day, "quarter": (d.month + 2) // 3}
-        for d in _DATES * 12
-    ]
+    days = ((day, day.year, day.month, day.day, (day.month + 2) // 3) for day in _DATES * 15)
+    calendar = [dict(zip(schemas.DIM_DATE.names[1:], day)) for day in days]
     keys = dict.fromkeys(("date_key", "location_key", "property_key"), [None, *range(-5, 75)])
     return {
         "listing_files": _delivered(draw(_RAW, 150), generator),
@@ -102,8 +105,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
 
 
 def _delivered(rows: list[dict], generator: random.Random) -> list[dict]:
-    """The rows as lines of three files, some with spoilt numbers, among malformed and blank lines."""
-    spoilt = ["2.0", " 12 ", "+4", "85 m2", "NaN", "1e999", "72,5", " ", "99999999999999999999", "3\t"]
+    """The rows as lines of files, some with spoilt numbers, among malformed and blank lines."""
+    spoilt = ["2.0", " 12 ", "+4", "85 m2", "NaN", "1e999", "72,5", " ", "9" * 20, "3\t"]
 
     def field(name: str, value: object) -> str:
         is_number = schemas.RAW_LISTINGS[name].dataType.typeName() != "string"
@@ -113,12 +116,13 @@ def _delivered(rows: list[dict], generator: random.Random) -> list[dict]:
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     lines = [",".join(field(name, row[name]) for name in schemas.DELIVERED_FIELDS) for row in rows]
-    lines += ["", "   ", HEADER, f"\ufeff{HEADER}", "1,cut off", "," * 15, "," * 16, "#1" + "," * 15]
-    lines += ["2,back\\slash" + "," * 14, '3,"ends in \\"' + "," * 14, "null,NULL" + "," * 14]
+    lines += ["", "   ", HEADER, f"\ufeff{HEADER}", "1,cut off", "," * 15, "," * 16]
+    lines += [two + "," * 14 for two in ("#1,", "2,back\\slash", '3,"ends in \\"', "null,NULL")]
     generator.shuffle(lines)
-    files = {"a b+c%20.csv": lines[:100], "é/[1].csv": lines[100:], "again.csv": lines[100:], "_.csv": []}
+    some, others = lines[:100], lines[100:]
+    files = {"a b+c%20.csv": some, "é/[1].csv": others, "again.csv": others, "_.csv": []}
     return [
-        {"file_name": name, "line_no": number, "line": line, "received_at": utc(2026, 6, 9 - number % 3)}
+        {"file_name": name, "line_no": n, "line": line, "received_at": utc(2026, 6, 9 - n % 3)}
         for name, contents in files.items()
-        for number, line in enumerate([f"\ufeff{HEADER}", *contents], 1)
+        for n, line in enumerate([f"\ufeff{HEADER}", *contents], 1)
     ]

@@ -68,7 +68,7 @@ def test_the_index_follows_chains_of_cities_and_no_further(spark):
     chain = [("a", 1, 10), ("a", 4, 20), ("b", 4, 900), ("b", 7, 450), ("c", 7, 1), ("c", 10, 3)]
     sales = [(city, date(2020, month, 1), price) for city, month, price in chain]
     sales += [("island", date(year, 1, 1), 5) for year in (2021, 9999)]
-    rows = ({"city": city, "listing_date": day, "price_per_m2": price} for city, day, price in sales)
+    rows = (dict(zip(("city", "listing_date", "price_per_m2"), sale)) for sale in sales)
     index = [row[-1] for row in rows_of(quarterly_index(silver_of(spark, rows)))]
     assert index == pytest.approx([100, 200, 100, 300, None, None])
 
@@ -79,10 +79,11 @@ def test_a_single_quarter_is_its_own_base(spark):
 
 
 def test_relistings_are_followed_through_changes_of_price(spark, any_size):
-    dwelling = {"city": "Graz", "neighborhood": "Lend", "surface_m2": 70, "floor": 2, "year_built": 1990}
-    prices = [(5, "1000"), (9, "1e3 EUR"), (9, "2000"), (2, "2000"), (7, "2000"), (8, "3000"), (8, "3000")]
-    rows = [{**dwelling, "listing_id": number, "price": price} for number, price in prices]
-    unsigned = [{**dwelling, "listing_id": n, "price": "1000", "surface_m2": 9999} for n in (20, 21)]
+    place = {"city": "Graz", "neighborhood": "Lend"}
+    flat = {**place, "surface_m2": 70, "floor": 2, "year_built": 1990}
+    ids_by_price = {"1000": [5], "1e3 EUR": [9], "2000": [9, 2, 7], "3000": [8, 8]}
+    rows = [flat | {"listing_id": n, "price": p} for p, ids in ids_by_price.items() for n in ids]
+    unsigned = [flat | {"listing_id": n, "price": "1000", "surface_m2": 9999} for n in (20, 21)]
     groups = relisting_groups(bronze_of(spark, rows + unsigned))
     assert rows_of(groups) == [(number, 2, 4) for number in (2, 5, 7, 9)]
 
@@ -115,7 +116,8 @@ def test_a_place_exactly_at_the_share_is_busy_and_a_long_tail_is_not(spark):
 def test_quantiles_are_within_one_percent_of_their_rank(spark, data_root):
     star = Star.exported(spark, str(data_root / "sf0.1"))
     groups = defaultdict(list)
-    for price, country in rows_of(star.listings("price_per_m2", "country").dropna(subset="price_per_m2")):
+    priced = star.listings("price_per_m2", "country").dropna(subset="price_per_m2")
+    for price, country in rows_of(priced):
         groups["all", None].append(price)
         groups["country", country].append(price)
 

@@ -104,8 +104,8 @@ def test_each_load_is_typed_once(inbox, bronze):
 
 
 def test_unreadable_numbers_are_counted_but_blank_ones_are_not(spark):
-    line = csv_line(listing_id=" 7 ", surface_m2="85 m2", num_rooms="1.5", floor="2.0", year_built=" ")
+    fields = {"listing_id": " 7 ", "surface_m2": "85 m2", "num_rooms": "1.5", "floor": "2.0"}
+    line = csv_line(**fields, year_built=" ")
     lines = table(spark, schemas.LISTING_FILES, [("a", 1, HEADER, NOON), ("a", 2, line, NOON)])
-    typed = typed_listings(split_lines(lines))
-    numbers = typed.select("listing_id", "surface_m2", "num_rooms", "floor", "year_built", "bad_numbers")
+    numbers = typed_listings(split_lines(lines)).select(*fields, "year_built", "bad_numbers")
     assert rows_of(numbers) == [(7, None, 1.5, None, None, 2)]

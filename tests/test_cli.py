@@ -36,10 +36,15 @@ def test_a_daily_run_over_dirty_history_exits_with_one(dormer, tmp_path, data_ro
     assert "fact_listing" in capsys.readouterr().out
     assert dormer("test", warehouse) == 1
 
+    capsys.readouterr()
+    assert dormer("stale", warehouse, "--keep", 1) == 0
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert "/silver/test_results/" in superseded
+
 
 def test_a_query_takes_its_options(spark, dormer, tmp_path, data_dir):
     dormer("query", "top_cities_by_price_m2", data_dir, "top=1", "--save", tmp_path / "top")
-    assert rows_of(spark.read.parquet(str(tmp_path / "top")).select("position").distinct()) == [(1,)]
+    assert {row.position for row in spark.read.parquet(str(tmp_path / "top")).collect()} == {1}
     with pytest.raises(SystemExit, match="no option bottom"):
         dormer("query", "top_cities_by_price_m2", data_dir, "bottom=1")
 

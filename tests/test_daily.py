@@ -30,7 +30,8 @@ def inbox(tmp_path):
 
 
 def run(inbox, warehouse, run_time, **options):
-    return daily.run_day(Landing(str(inbox)), warehouse, run_time, retry_delay=timedelta(0), **options)
+    landing = Landing(str(inbox))
+    return daily.run_day(landing, warehouse, run_time, retry_delay=timedelta(0), **options)
 
 
 def history(log):
@@ -38,7 +39,8 @@ def history(log):
 
 
 def releases(warehouse):
-    return [layer.snapshot().number for layer in (warehouse.bronze, warehouse.silver, warehouse.gold)]
+    layers = (warehouse.bronze, warehouse.silver, warehouse.gold)
+    return [layer.snapshot().number for layer in layers]
 
 
 def test_two_days_of_which_the_second_fails_a_test(inbox, warehouse):

@@ -26,7 +26,7 @@ def places(spark, *members):
 
 
 def test_a_shared_member_gets_one_key_and_multiplies_no_fact(spark, gold):
-    silver = places(spark, ("FR", "Paris", "b"), ("FR", "Paris", "a"), ("FR", "Paris", "a"), ("FR", None, "a"))
+    silver = places(spark, *(("FR", "Paris", part) for part in "baa"), ("FR", None, "a"))
     star = build_star(silver, gold)
     assert rows_of(star.members(LOCATION)) == [
         (1, "FR", "Paris", "a"),
@@ -65,8 +65,8 @@ def test_extending_a_dimension_keeps_old_keys_and_adds_each_member_once(spark, a
 
 def test_extending_a_star_reads_like_a_rebuild_but_moves_no_key(spark, gold):
     before = build_star(places(spark, ("FR", "Paris", "a"), ("IT", "Rome", "a")), gold)
-    arrivals = silver_of(spark, [{"listing_id": 2, "country": "AT", "city": "Graz", "neighborhood": "a"}])
-    after = extend_star(before, arrivals, gold)
+    moved = {"listing_id": 2, "country": "AT", "city": "Graz", "neighborhood": "a"}
+    after = extend_star(before, silver_of(spark, [moved]), gold)
     assert rows_of(after.listings("listing_id", "location_key", "city")) == [
         (1, 1, "Paris"),
         (2, 3, "Graz"),

@@ -122,7 +122,7 @@ def test_a_column_without_any_value_is_not_invented(spark):
 
 def test_segments_are_tight_and_stable(spark, export):
     rows = assign_segments(read_silver(spark, export)).toPandas()
-    points = np.column_stack([np.log(rows.price_per_m2), np.log(rows.surface_m2), rows.property_age])
+    points = np.c_[np.log(rows.price_per_m2), np.log(rows.surface_m2), rows.property_age]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     own = rows.segment.to_numpy() - 1
     assert set(own) == set(range(6))
@@ -135,8 +135,9 @@ def test_segments_are_tight_and_stable(spark, export):
 
 @pytest.mark.parametrize("ages", [[5], [0, 200], [0, 1e-6, 2e-6, 3e-6, 4e-6, 200]])
 def test_few_distinct_listings_each_get_a_segment(spark, ages):
-    rows = ({"price_per_m2": 1000, "surface_m2": 50, "property_age": age} for age in ages * 3 + [201])
-    pairs = rows_of(assign_segments(silver_of(spark, rows)).select("property_age", "segment").distinct())
+    flat = {"price_per_m2": 1000, "surface_m2": 50}
+    silver = silver_of(spark, (flat | {"property_age": age} for age in ages * 3 + [201]))
+    pairs = rows_of(assign_segments(silver).select("property_age", "segment").distinct())
     assert [age for age, _ in pairs] == ages
     assert len({segment for _, segment in pairs} & set(range(1, 7))) == len(ages)
 
@@ -162,11 +163,13 @@ def test_city_names_are_merged_on_evidence_only(spark, any_size):
         "Linz": ("Austria", 1, "Linz", "same"),
         "OSEL": ("Poland", 2, "Osel", "variant"),
         "Osel": ("Poland", 1, "Osel", "same"),
+        "Usel": ("Poland", 1, "Usel", "same"),
+        "Osl": ("Poland", 1, "Osel", "typo"),
         "?": (None, 1, "?", "same"),
-        "Y" + "xy" * 1000: (None, 5, "Y" + "xy" * 1000, "same"),
+        "Y" + "xy" * 1000: (None, 50, "Y" + "xy" * 1000, "same"),
         "Y" + "xy" * 1000 + "z": (None, 1, "Y" + "xy" * 1000, "typo"),
     }
-    rows = [{"city": raw, "country": case[0]} for raw, case in cases.items() for _ in range(case[1])]
+    rows = [{"city": raw, "country": c[0]} for raw, c in cases.items() for _ in range(c[1])]
     resolved = resolve_city_names(bronze_of(spark, [*rows, {"city": " "}, {}]))
     assert rows_of(resolved) == sorted((raw, *case[2:], case[1]) for raw, case in cases.items())
 

@@ -62,8 +62,8 @@ def test_medians_are_exact(spark, any_size, few_values):
     }
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     source = table(spark, "name string, x double", [*rows, ("no values", None)])
-    found = {name: rest for name, *rest in rows_of(medians(source, ["name"], "x", few_values=few_values))}
-    assert found == {name: [len(v), statistics.median(v)] for name, v in groups.items()}
+    found = rows_of(medians(source, ["name"], "x", few_values=few_values))
+    assert Counter(found) == Counter((n, len(v), statistics.median(v)) for n, v in groups.items())
 
 
 def test_median_of_a_whole_table(spark, any_size):
@@ -88,7 +88,7 @@ def test_number_rows_is_dense_and_ordered_when_one_prefix_dominates(spark, any_s
 def test_a_long_series_has_the_same_changes_when_cut_into_slices(spark, as_if_large):
     generator = random.Random(2)
     lengths = {1: 1, 2: 3000, 3: 2, 4: 40}
-    points = [(k, t, generator.choice([1.0, 1.0, 2.0])) for k, n in lengths.items() for t in range(n)]
+    points = [(k, t, generator.choice([1, 1, 2])) for k, n in lengths.items() for t in range(n)]
     series = table(spark, "key int, time int, value double", points)
 
     numbers = Counter()

@@ -52,7 +52,9 @@ def test_a_visual_reads_only_its_columns_and_pushes_its_filters_down(spark, data
     assert "LessThanOrEqual(price,2.0)" in plan and "EqualTo(country,Spain)" in plan
 
 
-@pytest.mark.parametrize("name", ["city_summary", "kpi_overview", "listings_by_type", "price_histogram"])
+@pytest.mark.parametrize(
+    "name", ["city_summary", "kpi_overview", "listings_by_type", "price_histogram"]
+)
 def test_totals_and_their_parts_share_one_scan_of_the_facts(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     result.collect()

@@ -55,7 +55,8 @@ def test_every_failing_test_is_reported(spark, layer):
 
 def test_a_suite_works_on_any_table_and_nulls_pass_all_but_not_null(spark):
     own = Suite(unique=["code", "name"], accepted_values={"name": ["l'un"]})
-    rows = table(spark, "code int, name string", [(None, "l'un"), (None, None), (1, None), (1, "x")])
+    values = [(None, "l'un"), (None, None), (1, None), (1, "x")]
+    rows = table(spark, "code int, name string", values)
     assert rows_of(suite.count_violations(rows, own)) == [
         ("accepted_values", "name", 1, 1, False),
         ("unique", "code", 1, 2, False),
@@ -75,8 +76,8 @@ def test_quarantine_puts_every_row_in_exactly_one_table(spark, layer, data_dir):
 def test_orphans_fail_the_key_check_but_null_keys_do_not(spark, tmp_path):
     facts = [{"listing_id": 1, "location_key": key} for key in (1, 1, 5, 5, None)]
     members = [{"location_key": 1}, {"location_key": 2}]
-    star = Star.exported(spark, write_export(tmp_path, {"mart_fact": facts, "mart_location": members}))
-    assert rows_of(integrity.key_integrity(star)) == [
+    export = write_export(tmp_path, {"mart_fact": facts, "mart_location": members})
+    assert rows_of(integrity.key_integrity(Star.exported(spark, export))) == [
         ("date", 0, 5, 0, 0, 0, True),
         ("location", 2, 1, 2, 1, 1, False),
         ("property", 0, 5, 0, 0, 0, True),
@@ -90,7 +91,8 @@ def test_a_repeated_key_fails_a_dimension(spark, tmp_path):
 
 
 def test_only_a_conflict_in_the_latest_load_is_ambiguous(spark):
-    sent = [(1, 1, "a"), (1, 1, "b"), (1, 2, "a"), (2, 1, "a"), (2, 2, "a"), (2, 2, None), (3, 1, "a")]
+    resolved = [(1, 1, "a"), (1, 1, "b"), (1, 2, "a")]
+    sent = [*resolved, (2, 1, "a"), (2, 2, "a"), (2, 2, None), (3, 1, "a")]
     rows = ({"listing_id": n, "load_timestamp": utc(2025, 1, day), "city": c} for n, day, c in sent)
     repeated = bronze_profile.repeated_ids(bronze_of(spark, rows))
     assert rows_of(repeated.drop("first_loaded", "last_loaded")) == [

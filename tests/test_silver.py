@@ -62,7 +62,10 @@ CASES = {
     ),
     fills.listing_date: (
         ["listing_date"],
-        [("05/06/2022", date(2022, 6, 5), "DD/MM/YYYY"), ("31/02/2025", date(2022, 1, 1), "default")],
+        [
+            ("05/06/2022", date(2022, 6, 5), "DD/MM/YYYY"),
+            ("31/02/2025", date(2022, 1, 1), "default"),
+        ],
     ),
     fills.condition: (
         ["condition", "energy_rating"],
@@ -139,14 +142,14 @@ def test_measures_derive_from_the_filled_values_and_the_given_year(spark):
 
 
 def test_the_alias_shares_the_apartments_rules_only_on_request(spark):
-    rows = [{"property_type": "Apartment", "surface_m2": 80}, {"property_type": "APT", "surface_m2": 5}]
-    bronze = bronze_of(spark, rows)
+    sizes = {"Apartment": 80, "APT": 5}
+    bronze = bronze_of(spark, ({"property_type": t, "surface_m2": s} for t, s in sizes.items()))
     assert column_by_id(clean(bronze, 2026), "surface_m2") == [80, 5]
     assert column_by_id(clean(bronze, 2026, canonical_types=True), "surface_m2") == [80, 80]
 
 
 def test_the_latest_load_wins_then_the_smallest_values_with_nulls_last(spark):
-    versions = [(1, "Aachen", "1"), (2, None, "2"), (2, "bern", "3"), (2, "Zug", None), (2, "Zug", None)]
+    versions = [(1, "Aachen", "1"), (2, None, "2"), (2, "bern", "3"), *[(2, "Zug", None)] * 2]
     rows = [
         {"listing_id": 7, "load_timestamp": utc(2025, 1, day), "city": city, "price": price}
         for day, city, price in versions
@@ -157,7 +160,8 @@ def test_the_latest_load_wins_then_the_smallest_values_with_nulls_last(spark):
 
 
 def test_a_town_outside_the_list_gets_its_country_by_vote(spark):
-    places = [("Ösel", "Poland"), ("Ösel ", "Poland"), ("Ösel", "Denmark"), ("Ösel", " "), ("", None)]
+    votes = [("Ösel", "Poland"), ("Ösel ", "Poland"), ("Ösel", "Denmark")]
+    places = [*votes, ("Ösel", " "), ("", None)]
     bronze = bronze_of(spark, ({"city": city, "country": country} for city, country in places))
     assert rows_of(stand_ins.countries_by_vote(bronze)) == [
         (4, "Ösel", "Poland", 2, 3),

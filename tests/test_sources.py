@@ -27,7 +27,7 @@ def test_a_release_that_fails_midway_publishes_none_of_its_tables(spark, layer):
     layer.replace("numbers", spark.range(1))
     with pytest.raises(PySparkException, match="lost"), layer.release() as release:
         release.replace("numbers", spark.range(5))
-        release.replace("others", spark.range(5).selectExpr("IF(id < 4, id, raise_error('lost')) id"))
+        release.replace("others", spark.range(5).where("id < 4 OR raise_error('lost')"))
     assert list(layer.snapshot().tables) == ["numbers"]
     assert rows_of(layer.read("numbers")) == [(0,)]
 
@@ -51,6 +51,15 @@ def test_an_unpublished_table_is_an_error_unless_it_may_be_missing(spark, layer)
     assert layer.read("numbers", missing=spark.range(1).schema).count() == 0
 
 
+def test_only_folders_that_no_kept_release_uses_are_stale(spark, layer):
+    replaced = layer.replace("numbers", spark.range(1).coalesce(1))
+    layer.replace("untouched", spark.range(1))
+    layer.replace("numbers", spark.range(2))
+    assert layer.stale_folders(keep=2) == []
+    (stale,) = layer.stale_folders(keep=1)
+    assert Path(stale).name == Path(replaced.inputFiles()[0]).parent.name
+
+
 def test_views_show_every_folder_of_the_latest_release(spark, layer):
     with layer.release() as release:
         release.replace("numbers", spark.range(1))

@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the arrival order, batch sizes and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,14 +40,15 @@ def arrive(tmp_path):
     folder.mkdir()
 
     def add(rows):
-        file = folder / f"{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(schemas.RAW_LISTINGS, raw_rows(rows)), file)
+        draft = tmp_path / "draft"
+        pq.write_table(arrow_table(schemas.RAW_LISTINGS, raw_rows(rows)), draft)
+        draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     return add
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_waves_of_any_size_give_the_batch_result(spark, data_dir, tmp_path, arrive, layer, name):
+def test_shuffled_waves_give_the_batch_result(spark, data_dir, tmp_path, arrive, layer, name):
     silver = pq.read_table(export_path(data_dir, "silver_archive"))
     pq.write_table(silver, export_path(str(tmp_path), "silver_archive"))
     rows = pq.read_table(export_path(data_dir, "raw_listings")).to_pylist()
@@ -57,7 +60,7 @@ def test_shuffled_waves_of_any_size_give_the_batch_result(spark, data_dir, tmp_p
     assert_same_table(result, run_sql(sql_statements()[name], data_dir))
 
 
-def test_small_batches_move_listings_between_cities_without_a_rewrite(spark, tmp_path, arrive, layer):
+def test_small_batches_move_listings_without_a_rewrite(spark, tmp_path, arrive, layer):
     def send(*rows):
         arrive(rows)
         current.track_city_prices(stream_bronze(spark, str(tmp_path)), layer)
@@ -75,7 +78,7 @@ def test_small_batches_move_listings_between_cities_without_a_rewrite(spark, tmp
     assert current.current_listings(layer).count() == 20_002
 
 
-def test_a_batch_that_is_delivered_again_takes_effect_once(spark, tmp_path, arrive, layer, monkeypatch):
+def test_a_replayed_batch_takes_effect_once(spark, tmp_path, arrive, layer, monkeypatch):
     publish = JsonFolder.create
 
     def publish_and_fail(*arguments):
@@ -91,9 +94,26 @@ def test_a_batch_that_is_delivered_again_takes_effect_once(spark, tmp_path, arri
     assert rows_of(layer.read(monitors.DEFECTS_TABLE).drop("load_day")) == [(3, 1, 3, 2, 3)]
 
 
-def test_alerts_need_a_baseline_and_a_price_strictly_beyond_the_factor(spark, tmp_path, arrive, layer):
+def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, tmp_path, arrive, layer):
+    raw = stream_bronze(spark, str(tmp_path))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(current.track_listings, raw, layer, every="100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number in (1, 2):
+                arrive([{"listing_id": number}])
+                query.processAllAvailable()
+                assert current.current_listings(layer).count() == number
+        finally:
+            query.stop()
+        job.result()
+
+
+def test_alerts_need_a_baseline_and_a_price_beyond_the_factor(spark, tmp_path, arrive, layer):
     history = [{"city": city, "price_per_m2": 1000} for city in ["Graz"] * 20 + ["Linz"] * 19]
-    offers = [("Graz ", 400_001), ("Graz", 400_000), ("Graz", 25_000), ("Graz", 24_999), ("Linz", 9e6)]
+    offers = [*(("Graz ", price) for price in (400_001, 400_000, 25_000, 24_999)), ("Linz", 9e6)]
     arrive({"city": city, "price": str(price), "surface_m2": 100} for city, price in offers)
     baselines = monitors.price_baselines(silver_of(spark, history))
     monitors.raise_price_alerts(stream_bronze(spark, str(tmp_path)), baselines, layer)
