@@ -48,9 +48,10 @@ def busiest_places(bronze: DataFrame, min_share: float = 0.002) -> DataFrame:
     places = bronze.withColumns(place_columns()).selectExpr("city", "neighborhood", bucket)
     places = computed_once(places).dropna()
 
-    # There are only so many buckets, which bounds both this window and the broadcast.
-    sizes = places.groupBy("bucket").count().selectExpr("*", "sum(count) OVER () AS total_rows")
+    sizes = places.groupBy("bucket").count()
+    sizes = sizes.withColumn("total_rows", sizes.agg(F.sum("count")).scalar())
     is_busy = F.col("count") / F.col("total_rows") >= min_share
+    # At most 1 / min_share buckets can be busy, which bounds the broadcast.
     candidates = places.join(F.broadcast(sizes.where(is_busy).drop("count")), "bucket")
     busy = candidates.groupBy("city", "neighborhood", "total_rows").count().where(is_busy)
     return busy.selectExpr("city", "neighborhood", "count AS estimated_rows", "total_rows")

@@ -9,14 +9,14 @@ WITH lines AS (
 ),
 typed AS (
     SELECT * EXCLUDE (whole, decimal) REPLACE (
-        if(regexp_full_match(listing_id, whole), try_cast(listing_id AS BIGINT), NULL) AS listing_id,
-        if(regexp_full_match(surface_m2, decimal) AND isfinite(try_cast(surface_m2 AS DOUBLE)),
+        if(listing_id SIMILAR TO whole, try_cast(listing_id AS BIGINT), NULL) AS listing_id,
+        if(surface_m2 SIMILAR TO decimal AND isfinite(try_cast(surface_m2 AS DOUBLE)),
            try_cast(surface_m2 AS DOUBLE), NULL) AS surface_m2,
-        if(regexp_full_match(num_rooms, decimal) AND isfinite(try_cast(num_rooms AS DOUBLE)),
+        if(num_rooms SIMILAR TO decimal AND isfinite(try_cast(num_rooms AS DOUBLE)),
            try_cast(num_rooms AS DOUBLE), NULL) AS num_rooms,
-        if(regexp_full_match(num_bathrooms, whole), try_cast(num_bathrooms AS INTEGER), NULL) AS num_bathrooms,
-        if(regexp_full_match(floor, whole), try_cast(floor AS INTEGER), NULL) AS floor,
-        if(regexp_full_match(year_built, whole), try_cast(year_built AS INTEGER), NULL) AS year_built
+        if(num_bathrooms SIMILAR TO whole, try_cast(num_bathrooms AS INT), NULL) AS num_bathrooms,
+        if(floor SIMILAR TO whole, try_cast(floor AS INT), NULL) AS floor,
+        if(year_built SIMILAR TO whole, try_cast(year_built AS INT), NULL) AS year_built
     )
     FROM lines
 )

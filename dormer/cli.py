@@ -15,13 +15,10 @@ from dormer.catalog import QUERIES, VISUALS
 from dormer.gold.star import Star
 from dormer.models.city_names import with_resolved_cities
 from dormer.plans import daily
+from dormer.plans.checks import check_warehouse
 from dormer.plans.rebuild import LAYERS, rebuild
-from dormer.quality.integrity import dimension_validity, key_integrity
-from dormer.quality.suite import SILVER_SUITE, run_suite
 from dormer.session import get_session
-from dormer.silver.build import SILVER_TABLE
 from dormer.sources.deliveries import Landing
-from dormer.sources.scratch import materialize
 from dormer.sources.warehouse import Warehouse, register_views
 
 type Arguments = argparse.Namespace
@@ -74,16 +71,12 @@ def _build(args: Arguments) -> None:
 
 
 def _test(args: Arguments) -> int:
-    """Run the declared tests on silver and the integrity checks on gold."""
-    warehouse = _warehouse(args)
-    silver = warehouse.silver.read(SILVER_TABLE)
-    results = [run_suite(silver, SILVER_SUITE, warehouse.silver).results]
-    if warehouse.gold.snapshot().tables:
-        star = Star.published(warehouse.gold)
-        results += [materialize(check(star)) for check in (key_integrity, dimension_validity)]
-    for result in results:
+    """Run the declared tests on silver, and check that gold is sound and agrees with it."""
+    results = check_warehouse(_warehouse(args))
+    for name, result in results.items():
+        print(name)
         _show(result)
-    return 0 if all(result.where("NOT passed").isEmpty() for result in results) else 1
+    return 0 if all(result.where("NOT passed").isEmpty() for result in results.values()) else 1
 
 
 def _views(args: Arguments) -> None:

@@ -7,6 +7,7 @@ from dormer.dashboard import figures
 from dormer.functions.numbers import bin_start
 from dormer.gold.star import Star
 from dormer.operators.medians import medians
+from dormer.operators.stacking import named_grouping_sets
 
 PRICE_BIN = 50_000
 
@@ -114,25 +115,34 @@ def whole_page(star: Star) -> DataFrame:
 
     The four that are made of sums share one scan and one shuffle; the median has a scan of its own.
     """
-    labelled = _having(star, "price", "country", "city", "year", "quarter").withColumns(
-        {
-            "trend": F.expr("concat(string(year), '-Q', string(quarter))"),
-            "histogram": bin_start("price", PRICE_BIN).cast("string"),
-        }
+    visuals = {
+        "country": ["country"],
+        "city": ["city"],
+        "trend": ["year", "quarter"],
+        "histogram": ["bin"],
+        "median_m2": [],
+    }
+    listings = _having(star, "price", "country", "city", "year", "quarter")
+    points = named_grouping_sets(
+        listings.withColumn("bin", bin_start("price", PRICE_BIN)),
+        visuals,
+        "visual",
+        F.expr("count(*) AS listings"),
+        F.expr("avg(price) AS mean"),
     )
-    points = labelled.unpivot("price", ["country", "city", "trend", "histogram"], "visual", "label")
-    # Only the bins share a window partition; every other label has one of its own.
-    bins = "PARTITION BY visual, IF(visual = 'histogram', NULL, label)"
-    additive = figures.summarize(points, ["visual", "label"], figures.PRICE).selectExpr(
+    median = medians(_having(star, "price", "price_per_m2"), [], "price_per_m2").select("median")
+
+    quarter = "concat(string(year), '-Q', string(quarter))"
+    overall = f"IF(visual = 'median_m2', '{figures.OVERALL}', NULL)"
+    # Only the bins share a window partition; every other point has one of its own.
+    share = "listings / sum(listings) OVER (PARTITION BY visual, country, city, year, quarter)"
+    value = f"CASE visual WHEN 'histogram' THEN {share} WHEN 'median_m2' THEN median ELSE mean END"
+    return points.withColumn("median", median.scalar()).selectExpr(
         "visual",
-        "label",
+        f"coalesce(country, city, {quarter}, string(bin), {overall}) AS label",
         "listings",
-        f"IF(visual = 'histogram', listings / sum(listings) OVER ({bins}), avg_price) AS value",
+        f"{value} AS value",
     )
-    per_m2 = star.listings("price_per_m2")
-    median = medians(per_m2, [], "price_per_m2").select("median").scalar()
-    everything = per_m2.selectExpr("'median_m2'", f"'{figures.OVERALL}'", "count(*) AS listings")
-    return additive.union(everything.where("listings > 0").withColumn("value", median))
 
 
 def _having(star: Star, measure: str, *attributes: str) -> DataFrame:

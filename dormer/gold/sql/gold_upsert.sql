@@ -1,7 +1,9 @@
 WITH properties AS (
     FROM mart_property
     UNION ALL
-    SELECT (SELECT coalesce(max(property_key), 0) FROM mart_property) + rank() OVER (ORDER BY lacking), *
+    SELECT
+        (SELECT coalesce(max(property_key), 0) FROM mart_property) + rank() OVER (ORDER BY lacking),
+        *
     FROM (
         SELECT * EXCLUDE (property_key) FROM (${dim_property})
         EXCEPT
@@ -11,7 +13,9 @@ WITH properties AS (
 dates AS (
     SELECT date_key, listing_date FROM mart_date
     UNION ALL
-    SELECT (SELECT coalesce(max(date_key), 0) FROM mart_date) + rank() OVER (ORDER BY listing_date), *
+    SELECT
+        (SELECT coalesce(max(date_key), 0) FROM mart_date) + rank() OVER (ORDER BY listing_date),
+        listing_date
     FROM (SELECT listing_date FROM (${dim_date}) EXCEPT SELECT listing_date FROM mart_date)
 )
 SELECT * FROM mart_fact ANTI JOIN silver_archive USING (listing_id)

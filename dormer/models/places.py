@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormer.operators.lookup import lookup
+from dormer.operators.stacking import named_grouping_sets
 from dormer.sources.scratch import materialize_parts
 
 # A place's mean is pulled towards that of the wider place as if by this many rows.
@@ -26,9 +27,10 @@ def with_place_effect(
         F.expr(f"count({value}) AS evidence"),
         F.expr(f"sum(sign({value}) * least(abs({value}), {limit})) AS total"),
     )
-    by_place = narrowest.where("evidence > 0").groupingSets(places, *columns)
-    sums = by_place.agg(
-        F.expr(f"{_position_of_grouping_set(places, columns)} AS part"),
+    sums = named_grouping_sets(
+        narrowest.where("evidence > 0"),
+        dict(enumerate(places)),
+        "part",
         F.expr("sum(evidence) AS evidence"),
         F.expr("sum(total) AS total"),
     )
@@ -40,8 +42,3 @@ def with_place_effect(
         placed = placed.withColumn("place_effect", F.expr(f"coalesce({narrowed}, place_effect)"))
         placed = placed.drop("evidence", "total")
     return placed
-
-
-def _position_of_grouping_set(sets: Sequence[Sequence[str]], columns: Sequence[str]) -> str:
-    tests = (" AND ".join(f"grouping({c}) = {c not in used:d}" for c in columns) for used in sets)
-    return f"CASE {' '.join(f'WHEN {test} THEN {i}' for i, test in enumerate(tests))} END"

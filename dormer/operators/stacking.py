@@ -1,9 +1,12 @@
 """Changes of shape: several tables as one, and wide rows as long ones."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dormer.functions.text import first_match
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +31,19 @@ def one_row_per_column(
     return wide.selectExpr(*keep, stack(cells, ["column_name", *figures]))
 
 
+def named_grouping_sets(
+    rows: DataFrame, sets: Mapping[str | int, Sequence[str]], column: str, *aggregates: Column
+) -> DataFrame:
+    """Aggregate by several sets of columns in one scan; `column` gets the name of the row's set."""
+    columns = list(dict.fromkeys(name for used in sets.values() for name in used))
+    cases = (
+        (F.expr(" AND ".join(f"grouping({c}) = {c not in used:d}" for c in columns)), name)
+        for name, used in sets.items()
+    )
+    groups = rows.groupingSets(list(sets.values()), *columns)
+    return groups.agg(first_match(cases).alias(column), *aggregates)
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a step that filters do not pass.
 

@@ -1,7 +1,8 @@
 WITH members (dimension, key, member) AS (
     SELECT 'location', location_key, [country, city, neighborhood] FROM mart_location
     UNION ALL
-    SELECT 'property', property_key, [property_type, condition, heating_type, parking, energy_rating]
+    SELECT 'property', property_key,
+        [property_type, condition, heating_type, parking, energy_rating]
     FROM mart_property
     UNION ALL
     SELECT 'date', date_key, [listing_date::VARCHAR] FROM mart_date

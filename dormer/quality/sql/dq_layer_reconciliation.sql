@@ -8,7 +8,9 @@ SELECT
     coalesce(sum(gold), 0)::BIGINT AS gold_rows,
     count(*) FILTER (silver > 1 OR gold > 1) AS multiplied
 FROM (SELECT listing_id, count(*) AS bronze FROM raw_listings GROUP BY ALL)
-FULL JOIN (SELECT listing_id, count(*) AS silver FROM silver_archive GROUP BY ALL) USING (listing_id)
-FULL JOIN (SELECT listing_id, count(*) AS gold FROM mart_fact GROUP BY ALL) USING (listing_id)
+FULL JOIN (SELECT listing_id, count(*) AS silver FROM silver_archive GROUP BY ALL)
+    USING (listing_id)
+FULL JOIN (SELECT listing_id, count(*) AS gold FROM mart_fact GROUP BY ALL)
+    USING (listing_id)
 WHERE listing_id IS NOT NULL
 GROUP BY ALL

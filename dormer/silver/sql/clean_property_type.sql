@@ -2,7 +2,8 @@ SELECT
     raw_type,
     if(type_name = 'apt', 'apartment', type_name) AS property_type,
     row_count,
-    coalesce(regexp_full_match(property_type, 'apartment|house|villa|studio|duplex|penthouse'), false) AS accepted
+    coalesce(property_type SIMILAR TO 'apartment|house|villa|studio|duplex|penthouse', false)
+        AS accepted
 FROM (
     SELECT property_type AS raw_type, type_name, count(*) AS row_count
     FROM (${readings})

@@ -8,4 +8,5 @@ FROM (
     WHERE city_name IS NOT NULL AND given_neighborhood IS NOT NULL
     GROUP BY ALL
 )
-QUALIFY neighborhood = first(neighborhood) OVER (PARTITION BY city ORDER BY votes DESC, neighborhood)
+QUALIFY neighborhood
+    = first(neighborhood) OVER (PARTITION BY city ORDER BY votes DESC, neighborhood)

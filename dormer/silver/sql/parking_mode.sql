@@ -1,4 +1,9 @@
-SELECT property_type, surface_range, if(yes_votes > no_votes, 'YES', 'NO') AS parking, yes_votes, no_votes
+SELECT
+    property_type,
+    surface_range,
+    if(yes_votes > no_votes, 'YES', 'NO') AS parking,
+    yes_votes,
+    no_votes
 FROM (
     SELECT
         type_name AS property_type,

@@ -2,7 +2,8 @@
 WITH raw_listings AS MATERIALIZED (
     SELECT * REPLACE (
         if(lower(trim(property_type, ' ')) = 'apt', 'apartment', property_type) AS property_type,
-        -row_number() OVER (PARTITION BY listing_id ORDER BY ${version_precedence}) AS load_timestamp
+        -row_number() OVER (PARTITION BY listing_id ORDER BY ${version_precedence})
+            AS load_timestamp
     )
     FROM main.raw_listings
 )

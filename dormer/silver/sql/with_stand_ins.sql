@@ -3,7 +3,8 @@ SELECT
     r.*,
     city_country,
     nullif(array_to_string(
-        [upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(r.condition, ' '), ' ')], ' '
+        [upper(word[1]) || lower(word[2:]) FOR word IN string_split(trim(r.condition, ' '), ' ')],
+        ' '
     ), '') AS given_condition,
     MAP {'A': 'New', 'B': 'New', 'C': 'Good', 'D': 'Renovated', 'E': 'Old', 'F': 'Old', 'G': 'Old'}[
         given_rating

@@ -24,6 +24,9 @@ from dormer.sources.files import JsonFolder, matching_entries, write_new, write_
 # Folders inside the layer are listed relative to it, so that the layer can be copied elsewhere.
 _INSIDE = "<layer>"
 
+# The pattern of every name that `_new_folder` can give.
+_ANY_FOLDER = "[^_]*/" + "[0-9a-f]" * 32
+
 
 class Snapshot:
     """The tables of a layer as of one release, and the `marks` that jobs published with them."""
@@ -148,11 +151,15 @@ class Layer:
         """
         latest = self.snapshot()
         earlier = map(self.snapshot, range(max(latest.number - keep + 1, 1), latest.number))
-        kept = [latest, *earlier]
-        used = {part for s in kept for t in s.tables for f in s.folders(t) for part in f.split("/")}
-        entries = matching_entries(self.spark, self.root, f"[^_]*/{'[0-9a-f]' * 32}")
-        paths = (entry.getPath() for entry in entries)
-        return [path.toString() for path in paths if path.getName() not in used]
+        names_in_use = {
+            name
+            for snapshot in (latest, *earlier)
+            for table in snapshot.tables
+            for folder in snapshot.folders(table)
+            for name in folder.split("/")
+        }
+        paths = (entry.getPath() for entry in matching_entries(self.spark, self.root, _ANY_FOLDER))
+        return [path.toString() for path in paths if path.getName() not in names_in_use]
 
 
 def _new_folder(table: str) -> str:

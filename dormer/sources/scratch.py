@@ -41,16 +41,16 @@ def materialize_parts(rows: DataFrame, column: str, parts: int) -> list[DataFram
 
 
 def _own_folder(spark: SparkSession) -> str:
-    """The application's own subfolder, which is the only thing this library ever removes."""
-    application = spark.sparkContext.applicationId
+    """This process's own subfolder, which is the only thing the library ever removes."""
+    shared = _shared_folder(spark).rstrip("/")
     with _own_folders_lock:
-        if application not in _own_folders:
-            folder = f"{_shared_folder(spark).rstrip('/')}/dormer-{uuid.uuid4().hex}"
+        if shared not in _own_folders:
+            folder = f"{shared}/dormer-{uuid.uuid4().hex}"
             file_system, location = hadoop_path(spark, folder)
             file_system.mkdirs(location)
             file_system.deleteOnExit(location)
-            _own_folders[application] = folder
-        return _own_folders[application]
+            _own_folders[shared] = folder
+        return _own_folders[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:

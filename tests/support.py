@@ -105,8 +105,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in ascending order, nulls last."""
-    arrow = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*(column.to_pylist() for column in arrow.columns))
+    rows = zip(*(column.to_pylist() for column in _arrow(result).columns))
     return sorted(rows, key=lambda row: [(value is None, _sortable(value)) for value in row])
 
 
@@ -115,10 +114,9 @@ def column_by_id(result: DataFrame, column: str) -> list:
     return [value for _, value in rows_of(result.select("listing_id", column))]
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = _arrow(actual), _arrow(expected)
     assert _columns(got) == _columns(wanted), f"{_columns(got)} != {_columns(wanted)}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for one, other in zip(rows_of(got), rows_of(wanted)):
@@ -130,6 +128,10 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(arrow: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in arrow.schema]
 

@@ -8,6 +8,7 @@ from dormer.bronze.load import raw_listings
 from dormer.gold import build as gold_build
 from dormer.gold.star import Star
 from dormer.plans import daily
+from dormer.plans.checks import check_warehouse
 from dormer.plans.rebuild import rebuild
 from dormer.plans.run_log import RunLog, StepFailed
 from dormer.silver.build import SILVER_TABLE
@@ -120,8 +121,11 @@ def test_layers_are_rebuilt_on_request_in_their_own_folders(spark, tmp_path):
     rebuild(newer, warehouse, 2026, ["silver"])
     assert rows_of(warehouse.silver.read(SILVER_TABLE).select("city")) == [("Faro",)]
     assert rows_of(Star.published(warehouse.gold).listings("city")) == [("Graz",), ("Linz",)]
+    disagreeing = check_warehouse(warehouse)["reconciliation"].where("NOT passed")
+    assert rows_of(disagreeing.select("in_silver", "in_gold", "listings")) == [(False, True, 1)]
 
     rebuild(newer, warehouse, 2026, ["gold"])
+    assert all(row.passed for row in check_warehouse(warehouse)["reconciliation"].collect())
     assert rows_of(warehouse.gold.read("dim_location")) == [(1, "Portugal", "Faro", "unknown")]
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["marts", "silver"]
     with pytest.raises(ValueError, match="cannot rebuild"):

@@ -1,11 +1,14 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from dormer.catalog import QUERIES
 from dormer.statements import sql_statements
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, run_sql, settings, write_export
+from tests.support import AS_IF_LARGE, assert_same_table, rows_of, run_sql, write_export
 
 STATEMENTS = sql_statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
@@ -14,33 +17,66 @@ STATED = [name for name in QUERIES if name in STATEMENTS]
 LISTING_EVERY_COLUMN = {"dq_missing_profile": 16, "imputation_audit": 13, "imputation_backtest": 13}
 
 
+@contextmanager
+def running_ahead(request, spark, folder, settings):
+    """Start the queries of the tests that use a fixture side by side, in a session of their own.
+
+    On tables this small a query keeps only one core busy.
+    """
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return QUERIES[name](session, folder).toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield folder, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, data_dir):
+    with running_ahead(request, spark, data_dir, {}) as runs:
+        yield runs
+
+
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("awkward"), awkward_tables())
+def awkward_runs(request, spark, tmp_path_factory):
+    folder = write_export(tmp_path_factory.mktemp("awkward"), awkward_tables())
+    settings = {**AS_IF_LARGE, "spark.sql.session.timeZone": "Pacific/Auckland"}
+    with running_ahead(request, spark, folder, settings) as runs:
+        yield runs
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("empty"), {})
+def empty_runs(request, spark, tmp_path_factory):
+    folder = write_export(tmp_path_factory.mktemp("empty"), {})
+    with running_ahead(request, spark, folder, {}) as runs:
+        yield runs
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_export(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+def test_on_the_sample_export(sample_runs, name):
+    folder, runs = sample_runs
+    assert_same_table(runs[name].result(), run_sql(STATEMENTS[name], folder))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_without_shortcuts_far_from_utc(spark, as_if_large, awkward_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_same_table(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))
+def test_on_awkward_rows_without_shortcuts_far_from_utc(awkward_runs, name):
+    folder, runs = awkward_runs
+    assert_same_table(runs[name].result(), run_sql(STATEMENTS[name], folder))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_on_empty_tables(empty_runs, name):
+    folder, runs = empty_runs
+    result = runs[name].result()
     if name in LISTING_EVERY_COLUMN:
-        assert len(result.collect()) == LISTING_EVERY_COLUMN[name]
+        assert result.num_rows == LISTING_EVERY_COLUMN[name]
     elif name in STATEMENTS:
-        assert_same_table(result, run_sql(STATEMENTS[name], empty_dir))
+        assert_same_table(result, run_sql(STATEMENTS[name], folder))
     else:
-        assert [row[0] for row in result.collect()] in ([], ["all"])
+        assert [row[0] for row in rows_of(result)] in ([], ["all"])
