@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from dormer import schemas
+from dormer.operators.concurrency import in_parallel
 from dormer.operators.stacking import one_row_per_column
 from dormer.silver import fills
 from dormer.silver.build import clean
@@ -82,17 +83,17 @@ def changes_since(bronze: DataFrame, since: datetime, year: int) -> DataFrame:
     """
     is_recent = F.col("load_timestamp") >= F.lit(since)
     fields = [field for field in schemas.SILVER if field.name != "listing_id"]
-    earlier = clean(bronze.where(~is_recent), year).selectExpr(
+    earlier, later = in_parallel(
+        bronze.sparkSession, lambda rows: clean(rows, year), [bronze.where(~is_recent), bronze]
+    )
+    earlier = earlier.selectExpr(
         "listing_id", "true AS known", *(f"{field.name} AS old_{field.name}" for field in fields)
     )
     sent = identified(bronze).where(is_recent).selectExpr("listing_id").distinct()
 
     # All three have one row per id and are partitioned by it already, so the joins move no rows.
-    pairs = (
-        clean(bronze, year)
-        .join(earlier.hint("merge"), "listing_id", "left")
-        .join(sent.selectExpr("*", "true AS sent").hint("merge"), "listing_id", "left")
-    )
+    pairs = later.join(earlier.hint("merge"), "listing_id", "left")
+    pairs = pairs.join(sent.selectExpr("*", "true AS sent").hint("merge"), "listing_id", "left")
     status = "CASE WHEN known IS NULL THEN 'new' WHEN sent THEN 'resent' ELSE 'untouched' END"
     counts = pairs.groupBy(F.expr(f"{status} AS status")).agg(
         F.expr("count(*) AS listings"),

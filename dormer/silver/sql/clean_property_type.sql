@@ -2,7 +2,7 @@ SELECT
     raw_type,
     if(type_name = 'apt', 'apartment', type_name) AS property_type,
     row_count,
-    coalesce(property_type SIMILAR TO 'apartment|house|villa|studio|duplex|penthouse', false)
+    (property_type IN ('apartment', 'house', 'villa', 'studio', 'duplex', 'penthouse')) IS TRUE
         AS accepted
 FROM (
     SELECT property_type AS raw_type, type_name, count(*) AS row_count

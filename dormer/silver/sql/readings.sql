@@ -37,11 +37,16 @@ SELECT
     nullif(nullif(rating, ''), 'UNKNOWN') AS stated_rating,
     CASE
         WHEN year_built IS NULL OR year_built < 1990 THEN 'before-1990'
-        WHEN year_built < 2020 THEN format('{0}0-{0}9', year_built // 10)
+        WHEN year_built < 2000 THEN '1990-1999'
+        WHEN year_built < 2010 THEN '2000-2009'
+        WHEN year_built < 2020 THEN '2010-2019'
         ELSE '2020+'
     END AS year_range,
-    ['small', 'medium', 'medium-large', 'large'][
-        least(greatest(ceil(surface_m2 / 50), 1), 4)::INTEGER
-    ] AS surface_range
+    CASE
+        WHEN surface_m2 IS NULL OR surface_m2 <= 50 THEN 'small'
+        WHEN surface_m2 <= 100 THEN 'medium'
+        WHEN surface_m2 <= 150 THEN 'medium-large'
+        ELSE 'large'
+    END AS surface_range
 FROM trimmed
 LEFT JOIN limits USING (type_name)
