@@ -7,6 +7,7 @@ the name of a text column.
 
 import re
 import sys
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,18 +46,30 @@ def valid_price(text: str) -> Column:
     return stated_price(text, at_least=rules.MIN_PRICE)
 
 
-def date_in_format(text: str, date_format: str) -> Column:
-    """The calendar day written exactly in a format made of YYYY, MM, DD and separators.
+def listing_date(text: str) -> Column:
+    """The calendar day that is written exactly in one of the known formats.
 
     The parts are cut out by position and cast, because a pattern parser would raise and catch an
     exception for every row in another format.
     """
-    shape = re.sub("|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], re.escape(date_format))
-    parts = (f"substr({text}, {date_format.index(part) + 1}, {len(part)})" for part in _DATE_PARTS)
-    day = f"try_cast(concat_ws('-', {', '.join(parts)}) AS date)"
-    return F.expr(rf"IF({text} RLIKE r'\A{shape}\z', {day}, NULL)")
+    days = []
+    for starts, formats in groupby(rules.DATE_FORMATS, _part_starts):
+        parts = (f"substr({text}, {at + 1}, {len(part)})" for part, at in zip(_DATE_PARTS, starts))
+        days.append(f"WHEN {_has_format(text, *formats)} THEN concat_ws('-', {', '.join(parts)})")
+    return F.expr(f"try_cast(CASE {' '.join(days)} END AS date)")
 
 
-def listing_date(text: str) -> Column:
-    """The day in the first known format that reads the text."""
-    return F.coalesce(*(date_in_format(text, name) for name in rules.DATE_FORMATS))
+def date_format(text: str) -> Column:
+    """The name of the known format whose shape the text has, be it a real day or not."""
+    cases = (f"WHEN {_has_format(text, name)} THEN '{name}'" for name in rules.DATE_FORMATS)
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _part_starts(name: str) -> list[int]:
+    return [name.index(part) for part in _DATE_PARTS]
+
+
+def _has_format(text: str, *names: str) -> str:
+    any_name = "|".join(map(re.escape, names))
+    shape = re.sub("|".join(_DATE_PARTS), lambda part: _DATE_PARTS[part[0]], any_name)
+    return rf"{text} RLIKE r'\A(?:{shape})\z'"

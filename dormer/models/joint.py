@@ -13,14 +13,13 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dormer import rules
 from dormer.functions.constants import constant_table
 from dormer.models.places import with_place_effect
 from dormer.models.traits import with_traits
-from dormer.operators.stacking import computed_once
 from dormer.silver.dedup import identified
 
 
@@ -63,10 +62,6 @@ _SCALES = {
 }
 _SIZE = 1 + len(_SCALES)
 
-_RESULT = ["listing_id", "property_type", *(scale.column for scale in _SCALES.values())]
-_LIMITS = ["min_surface", "max_surface", "max_rooms", "this_year"]
-_HELPERS = [*_LIMITS, "price_level", "type_code", "gaps", *(f"x{i}" for i in range(_SIZE))]
-
 # A usual log price per square metre, which places with little evidence are pulled towards.
 _USUAL_LEVEL = 8
 
@@ -107,7 +102,7 @@ def _with_vectors(bronze: DataFrame, year: int) -> DataFrame:
         "*", f"ln(price / surface_m2) - {_USUAL_LEVEL} AS surprise", f"{year:d} AS this_year"
     )
     rows = with_place_effect(rows, "surprise", [["country"], ["city"]], limit=3)
-    vector = (f"IF({s.column} IS NULL, 0, {s.there}) AS x{i}" for i, s in _SCALES.items())
+    vector = (f"coalesce(nvl2({s.column}, {s.there}, NULL), 0) AS x{i}" for i, s in _SCALES.items())
     gaps = " | ".join(f"IF({s.column} IS NULL, {1 << i}, 0)" for i, s in _SCALES.items())
     rows = rows.selectExpr("*", f"{_USUAL_LEVEL} + place_effect AS price_level")
     return rows.selectExpr("*", "1D AS x0", *vector, f"{gaps} AS gaps")
@@ -158,19 +153,21 @@ def _completed(
     rows: DataFrame, fills: Mapping[tuple[int, int], Matrix], positions: list[int]
 ) -> DataFrame:
     """Apply each row's matrix to the given positions, in order, so rooms can limit bathrooms."""
-    cells = [(i, j) for i in _SCALES for j in range(_SIZE) if i != j]
-    columns = ", ".join(["type_code int", "gaps int", *(f"w{i}{j} double" for i, j in cells)])
-    records = ((*group, *(fill[cell] for cell in cells)) for group, fill in fills.items())
-    # One row per type and set of gaps: a few hundred at most.
-    weights = F.broadcast(constant_table(rows.sparkSession, records, columns))
-
     names = (f"IF(gaps & {1 << i} != 0, '{_SCALES[i].column}', NULL)" for i in positions)
-    # Parsing and filling in one generated method would be too long for the JVM to compile.
-    rows = computed_once(rows.selectExpr(*_RESULT, *_HELPERS))
-    rows = rows.join(weights, ["type_code", "gaps"], "left")
+    rows = rows.join(F.broadcast(_weights(rows.sparkSession, fills)), ["type_code", "gaps"])
     rows = rows.withColumn("filled", F.concat_ws(",", *map(F.expr, names)))
     for i in positions:
         column, _, back = _SCALES[i]
         estimate = " + ".join(f"w{i}{j} * x{j}" for j in range(_SIZE) if j != i)
         rows = rows.withColumn(column, F.coalesce(column, F.expr(back.format(estimate=estimate))))
-    return rows.selectExpr(*_RESULT, "filled")
+    values = (scale.column for scale in _SCALES.values())
+    return rows.selectExpr("listing_id", "property_type", *values, "filled")
+
+
+def _weights(spark: SparkSession, fills: Mapping[tuple[int, int], Matrix]) -> DataFrame:
+    """The matrices as one row per type and set of gaps, so a few hundred rows at most."""
+    cells = {f"w{i}{j}": (i, j) for i in _SCALES for j in range(_SIZE) if i != j}
+    columns = ", ".join(["type_code int", "gaps int", *(f"{name} double" for name in cells)])
+    records = ((*group, *map(fill.item, cells.values())) for group, fill in fills.items())
+    # None is null. Once Spark knows that, the code it generates is short enough to be compiled.
+    return constant_table(spark, records, columns).fillna(dict.fromkeys(cells, 0))

@@ -23,7 +23,7 @@ def filled_shares(bronze: DataFrame) -> DataFrame:
     every = fills.every_fill()
     counts = fills.with_groups(latest_versions(bronze)).agg(
         F.expr("count(*) AS listings"),
-        *(F.count(fill.given()).alias(f"{fill.column}_kept") for fill in every),
+        *(F.count(fill.given).alias(f"{fill.column}_kept") for fill in every),
         *(F.expr(f"count_if({_missing(fill.column)}) AS {fill.column}_missing") for fill in every),
     )
     columns = [fill.column for fill in every]
@@ -43,7 +43,7 @@ def price_bias(bronze: DataFrame) -> DataFrame:
     priced = rows.select(
         fills.country().value().alias("country"),
         price.value().alias("price"),
-        price.given().alias("given_price"),
+        price.given.alias("given_price"),
     )
     means = priced.groupBy("country").agg(
         F.expr("count(*) AS listings"),
@@ -63,11 +63,11 @@ def backtest(bronze: DataFrame, since: datetime) -> DataFrame:
     every = fills.every_fill()
     grouped = fills.with_groups(bronze)
     is_recent = F.col("load_timestamp") >= F.lit(since)
-    blind = [replace(fill, readings={"hidden": F.lit(None)}) for fill in every]
+    blind = [replace(fill, given=F.lit(None)) for fill in every]
     recent = identified(grouped).where(is_recent)
     rows = fills.with_statistics(recent, blind, grouped.where(~is_recent))
     pairs = rows.select(
-        *(fill.given().alias(fill.column) for fill in every),
+        *(fill.given.alias(fill.column) for fill in every),
         *(fill.value().alias(f"{fill.column}_guess") for fill in blind),
     )
     columns = [fill.column for fill in every]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dormer import schemas
 from dormer.functions import listing
+from dormer.functions.parsing import date_format
 from dormer.operators.lookup import lookup
 from dormer.silver.dedup import identified, latest_versions
-from dormer.silver.fills import Fill, every_fill, with_groups, with_statistics
+from dormer.silver.fills import Fill, every_fill, listing_date, with_groups, with_statistics
 from dormer.sources.layer import Layer
 
 SILVER_TABLE = "silver_listings"
@@ -63,6 +64,13 @@ def trace_fill(bronze: DataFrame, fill: Fill, **context: str) -> DataFrame:
     )
 
 
+def trace_dates(bronze: DataFrame) -> DataFrame:
+    """`trace_fill` for the listing date, naming the `date_format` that a given one was read in."""
+    dates = trace_fill(bronze, listing_date(), raw_date="listing_date")
+    name = F.when(F.col("source") == "given", date_format("raw_date")).otherwise(F.col("source"))
+    return dates.withColumn("date_format", name).drop("source")
+
+
 def upsert(existing: DataFrame, incoming: DataFrame, layer: Layer) -> DataFrame:
     """Publish `existing` merged by id with `incoming`, which has one row per id.
 

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormer import rules
-from dormer.functions import listing
-from dormer.functions.parsing import date_in_format, valid_price
+from dormer.functions import listing, parsing
 from dormer.functions.text import first_match, lowered, non_empty, recode, uppered
 from dormer.operators.lookup import lookup_for_gaps
 from dormer.operators.sizing import measured
@@ -29,26 +28,22 @@ BY_TYPE_PERIOD_AND_HEATING = ("type_group", "year_range", "heating_group")
 class Fill:
     """The rule of one `column`: the first value that is not null wins.
 
-    `readings` are the ways to read the raw value and `stand_ins` the replacements, both by the name
-    under which they are reported. A stand-in refers to one of the `statistics` by its name.
+    `given` is the standardised raw value, null if that is missing or rejected. The `stand_ins` are
+    listed by the name they are reported under, and refer to the `statistics` by their names.
     """
 
     column: str
-    readings: Mapping[str, Column]
+    given: Column
     stand_ins: Mapping[str, Column | str]
     statistics: Sequence[Statistic] = ()
 
-    def given(self) -> Column:
-        """The standardised raw value; null if it is missing or rejected."""
-        return F.coalesce(*self.readings.values())
-
     def value(self) -> Column:
         """The cleaned value."""
-        return F.coalesce(*self.readings.values(), *self.stand_ins.values())
+        return F.coalesce(self.given, *self.stand_ins.values())
 
     def source(self) -> Column:
-        """The name of the reading or stand-in that gave the value; 'none' if there is no value."""
-        sources = {**self.readings, **self.stand_ins}.items()
+        """'given', the name of the stand-in that was used, or 'none' if there is no value."""
+        sources = {"given": self.given, **self.stand_ins}.items()
         return first_match((F.isnotnull(value), name) for name, value in sources).otherwise("none")
 
 
@@ -74,7 +69,7 @@ def with_statistics(rows: DataFrame, fills: Sequence[Fill], population: DataFram
     """Give each row the statistics of `population` that the fills fall back on."""
     statistics = [statistic for fill in fills for statistic in fill.statistics]
     for by, table in group_statistics(population, statistics).items():
-        served = [fill.given() for fill in fills if any(s.by == by for s in fill.statistics)]
+        served = [fill.given for fill in fills if any(s.by == by for s in fill.statistics)]
         rows = lookup_for_gaps(rows, measured(table), by, gaps_in=served, profile=population)
     return rows
 
@@ -83,7 +78,7 @@ def country() -> Fill:
     """The stated country, else that of a well-known city."""
     known = recode("city_group", rules.COUNTRY_CITIES)
     stand_ins = {"city": known, "default": F.lit(rules.DEFAULT_COUNTRY)}
-    return Fill("country", {"given": non_empty(F.trim("country"))}, stand_ins)
+    return Fill("country", non_empty(F.trim("country")), stand_ins)
 
 
 def neighborhood() -> Fill:
@@ -98,7 +93,7 @@ def surface() -> Fill:
     of_type = Statistic("type_surface", Kind.MEAN, given, BY_TYPE)
     overall = Statistic("overall_surface", Kind.MEAN, listing.counted_surface("surface_m2"))
     stand_ins = {"group": F.round(of_type.name), "global": F.round(overall.name)}
-    return Fill("surface_m2", {"given": given}, stand_ins, [of_type, overall])
+    return Fill("surface_m2", given, stand_ins, [of_type, overall])
 
 
 def rooms() -> Fill:
@@ -107,7 +102,7 @@ def rooms() -> Fill:
     of_type = Statistic("type_rooms", Kind.MEDIAN, given, BY_TYPE)
     overall = Statistic("overall_rooms", Kind.MEDIAN, F.expr("num_rooms"))
     stand_ins = {"group": F.round(of_type.name), "global": F.round(overall.name)}
-    return Fill("num_rooms", {"given": given}, stand_ins, [of_type, overall])
+    return Fill("num_rooms", given, stand_ins, [of_type, overall])
 
 
 def bathrooms() -> Fill:
@@ -121,7 +116,7 @@ def floor() -> Fill:
     of_type = Statistic("type_floor", Kind.MEDIAN, given, BY_TYPE)
     overall = Statistic("overall_floor", Kind.MEDIAN, given)
     stand_ins = {"group": of_type.name, "global": overall.name}
-    return Fill("floor", {"given": given}, stand_ins, [of_type, overall])
+    return Fill("floor", given, stand_ins, [of_type, overall])
 
 
 def year_built() -> Fill:
@@ -131,22 +126,22 @@ def year_built() -> Fill:
 
 def price() -> Fill:
     """A readable and realistic price, else the mean of all such prices."""
-    given = valid_price("price")
+    given = parsing.valid_price("price")
     overall = Statistic("overall_price", Kind.MEAN, given)
-    return Fill("price", {"given": given}, {"global": overall.name}, [overall])
+    return Fill("price", given, {"global": overall.name}, [overall])
 
 
 def listing_date() -> Fill:
-    """The day in the first known format that reads it, else one fixed day."""
-    readings = {name: date_in_format("listing_date", name) for name in rules.DATE_FORMATS}
-    return Fill("listing_date", readings, {"default": F.expr(f"DATE '{rules.DEFAULT_DATE}'")})
+    """A day written in one of the known formats, else one fixed day."""
+    given = parsing.listing_date("listing_date")
+    return Fill("listing_date", given, {"default": F.expr(f"DATE '{rules.DEFAULT_DATE}'")})
 
 
 def condition() -> Fill:
     """The stated condition, capitalised, else the one that the stated energy rating suggests."""
     suggested = recode(uppered("energy_rating"), rules.CONDITION_RATINGS)
     stand_ins = {"rating": suggested, "default": F.lit(rules.DEFAULT_CONDITION)}
-    return Fill("condition", {"given": listing.stated_condition("condition")}, stand_ins)
+    return Fill("condition", listing.stated_condition("condition"), stand_ins)
 
 
 def heating() -> Fill:
@@ -165,9 +160,9 @@ def energy_rating() -> Fill:
     vote = listing.stated_rating("energy_rating")
     of_group = Statistic("usual_energy_rating", Kind.MODE, vote, BY_TYPE_PERIOD_AND_HEATING)
     overall = Statistic("overall_energy_rating", Kind.MODE, vote)
-    readings = {"given": listing.rating_letter("energy_rating")}
+    given = listing.rating_letter("energy_rating")
     stand_ins = {"group": of_group.name, "global": overall.name}
-    return Fill("energy_rating", readings, stand_ins, [of_group, overall])
+    return Fill("energy_rating", given, stand_ins, [of_group, overall])
 
 
 def every_fill() -> list[Fill]:
@@ -191,10 +186,10 @@ def every_fill() -> list[Fill]:
 
 def _by_mode(column: str, given: Column, by: tuple[str, ...], default: str) -> Fill:
     usual = Statistic(f"usual_{column}", Kind.MODE, given, by)
-    return Fill(column, {"given": given}, {"group": usual.name, "default": F.lit(default)}, [usual])
+    return Fill(column, given, {"group": usual.name, "default": F.lit(default)}, [usual])
 
 
 def _by_overall_median(column: str) -> Fill:
     given = F.expr(f"double({column})")
     overall = Statistic(f"overall_{column}", Kind.MEDIAN, given)
-    return Fill(column, {"given": given}, {"global": overall.name}, [overall])
+    return Fill(column, given, {"global": overall.name}, [overall])

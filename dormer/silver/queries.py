@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dormer import defaults
 from dormer.silver import audit, fills, stand_ins
-from dormer.silver.build import SILVER_TABLE, apply_fills, clean, trace_fill, upsert
+from dormer.silver.build import SILVER_TABLE, apply_fills, clean, trace_dates, trace_fill, upsert
 from dormer.silver.dedup import counted_versions
 from dormer.sources.exports import read_bronze, read_silver
 from dormer.sources.warehouse import layer_at
@@ -83,8 +83,7 @@ def fill_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_listing_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row's listing date with the format it was written in, or the stand-in date."""
-    dates = trace_fill(read_bronze(spark, data_dir), fills.listing_date(), raw_date="listing_date")
-    return dates.withColumnRenamed("source", "date_format")
+    return trace_dates(read_bronze(spark, data_dir))
 
 
 def fill_condition(spark: SparkSession, data_dir: str) -> DataFrame:

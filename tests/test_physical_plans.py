@@ -15,22 +15,21 @@ from tests.support import executed_plan, settings
 LONGEST_COMPILED_METHOD = 8000
 
 
-@pytest.fixture(scope="module")
-def silver(spark, data_dir):
-    return clean(read_bronze(spark, data_dir), 2026)
-
-
-def test_silver_shuffles_its_rows_once_and_drops_duplicates_before_that(silver):
-    plan = executed_plan(silver)
+def test_silver_shuffles_its_rows_once_and_drops_duplicates_before_that(spark, data_dir):
+    plan = executed_plan(clean(read_bronze(spark, data_dir), 2026))
     (shuffle,) = re.finditer(r" Exchange (\w+\(\w+)", plan)
     assert shuffle[1] == "hashpartitioning(listing_id"
     assert re.search(r"WindowGroupLimit .* Partial", plan[shuffle.end() :])
     assert not re.search("Python|Cartesian|NestedLoop|SortMergeJoin", plan)
 
 
-def test_all_cleaning_rules_together_still_get_compiled(spark, silver, capsys):
+@pytest.mark.parametrize(
+    "name", ["silver_canonical_types", "joint_imputation", "learned_price_fill"]
+)
+def test_the_longest_formulas_still_get_compiled(spark, data_dir, capsys, name):
+    result = QUERIES[name](spark, data_dir)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        silver.select("*").explain("codegen")
+        result.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 

@@ -4,9 +4,9 @@ from datetime import date
 
 import pytest
 
-from dormer import schemas
+from dormer import rules, schemas
 from dormer.silver import audit, fills, stand_ins
-from dormer.silver.build import clean, trace_fill, upsert
+from dormer.silver.build import clean, trace_dates, trace_fill, upsert
 from dormer.silver.dedup import counted_versions
 from dormer.sources.layer import Layer
 from tests.support import assert_same_table, bronze_of, column_by_id, rows_of, silver_of, utc
@@ -63,7 +63,7 @@ CASES = {
     fills.listing_date: (
         ["listing_date"],
         [
-            ("05/06/2022", date(2022, 6, 5), "DD/MM/YYYY"),
+            ("05/06/2022", date(2022, 6, 5), "given"),
             ("31/02/2025", date(2022, 1, 1), "default"),
         ],
     ),
@@ -116,6 +116,12 @@ def test_each_rule_keeps_or_replaces(spark, rule):
     assert [row[1:] for row in rows_of(traced)] == [case[-2:] for case in cases]
 
 
+def test_a_date_is_reported_with_the_format_that_read_it(spark):
+    texts = ["2022-06-05", "05/06/2022", "05.06.2022", "05-06-2022", "31/02/2025"]
+    traced = trace_dates(bronze_of(spark, ({"listing_date": text} for text in texts)))
+    assert column_by_id(traced, "date_format") == [*rules.DATE_FORMATS, "default"]
+
+
 def test_statistics_count_repeats_and_rows_without_an_id(spark):
     prices = [(1, "1000"), (1, "1000"), (None, "4000"), (2, None)]
     bronze = bronze_of(spark, ({"listing_id": number, "price": price} for number, price in prices))
