@@ -2,11 +2,12 @@
 
 The log price per square metre is fitted by least squares as one effect per city plus one per
 quarter. Measuring each quarter against its city's own mean removes the city effects, however many
-there are, and leaves one equation per quarter. Conjugate gradients solves those; each step is one
-scan of a stored row per city, and only one number per quarter ever leaves the cluster.
+there are, and leaves one equation per quarter. Conjugate gradients solves those. With few quarters
+one scan of a stored row per city yields all their coefficients; otherwise each step is such a scan.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from dormer.functions.constants import constant, constant_table
 from dormer.sources.scratch import materialize
 
+# Up to this many quarters, a coefficient for every two of them is cheaper than a scan per step.
+_QUARTERS_IN_ONE_SCAN = 64
+
 # The fit ends when no quarter's equation asks for a larger change of its log price than this.
 _TOLERANCE = 1e-11
 
@@ -37,9 +41,10 @@ def quarterly_index(silver: DataFrame) -> DataFrame:
         return constant_table(silver.sparkSession, [], _RESULT)
     periods, listings, excess, weight, oldest_neighbour = map(np.array, zip(*found))
 
-    def excess_under(effects: Vector) -> Vector:
-        return _excess_under(cities, periods, effects)
-
+    if len(periods) <= _QUARTERS_IN_ONE_SCAN:
+        excess_under = (np.diag(listings) - _overlaps(cities, periods)).dot
+    else:
+        excess_under = partial(_excess_under, cities, periods)
     linked = _linked(excess_under, oldest_neighbour == periods[0])
     effects = _solve(excess_under, excess * linked, weight * linked)
     index = np.where(linked, 100 * np.exp(effects - effects[0]), None)
@@ -74,6 +79,14 @@ def _equations(cities: DataFrame) -> DataFrame:
     )
 
 
+def _overlaps(cities: DataFrame, periods: Vector) -> np.ndarray:
+    """For each quarter, how much the city means of its rows rise with each quarter's effect."""
+    sized = cities.selectExpr("*", "map_from_arrays(cells.period, cells.size) AS sizes")
+    shares = (F.expr(f"sum(size / city_size * coalesce(sizes[{other}], 0))") for other in periods)
+    sums = sized.selectExpr("*", "inline(cells)").groupBy("period").agg(*shares)
+    return np.array([overlaps for _, *overlaps in sorted(sums.collect())])
+
+
 def _excess_under(cities: DataFrame, periods: Vector, effects: Vector) -> Vector:
     """The excess that each quarter would show if the quarters had these effects."""
     first = periods[0]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dormer import schemas
 from dormer.bronze.numbers import with_typed_numbers
 from dormer.sources.deliveries import Landing
+from dormer.sources.files import absolute
 from dormer.sources.layer import Layer, Release
 from dormer.streaming.sink import merge_stream
 
@@ -65,8 +66,11 @@ def type_new_loads(bronze: Layer) -> None:
 
 def adopt_history(bronze: Layer, path: str) -> None:
     """Make typed raw rows that are already stored as Parquet part of bronze, without a copy."""
+    stored = bronze.spark.read.parquet(path).columns
+    if lacking := [name for name in schemas.RAW_LISTINGS.names if name not in stored]:
+        raise ValueError(f"{path} holds no raw listings: it lacks the columns {lacking}")
     with bronze.release() as release:
-        release.adopt(RAW_TABLE, path, schemas.RAW_LISTINGS)
+        release.adopt(RAW_TABLE, absolute(bronze.spark, path), schemas.RAW_LISTINGS)
 
 
 def raw_listings(bronze: Layer) -> DataFrame:

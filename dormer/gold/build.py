@@ -5,6 +5,7 @@ not belong together.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,16 +63,11 @@ def repair_star(star: Star, gold: Layer) -> Star:
     A fact built against repeated members holds each listing once per key. After repointing, those
     copies are equal and collapse into one row, whose `merged_rows` counts them.
     """
-
-    def merged(dimension: Dimension) -> DataFrame:
-        return _smallest_keys(star.members(dimension), dimension, dimension.columns)
-
     with gold.release() as release:
-        kept = _write_dimensions(release, merged)
+        moves = in_parallel(gold.spark, partial(_merge_members, star, release), DIMENSIONS)
         fact = star.fact
-        for dimension in DIMENSIONS:
-            moves = _moved_keys(star.members(dimension), kept[dimension], dimension)
-            fact = lookup(fact, moves, [dimension.key], profile=star.fact)
+        for dimension, moved in zip(DIMENSIONS, moves):
+            fact = lookup(fact, moved, [dimension.key], profile=star.fact)
             fact = fact.withColumn(dimension.key, F.coalesce("kept_key", dimension.key))
             fact = fact.drop("kept_key")
         collapsed = fact.groupBy(*schemas.FACT_LISTING.names).agg(F.expr("count(*) AS merged_rows"))
@@ -94,8 +90,10 @@ def _smallest_keys(members: DataFrame, dimension: Dimension, by: tuple[str, ...]
     return smallest.selectExpr(dimension.key, *by)
 
 
-def _moved_keys(members: DataFrame, kept: DataFrame, dimension: Dimension) -> DataFrame:
-    """The keys that go away, each with the `kept_key` of its member."""
+def _merge_members(star: Star, release: Release, dimension: Dimension) -> DataFrame:
+    """Write each member once, and return the keys that go away with their member's `kept_key`."""
+    members = star.members(dimension)
+    kept = release.replace(dimension.table, _smallest_keys(members, dimension, dimension.columns))
     kept = kept.withColumnRenamed(dimension.key, "kept_key")
     pairs = lookup(members, kept, dimension.columns, "inner", null_safe=True)
     return measured(pairs.where(f"{dimension.key} != kept_key").select(dimension.key, "kept_key"))

@@ -92,15 +92,19 @@ def _settled_centres(points: DataFrame, centres: Points, segments: int) -> Point
         moved = F.lit(True) if previous is None else _nearest(previous) != F.col("segment")
         by_segment = points.withColumn("segment", _nearest(centres)).groupBy("segment")
         found = by_segment.agg(F.count("*"), F.count_if(moved), *map(F.avg, _AXES))
-        summary = np.array(sorted(found.collect()), dtype=float).reshape(-1, 3 + len(_AXES))
+        summary = np.array(sorted(found.collect()), dtype=float)
+        if not summary.size:
+            return centres
         sizes, moves, means = summary[:, 1], summary[:, 2], summary[:, 3:]
         used = centres[summary[:, 0].astype(int) - 1]
-        if 0 < len(used) < segments and (outlier := _farthest_point(points, used)) is not None:
-            previous, centres = None, np.vstack([used, outlier])
+
+        if len(used) < segments:
+            # A missing segment starts from the point that fits the others worst.
+            if (misfit := _farthest_point(points, used)) is None:
+                return used
+            previous, centres = None, np.vstack([used, misfit])
         elif moves.sum() <= _SETTLED_SHARE * sizes.sum():
-            return centres if previous is None else previous
-        elif len(used) < segments:
-            return used
+            return previous
         else:
             previous, centres = centres, means
 

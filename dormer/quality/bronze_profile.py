@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dormer import rules, schemas
 from dormer.functions import listing
 from dormer.functions.constants import constant_table
+from dormer.functions.fingerprints import fingerprint
 from dormer.functions.parsing import listing_date, stated_price
 from dormer.functions.text import lowered, recode
 from dormer.operators.modes import elect
@@ -94,10 +95,11 @@ def repeated_ids(bronze: DataFrame) -> DataFrame:
     """Each id with several rows: its distinct `versions` and `loads`, and if it is `ambiguous`.
 
     An id is ambiguous when its latest load holds several versions. Every step is an aggregate that
-    combines before its shuffle, and only the first one moves whole rows.
+    combines before its shuffle, and versions travel as fingerprints instead of whole rows.
     """
     rows = identified(bronze)
-    versions = rows.groupBy(*schemas.DELIVERED_FIELDS).agg(F.expr("max(load_timestamp) AS loaded"))
+    by_version = rows.groupBy("listing_id", *fingerprint(schemas.LISTING_FIELDS))
+    versions = by_version.agg(F.expr("max(load_timestamp) AS loaded"))
     # Each version is counted at the load that last brought it.
     events = versions.selectExpr("listing_id", "loaded", "0 AS copies", "1 AS versions").union(
         rows.selectExpr("listing_id", "load_timestamp", "1", "0")

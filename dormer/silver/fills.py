@@ -6,6 +6,8 @@ and in any order. The statistics behind the stand-ins count every raw row, repea
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from pyspark.sql import functions as F
 from dormer import rules
 from dormer.functions import listing, parsing
 from dormer.functions.text import first_match, lowered, non_empty, recode, uppered
-from dormer.operators.lookup import lookup_for_gaps
-from dormer.operators.sizing import measured
+from dormer.operators.lookup import lookup
+from dormer.operators.sizing import is_small, measured
+from dormer.operators.stacking import union_all
 from dormer.operators.statistics import Kind, Statistic, group_statistics
 
 # The groups of similar listings that stand-ins come from, as columns added by `with_groups`.
@@ -66,11 +69,21 @@ def with_groups(bronze: DataFrame, *, canonical_types: bool = False) -> DataFram
 
 
 def with_statistics(rows: DataFrame, fills: Sequence[Fill], population: DataFrame) -> DataFrame:
-    """Give each row the statistics of `population` that the fills fall back on."""
+    """Give each row the statistics of `population` that the fills fall back on.
+
+    Tables too large to broadcast are joined only to the rows with a gap that they could fill.
+    """
     statistics = [statistic for fill in fills for statistic in fill.statistics]
-    for by, table in group_statistics(population, statistics).items():
-        served = [fill.given for fill in fills if any(s.by == by for s in fill.statistics)]
-        rows = lookup_for_gaps(rows, measured(table), by, gaps_in=served, profile=population)
+    tables = {by: measured(table) for by, table in group_statistics(population, statistics).items()}
+    if large := [by for by, table in tables.items() if by and not is_small(table)]:
+        served = (fill for fill in fills if any(s.by in large for s in fill.statistics))
+        has_gap = reduce(or_, (F.isnull(fill.given) for fill in served))
+        with_gaps = rows.where(has_gap)
+        for by in large:
+            with_gaps = lookup(with_gaps, tables.pop(by), by, profile=population.where(has_gap))
+        rows = union_all([with_gaps, rows.where(~has_gap)])
+    for by, table in tables.items():
+        rows = lookup(rows, table, by)
     return rows
 
 

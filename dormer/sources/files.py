@@ -18,6 +18,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system named, so that it means the same wherever it is used."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_entries(spark: SparkSession, folder: str, pattern: str) -> Any:
     """Hadoop's status of each path under the folder that matches the pattern, sorted by name."""
     literal_folder = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", folder)

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
-from dormer.sources.files import hadoop_path
+from dormer.sources.files import absolute
 from dormer.sources.layer import Layer
 from dormer.sources.scratch import scratch_path
 
@@ -61,7 +61,7 @@ def register_views(layer: Layer, schema_name: str) -> list[str]:
             for field in fields
         )
         selects = [f"SELECT {nulls} WHERE false"] + [
-            f"SELECT {columns} FROM parquet.{_quoted(_absolute(spark, folder))}"
+            f"SELECT {columns} FROM parquet.{_quoted(absolute(spark, folder))}"
             for folder in snapshot.folders(table)
         ]
         view = f"{_quoted(schema_name)}.{_quoted(table)}"
@@ -70,10 +70,5 @@ def register_views(layer: Layer, schema_name: str) -> list[str]:
     return views
 
 
-def _absolute(spark: SparkSession, folder: str) -> str:
-    file_system, location = hadoop_path(spark, folder)
-    return file_system.makeQualified(location).toString()
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

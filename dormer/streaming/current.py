@@ -22,9 +22,10 @@ PENDING_TABLE = "pending_listings"
 CITY_TOTALS_TABLE = "city_price_totals"
 
 # Rewriting the table for every batch would cost the table's size each time. Small batches wait in
-# the pending table until they make up this share of it, or have become this many.
+# the pending table until they make up this share of it. Meanwhile they are merged among themselves
+# whenever they have become this many.
 _MERGE_AT_SHARE = 0.2
-_MAX_PENDING = 64
+_MAX_PENDING_FOLDERS = 64
 
 # Prices are summed as decimals, so taking one back restores the total exactly. To fit a decimal,
 # each is counted in its own unit: euros below a billion, billions below a billion billions, etc.
@@ -63,7 +64,7 @@ def _merge_listings(release: Release, batch: DataFrame) -> None:
     if _is_merge_due(release, batch):
         _rewrite(release, batch)
     else:
-        release.append(PENDING_TABLE, latest_versions(batch))
+        _hold_back(release, batch)
 
 
 def _merge_city_prices(release: Release, batch: DataFrame) -> None:
@@ -71,7 +72,7 @@ def _merge_city_prices(release: Release, batch: DataFrame) -> None:
         parts = _contributions(_rewrite(release, batch), 1)
     else:
         stored = union_all(_stored_tables(release))
-        arrived = release.append(PENDING_TABLE, latest_versions(batch))
+        arrived = _hold_back(release, batch)
         parts = release.read(CITY_TOTALS_TABLE).unionByName(_corrections(stored, arrived))
 
     sums = (F.expr(f"sum({name}) AS {name}") for name in ("listings", "priced", "amount"))
@@ -88,12 +89,19 @@ def _corrections(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def _is_merge_due(release: Release, batch: DataFrame) -> bool:
-    if CURRENT_TABLE not in release.tables or len(release.folders(PENDING_TABLE)) >= _MAX_PENDING:
+    if CURRENT_TABLE not in release.tables:
         return True
     current, *waiting = map(estimated_bytes, [*_stored_tables(release), batch])
     return sum(waiting) >= _MERGE_AT_SHARE * current
 
 
+def _hold_back(release: Release, batch: DataFrame) -> DataFrame:
+    """Add the batch's latest versions to the pending table, and return them as stored."""
+    if len(release.folders(PENDING_TABLE)) >= _MAX_PENDING_FOLDERS:
+        release.replace(PENDING_TABLE, latest_versions(release.read(PENDING_TABLE)))
+    return release.append(PENDING_TABLE, latest_versions(batch))
+
+
 def _rewrite(release: Release, batch: DataFrame) -> DataFrame:
     """Merge the batch and everything pending into the table, and return that as stored."""
     versions = union_all([*_stored_tables(release), batch])

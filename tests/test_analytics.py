@@ -8,7 +8,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from dormer.analytics import estimates
+from dormer.analytics import estimates, price_index
 from dormer.analytics.outliers import clip_by_city
 from dormer.analytics.price_index import quarterly_index
 from dormer.analytics.relistings import relisting_groups
@@ -52,7 +52,13 @@ def test_clipping_does_not_depend_on_the_bins(spark, any_size, bin_width):
     assert rows_of(clip_by_city(silver, bin_width=bin_width)) == list(_clipped_row_by_row(silver))
 
 
-def test_the_index_equals_least_squares_with_all_dummies(spark, data_dir):
+@pytest.fixture(params=["few quarters", "many quarters"])
+def either_solver(request, monkeypatch):
+    if request.param == "many quarters":
+        monkeypatch.setattr(price_index, "_QUARTERS_IN_ONE_SCAN", 0)
+
+
+def test_the_index_equals_least_squares_with_all_dummies(spark, data_dir, either_solver):
     silver = read_silver(spark, data_dir)
     columns = ["city", "year(listing_date) * 4 + quarter(listing_date)", "ln(price_per_m2)"]
     cities, quarters, levels = zip(*rows_of(silver.selectExpr(*columns).toDF(*"cql").dropna()))
@@ -64,7 +70,7 @@ def test_the_index_equals_least_squares_with_all_dummies(spark, data_dir):
     assert index == pytest.approx(100 * np.exp(effects - effects[0]), rel=1e-9)
 
 
-def test_the_index_follows_chains_of_cities_and_no_further(spark):
+def test_the_index_follows_chains_of_cities_and_no_further(spark, either_solver):
     chain = [("a", 1, 10), ("a", 4, 20), ("b", 4, 900), ("b", 7, 450), ("c", 7, 1), ("c", 10, 3)]
     sales = [(city, date(2020, month, 1), price) for city, month, price in chain]
     sales += [("island", date(year, 1, 1), 5) for year in (2021, 9999)]

@@ -8,6 +8,7 @@ from dormer import schemas
 from dormer.bronze import load
 from dormer.bronze.numbers import typed_listings
 from dormer.sources.deliveries import Landing, split_lines
+from dormer.sources.exports import export_path, read_bronze
 from dormer.sources.layer import Layer
 from dormer.statements import sql_statements
 from tests.support import (
@@ -103,6 +104,14 @@ def test_each_load_is_typed_once(inbox, bronze):
     ]
 
 
+def test_history_is_adopted_once_and_only_if_it_is_raw_listings(bronze, data_dir):
+    with pytest.raises(ValueError, match="load_timestamp"):
+        load.adopt_history(bronze, export_path(data_dir, "silver_archive"))
+    for spelling in (data_dir, f"{data_dir}/."):
+        load.adopt_history(bronze, export_path(spelling, "raw_listings"))
+    assert load.raw_listings(bronze).count() == read_bronze(bronze.spark, data_dir).count()
+
+
 def test_unreadable_numbers_are_counted_but_blank_ones_are_not(spark):
     fields = {"listing_id": " 7 ", "surface_m2": "85 m2", "num_rooms": "1.5", "floor": "2.0"}
     line = csv_line(**fields, year_built=" ")

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dormer.functions import listing, numbers, parsing, text
+from dormer.functions.fingerprints import fingerprint
 from tests.support import rows_of, table, utc
 
 
@@ -121,3 +122,9 @@ def test_match_key_sees_through_case_accents_and_encodings(spark):
     spellings = ["DÜSSEL-DORF", "Du\u0308ssel\xa0dorf\t", "DÃ¼ssel  dorf", " dussel.dorf"]
     formula = text.match_key(text.tidied(F.col("value")))
     check(spark, formula, dict.fromkeys(spellings, "dussel dorf") | {"河畔": "河畔"})
+
+
+def test_fingerprints_tell_shifted_nulls_and_borders_apart(spark):
+    different = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc")]
+    rows = table(spark, "one string, other string", different * 2)
+    assert rows.select(fingerprint(rows.columns)).distinct().count() == len(different)

@@ -60,7 +60,9 @@ def test_shuffled_waves_give_the_batch_result(spark, data_dir, tmp_path, arrive,
     assert_same_table(result, run_sql(sql_statements()[name], data_dir))
 
 
-def test_small_batches_move_listings_without_a_rewrite(spark, tmp_path, arrive, layer):
+def test_small_batches_move_listings_without_a_rewrite(spark, tmp_path, arrive, layer, monkeypatch):
+    monkeypatch.setattr(current, "_MAX_PENDING_FOLDERS", 2)
+
     def send(*rows):
         arrive(rows)
         current.track_city_prices(stream_bronze(spark, str(tmp_path)), layer)
@@ -74,7 +76,9 @@ def test_small_batches_move_listings_without_a_rewrite(spark, tmp_path, arrive,
     assert send(moved) == [("Graz", 1, 1, 1000.1), ("Linz", 1, 0, None)]
     late = {"city": "Faro", "load_timestamp": utc(2025, 3, 1)}
     assert send(late, moved | {"price": "2000"}) == [("Linz", 2, 1, 2000)]
+    assert send(late) == [("Linz", 2, 1, 2000)]
     assert layer.snapshot().folders(current.CURRENT_TABLE) == stored
+    assert len(layer.snapshot().folders(current.PENDING_TABLE)) == 2
     assert current.current_listings(layer).count() == 20_002
 
 
