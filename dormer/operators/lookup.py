@@ -36,24 +36,13 @@ def lookup(
     if is_small(table):
         return join_on(rows, F.broadcast(table), on, how, null_safe=null_safe)
 
-    # At most one hot key per shuffle partition, so this broadcast is bounded.
-    hot = F.broadcast(_hot_keys(rows if profile is None else profile, on))
-    if hot.isEmpty():
-        return join_on(rows, table, on, how, null_safe=null_safe)
-
-    pieces = F.coalesce("_pieces", F.lit(1))
-    # The salt is the input partition. Unlike a hash of the row it separates identical rows, and
-    # unlike a random number it is the same when a lost task runs again.
-    salted = join_on(rows, hot, on, "left", null_safe=True).withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), pieces)
-    )
-    copied = join_on(table, hot, on, "left", null_safe=True).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
-    )
-    joined = join_on(
-        salted.drop("_pieces"), copied.drop("_pieces"), [*on, "_salt"], how, null_safe=null_safe
-    )
-    return joined.drop("_salt")
+    # Hashing the table saves sorting the rows, but unlike a sort it cannot spill to disk.
+    strategy = "shuffle_hash" if is_small_per_task(table) else "merge"
+    hot = _hot_keys(rows if profile is None else profile, on)
+    if not hot.isEmpty():
+        rows, table = _salted(rows, table, on, hot)
+        on = [*on, "_salt"]
+    return join_on(rows, table.hint(strategy), on, how, null_safe=null_safe).drop("_salt")
 
 
 def join_on(
@@ -67,6 +56,20 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row a `_salt` that names its piece, and the table a copy of its row per piece."""
+    # At most one hot key per shuffle partition, so this broadcast is bounded.
+    rows, table = (join_on(t, F.broadcast(hot), on, "left", null_safe=True) for t in (rows, table))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # The salt is the input partition. Unlike a hash of the row it separates identical rows, and
+    # unlike a random number it is the same when a lost task runs again.
+    rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), pieces))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.drop("_pieces"), table.drop("_pieces")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that hold more than a task's fair share, each with the pieces to cut it into."""
     counts = rows.select(*on).sample(_PROFILE_FRACTION, seed=0).groupBy(*on).count()

@@ -19,6 +19,11 @@ def is_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _threshold(table)
 
 
+def is_small_per_task(table: DataFrame) -> bool:
+    """Whether each task's part of the table is small, once a shuffle has spread it evenly."""
+    return estimated_bytes(table) <= _threshold(table) * shuffle_tasks(table)
+
+
 def has_small_inputs(table: DataFrame) -> bool:
     """Whether all the stored tables that this one is computed from are small, taken together."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()

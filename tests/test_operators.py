@@ -13,8 +13,9 @@ from dormer.operators.medians import medians
 from dormer.operators.modes import modes
 from dormer.operators.ordering import number_rows
 from dormer.operators.series import value_changes
+from dormer.operators.sizing import estimated_bytes
 from dormer.sources.scratch import materialize
-from tests.support import assert_same_table, executed_plan, rows_of, table
+from tests.support import assert_same_table, executed_plan, rows_of, settings, table
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,14 @@ def test_lookup_spreads_hot_keys_instead_of_broadcasting(spark, as_if_large, ske
     assert "SortMergeJoin" in executed_plan(joined)
 
 
+def test_a_table_just_beyond_a_broadcast_is_hashed_in_parts(spark, skewed, answers):
+    limit = {"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(answers) - 1)}
+    with settings(spark, limit):
+        joined = lookup(skewed, answers, ["key"])
+        assert "ShuffledHashJoin" in executed_plan(joined)
+        assert_same_table(joined, skewed.join(answers, "key", "left"))
+
+
 def test_lookup_can_match_null_with_null(spark, any_size):
     rows = table(spark, "key string", [("a",), (None,)])
     members = table(spark, "key string, answer int", [("a", 1), (None, 2)])

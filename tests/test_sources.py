@@ -1,12 +1,13 @@
 """Layers, scratch tables and catalog views."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from dormer.sources.layer import Layer
-from dormer.sources.scratch import materialize
+from dormer.sources.scratch import materialize, scratch_path
 from dormer.sources.warehouse import register_views
 from tests.support import rows_of
 
@@ -72,3 +73,9 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(file.startswith(shared) for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
