@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dormer.operators.sizing import is_small, shuffle_tasks
+from dormer.operators.sizing import is_small, is_small_per_task, shuffle_tasks
 from dormer.sources.scratch import materialize
 
 # The sample only finds the hot keys. It decides how work is spread, never which rows come out.
