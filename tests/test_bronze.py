@@ -1,6 +1,9 @@
 """Loading real CSV files. The broken lines in them are made up for the tests."""
 
+import csv
+import io
 import os
+import random
 
 import pytest
 
@@ -56,6 +59,27 @@ def test_fields_lose_their_quotes_and_nothing_else(inbox, bronze):
     ]
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_random_fields_survive_a_round_trip_through_files_and_lines(spark, inbox, bronze, quoting):
+    generator = random.Random(5)
+    letters = 'a ,"\\\t#\'é\ufeff'
+    records = [
+        ["".join(generator.choices(letters, k=generator.randrange(4))) for _ in range(16)]
+        for _ in range(500)
+    ]
+    written = io.StringIO()
+    csv.writer(written, quoting=quoting).writerows(records)
+    lines = written.getvalue().splitlines()
+    expected = table(spark, schemas.DELIVERED_LINE, ([f or None for f in r] for r in records))
+
+    write_delivery(inbox / "a.csv", lines)
+    from_file = load.load_folder(Landing(str(inbox)), bronze, NOON)
+    numbered = (("a.csv", number, line, NOON) for number, line in enumerate(lines, 2))
+    from_lines = split_lines(table(spark, schemas.LISTING_FILES, numbered))
+    assert_same_table(from_file.select(expected.columns), expected)
+    assert_same_table(from_lines.select(expected.columns), expected)
+
+
 def test_malformed_lines_are_kept_whole_and_do_not_swallow_the_next(inbox, bronze):
     broken = ["1,cut off", csv_line(listing_id=2) + ",extra", '3,"never closed', "," * 30_000]
     write_delivery(inbox / "a.csv", [*broken, csv_line(listing_id=4), HEADER])
