@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dormer import schemas
 from dormer.operators.lookup import lookup
@@ -60,9 +61,13 @@ class Landing:
 def split_lines(lines: DataFrame) -> DataFrame:
     """Read deliveries that are stored as a table of lines, with the same result as from files."""
     data_lines = lines.where("line_no != 1 AND trim(line) != ''")
-    fields = F.from_csv("line", schemas.DELIVERED_LINE.simpleString(), _LINE_OPTIONS)
+    # The parser drops a byte order mark from whichever line it meets first in a task. An empty
+    # field in front of every line keeps the result independent of the partitioning.
+    padded = StructType([StructField("padding", StringType()), *schemas.DELIVERED_LINE])
+    fields = F.from_csv(F.expr("concat(',', line)"), padded.simpleString(), _LINE_OPTIONS)
     # A generator is evaluated once per row, however many fields later filters refer to.
     parsed = data_lines.select(F.inline(F.array(fields)), "file_name", "received_at")
+    parsed = parsed.withColumn("corrupt_line", F.expr("substr(corrupt_line, 2)"))
     return _without_partial_fields(parsed, "file_name", "received_at")
 
 

@@ -11,7 +11,7 @@ from dormer import schemas
 from dormer.bronze import load
 from dormer.bronze.numbers import typed_listings
 from dormer.sources.deliveries import Landing, split_lines
-from dormer.sources.exports import export_path, read_bronze
+from dormer.sources.exports import export_path, read_bronze, read_export
 from dormer.sources.layer import Layer
 from dormer.statements import sql_statements
 from tests.support import (
@@ -48,6 +48,9 @@ def test_the_sample_deliveries_load_line_for_line(inbox, bronze, data_dir):
     assert_same_table(loaded.drop("load_timestamp"), expected)
     assert rows_of(loaded.select("load_timestamp").distinct()) == [(NOON,)]
 
+    from_lines = split_lines(read_export(bronze.spark, data_dir, "listing_files"))
+    assert_same_table(from_lines.drop("received_at"), expected)
+
 
 def test_fields_lose_their_quotes_and_nothing_else(inbox, bronze):
     cities = {'"a, ""b"""': 'a, "b"', "  Liège ": "  Liège ", '""': None, "\\": "\\"}
