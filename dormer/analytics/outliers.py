@@ -20,15 +20,17 @@ from dormer.sources.scratch import materialize
 # Keeps rounding errors from removing a row that lies exactly on the limit.
 _SLACK = 1e-9
 
+# Moments are taken of the `offset` of x within its bin, where they lose no digits.
+_MEAN_OFFSET = "sum(copies * offset) / sum(copies)"
 _BIN_FIGURES = (
-    "count(*)",
-    "avg(x)",
-    "var_pop(x)",
+    "sum(copies)",
+    f"bin + {_MEAN_OFFSET}",
+    f"greatest(sum(copies * offset * offset) / sum(copies) - pow({_MEAN_OFFSET}, 2), 0)",
     "min(x)",
     "max(x)",
     "min(price)",
     "max(price)",
-    "sum(price)",
+    "sum(copies * price)",
 )
 
 # A city that is not settled has had its last round counted, and is to be cut to the limits on x.
@@ -48,7 +50,7 @@ def clip_by_city(
     if deviations < 1:
         raise ValueError("a limit below one deviation could remove all of a city's rows")
     prices = silver.where("city IS NOT NULL AND price_per_m2 > 0").selectExpr(
-        "city", "price_per_m2 AS price", "ln(price_per_m2) AS x"
+        "city", "price_per_m2 AS price", "ln(price_per_m2) AS x", "1L AS copies"
     )
     rows = prices.selectExpr("*", "bigint(NULL) AS listings", "0 AS earlier_rounds")
     settled = []
@@ -61,7 +63,12 @@ def clip_by_city(
         if unsettled.isEmpty():
             break
         rows = lookup(prices, measured(unsettled), ["city"], "inner")
-        rows = rows.where("x BETWEEN lowest_x AND highest_x")
+        rows = rows.where("x BETWEEN lowest_x AND highest_x").drop("lowest_x", "highest_x")
+        if len(settled) == 1:
+            # Later passes leave the table alone and read only the open cities' distinct prices.
+            distinct = rows.groupBy(*rows.drop("copies").columns)
+            rows = materialize(distinct.agg(F.expr("sum(copies) AS copies")))
+            prices = rows.select(*prices.columns)
     return union_all(settled).selectExpr(
         "city", "kept", "listings - kept AS removed", "rounds", "low", "high", "avg_price_per_m2"
     )
@@ -70,8 +77,10 @@ def clip_by_city(
 def _one_pass(rows: DataFrame, deviations: float, bin_width: float) -> DataFrame:
     """Each city's `_OUTCOME` after as many rounds as its bins can decide."""
     city = ["city", "listings", "earlier_rounds"]
-    bins = rows.groupBy(*city, F.floor(F.col("x") / bin_width)).agg(
-        F.expr(f"array({', '.join(_BIN_FIGURES)}) AS figures"), F.expr("count(*) AS size")
+    binned = rows.withColumn("bin", F.floor(F.col("x") / bin_width) * bin_width)
+    by_bin = binned.selectExpr("*", "x - bin AS offset").groupBy(*city, "bin")
+    bins = by_bin.agg(
+        F.expr(f"array({', '.join(_BIN_FIGURES)}) AS figures"), F.expr("sum(copies) AS size")
     )
     cities = bins.groupBy(*city).agg(
         F.expr("flatten(collect_list(figures)) AS bins"), F.expr("sum(size) AS size")
