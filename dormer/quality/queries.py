@@ -11,11 +11,17 @@ from dormer.sources.warehouse import layer_at
 
 
 def silver_test_suite(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, must_pass: bool = False, output: str | None = None
 ) -> DataFrame:
-    """The result of each of silver's 23 declared tests; the overall verdict is logged."""
-    silver = read_silver(spark, data_dir)
-    return suite.run_suite(silver, SILVER_SUITE, layer_at(spark, output)).results
+    """The result of each of silver's 23 declared tests.
+
+    The overall verdict is logged. With `must_pass` a failing one also raises `SuiteFailed`, after
+    every test has run and the results are stored.
+    """
+    verdict = suite.run_suite(read_silver(spark, data_dir), SILVER_SUITE, layer_at(spark, output))
+    if must_pass and not verdict.passed:
+        raise suite.SuiteFailed(f"{verdict.failed} data tests failed")
+    return verdict.results
 
 
 def dq_unaccepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,10 @@ SILVER_SUITE = Suite(
 )
 
 
+class SuiteFailed(RuntimeError):
+    """A table failed data tests that it was required to pass."""
+
+
 @dataclass(frozen=True)
 class Verdict:
     """The stored `results` of a suite and the number of its tests that `failed`."""

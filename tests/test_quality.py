@@ -7,6 +7,7 @@ import pytest
 from dormer import schemas
 from dormer.gold.star import Star
 from dormer.quality import bronze_profile, integrity, suite
+from dormer.quality.queries import silver_test_suite
 from dormer.quality.suite import SILVER_SUITE, Suite
 from dormer.sources.exports import read_silver
 from dormer.sources.layer import Layer
@@ -53,6 +54,12 @@ def test_every_failing_test_is_reported(spark, layer):
     ]
 
 
+def test_a_required_pass_fails_the_job_but_keeps_the_results(spark, data_dir, layer):
+    with pytest.raises(suite.SuiteFailed, match="data tests failed"):
+        silver_test_suite(spark, data_dir, must_pass=True, output=layer.root)
+    assert layer.read(suite.RESULTS_TABLE).count() == 23
+
+
 def test_a_suite_works_on_any_table_and_nulls_pass_all_but_not_null(spark):
     own = Suite(unique=["code", "name"], accepted_values={"name": ["l'un"]})
     values = [(None, "l'un"), (None, None), (1, None), (1, "x")]
