@@ -2,33 +2,40 @@
 
 import json
 import os
+import re
 from functools import cached_property
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dormer.llm.buffers import (
     ASCII_WHITESPACE,
     Strings,
     WordCache,
+    bounded_slices,
     is_among,
     joined_lists,
+    list_array,
+    offsets_of,
     utf8,
 )
 
 TOKEN_IDS = pa.list_(pa.int32())
 
+_WORD_BORDER = re.compile(r"(?<=[^\s\N{MONGOLIAN VOWEL SEPARATOR}])(?=[ \t\n\v\f\r])")
+
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = b"\xc2\x80\x81\x9a\xa0"
 
-_WORDS_PER_CALL = 2048
+_BYTES_PER_CALL = 4096
 
 
 class ByteBpe:
-    """A tokenizer file, ready to be broadcast. No special tokens are added and nothing is cut off.
+    """A tokenizer file, ready to be sent to tasks. It adds no special tokens and cuts nothing off.
 
     The byte-level pre-tokenizer always ends a pre-token where white space follows anything else,
     and never looks back. A text can therefore be cut at those places into words whose ids, joined,
@@ -38,7 +45,7 @@ class ByteBpe:
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self.cuts_at_spaces = _cuts_at_spaces(json.loads(self._definition))
-        self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
+        self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null has none."""
@@ -48,44 +55,80 @@ class ByteBpe:
     def words(self, texts: pa.Array) -> tuple[Strings, np.ndarray]:
         """The texts cut into words with their leading white space, and each text's first word."""
         strings = utf8(texts)
-        cuts = np.zeros(len(strings.data), bool)
-        if self.cuts_at_spaces:
-            space = is_among(strings.data, ASCII_WHITESPACE)
-            cuts[1:] = space[1:] & ~space[:-1]
-            cuts[2:] &= ~is_among(strings.data[:-2], _WIDE_SPACE_BYTES)
-        return strings.cut(cuts)
+        space, may_end = _spaces_and_ends(strings.data)
+        return strings.cut(space & may_end[:-1] & self.cuts_at_spaces)
+
+    def split(self, text: str) -> list[str]:
+        """One text cut into words."""
+        return _WORD_BORDER.split(text) if self.cuts_at_spaces else [text]
 
     @cached_property
     def encode_words(self) -> WordCache:
         """A function from an array of words to the ids of each."""
+        return WordCache(self._encode_new_words)
+
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        strings = utf8(words)
+        space, may_end = _spaces_and_ends(strings.data)
+        inner = space[strings.offsets[:-1]] & may_end[strings.offsets[1:]] & self.cuts_at_spaces
+        outer = [self._ids(word) for word in words.filter(~inner).to_pylist()]
+        encoded = [self._encode_inner_words(words.filter(inner)), pa.array(outer, TOKEN_IDS)]
+        places = np.where(inner, np.cumsum(inner), inner.sum() + np.cumsum(~inner)) - 1
+        return pa.concat_arrays(encoded).take(places)
+
+    def _encode_inner_words(self, words: pa.Array) -> pa.Array:
+        """Words that stay apart when strung together take one call for some hundreds of them."""
+        data, offsets = utf8(words)
+        runs = bounded_slices(offsets, _BYTES_PER_CALL)
+        texts = (data[offsets[run.start] : offsets[run.stop]].tobytes() for run in runs)
+        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), np.int32)
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return tokenizer
 
-        def encode(words: pa.Array) -> pa.Array:
-            parts = [pa.array([], TOKEN_IDS)]
-            for some in batched(words.cast(pa.large_string()).to_numpy(False), _WORDS_PER_CALL):
-                encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                parts.append(pa.array([encoding.ids for encoding in encodings], TOKEN_IDS))
-            return pa.concat_arrays(parts)
-
-        return WordCache(encode)
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The bytes of text behind each id. The vocabulary spells every byte as one character."""
+        lengths = np.zeros(self.largest_id + 1, np.int32)
+        for token, number in self._tokenizer.get_vocab().items():
+            lengths[number] = len(token)
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[number] = len(token.content.encode())
+        return lengths
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "encode_words"}
+        return {name: vars(self)[name] for name in ("_definition", "cuts_at_spaces", "largest_id")}
+
+
+def _spaces_and_ends(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes are ASCII white space, and which offsets surely follow no white space at all."""
+    space = is_among(data, ASCII_WHITESPACE)
+    may_end = np.concatenate([[False], ~space])
+    may_end[2:] &= ~(is_among(data[:-1], _WIDE_SPACE_BYTES) & (data[1:] >= 0x80))
+    return space, may_end
 
 
 def _cuts_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
         and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
             for token in definition.get("added_tokens", [])
         )
     )

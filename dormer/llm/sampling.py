@@ -18,11 +18,12 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """The `text` and boolean `label` of a sample of at most `size` labelled ids.
 
-    Null labels and null ids are left out. An id with several labels has the greatest of them.
+    Null labels and null ids are left out. Of an id's several labels or texts the greatest counts.
     """
     known = labels.select("doc_id", F.col(label).cast("boolean").alias("label")).dropna()
     chosen = bounded_sample(known.groupBy("doc_id").agg(F.max("label").alias("label")), size)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id")
 
 
 def text_fold(folds: int) -> Column:

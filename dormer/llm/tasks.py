@@ -1,36 +1,89 @@
 """Running array functions in Spark tasks, a bounded amount of text at a time."""
 
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from dormer.llm.buffers import bounded_slices, list_offsets, utf8
 
+type ArrayFunction = Callable[[pa.Array], pa.Array]
+
 # The functions need some tens of bytes of working memory for each byte that they are given.
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 4 << 20
+
+# What a row weighs in an output batch beyond its payload.
+_ROW_BYTES = 512
+
 
+def text_of(name: str) -> Column:
+    """A column as the operators read it: a null is empty and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
-def array_function(
-    function: Callable[[pa.Array], pa.Array], result: pa.DataType, slice_size: int = SLICE_SIZE
-) -> Callable[[Column | str], Column]:
-    """A column function from one that maps an Arrow array of texts, or of lists, to `result`.
 
-    It gets at most `slice_size` bytes or list elements at a time; a longer value comes whole, on
-    its own. Only that one column leaves the JVM.
+def apply_to(
+    values: Column, function: ArrayFunction, result: pa.DataType, slice_size: int = SLICE_SIZE
+) -> Column:
+    """Map a column to values of type `result` by a function of Arrow arrays.
+
+    Only this column leaves the JVM, and the function gets it as `in_slices` cuts it. The function
+    is broadcast, so each worker unpacks its model once and keeps its caches from task to task.
     """
+    shared = SparkSession.active().sparkContext.broadcast(_ByValue(function))
 
-    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            is_list = pa.types.is_list(values.type)
-            offsets = list_offsets(values) if is_list else utf8(values).offsets
-            for rows in bounded_slices(offsets, slice_size):
-                yield function(values[rows])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for rows in in_slices(batch, slice_size):
+                yield shared.value(batch[rows])
 
     # Otherwise Spark copies the call into any filter on its result, and so runs it twice.
-    return F.arrow_udf(in_slices, from_arrow_type(result)).asNondeterministic()
+    return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(values)
+
+
+def in_slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Runs of rows with at most `size` bytes of text or list elements; a longer row comes alone.
+
+    Structs are measured by their first field.
+    """
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
+    is_list = pa.types.is_list(values.type)
+    return bounded_slices(list_offsets(values) if is_list else utf8(values).offsets, size)
+
+
+def struct_array(result: pa.StructType, *fields: Sequence) -> pa.StructArray:
+    """A struct array of the given type from the values of each field."""
+    arrays = [pa.array(values, field.type) for field, values in zip(result, fields, strict=True)]
+    return pa.StructArray.from_arrays(arrays, fields=list(result))
+
+
+def generate_rows(
+    table: DataFrame,
+    generate: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
+    schema: pa.Schema,
+    payload: str | None = None,
+) -> DataFrame:
+    """The rows that a generator makes of each partition, passed on as soon as a slice is full.
+
+    `payload` names the column, of bytes or NumPy arrays, whose size decides when that is.
+    """
+
+    def batches(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in generate(partition):
+            rows.append(row)
+            size += _ROW_BYTES + (memoryview(row[payload]).nbytes if payload else 0)
+            if size >= SLICE_SIZE:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return table.mapInArrow(batches, from_arrow_schema(schema))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -47,3 +100,13 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     while wanted in taken:
         wanted = f"_{wanted}"
     return wanted
+
+
+class _ByValue:
+    """Unpickles as the wrapped object, classes included; a broadcast alone would only name them."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
