@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormer.functions.constants import constant
-from dormer.operators.sizing import is_small
+from dormer.operators.sizing import seems_small
 from dormer.sources.scratch import materialize
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
@@ -31,7 +31,7 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number distinct rows without gaps, in ascending `order` with nulls last."""
-    if is_small(rows):
+    if seems_small(rows):
         ordered = rows.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order))
         return ordered.select((F.monotonically_increasing_id() + first).alias(name), "*")
 

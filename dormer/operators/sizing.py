@@ -4,24 +4,50 @@ All of them compare with the session's spark.sql.autoBroadcastJoinThreshold, so
 setting decides what counts as small, and -1 turns every shortcut off.
 """
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dormer.sources.scratch import materialize
 
+# Spark holds a row as one word for its nulls and one for each column, followed by longer values.
+_WORD_BYTES = 8
+_LONGER_VALUES = ("string", "binary", "array", "map", "struct")
+
+_payloads: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's size estimate: file bytes for a stored table, a generous guess for a computed one."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the table may be broadcast."""
+def payload_bytes(table: DataFrame) -> int:
+    """What the rows take in memory, counted by reading them. Their files can be far smaller."""
+    if table not in _payloads:
+        longer = (name for name, kind in table.dtypes if kind.startswith(_LONGER_VALUES))
+        lengths = [f"coalesce(octet_length(string(`{name}`)), 0L)" for name in longer]
+        row = " + ".join([f"{_WORD_BYTES * (len(table.columns) + 1)}L", *lengths])
+        rows = table.coalesce(1) if seems_small(table) else table
+        _payloads[table] = rows.agg(F.expr(f"coalesce(sum({row}), 0)")).collect()[0][0]
+    return _payloads[table]
+
+
+def seems_small(table: DataFrame) -> bool:
+    """Whether the estimate is small, which is enough for work that can spill to disk."""
     return estimated_bytes(table) <= _threshold(table)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the table may be broadcast. Only one that seems small is read to make sure."""
+    return seems_small(table) and payload_bytes(table) <= _threshold(table)
+
+
 def is_small_per_task(table: DataFrame) -> bool:
     """Whether each task's part of the table is small, once a shuffle has spread it evenly."""
-    return estimated_bytes(table) <= _threshold(table) * shuffle_tasks(table)
+    limit = _threshold(table) * shuffle_tasks(table)
+    return estimated_bytes(table) <= limit and payload_bytes(table) <= limit
 
 
 def has_small_inputs(table: DataFrame) -> bool:
@@ -33,7 +59,7 @@ def has_small_inputs(table: DataFrame) -> bool:
 
 def measured(table: DataFrame) -> DataFrame:
     """The table with a size worth checking: stored, unless its estimate already shows it small."""
-    return table if is_small(table) else materialize(table)
+    return table if seems_small(table) else materialize(table)
 
 
 def shuffle_tasks(table: DataFrame) -> int:
