@@ -11,7 +11,6 @@ from dormer.llm.decontamination import flag_contaminated
 from dormer.llm.inputs import byte_tokenizer, over_all_cores, piece_model, read_table
 from dormer.llm.licenses import scan_licenses
 from dormer.llm.simhash import group_near_duplicates
-from dormer.llm.tasks import text_of
 from dormer.sources.scratch import scratch_path
 
 
@@ -38,10 +37,8 @@ def sentence_pieces(
 ) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives the text back exactly."""
     model = piece_model(tokenizer_dir)
-    encoded = unigram.encode_pieces(_documents(spark, data_dir), model)
-    round_trip = (F.col("decoded") == text_of("text")).alias("round_trip")
-    decoded = unigram.decode_pieces(encoded, model)
-    return decoded.select("doc_id", "n_pieces", "piece_ids", round_trip)
+    encoded = unigram.encode_pieces(_documents(spark, data_dir), model, verify=True)
+    return encoded.select("doc_id", "n_pieces", "piece_ids", "round_trip")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,13 @@ from dormer.llm.buffers import (
     starts_character,
     utf8,
 )
-from dormer.llm.tasks import apply_to, text_of
+from dormer.llm.tasks import apply_to, struct_array, text_of, with_fields
 from dormer.llm.trie import DoubleArrayTrie
 
 SPACE_MARKER = "▁"
 
 _PIECE_IDS = pa.list_(pa.int32())
+_VERIFIED = pa.struct({"piece_ids": _PIECE_IDS, "round_trip": pa.bool_()})
 
 # As in SentencePiece: what an unknown piece decodes to, and how far it scores below the worst one.
 _UNKNOWN_TEXT = " ⁇ "
@@ -135,14 +136,26 @@ class UnigramModel:
         return {name: value for name, value in vars(self).items() if name != "_encode_words"}
 
 
-def encode_pieces(docs: DataFrame, model: UnigramModel, *, text: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: UnigramModel, *, verify: bool = False, text: str = "text"
+) -> DataFrame:
     """Add the `piece_ids` of each whole text and their number, `n_pieces`.
 
+    With `verify`, the ids are decoded again at once, and `round_trip` tells if that gave the text.
+
     A null or empty text has no pieces. A character without a piece becomes its UTF-8 bytes, or the
     unknown piece if the model has no byte pieces. Of equally good segmentations, the one with the
-    longest last piece wins. Rows are encoded one by one, without a shuffle.
+    longest last piece wins. Rows are encoded one by one, without a shuffle, so repeated rows stay.
     """
-    encoded = docs.withColumn("piece_ids", apply_to(text_of(text), model.encode, _PIECE_IDS))
+
+    def encode_and_decode(texts: pa.Array) -> pa.StructArray:
+        ids = model.encode(texts)
+        return struct_array(_VERIFIED, ids, pc.equal(model.decode(ids), texts))
+
+    if verify:
+        encoded = with_fields(docs, apply_to(text_of(text), encode_and_decode, _VERIFIED))
+    else:
+        encoded = docs.withColumn("piece_ids", apply_to(text_of(text), model.encode, _PIECE_IDS))
     return encoded.withColumn("n_pieces", F.size("piece_ids").cast("bigint"))
 
 
