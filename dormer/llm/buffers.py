@@ -110,7 +110,7 @@ class WordCache:
     `max_bytes` it keeps its older half, since the words met first tend to be the common ones.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 24 << 20) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 16 << 20) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.large_binary())

@@ -14,7 +14,7 @@ from dormer.llm.buffers import bounded_slices, list_offsets, utf8
 type ArrayFunction = Callable[[pa.Array], pa.Array]
 
 # The functions need some tens of bytes of working memory for each byte that they are given.
-SLICE_SIZE = 4 << 20
+SLICE_SIZE = 2 << 20
 
 # What a row weighs in an output batch beyond its payload.
 _ROW_BYTES = 512
@@ -39,6 +39,7 @@ def apply_to(
         for batch in batches:
             for rows in in_slices(batch, slice_size):
                 yield shared.value(batch[rows])
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Spark copies the call into any filter on its result, and so runs it twice.
     return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(values)
@@ -69,12 +70,14 @@ def generate_rows(
 ) -> DataFrame:
     """The rows that a generator makes of each partition, passed on as soon as a slice is full.
 
-    `payload` names the column, of bytes or NumPy arrays, whose size decides when that is.
+    `payload` names the column, of bytes or NumPy arrays, whose size decides when that is. The
+    generator is broadcast like the function of `apply_to`.
     """
+    shared = table.sparkSession.sparkContext.broadcast(_ByValue(generate))
 
     def batches(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in generate(partition):
+        for row in shared.value(partition):
             rows.append(row)
             size += _ROW_BYTES + (memoryview(row[payload]).nbytes if payload else 0)
             if size >= SLICE_SIZE:
@@ -82,6 +85,7 @@ def generate_rows(
                 rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
+        pa.default_memory_pool().release_unused()
 
     return table.mapInArrow(batches, from_arrow_schema(schema))
 

@@ -37,7 +37,7 @@ from dormer.llm.buffers import list_offsets
 from dormer.llm.byte_bpe import ByteBpe
 from dormer.llm.sampling import bounded_sample
 from dormer.llm.storage import create, new_folder, open_seekable
-from dormer.llm.tasks import apply_to, generate_rows, in_slices, text_of
+from dormer.llm.tasks import generate_rows, in_slices, text_of
 from dormer.operators.sizing import shuffle_tasks
 from dormer.sources.files import absolute
 
@@ -59,7 +59,6 @@ _INDEX_ENTRY = np.dtype(
 # Longer documents gain little from a dictionary, so it is not trained on them.
 _LONGEST_SAMPLE_BYTES = 8192
 
-_FRAME = pa.struct({"frame": pa.binary(), "n_tokens": pa.int64(), "crc32": pa.int64()})
 _SHARD = pa.schema(
     {
         "file": pa.string(),
@@ -109,17 +108,15 @@ def write_tokens(
     short = sample.where(F.octet_length("text") <= _LONGEST_SAMPLE_BYTES).toArrow()["text"]
     arrays = _id_arrays(short.combine_chunks().sort(), tokenizer, end_id)
     serialised = [ids.astype(f"<u{width}").tobytes() for ids in arrays]
-    codec = _Codec(_train_dictionary(serialised, dictionary_bytes, level), width)
+    dictionary = _train_dictionary(serialised, dictionary_bytes, level)
     with create(folder, _DICTIONARY_FILE) as file:
-        file.write(codec.dictionary)
+        file.write(dictionary)
 
     # Texts are sorted before they are encoded, because Spark reads the input of a range sort twice.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    pack = partial(codec.pack, tokenizer=tokenizer, end_id=end_id, level=level)
-    frames = ordered.select("doc_id", apply_to(text_of("text"), pack, _FRAME).alias("packed"))
-    write = partial(_write_shards, folder=folder, codec=codec, shard_documents=shard_documents)
-    shards = generate_rows(frames.select("doc_id", "packed.*"), write, _SHARD)
+    write = _ShardWriter(folder, tokenizer, end_id, width, dictionary, level, shard_documents)
+    shards = generate_rows(ordered.withColumn("text", text_of("text")), write, _SHARD)
 
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
@@ -143,22 +140,55 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Sequence[int] | None =
 
 
 @dataclass(frozen=True)
-class _Codec:
-    dictionary: bytes
-    width: int
-
-    def header(self) -> bytes:
-        return struct.pack(_HEADER, _MAGIC, self.width, hashlib.sha256(self.dictionary).digest())
+class _ShardWriter:
+    """Encodes, compresses and writes a sorted partition, and describes the shards it made."""
 
-    def pack(self, texts: pa.Array, tokenizer: ByteBpe, end_id: int, level: int) -> pa.StructArray:
-        compressor = zstandard.ZstdCompressor(
-            level, zstandard.ZstdCompressionDict(self.dictionary), write_dict_id=False
-        )
-        frames = [
-            (compressor.compress(ids.astype(f"<u{self.width}")), len(ids), _checksum(ids))
-            for ids in _id_arrays(texts, tokenizer, end_id)
-        ]
-        return pa.array(frames, _FRAME)
+    folder: str
+    tokenizer: ByteBpe
+    end_id: int
+    width: int
+    dictionary: bytes
+    level: int
+    shard_documents: int
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        documents = self._encoded(batches)
+        for number, first in enumerate(documents):
+            name = f"shard-{TaskContext.get().partitionId():08d}-{number:05d}.tokens"
+            others = islice(documents, self.shard_documents - 1)
+            with create(self.folder, name) as file:
+                summary = self._write(file, chain([first], others))
+            yield {"file": name, **summary}
+
+    def _encoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for rows in in_slices(batch["text"]):
+                arrays = _id_arrays(batch["text"][rows], self.tokenizer, self.end_id)
+                yield from zip(batch["doc_id"][rows].to_pylist(), arrays)
+
+    def _write(self, file: pa.NativeFile, documents: Iterable[tuple[int, np.ndarray]]) -> dict:
+        shared = zstandard.ZstdCompressionDict(self.dictionary)
+        compressor = zstandard.ZstdCompressor(self.level, shared, write_dict_id=False)
+        digest = hashlib.sha256(self.dictionary)
+        offset = file.write(struct.pack(_HEADER, _MAGIC, self.width, digest.digest()))
+        entries = []
+        for doc_id, ids in documents:
+            size = file.write(compressor.compress(ids.astype(f"<u{self.width}")))
+            identity = doc_id or 0, doc_id is not None
+            entries.append((*identity, offset, size, len(ids), _checksum(ids)))
+            offset += size
+
+        index = np.array(entries, _INDEX_ENTRY)
+        ending = index.tobytes() + struct.pack(_FOOTER, offset, len(index), _MAGIC)
+        doc_ids = index["doc_id"][index["has_id"]].tolist()
+        return {
+            "first_doc_id": min(doc_ids, default=None),
+            "last_doc_id": max(doc_ids, default=None),
+            "n_documents": len(index),
+            "n_tokens": int(index["n_tokens"].sum()),
+            "n_bytes": offset + file.write(ending),
+            "dictionary_sha256": digest.hexdigest(),
+        }
 
 
 def _id_arrays(texts: pa.Array, tokenizer: ByteBpe, end_id: int) -> Iterator[np.ndarray]:
@@ -181,37 +211,6 @@ def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
     return zstandard.train_dictionary(size, samples, **options).as_bytes()
 
 
-def _write_shards(
-    batches: Iterator[pa.RecordBatch], folder: str, codec: _Codec, shard_documents: int
-) -> Iterator[dict]:
-    slices = (batch[rows] for batch in batches for rows in in_slices(batch["frame"]))
-    frames = chain.from_iterable(zip(*some.to_pydict().values()) for some in slices)
-    for number, first in enumerate(frames):
-        name = f"shard-{TaskContext.get().partitionId():08d}-{number:05d}.tokens"
-        with create(folder, name) as file:
-            summary = _write_shard(file, codec, chain([first], islice(frames, shard_documents - 1)))
-        yield {"file": name, **summary}
-
-
-def _write_shard(file: pa.NativeFile, codec: _Codec, frames: Iterable[tuple]) -> dict:
-    offset = file.write(codec.header())
-    entries = []
-    for doc_id, frame, n_tokens, crc32 in frames:
-        entries.append((doc_id or 0, doc_id is not None, offset, len(frame), n_tokens, crc32))
-        offset += file.write(frame)
-    index = np.array(entries, _INDEX_ENTRY)
-    ending = index.tobytes() + struct.pack(_FOOTER, offset, len(index), _MAGIC)
-    doc_ids = index["doc_id"][index["has_id"]].tolist()
-    return {
-        "first_doc_id": min(doc_ids, default=None),
-        "last_doc_id": max(doc_ids, default=None),
-        "n_documents": len(index),
-        "n_tokens": int(index["n_tokens"].sum()),
-        "n_bytes": offset + file.write(ending),
-        "dictionary_sha256": hashlib.sha256(codec.dictionary).hexdigest(),
-    }
-
-
 def _read_shards(
     batches: Iterator[pa.RecordBatch], folder: str, wanted: np.ndarray | None
 ) -> Iterator[dict]:
