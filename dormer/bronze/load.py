@@ -4,6 +4,7 @@
 rows with their numbers typed, so that a rebuild of silver does not parse all of history again.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,14 +23,18 @@ RAW_TABLE = "raw_listings"
 # The part of the delivered table that is still to be typed. It shares its files with that table.
 _UNTYPED_TABLE = "untyped_listings"
 
+_log = logging.getLogger(__name__)
+
 
 def load_folder(landing: Landing, bronze: Layer, load_time: datetime) -> DataFrame:
     """Append every file in the folder, loaded before or not, and return the delivered table.
 
     This is for a one-off delivery or a backfill. A folder that keeps receiving files is a case for
-    `load_new_files`.
+    `load_new_files`. Nothing is loaded from a folder that holds files which Spark would skip.
     """
-    lines = landing.with_origin(landing.read(bronze.spark))
+    if hidden := landing.hidden_files(bronze.spark):
+        raise ValueError(f"rename or remove what begins with _ or a dot: {hidden}")
+    lines = landing.parse(landing.read(bronze.spark))
     with bronze.release() as release:
         _append(release, lines, load_time)
     return release.read(DELIVERED_TABLE)
@@ -42,17 +47,26 @@ def load_new_files(
     *,
     files_per_batch: int | None = None,
     every: str | None = None,
-) -> None:
+) -> list[str]:
     """Append each file exactly once, however often this is stopped, fails or is called again.
 
     Rows are stamped with `load_time`, or without one with the time their file was received.
+    Returns the files that cannot be loaded until they are renamed, and warns of them.
     """
 
+    def hidden_files() -> list[str]:
+        if hidden := landing.hidden_files(bronze.spark):
+            _log.warning("not loaded, because their names begin with _ or a dot: %s", hidden)
+        return hidden
+
     def append(release: Release, batch: DataFrame) -> None:
-        _append(release, landing.with_origin(batch), load_time)
+        _append(release, landing.parse(batch), load_time)
+        if every:
+            hidden_files()
 
     lines = landing.stream(bronze.spark, files_per_batch)
     merge_stream(lines, bronze, "deliveries", append, every=every)
+    return hidden_files()
 
 
 def type_new_loads(bronze: Layer) -> None:

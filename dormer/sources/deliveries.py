@@ -1,30 +1,31 @@
-"""CSV deliveries, read as text with a declared schema so that no line can fail a load."""
+"""CSV deliveries, read line by line into a declared schema, so that none is lost or fails a load.
+
+Spark's CSV reader cannot promise that: it skips lines of tabs or control characters, takes the
+first line with any text for the header, and fails the job on a line with very many fields.
+"""
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from dormer import schemas
 from dormer.operators.lookup import lookup
-from dormer.sources.files import NO_FILE_IS_TOO_OLD
+from dormer.operators.stacking import computed_once
+from dormer.sources.files import NO_FILE_IS_TOO_OLD, matching_entries
+from dormer.sources.scratch import materialize
 
-_LINE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "corrupt_line",
-    "encoding": "UTF-8",
-    "escape": '"',
-    # The parser fails the job, instead of flagging the line, beyond this many fields.
-    "maxColumns": "262144",
-}
+# A field with the comma after it. Possessive quantifiers keep matching linear on any line.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
-_FILE_OPTIONS = {**_LINE_OPTIONS, "header": "true", "recursiveFileLookup": "true"}
+# What Hadoop and Spark leave in a folder that they write to.
+_BOOKKEEPING = ("_SUCCESS", "_temporary", "_spark_metadata")
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The folder under which deliveries arrive. Every file starts with a header line.
+    """The folder under which deliveries arrive. The first line of every file is its header.
 
     A file is one delivery, named as the file and received when it was last modified. An upload
     service may instead store a delivery in pieces, in subfolders with names of its own. For those,
@@ -35,54 +36,81 @@ class Landing:
     register: DataFrame | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The lines of all files that have arrived, to be passed to `with_origin`."""
-        reader = spark.read.schema(schemas.DELIVERED_LINE).options(**_FILE_OPTIONS)
-        return _with_source_file(reader.csv(self.folder))
+        """The lines of all files that have arrived, to be passed to `parse`."""
+        return _with_source_file(spark.read.text(self.folder, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of files as they arrive; each batch is to be passed to `with_origin`."""
-        reader = spark.readStream.schema(schemas.DELIVERED_LINE)
-        reader = reader.options(**_FILE_OPTIONS, **NO_FILE_IS_TOO_OLD)
+        """The lines of files as they arrive; each batch is to be passed to `parse`."""
+        reader = spark.readStream.options(**NO_FILE_IS_TOO_OLD)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _with_source_file(reader.csv(self.folder))
+        return _with_source_file(reader.text(self.folder, recursiveFileLookup=True))
 
-    def with_origin(self, lines: DataFrame) -> DataFrame:
-        """The lines as the 16 delivered fields, corrupt_line, file_name and received_at."""
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The data lines as the 16 delivered fields, corrupt_line, file_name and received_at."""
+        lines = _without_headers(lines)
         origin = {"file_name": _path_part(-1), "received_at": "modified_at"}
         if self.register is not None:
             placed = lines.selectExpr("*", f"{_path_part(-2)} AS subfolder")
             lines = lookup(placed, self.register, ["subfolder"])
             origin = {name: f"coalesce({name}, {value})" for name, value in origin.items()}
         named = (f"{value} AS {name}" for name, value in origin.items())
-        return lines.selectExpr(*schemas.DELIVERED_LINE.names, *named)
+        return _fields(lines.selectExpr("line", *named))
+
+    def hidden_files(self, spark: SparkSession) -> list[str]:
+        """The files and folders that Spark cannot read, as their names begin with _ or a dot."""
+        hidden = []
+        for depth in count():
+            if not len(matching_entries(spark, self.folder, "*/" * depth + "*")):
+                return hidden
+            for entry in matching_entries(spark, self.folder, "[^_.]*/" * depth + "[_.]*"):
+                if entry.getPath().getName() not in _BOOKKEEPING:
+                    hidden.append(entry.getPath().toString())
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Read deliveries that are stored as a table of lines, with the same result as from files."""
-    data_lines = lines.where("line_no != 1 AND trim(line) != ''")
-    # The parser drops a byte order mark from whichever line it meets first in a task. An empty
-    # field in front of every line keeps the result independent of the partitioning.
-    padded = StructType([StructField("padding", StringType()), *schemas.DELIVERED_LINE])
-    fields = F.from_csv(F.expr("concat(',', line)"), padded.simpleString(), _LINE_OPTIONS)
-    # A generator is evaluated once per row, however many fields later filters refer to.
-    parsed = data_lines.select(F.inline(F.array(fields)), "file_name", "received_at")
-    parsed = parsed.withColumn("corrupt_line", F.expr("substr(corrupt_line, 2)"))
-    return _without_partial_fields(parsed, "file_name", "received_at")
-
-
-def _with_source_file(parsed: DataFrame) -> DataFrame:
-    return _without_partial_fields(
-        parsed,
+    return _fields(lines.where("line_no != 1"))
+
+
+def _fields(lines: DataFrame) -> DataFrame:
+    """Split each `line` that is not blank, or keep it whole if it has another number of fields."""
+    expected = len(schemas.DELIVERED_FIELDS)
+    with_quotes = f"regexp_extract_all(line || ',', '{_FIELD}')"
+    written = f"""IF(contains(line, '"'), {with_quotes}, split(line, ',', {expected + 1}))"""
+    split = lines.where("trim(line) != ''").selectExpr(
+        f"{written} AS written", "line", "file_name", "received_at"
+    )
+    sound = f"size(written) = {expected}"
+    fields = (
+        f"IF({sound}, {_unquoted(f'written[{position}]')}, NULL) AS {name}"
+        for position, name in enumerate(schemas.DELIVERED_FIELDS)
+    )
+    corrupt = f"IF({sound}, NULL, line) AS corrupt_line"
+    return computed_once(split).selectExpr(*fields, corrupt, "file_name", "received_at")
+
+
+def _unquoted(field: str) -> str:
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    cases = f"""WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%"' THEN {inside}"""
+    return f"CASE {cases} ELSE {field} END"
+
+
+def _with_source_file(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "value AS line",
         "_metadata.file_path AS source_path",
         "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start = 0 AS in_first_split",
     )
 
 
-def _without_partial_fields(parsed: DataFrame, *others: str) -> DataFrame:
-    """Blank what the parser salvaged from malformed lines, since fields may have shifted."""
-    fields = (f"IF(corrupt_line IS NULL, {n}, NULL) AS {n}" for n in schemas.DELIVERED_FIELDS)
-    return parsed.selectExpr(*fields, "corrupt_line", *others)
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Text files carry no line numbers, but each scan of them meets the lines in the same order."""
+    numbered = lines.withColumn("position", F.monotonically_increasing_id())
+    starts = numbered.where("in_first_split").groupBy("source_path")
+    headers = materialize(starts.agg(F.min("position").alias("position")).select("position"))
+    return lookup(numbered, headers, ["position"], "left_anti")
 
 
 def _path_part(position: int) -> str:

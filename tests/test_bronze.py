@@ -20,6 +20,7 @@ from tests.support import (
     csv_line,
     rows_of,
     run_sql,
+    settings,
     table,
     utc,
     write_delivery,
@@ -94,6 +95,30 @@ def test_malformed_lines_are_kept_whole_and_do_not_swallow_the_next(inbox, bronz
     ]
 
 
+@pytest.mark.parametrize("loader", [load.load_folder, load.load_new_files])
+def test_only_first_lines_and_spaces_are_left_out(spark, inbox, bronze, loader):
+    broken = ["\t", " \t ", "\x1a", "," * 270_000, '"' + "," * 270_000]
+    wide = csv_line(listing_id=0, city=f'"{"," * 270_000}"')
+    write_delivery(inbox / "broken.csv", [*broken, " ", wide])
+    write_delivery(inbox / "blank header.csv", [csv_line(listing_id=1)], header="")
+    write_delivery(inbox / "long.csv", [csv_line(listing_id=n) for n in range(2, 20_000)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        loader(Landing(str(inbox)), bronze, NOON)
+    loaded = bronze.read(load.DELIVERED_TABLE).selectExpr("int(listing_id)", "corrupt_line")
+    sound = [(number, None) for number in range(20_000)]
+    assert rows_of(loaded) == sound + [(None, line) for line in sorted(broken)]
+
+
+def test_files_that_spark_would_skip_are_reported(inbox, bronze):
+    for name in ("may.csv", "_june.csv", "late/.july.csv", "_SUCCESS"):
+        write_delivery(inbox / name, [csv_line(listing_id=1)])
+    with pytest.raises(ValueError, match="_june.csv"):
+        load.load_folder(Landing(str(inbox)), bronze, NOON)
+    skipped = load.load_new_files(Landing(str(inbox)), bronze, NOON)
+    assert [os.path.basename(path) for path in skipped] == ["_june.csv", ".july.csv"]
+    assert rows_of(load.loaded_files(bronze)) == [("may.csv", NOON, 1, 0)]
+
+
 def test_each_file_is_loaded_once_even_if_it_arrives_years_late(inbox, bronze):
     landing = Landing(str(inbox))
     load.load_new_files(landing, bronze)
