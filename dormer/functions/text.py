@@ -1,5 +1,6 @@
 """Text standardisation. Trimming removes spaces only; tabs and no-break spaces are content."""
 
+import re
 import unicodedata
 from collections.abc import Iterable, Mapping
 
@@ -8,11 +9,18 @@ from pyspark.sql import functions as F
 
 from dormer.functions.constants import mapped
 
-# Every lower-case Latin letter that Unicode composes from a plain letter and accents.
+# Every lower-case Latin letter that Unicode names as a plain letter with accents or strokes.
 _PLAIN_LETTERS = {
-    letter: plain
+    letter: named[1].lower()
     for letter in map(chr, [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)])
-    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]) != letter
+    if (named := re.match(r"LATIN SMALL LETTER (\w) WITH ", unicodedata.name(letter)))
+}
+
+# The characters that Windows-1252 reads where Latin-1 reads control codes.
+_AS_LATIN_1 = {
+    letter: chr(byte)
+    for byte in range(0x80, 0xA0)
+    if (letter := bytes([byte]).decode("cp1252", errors="ignore"))
 }
 
 # UTF-8 that was decoded as Latin-1: ASCII mixed with pairs of a lead and a continuation byte.
@@ -50,9 +58,10 @@ def recode(text: Column | str, spellings: Mapping[str, Iterable[str]]) -> Column
 
 
 def tidied(text: Column) -> Column:
-    """The text with a wrong Latin-1 decoding undone and any white space made single spaces."""
-    reread = F.decode(F.encode(text, "ISO-8859-1"), "UTF-8")
-    repaired = F.when(text.rlike(_MISREAD_UTF8), reread).otherwise(text)
+    """The text with single spaces, and with a misreading as Latin-1 or Windows-1252 undone."""
+    latin = F.translate(text, "".join(_AS_LATIN_1), "".join(_AS_LATIN_1.values()))
+    reread = F.decode(F.encode(latin, "ISO-8859-1"), "UTF-8")
+    repaired = F.when(latin.rlike(_MISREAD_UTF8), reread).otherwise(text)
     return F.trim(F.regexp_replace(repaired, r"[\s\p{Z}\p{Cf}]+", " "))
 
 

@@ -2,14 +2,17 @@
 
 Spellings that are equal apart from case, accents, encoding, punctuation and spacing are one name
 outright. A name is taken for a typo of another only on evidence, because real towns can be one
-letter apart too: the other must be one slip of the keyboard away, in the same country, and so much
-more common that slips explain every row of the rare one.
+letter apart too. The other must be commoner, one slip of the keyboard away and in the same country.
+Then either the same listings were sent under both names, or slips can explain as many listings as
+the rare name has and its neighborhoods do not mark it as a town of its own.
+
+All evidence counts distinct listings, so loading the same rows again changes nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dormer import rules
+from dormer import rules, schemas
 from dormer.functions.text import lowered, match_key, non_empty, recode, tidied
 from dormer.operators.lookup import lookup
 from dormer.operators.ordering import number_rows
@@ -17,16 +20,18 @@ from dormer.operators.sizing import measured, shuffle_tasks
 from dormer.operators.stacking import stack
 from dormer.sources.scratch import materialize
 
-# One particular typo is believed for one row, plus this share of the rows of the intended name.
+# The share of a name's listings that one particular slip is believed for, apart from chance.
 _TYPO_SHARE = 0.02
 
-# The fewest rows and letters that an intended name must have.
-_MIN_ROWS = 3
-_MIN_LETTERS = 4
+# How many standard deviations chance may add. A letter can be dropped in one way but be replaced or
+# added in dozens, which makes each such slip that much less likely to turn up by chance.
+_DEVIATIONS = 4
+_WAYS_TO_MISTYPE = 40
 
-# A letter can be dropped in one way but be replaced or added in dozens, which makes each such slip
-# that much rarer. So any slip but a dropped letter is believed only of a name with this many rows.
-_MIN_ROWS_FOR_RARE_SLIPS = 50
+# Neighborhoods that the commoner name lacks mark a town of its own if their chance is below this.
+_SIGNIFICANCE = 0.01
+
+_MIN_LETTERS = 4
 
 
 def resolve_city_names(bronze: DataFrame) -> DataFrame:
@@ -35,9 +40,10 @@ def resolve_city_names(bronze: DataFrame) -> DataFrame:
     `matched` is 'same' if trimming is all it takes, 'variant' for another way to write the same
     letters, and 'typo' for a misspelling.
     """
-    spellings = materialize(_spellings(bronze)).where("name != ''")
-    names = materialize(number_rows(_names(spellings), ["rows", "key"], "rank"))
-    typos = measured(_typos(names))
+    sightings = _sightings(bronze)
+    spellings = materialize(_spellings(sightings)).where("name != ''")
+    names = materialize(number_rows(_names(spellings), ["listings", "key"], "rank"))
+    typos = measured(_typos(names, spellings, sightings))
 
     raw = spellings.groupBy("raw_city", "key").agg(F.expr("sum(count) AS row_count"))
     named = lookup(raw, names.select("key", "name"), ["key"], "inner", profile=spellings)
@@ -58,10 +64,20 @@ def with_resolved_cities(bronze: DataFrame) -> DataFrame:
     return renamed.withColumn("city", F.coalesce("resolved", "city")).drop("resolved")
 
 
-def _spellings(bronze: DataFrame) -> DataFrame:
-    """The `count` of each raw city and country, with the tidied `name` and its `key`."""
-    country = non_empty(lowered("country")).alias("country")
-    counts = bronze.groupBy(F.expr("city AS raw_city"), country).count()
+def _sightings(bronze: DataFrame) -> DataFrame:
+    """Each row's place and `listing`; a row without an id stands for itself and its copies."""
+    return bronze.select(
+        F.expr("city AS raw_city"),
+        *(non_empty(lowered(name)).alias(name) for name in ("country", "neighborhood")),
+        F.coalesce("listing_id", F.xxhash64(*schemas.LISTING_FIELDS)).alias("listing"),
+    )
+
+
+def _spellings(sightings: DataFrame) -> DataFrame:
+    """The row `count` and `listings` of each raw city and country, its tidied `name` and `key`."""
+    counts = sightings.groupBy("raw_city", "country").agg(
+        F.expr("count(*) AS count"), F.expr("count(DISTINCT listing) AS listings")
+    )
     named = counts.withColumn("name", tidied(F.col("raw_city")))
     keyed = named.withColumn("key", match_key("name"))
     # A name of only punctuation has no letters to be compared by.
@@ -69,34 +85,39 @@ def _spellings(bronze: DataFrame) -> DataFrame:
 
 
 def _names(spellings: DataFrame) -> DataFrame:
-    """Per key: its `rows`, the `country` stated most with one spelling, and its best `name`.
+    """Per key: its `listings`, the `country` stated most with one spelling, and its best `name`.
 
     The best name is properly cased and has composed accents, and after that is the most common.
     """
     names = spellings.groupBy("key", "name").agg(
-        F.expr("sum(count) AS rows"),
-        F.expr("min(struct(-count, country)) FILTER (WHERE country IS NOT NULL) AS home"),
+        F.expr("sum(listings) AS listings"),
+        F.expr("min(struct(-listings, country)) FILTER (WHERE country IS NOT NULL) AS home"),
     )
     flaws = r"name IN (lower(name), upper(name)), name RLIKE r'\p{InCombiningDiacriticalMarks}'"
     return names.groupBy("key").agg(
-        F.expr(f"min(struct({flaws}, -rows, name)).name AS name"),
+        F.expr(f"min(struct({flaws}, -listings, name)).name AS name"),
         F.expr("min(home).country AS country"),
-        F.expr("sum(rows) AS rows"),
+        F.expr("sum(listings) AS listings"),
     )
 
 
-def _typos(names: DataFrame) -> DataFrame:
+def _typos(names: DataFrame, spellings: DataFrame, sightings: DataFrame) -> DataFrame:
     """The keys that are typos, each with the `intended` name."""
     doubtful = names.where(F.isnull(recode("name", rules.COUNTRY_CITIES)))
-    trusted = names.where(f"rows >= {_MIN_ROWS} AND length(key) >= {_MIN_LETTERS}").selectExpr(
-        "rank AS rival", "key AS rival_key", "name AS intended", "rows AS rival_rows"
+    trusted = names.where(f"length(key) >= {_MIN_LETTERS}").selectExpr(
+        "rank AS rival", "key AS rival_key", "name AS intended", "listings AS rival_listings"
     )
     # The alphabet limits how many names are one slip from another, so these joins have no hot key.
     pairs = _commonest_rivals(names).join(doubtful, "rank").join(trusted, "rival")
-    believable = (
-        pairs.where(f"rows <= 1 + {_TYPO_SHARE} * rival_rows")
-        .where(f"length(key) < length(rival_key) OR rival_rows >= {_MIN_ROWS_FOR_RARE_SLIPS}")
-        .where("levenshtein(key, rival_key, 2) > 0")
+    pairs = materialize(pairs.where("levenshtein(key, rival_key, 2) > 0"))
+
+    expected = f"{_TYPO_SHARE} * rival_listings"
+    ways = f"IF(length(key) < length(rival_key), 1, {_WAYS_TO_MISTYPE})"
+    rare = f"listings <= {expected} + {_DEVIATIONS} * sqrt({expected} / {ways})"
+    own_town = f"strange > familiar AND pow(novelty, strange) < {_SIGNIFICANCE}"
+    same_listings = "2 * resent >= listings AND listings < rival_listings"
+    believable = pairs.join(_evidence(pairs, spellings, sightings), "key").where(
+        f"({same_listings}) OR ({rare} AND NOT ({own_town}))"
     )
     links = materialize(believable.select("key", "rival_key", "intended"))
     # What resembles only a typo is two slips from any real name, and is left alone.
@@ -104,6 +125,38 @@ def _typos(names: DataFrame) -> DataFrame:
     return lookup(links, typo_keys, ["rival_key"], "left_anti").drop("rival_key")
 
 
+def _evidence(pairs: DataFrame, spellings: DataFrame, sightings: DataFrame) -> DataFrame:
+    """What the listings of each doubtful `key` have in common with those of its rival.
+
+    `resent` were also sent under the rival. `familiar` and `strange` ones name a neighborhood that
+    the rival has or lacks. `novelty` is how often one of the rival's own is alone in its
+    neighborhood, and so how often a typo of it would look strange.
+    """
+    involved = pairs.selectExpr("explode(array(key, rival_key)) AS key").distinct()
+    keys = materialize(spellings.join(involved, "key").select("raw_city", "key").distinct())
+    keyed = lookup(sightings, keys, ["raw_city"], "inner")
+    seen = materialize(keyed.select("key", "listing", "neighborhood").distinct())
+
+    of_rivals = seen.withColumnRenamed("key", "rival_key")
+    ids = materialize(of_rivals.selectExpr("rival_key", "listing", "true AS resent").distinct())
+    areas = materialize(of_rivals.dropna().groupBy("rival_key", "neighborhood").count())
+    novelty = areas.groupBy("rival_key").agg(
+        F.expr("(count_if(count = 1) + 1) / (sum(count) + 1) AS novelty")
+    )
+    own = lookup(seen, pairs.select("key", "rival_key"), ["key"], "inner")
+    own = lookup(lookup(own, ids, ["rival_key", "listing"]), areas, ["rival_key", "neighborhood"])
+    listings = own.groupBy("key", "rival_key", "listing").agg(
+        F.expr("any(resent) AS resent"),
+        F.expr("any(nvl2(neighborhood, count IS NOT NULL, NULL)) AS familiar"),
+    )
+    counts = listings.groupBy("key", "rival_key").agg(
+        F.expr("count_if(resent) AS resent"),
+        F.expr("count_if(familiar) AS familiar"),
+        F.expr("count_if(NOT familiar) AS strange"),
+    )
+    return counts.join(novelty, "rival_key", "left").fillna({"novelty": 1.0}).drop("rival_key")
+
+
 def _commonest_rivals(names: DataFrame) -> DataFrame:
     """Each `rank` with the highest-ranking `rival` above it that is one slip away in its country.
 

@@ -69,7 +69,9 @@ _USUAL_LEVEL = 8
 _PRIOR_ROWS = 10
 
 _TOLERANCE = 1e-8
-_MAX_PASSES = 1000
+
+# Only a fit that has gone wrong gets this far, and it raises an error.
+_MAX_LEAPS = 10_000
 
 # Rows and columns are positions in a row's vector.
 type Matrix = np.ndarray
@@ -79,6 +81,7 @@ def fill_jointly(bronze: DataFrame, year: int) -> DataFrame:
     """Every raw row with an id: its type, the five values, and the names of those it had `filled`.
 
     Values that are believable in `year` are never changed. A column without any stays null.
+    Raises ArithmeticError rather than fill from estimates that have not settled.
     """
     rows = _with_vectors(bronze, year)
     products = _sums_of_products(rows)
@@ -86,7 +89,7 @@ def fill_jointly(bronze: DataFrame, year: int) -> DataFrame:
     for of_type in products.values():
         for gaps, sums in of_type.items():
             pooled[gaps] += sums
-    overall = _estimate_moments(pooled, prior=1e-6 * np.eye(_SIZE))
+    overall = _estimate_moments(pooled, prior=_observed_moments(pooled))
 
     fills = {}
     for code, of_type in products.items():
@@ -120,19 +123,50 @@ def _sums_of_products(rows: DataFrame) -> dict[int, dict[int, Matrix]]:
     return products
 
 
+def _observed_moments(products: Mapping[int, Matrix]) -> Matrix:
+    """The mean products if the columns were unrelated, each distributed as its known values."""
+    means, variances = np.eye(_SIZE)[0], 1 - np.eye(_SIZE)[0]
+    for i in _SCALES:
+        if known := [sums for gaps, sums in products.items() if i in _known(gaps)]:
+            total = sum(known)
+            means[i] = total[0, i] / total[0, 0]
+            variances[i] = max(total[i, i] / total[0, 0] - means[i] ** 2, 1e-6)
+    return np.outer(means, means) + np.diag(variances)
+
+
 def _estimate_moments(products: Mapping[int, Matrix], prior: Matrix) -> Matrix:
-    """The mean products of complete vectors, by filling and estimating in turn."""
-    moments = np.eye(_SIZE)
-    for _ in range(_MAX_PASSES):
-        total = prior.copy()
-        for gaps, sums in products.items():
-            fill = _completion(moments, gaps)
-            # A filled value lacks the scatter of a real one, which is added back.
-            total += fill @ sums @ fill.T + sums[0, 0] * (moments - fill @ moments @ fill.T)
-        previous, moments = moments, total / total[0, 0]
-        if np.abs(moments - previous).max() < _TOLERANCE:
-            break
-    return moments
+    """The mean products of complete vectors, by filling and estimating in turn.
+
+    Where a column is rarely known, each pass moves very little. So after every two passes the
+    estimate leaps along their trend (Varadhan and Roland, "SQUAREM", 2008).
+    """
+    moments = prior / prior[0, 0]
+    for _ in range(_MAX_LEAPS):
+        once = _next_moments(moments, products, prior)
+        step = once - moments
+        if np.abs(step).max() < _TOLERANCE:
+            return once
+        landing = _next_moments(once, products, prior)
+        bend = landing - once - step
+        stride = np.linalg.norm(step) / max(np.linalg.norm(bend), _TOLERANCE**2)
+        while stride > 1:
+            leap = moments + 2 * stride * step + stride**2 * bend
+            # No variance may shrink to less than a quarter in one leap, let alone to zero.
+            if np.linalg.eigvalsh(leap - moments / 4)[0] > 0:
+                landing = leap
+                break
+            stride /= 2
+        moments = _next_moments(landing, products, prior)
+    raise ArithmeticError("the joint estimates did not converge")
+
+
+def _next_moments(moments: Matrix, products: Mapping[int, Matrix], prior: Matrix) -> Matrix:
+    total = prior.copy()
+    for gaps, sums in products.items():
+        fill = _completion(moments, gaps)
+        # A filled value lacks the scatter of a real one, which is added back.
+        total += fill @ sums @ fill.T + sums[0, 0] * (moments - fill @ moments @ fill.T)
+    return (total + total.T) / (2 * total[0, 0])
 
 
 def _completion(moments: Matrix, gaps: int) -> Matrix:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dormer import rules
 from dormer.defaults import RECENT_SINCE
+from dormer.models import joint
 from dormer.models.city_names import resolve_city_names, with_resolved_cities
 from dormer.models.joint import fill_jointly
 from dormer.models.predictions import predict_energy_ratings, predict_prices
@@ -80,7 +81,7 @@ def test_joint_fills_recover_hidden_values_better_than_the_fixed_rules(spark, da
     hidden = listings.withColumns(
         {c: F.expr(f"IF(pmod(hash(listing_id, '{c}'), 8) = 0, NULL, {c})") for c in columns}
     )
-    truth, visible, joint, by_rule = (
+    truth, visible, jointly, by_rule = (
         rows.select("listing_id", *columns).toPandas().set_index("listing_id")
         for rows in (
             with_traits(listings, 2026),
@@ -93,12 +94,12 @@ def test_joint_fills_recover_hidden_values_better_than_the_fixed_rules(spark, da
     def error(filled):
         return np.log1p(filled.clip(0)).sub(np.log1p(truth)).abs()[visible.isna()].mean()
 
-    ratios = error(joint) / error(by_rule)
+    ratios = error(jointly) / error(by_rule)
     assert (ratios[["surface_m2", "num_rooms", "num_bathrooms", "price"]] < 0.8).all(), ratios
     # The year has little to do with the other four, so it only must not get worse.
     assert ratios["year_built"] < 1.05
-    assert joint.notna().all(axis=None)
-    assert ((joint.loc[visible.index] == visible) | visible.isna()).all(axis=None)
+    assert jointly.notna().all(axis=None)
+    assert ((jointly.loc[visible.index] == visible) | visible.isna()).all(axis=None)
 
 
 def test_joint_fills_are_plausible_on_awkward_rows(any_size, awkward):
@@ -112,6 +113,20 @@ def test_joint_fills_are_plausible_on_awkward_rows(any_size, awkward):
         assert "num_bathrooms" not in row.filled or 1 <= row.num_bathrooms <= row.num_rooms
 
 
+def test_a_column_known_once_in_a_thousand_rows_is_recovered(spark, monkeypatch):
+    surfaces = [60 + number * 7 % 201 for number in range(30_000)]
+    rows = [{"property_type": "house", "surface_m2": surface} for surface in surfaces]
+    for row in rows[::1000]:
+        row["price"] = str(4000 * row["surface_m2"])
+    bronze = materialize(bronze_of(spark, rows))
+    filled = fill_jointly(bronze, 2026).toPandas()
+    assert (filled.price / filled.surface_m2).between(3800, 4200).all()
+
+    monkeypatch.setattr(joint, "_MAX_LEAPS", 1)
+    with pytest.raises(ArithmeticError, match="converge"):
+        fill_jointly(bronze, 2026)
+
+
 def test_a_column_without_any_value_is_not_invented(spark):
     filled = fill_jointly(bronze_of(spark, [{"surface_m2": 80}, {}]), 2026)
     assert rows_of(filled.select("surface_m2", "price", "filled")) == [
@@ -174,6 +189,35 @@ def test_city_names_are_merged_on_evidence_only(spark, any_size):
     assert rows_of(resolved) == sorted((raw, *case[2:], case[1]) for raw, case in cases.items())
 
 
+@pytest.mark.parametrize("loads", [1, 2])
+def test_listings_and_neighborhoods_decide_and_repeated_rows_do_not(spark, loads):
+    # Per spelling, some misspelt on purpose: its ids, its neighborhood, and what it should become.
+    cases = {
+        "Hamburg": (range(1000), "Altona", "Hamburg"),
+        "Homburg": (range(1000, 1015), "Erbach", "Homburg"),
+        "Hanburg": (range(1100, 1115), "Altona", "Hamburg"),
+        "Paris": (range(2000, 2040), None, "Paris"),
+        "Pairs": ([2100], None, "Paris"),
+        "Selpra-sur-Ombe": (range(3000, 3045), None, "Selpra-sur-Ombe"),
+        "Sepra-sur-Ombe": ([3100, 3101], None, "Selpra-sur-Ombe"),
+        "Velden": ([4000, 4001], None, "Velden"),
+        "Welden": ([4001], None, "Velden"),
+        "Velten": ([4002], None, "Velten"),
+        "Évora": ([5000], None, "Évora"),
+        "Ã‰vora": ([5001], None, "Évora"),
+        "GieÃŸen": ([None], None, "Gießen"),
+        "Łódź": ([6000, 6001], None, "Łódź"),
+        "Lodz": ([6002], None, "Łódź"),
+    }
+    rows = [
+        {"listing_id": number, "city": raw, "neighborhood": neighborhood}
+        for raw, (numbers, neighborhood, _) in cases.items()
+        for number in numbers
+    ]
+    resolved = resolve_city_names(bronze_of(spark, rows * loads)).select("raw_city", "city")
+    assert dict(rows_of(resolved)) == {raw: city for raw, (_, _, city) in cases.items()}
+
+
 def test_a_resolved_city_gets_its_country_and_neighborhood(spark):
     rows = [{"city": "Porto", "neighborhood": "Foz"}] * 5 + [{"city": "Prto"}, {"city": None}]
     silver = clean(with_resolved_cities(bronze_of(spark, rows)), 2026)
