@@ -8,25 +8,21 @@ from dormer.gold.star import Star
 
 SURFACE_BIN = 25
 
-# 1 for a listing with parking and 0 for any other, so that an unknown answer counts as none.
-HAS_PARKING = "IF(parking = 'YES', 1, 0)"
-
 
 def surface_distribution(star: Star, width: int = SURFACE_BIN) -> DataFrame:
     """The number and share of listings per bin of surfaces."""
-    return figures.histogram(star.listings("surface_m2"), "surface_m2", width)
+    return figures.histogram(star, "surface_m2", width)
 
 
 def rating_split(star: Star) -> DataFrame:
     """Each energy rating's number and share of the listings."""
-    return figures.split(star.listings("energy_rating"), "energy_rating")
+    return figures.split(star, "energy_rating")
 
 
 def mean_age(star: Star) -> DataFrame:
     """The mean stored age of the properties, overall and per type."""
     means = {"avg_age": "property_age"}
-    listings = star.listings("property_type", "property_age")
-    totals = figures.subtotals(listings, ["property_type"], means)
+    totals = star.totals(["property_type"], means.values())
     return figures.overall_and_sliced(
         totals, [], figures.rolled_up(means), scope="type", slicer="property_type"
     )
@@ -34,10 +30,10 @@ def mean_age(star: Star) -> DataFrame:
 
 def share_with_parking(star: Star) -> DataFrame:
     """The number and share of listings with parking, overall and per condition."""
-    means = {"share": HAS_PARKING}
-    totals = figures.subtotals(star.listings("condition", "parking"), ["condition"], means)
+    means = {"share": "has_parking"}
+    totals = figures.with_parking_counts(star.totals(["condition", "parking"]))
     listings, share = figures.rolled_up(means)
-    with_parking = F.expr("coalesce(sum(share_sum), 0) AS with_parking")
+    with_parking = F.expr("coalesce(sum(has_parking_sum), 0) AS with_parking")
     return figures.overall_and_sliced(
         totals, [], [listings, with_parking, share], scope="condition", slicer="condition"
     )
@@ -46,8 +42,7 @@ def share_with_parking(star: Star) -> DataFrame:
 def city_table(star: Star) -> DataFrame:
     """Each city's listings and their mean price, surface and price per m², also per condition."""
     means = figures.CITY_MEANS
-    listings = star.listings("condition", "city", *means.values())
-    totals = figures.subtotals(listings, ["condition", "city"], means)
+    totals = star.totals(["condition", "city"], means.values())
     return figures.overall_and_sliced(
         totals, ["city"], figures.rolled_up(means), scope="condition", slicer="condition"
     )

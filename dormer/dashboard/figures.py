@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormer.functions.numbers import bin_start
+from dormer.gold.star import Star
 from dormer.operators.stacking import union_all
 
 # The scope of the rows that no filter restricts.
@@ -17,28 +18,18 @@ PRICE_AND_SURFACE = {**PRICE, "avg_surface_m2": "surface_m2"}
 CITY_MEANS = {**PRICE_AND_SURFACE, "avg_price_per_m2": "price_per_m2"}
 
 
-def summarize(listings: DataFrame, by: Sequence[str], means: Mapping[str, str]) -> DataFrame:
+def summarize(star: Star, by: Sequence[str], means: Mapping[str, str]) -> DataFrame:
     """Per group, the number of `listings` and the means of their non-null values."""
-    averages = (F.expr(f"avg({value}) AS {name}") for name, value in means.items())
-    return listings.groupBy(*by).agg(F.expr("count(*) AS listings"), *averages)
+    averages = (f"try_divide({of}_sum, {of}_count) AS {name}" for name, of in means.items())
+    return star.totals(by, means.values()).selectExpr(*by, "listings", *averages)
 
 
-def subtotals(listings: DataFrame, by: Sequence[str], means: Mapping[str, str]) -> DataFrame:
-    """Sums and counts per group, from which `rolled_up` gives the figures of any coarser grouping.
+def rolled_up(means: Mapping[str, str]) -> list[Column]:
+    """The aggregates that turn `Star.totals` into the listings and means of coarser groups.
 
-    Rolling up subtotals reads each listing once, where grouping sets would copy it once per set.
+    Rolling up totals reads each listing once, where grouping sets would copy it once per set.
     """
-    parts = (
-        F.expr(f"{part}({value}) AS {name}_{part}")
-        for name, value in means.items()
-        for part in ("sum", "count")
-    )
-    return listings.groupBy(*by).agg(F.expr("count(*) AS listings"), *parts)
-
-
-def rolled_up(means: Mapping[str, str]) -> list[Column]:
-    """The aggregates that turn `subtotals` into the number of listings and the means."""
-    averages = (f"try_divide(sum({name}_sum), sum({name}_count)) AS {name}" for name in means)
+    averages = (f"try_divide(sum({of}_sum), sum({of}_count)) AS {n}" for n, of in means.items())
     return [F.expr("coalesce(sum(listings), 0) AS listings"), *map(F.expr, averages)]
 
 
@@ -56,9 +47,9 @@ def in_scopes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.selectExpr(f"'{scope}' AS scope", "*") for scope, rows in tables.items())
 
 
-def split(listings: DataFrame, by: str) -> DataFrame:
+def split(star: Star, by: str) -> DataFrame:
     """Per value of a column, the number of `listings` and their `share` of all."""
-    return with_share(summarize(listings, [by], {}))
+    return with_share(star.totals([by]))
 
 
 def with_share(counts: DataFrame) -> DataFrame:
@@ -67,7 +58,12 @@ def with_share(counts: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.try_divide("listings", total))
 
 
-def histogram(listings: DataFrame, column: str, width: int) -> DataFrame:
+def histogram(star: Star, column: str, width: int) -> DataFrame:
     """The `split` of the non-null values over bins of equal width; empty bins have no row."""
-    values = listings.where(F.isnotnull(column))
-    return split(values.select(bin_start(column, width).alias("bin_start")), "bin_start")
+    return with_share(star.having(column).totals([], bin_start=bin_start(column, width)))
+
+
+def with_parking_counts(totals: DataFrame) -> DataFrame:
+    """Add the measure `has_parking` to totals by parking. An unknown answer counts as none."""
+    with_parking = "IF(parking = 'YES', listings, 0) AS has_parking_sum"
+    return totals.selectExpr("*", with_parking, "listings AS has_parking_count")

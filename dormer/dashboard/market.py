@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormer.dashboard import figures
-from dormer.dashboard.features import HAS_PARKING
 from dormer.gold.star import Star
 
 SLICER_SUMMARY_TABLE = "slicer_summary"
@@ -16,7 +15,7 @@ _SLICERS = {"by_country": "country", "by_type": "property_type", "by_condition":
 def headline_figures(star: Star) -> DataFrame:
     """Listings, mean price and mean surface, overall and per country."""
     means = figures.PRICE_AND_SURFACE
-    totals = figures.subtotals(star.listings("country", *means.values()), ["country"], means)
+    totals = star.totals(["country"], means.values())
     return figures.overall_and_sliced(
         totals, [], figures.rolled_up(means), scope="country", slicer="country"
     )
@@ -24,13 +23,12 @@ def headline_figures(star: Star) -> DataFrame:
 
 def country_split(star: Star) -> DataFrame:
     """Each country's number and share of the listings."""
-    return figures.split(star.listings("country"), "country")
+    return figures.split(star, "country")
 
 
 def type_split(star: Star) -> DataFrame:
     """Each property type's number and share of the listings, overall and within each country."""
-    columns = ["country", "property_type"]
-    counts = figures.summarize(star.listings(*columns), columns, {})
+    counts = star.totals(["country", "property_type"])
     by_type = counts.groupBy("property_type").agg(*figures.rolled_up({}))
     in_country = counts.selectExpr(
         "*", "listings / sum(listings) OVER (PARTITION BY country) AS share"
@@ -44,9 +42,9 @@ def slicer_summary(star: Star) -> DataFrame:
     A flag per filter tells a filter that is not set from one that is set to a missing value.
     """
     measures = {**figures.CITY_MEANS, "avg_age": "property_age"}
-    listings = star.listings(*_SLICERS.values(), *measures.values(), "parking")
-    means = {**measures, "parking_share": HAS_PARKING}
+    means = {**measures, "parking_share": "has_parking"}
     flags = (F.expr(f"grouping({column}) = 0 AS {flag}") for flag, column in _SLICERS.items())
-    totals = figures.subtotals(listings, list(_SLICERS.values()), means)
+    by_parking = star.totals([*_SLICERS.values(), "parking"], measures.values())
+    totals = figures.with_parking_counts(by_parking)
     cube = totals.cube(*_SLICERS.values()).agg(*flags, *figures.rolled_up(means))
     return cube.selectExpr(*_SLICERS, *_SLICERS.values(), "listings", *means)

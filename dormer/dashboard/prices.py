@@ -16,8 +16,7 @@ _QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
 def mean_by_country(star: Star) -> DataFrame:
     """Each country's mean price, overall and per property type."""
-    by = ["property_type", "country"]
-    totals = figures.subtotals(_having(star, "price", *by), by, figures.PRICE)
+    totals = star.having("price").totals(["property_type", "country"], ["price"])
     return figures.overall_and_sliced(
         totals, ["country"], figures.rolled_up(figures.PRICE), scope="type", slicer="property_type"
     )
@@ -25,18 +24,17 @@ def mean_by_country(star: Star) -> DataFrame:
 
 def mean_by_city(star: Star) -> DataFrame:
     """Each city name's mean price, whatever its country."""
-    return figures.summarize(_having(star, "price", "city"), ["city"], figures.PRICE)
+    return figures.summarize(star.having("price"), ["city"], figures.PRICE)
 
 
 def mean_by_quarter(star: Star) -> DataFrame:
     """Each calendar quarter's listings and mean price."""
-    by = ["year", "quarter"]
-    return figures.summarize(star.listings(*by, "price"), by, figures.PRICE)
+    return figures.summarize(star, ["year", "quarter"], figures.PRICE)
 
 
 def distribution(star: Star, width: int = PRICE_BIN) -> DataFrame:
     """The number and share of listings per bin of prices."""
-    return figures.histogram(star.listings("price"), "price", width)
+    return figures.histogram(star, "price", width)
 
 
 def median_per_m2(star: Star) -> DataFrame:
@@ -92,10 +90,8 @@ def monthly_city_trend(star: Star) -> DataFrame:
     The windows run over monthly totals, so a city's partition is no longer than the calendar.
     """
     by = ["city", "year", "month"]
-    listings = star.listings(*by, "price_per_m2").dropna().where("price_per_m2 > 0")
-    months = listings.groupBy(*by).agg(
-        F.expr("count(*) AS listings"), F.expr("sum(price_per_m2) AS total")
-    )
+    totals = star.having("price_per_m2", above=0).totals(by, ["price_per_m2"])
+    months = totals.dropna().withColumnRenamed("price_per_m2_sum", "total")
     in_time = "PARTITION BY city ORDER BY bigint(year) * 12 + month RANGE BETWEEN"
     last_twelve = f"OVER ({in_time} 11 PRECEDING AND CURRENT ROW)"
     a_year_ago = f"OVER ({in_time} 12 PRECEDING AND 12 PRECEDING)"
@@ -113,7 +109,7 @@ def monthly_city_trend(star: Star) -> DataFrame:
 def whole_page(star: Star) -> DataFrame:
     """All five visuals of the page as `visual`, `label`, `listings` and `value`.
 
-    The four that are made of sums share one scan and one shuffle; the median has a scan of its own.
+    The four that are made of sums are rolled up from the same totals; the median has its own scan.
     """
     visuals = {
         "country": ["country"],
@@ -122,14 +118,9 @@ def whole_page(star: Star) -> DataFrame:
         "histogram": ["bin"],
         "median_m2": [],
     }
-    listings = _having(star, "price", "country", "city", "year", "quarter")
-    points = named_grouping_sets(
-        listings.withColumn("bin", bin_start("price", PRICE_BIN)),
-        visuals,
-        "visual",
-        F.expr("count(*) AS listings"),
-        F.expr("avg(price) AS mean"),
-    )
+    by = ["country", "city", "year", "quarter"]
+    totals = star.having("price").totals(by, ["price"], bin=bin_start("price", PRICE_BIN))
+    points = named_grouping_sets(totals, visuals, "visual", *figures.rolled_up({"mean": "price"}))
     median = medians(_having(star, "price", "price_per_m2"), [], "price_per_m2").select("median")
 
     quarter = "concat(string(year), '-Q', string(quarter))"

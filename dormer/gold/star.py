@@ -1,6 +1,6 @@
 """The star schema as a reader sees it: facts with the attributes they ask for, under filters."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import Self
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dormer import schemas
 from dormer.gold.dimensions import DIMENSIONS, Dimension
 from dormer.operators.lookup import lookup
+from dormer.operators.sizing import is_small
 from dormer.sources.exports import read_export
 from dormer.sources.layer import Layer
 
@@ -18,6 +19,8 @@ FACT_TABLE = "fact_listing"
 
 _EXPORT_NAMES = {FACT_TABLE: "mart_fact", **{d.table: f"mart_{d.name}" for d in DIMENSIONS}}
 
+_PARTS = ("sum", "count")
+
 # The dimension that each attribute is looked up in. The fact's own columns need no lookup.
 _HOMES = {
     column: dimension
@@ -44,6 +47,11 @@ class Star:
         """The star of the layer's latest release, unaffected by later ones."""
         return cls(cache(gold.snapshot().read))
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, schema_name: str) -> Self:
+        """The star that the views of a schema show."""
+        return cls(cache(lambda table: spark.table(f"{schema_name}.{table}")))
+
     @property
     def fact(self) -> DataFrame:
         return self.read(FACT_TABLE)
@@ -60,23 +68,58 @@ class Star:
         """The same star, showing only listings with the column in a range, both ends included."""
         return self._filtered(column, F.col(column).between(low, high))
 
+    def having(self, column: str, above: float | None = None) -> Self:
+        """The same star, showing only listings with a value in the column, or one `above` that."""
+        value = F.col(column)
+        return self._filtered(column, value.isNotNull() if above is None else value > above)
+
     def listings(self, *columns: str) -> DataFrame:
         """The given fact columns and dimension attributes of each fact that passes the filters.
 
         Only the dimensions needed are joined, each cut down to those attributes and filtered first.
         An attribute is null where the fact's key is null or matches nothing.
         """
-        fact = self._passing(self.fact, None)
-        rows = fact
+        rows = fact = self._passing(self.fact, None)
+        for key, members, how in self._joins(columns):
+            rows = lookup(rows, members, [key], how, profile=fact)
+        return rows.selectExpr(*columns)
+
+    def totals(self, by: Sequence[str], measures: Iterable[str] = (), **bins: Column) -> DataFrame:
+        """Per group, the `listings` and each measure's `<measure>_sum` and `<measure>_count`.
+
+        Groups are formed by the columns `by`, and by any `bins` computed from fact columns. Facts
+        are added up by key before they meet a dimension that is too large to broadcast, so only
+        subtotals are ever shuffled, and no key is hot.
+        """
+        parts = {f"{name}_{part}": f"{part}({name})" for name in measures for part in _PARTS}
+        sums = {"listings": "count(*)", **parts}
+        rows, large = self._passing(self.fact, None).withColumns(bins), []
+        for key, members, how in self._joins(by):
+            if is_small(members):
+                rows = lookup(rows, members, [key], how)
+            else:
+                large.append((key, members, how))
+
+        def add_up(groups: Iterable[str]) -> DataFrame:
+            return rows.groupBy(*groups).agg(*(F.expr(f"{v} AS {n}") for n, v in sums.items()))
+
+        if large:
+            at_hand = [name for name in (*by, *bins) if name in rows.columns]
+            rows = add_up(dict.fromkeys([*(key for key, _, _ in large), *at_hand]))
+            sums = {name: f"sum({name})" for name in sums}
+            for key, members, how in large:
+                rows = rows.join(members.hint("merge"), key, how)
+        return add_up([*by, *bins])
+
+    def _joins(self, columns: Collection[str]) -> Iterator[tuple[str, DataFrame, str]]:
+        """The key, the members and the kind of join of each dimension that a query needs."""
         for dimension in DIMENSIONS:
             wanted = [column for column in columns if _HOMES.get(column) is dimension]
             filtered = any(_HOMES.get(column) is dimension for column in self.filters)
             if wanted or filtered:
                 members = self._passing(self.members(dimension), dimension)
                 how = "inner" if filtered else "left"
-                key = [dimension.key]
-                rows = lookup(rows, members.selectExpr(*key, *wanted), key, how, profile=fact)
-        return rows.selectExpr(*columns)
+                yield dimension.key, members.selectExpr(dimension.key, *wanted), how
 
     def _filtered(self, column: str, condition: Column) -> Self:
         if column in self.filters:
