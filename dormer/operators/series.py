@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dormer.operators.lookup import lookup
 from dormer.operators.ordering import in_slices
 from dormer.sources.scratch import materialize
 
@@ -21,18 +22,61 @@ def value_changes(series: DataFrame, *, long_series: bool) -> DataFrame:
     if not long_series:
         return _changes_within(series, ["key"]).select(*_RESULT)
 
-    sliced = in_slices(series, ["key", "time"]).select("key", "time", "value", "slice")
-    # Each slice starts with a copy of the point before it, which as a first point is no change.
-    last_points = sliced.groupBy("slice").agg(F.expr("max(struct(key, time, value)) AS point"))
-    lead_ins = last_points.selectExpr("point.*", "slice + 1 AS slice")
-    changes = materialize(_changes_within(sliced.unionByName(lead_ins), ["key", "slice"]))
-
+    changes = materialize(_changes_within(_overlapping_slices(series), ["key", "slice"]))
     so_far = F.sum("count").over(Window.partitionBy("key").orderBy("slice"))
     offsets = changes.groupBy("key", "slice").count().withColumn("before", so_far - F.col("count"))
     renumbered = changes.join(offsets, ["key", "slice"])
     return renumbered.withColumn("change_no", F.expr("int(before + change_no)")).select(*_RESULT)
 
 
+def validity_periods(series: DataFrame, *, long_series: bool) -> DataFrame:
+    """Each run of equal values of a key: its `value`, `version_no`, `valid_from` and `valid_to`.
+
+    A run ends when the next begins, and the last has a null end. Null equals null. The input and
+    `long_series` are as for `value_changes`.
+    """
+    if not long_series:
+        return _periods_within(series.withColumn("lead_in", F.lit(False)), ["key"])
+
+    periods = materialize(_periods_within(_overlapping_slices(series), ["key", "slice"]))
+    slices = periods.groupBy("key", "slice").agg(
+        F.expr("count(*) AS versions"), F.expr("min(valid_from) AS begins")
+    )
+    in_order = "OVER (PARTITION BY key ORDER BY slice)"
+    before, ends = f"sum(versions) {in_order} - versions", f"lead(begins) {in_order}"
+    seams = slices.selectExpr("key", "slice", f"{before} AS before", f"{ends} AS ends")
+    # Only the few keys that span slices need mending.
+    seams = materialize(seams.where("before > 0 OR ends IS NOT NULL"))
+    return lookup(periods, seams, ["key", "slice"]).selectExpr(
+        "key",
+        "value",
+        "int(coalesce(before, 0) + version_no) AS version_no",
+        "valid_from",
+        "coalesce(valid_to, ends) AS valid_to",
+    )
+
+
+def _overlapping_slices(series: DataFrame) -> DataFrame:
+    """The points in slices of similar size, each led by a `lead_in` copy of the point before it."""
+    sliced = in_slices(series, ["key", "time"]).select("key", "time", "value", "slice")
+    last_points = sliced.groupBy("slice").agg(F.expr("max(struct(key, time, value)) AS point"))
+    lead_ins = last_points.selectExpr("point.*", "slice + 1 AS slice", "true AS lead_in")
+    return sliced.withColumn("lead_in", F.lit(False)).unionByName(lead_ins)
+
+
+def _periods_within(series: DataFrame, by: Sequence[str]) -> DataFrame:
+    in_time = f"OVER (PARTITION BY {', '.join(by)} ORDER BY time)"
+    continues = f"row_number() {in_time} > 1 AND value <=> lag(value) {in_time} AS continues"
+    starts = series.selectExpr("*", continues).where("NOT (lead_in OR continues)")
+    return starts.selectExpr(
+        *by,
+        "value",
+        f"row_number() {in_time} AS version_no",
+        "time AS valid_from",
+        f"lead(time) {in_time} AS valid_to",
+    )
+
+
 def _changes_within(series: DataFrame, by: Sequence[str]) -> DataFrame:
     in_time = Window.partitionBy(*by).orderBy("time")
     previous = {f"previous_{name}": F.lag(name).over(in_time) for name in ("time", "value")}

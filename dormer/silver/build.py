@@ -1,6 +1,7 @@
 """From bronze rows to the silver table, in full or merged into an existing one."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,30 +10,46 @@ from dormer import schemas
 from dormer.functions import listing
 from dormer.functions.parsing import date_format
 from dormer.operators.lookup import lookup
-from dormer.silver.dedup import identified, latest_versions
+from dormer.operators.series import validity_periods
+from dormer.operators.sizing import has_small_inputs
+from dormer.silver.dedup import identified, latest_versions, versions_per_load
 from dormer.silver.fills import Fill, every_fill, listing_date, with_groups, with_statistics
 from dormer.sources.layer import Layer
 
 SILVER_TABLE = "silver_listings"
+HISTORY_TABLE = "listing_history"
 
 
-def clean(bronze: DataFrame, year: int, *, canonical_types: bool = False) -> DataFrame:
+def clean(
+    bronze: DataFrame, year: int, *, canonical_types: bool = False, country_by_vote: bool = False
+) -> DataFrame:
     """One cleaned row per listing, with its age in `year` and its price per square metre.
 
     Duplicates are dropped before anything is filled, so that only the kept rows are parsed and
     looked up. That is the only shuffle of whole rows while the stand-ins fit a broadcast.
     """
-    fills = every_fill()
-    population = with_groups(bronze, canonical_types=canonical_types)
-    rows = with_groups(latest_versions(bronze), canonical_types=canonical_types)
-    filled = with_statistics(rows, fills, population).withColumns(
-        {
-            "property_type": listing.standard_type("property_type"),
-            "city": F.trim("city"),
-            **{fill.column: fill.value() for fill in fills},
-        }
-    )
-    return with_measures(filled, year).selectExpr(*schemas.SILVER.names)
+    fills = every_fill(vote_on_country=country_by_vote)
+    cleaned = _cleaned(latest_versions(bronze), bronze, year, fills, canonical_types)
+    return cleaned.selectExpr(*schemas.SILVER.names)
+
+
+def clean_history(bronze: DataFrame, year: int) -> DataFrame:
+    """Every cleaned version of each listing, with its version_no, valid_from and valid_to.
+
+    A load starts a version only if it changes a cleaned column. `valid_to` is exclusive, and the
+    rows where it is null are those of `clean`.
+    """
+    states = _cleaned(versions_per_load(bronze), bronze, year, every_fill(), canonical_types=False)
+    value = F.struct(*schemas.SILVER.names).alias("value")
+    series = states.select(F.expr("listing_id AS key"), F.expr("load_timestamp AS time"), value)
+    periods = validity_periods(series, long_series=not has_small_inputs(bronze))
+    return periods.select("value.*", "version_no", "valid_from", "valid_to")
+
+
+def as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The listings of a history table as they stood once the loads up to `moment` were in."""
+    begun, ended = (F.col(name) <= F.lit(moment) for name in ("valid_from", "valid_to"))
+    return history.where(begun & ~ended.eqNullSafe(True)).selectExpr(*schemas.SILVER.names)
 
 
 def with_measures(listings: DataFrame, year: int) -> DataFrame:
@@ -88,6 +105,20 @@ def upsert(existing: DataFrame, incoming: DataFrame, layer: Layer) -> DataFrame:
         return release.read(SILVER_TABLE)
 
 
+def _cleaned(
+    kept: DataFrame, bronze: DataFrame, year: int, fills: Sequence[Fill], canonical_types: bool
+) -> DataFrame:
+    rows, population = (with_groups(t, canonical_types=canonical_types) for t in (kept, bronze))
+    filled = with_statistics(rows, fills, population, costly_rows=True).withColumns(
+        {
+            "property_type": listing.standard_type("property_type"),
+            "city": F.trim("city"),
+            **{fill.column: fill.value() for fill in fills},
+        }
+    )
+    return with_measures(filled, year)
+
+
 def _fillable(bronze: DataFrame, fills: Sequence[Fill]) -> DataFrame:
     population = with_groups(bronze)
     return with_statistics(identified(population), fills, population)

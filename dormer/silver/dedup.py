@@ -14,18 +14,30 @@ def identified(bronze: DataFrame) -> DataFrame:
     return bronze.where("listing_id IS NOT NULL")
 
 
-def latest_versions(bronze: DataFrame) -> DataFrame:
+def latest_versions(bronze: DataFrame, *tie_breakers: str) -> DataFrame:
     """Each listing's most recently loaded row, unchanged. Rows without an id are dropped.
 
     Within one load the row with the smallest values wins, so the order of the input never matters.
+    Between equal rows, the further columns `tie_breakers` decide in the same way.
+
     Spark applies a filter on the first rank before the shuffle as well as after it, so a listing
     that was sent a billion times reaches its final task once per input partition.
     """
-    rank = f"row_number() OVER (PARTITION BY listing_id ORDER BY {_PRECEDENCE}) AS _rank"
-    return identified(bronze).selectExpr("*", rank).where("_rank = 1").drop("_rank")
+    return _winners(bronze, "listing_id", *tie_breakers)
+
+
+def versions_per_load(bronze: DataFrame) -> DataFrame:
+    """The row that `latest_versions` would keep of each listing in each load."""
+    return _winners(bronze, "listing_id, load_timestamp")
 
 
 def counted_versions(bronze: DataFrame) -> DataFrame:
     """`latest_versions`, each with the `row_count` of the raw rows that it stands for."""
     counts = identified(bronze).groupBy("listing_id").count().toDF("listing_id", "row_count")
     return latest_versions(bronze).join(counts.hint("merge"), "listing_id")
+
+
+def _winners(bronze: DataFrame, by: str, *tie_breakers: str) -> DataFrame:
+    order = ", ".join([_PRECEDENCE, *(f"{name} NULLS LAST" for name in tie_breakers)])
+    rank = f"row_number() OVER (PARTITION BY {by} ORDER BY {order}) AS _rank"
+    return identified(bronze).selectExpr("*", rank).where("_rank = 1").drop("_rank")

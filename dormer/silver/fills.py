@@ -19,6 +19,7 @@ from dormer.operators.lookup import lookup
 from dormer.operators.sizing import is_small, measured
 from dormer.operators.stacking import union_all
 from dormer.operators.statistics import Kind, Statistic, group_statistics
+from dormer.sources.scratch import materialize
 
 # The groups of similar listings that stand-ins come from, as columns added by `with_groups`.
 BY_CITY = ("city_group",)
@@ -68,19 +69,23 @@ def with_groups(bronze: DataFrame, *, canonical_types: bool = False) -> DataFram
     )
 
 
-def with_statistics(rows: DataFrame, fills: Sequence[Fill], population: DataFrame) -> DataFrame:
+def with_statistics(
+    rows: DataFrame, fills: Sequence[Fill], population: DataFrame, *, costly_rows: bool = False
+) -> DataFrame:
     """Give each row the statistics of `population` that the fills fall back on.
 
-    Tables too large to broadcast are joined only to the rows with a gap that they could fill.
+    Tables too large to broadcast are joined only to the rows with a gap that they could fill. That
+    reads the rows twice, so `costly_rows` are then stored first.
     """
     statistics = [statistic for fill in fills for statistic in fill.statistics]
     tables = {by: measured(table) for by, table in group_statistics(population, statistics).items()}
     if large := [by for by, table in tables.items() if by and not is_small(table)]:
         served = (fill for fill in fills if any(s.by in large for s in fill.statistics))
         has_gap = reduce(or_, (F.isnull(fill.given) for fill in served))
+        rows = materialize(rows) if costly_rows else rows
         with_gaps = rows.where(has_gap)
         for by in large:
-            with_gaps = lookup(with_gaps, tables.pop(by), by, profile=population.where(has_gap))
+            with_gaps = lookup(with_gaps, tables.pop(by), by, profile=rows.where(has_gap))
         rows = union_all([with_gaps, rows.where(~has_gap)])
     for by, table in tables.items():
         rows = lookup(rows, table, by)
@@ -94,6 +99,14 @@ def country() -> Fill:
     return Fill("country", non_empty(F.trim("country")), stand_ins)
 
 
+def country_by_vote() -> Fill:
+    """The stated country, else the one most often stated for the city, else as `country`."""
+    listed = country()
+    vote = F.when(F.col("city_group") != "", listed.given)
+    elected = Statistic("usual_country", Kind.MODE, vote, BY_CITY)
+    return Fill("country", listed.given, {"group": elected.name, **listed.stand_ins}, [elected])
+
+
 def neighborhood() -> Fill:
     """The neighborhood in lower case, else the city's most frequent."""
     given = non_empty(lowered("neighborhood"))
@@ -178,10 +191,10 @@ def energy_rating() -> Fill:
     return Fill("energy_rating", given, stand_ins, [of_group, overall])
 
 
-def every_fill() -> list[Fill]:
+def every_fill(*, vote_on_country: bool = False) -> list[Fill]:
     """The rules of all the columns that silver fills, in table order."""
     return [
-        country(),
+        country_by_vote() if vote_on_country else country(),
         neighborhood(),
         surface(),
         rooms(),

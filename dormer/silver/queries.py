@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dormer import defaults
 from dormer.silver import audit, fills, stand_ins
-from dormer.silver.build import SILVER_TABLE, apply_fills, clean, trace_dates, trace_fill, upsert
+from dormer.silver.build import (
+    HISTORY_TABLE,
+    SILVER_TABLE,
+    apply_fills,
+    clean,
+    clean_history,
+    trace_dates,
+    trace_fill,
+    upsert,
+)
 from dormer.silver.dedup import counted_versions
 from dormer.sources.exports import read_bronze, read_silver
 from dormer.sources.warehouse import layer_at
@@ -27,6 +36,14 @@ def silver_canonical_types(
     return clean(read_bronze(spark, data_dir), year, canonical_types=True)
 
 
+def listing_history(
+    spark: SparkSession, data_dir: str, *, year: int = defaults.RUN_YEAR, output: str | None = None
+) -> DataFrame:
+    """Rebuild the table of every cleaned version of each listing, with its period of validity."""
+    history = clean_history(read_bronze(spark, data_dir), year)
+    return layer_at(spark, output).replace(HISTORY_TABLE, history)
+
+
 def silver_upsert(
     spark: SparkSession, data_dir: str, *, year: int = defaults.RUN_YEAR, output: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from dormer.operators.lookup import lookup
 from dormer.operators.medians import medians
 from dormer.operators.modes import modes
 from dormer.operators.ordering import number_rows
-from dormer.operators.series import value_changes
+from dormer.operators.series import validity_periods, value_changes
 from dormer.operators.sizing import estimated_bytes
 from dormer.sources.scratch import materialize
 from tests.support import assert_same_table, executed_plan, rows_of, settings, table
@@ -50,6 +51,28 @@ def test_a_table_just_beyond_a_broadcast_is_hashed_in_parts(spark, skewed, answe
         assert_same_table(joined, skewed.join(answers, "key", "left"))
 
 
+def test_a_small_file_with_a_large_payload_is_not_broadcast(spark, skewed):
+    packed = materialize(spark.range(2000).selectExpr("id AS key", "repeat('x', 10000) AS answer"))
+    assert estimated_bytes(packed) < 1 << 20
+    joins = executed_plan(lookup(skewed, packed, ["key"]))
+    assert "ShuffledHashJoin" in joins
+
+
+@pytest.mark.parametrize("long_series", [False, True])
+def test_periods_are_the_runs_of_equal_values(spark, as_if_large, long_series):
+    chance = random.Random(3)
+    series = {0: [None, *chance.choices([None, 1, 2], k=60), *[7] * 90, 1], 1: [1, 1], 2: [1]}
+    expected = []
+    for key, values in series.items():
+        starts = [next(run) for _, run in groupby(range(len(values)), values.__getitem__)]
+        periods = enumerate(zip(starts, [*starts[1:], None]), 1)
+        expected += [(key, number, start, end, values[start]) for number, (start, end) in periods]
+    points = ((key, *point) for key, values in series.items() for point in enumerate(values))
+    rows = table(spark, "key int, time int, value int", points)
+    found = validity_periods(rows, long_series=long_series)
+    assert rows_of(found.select("key", "version_no", "valid_from", "valid_to", "value")) == expected
+
+
 def test_lookup_can_match_null_with_null(spark, any_size):
     rows = table(spark, "key string", [("a",), (None,)])
     members = table(spark, "key string, answer int", [("a", 1), (None, 2)])

@@ -7,13 +7,17 @@ import pytest
 from dormer.catalog import QUERIES, VISUALS
 from dormer.gold.dimensions import LOCATION, build_dimension
 from dormer.gold.star import Star
+from dormer.silver import fills
 from dormer.silver.build import clean
 from dormer.sources.exports import read_bronze, read_silver
-from tests.support import executed_plan, settings
+from dormer.sources.scratch import materialize
+from tests.support import bronze_of, executed_plan, settings
 
 # The JVM leaves a longer method to its interpreter, which makes a stage several times slower.
 LONGEST_COMPILED_METHOD = 8000
 
+WITH_QUANTILES = ("median_per_m2", "quantiles_per_m2", "dearest_cities", "whole_page")
+
 
 def test_silver_shuffles_its_rows_once_and_drops_duplicates_before_that(spark, data_dir):
     plan = executed_plan(clean(read_bronze(spark, data_dir), 2026))
@@ -23,6 +27,28 @@ def test_silver_shuffles_its_rows_once_and_drops_duplicates_before_that(spark, d
     assert not re.search("Python|Cartesian|NestedLoop|SortMergeJoin", plan)
 
 
+def test_silver_ranks_its_rows_once_when_its_lookups_are_large(spark, as_if_large, monkeypatch):
+    plans = []
+
+    def store(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(fills, "materialize", store)
+    plans.append(executed_plan(clean(bronze_of(spark, [{}]), 2026)))
+    assert "".join(plans).count("Window [row_number") == 1
+
+
+@pytest.mark.parametrize("name", [name for name in VISUALS if name not in WITH_QUANTILES])
+def test_facts_are_added_up_before_they_meet_a_large_dimension(spark, as_if_large, data_dir, name):
+    plan = executed_plan(VISUALS[name](Star.exported(spark, data_dir)))
+    *above_scans, _ = re.split(r"FileScan .*mart_fact.*", plan)
+    assert above_scans
+    for above in above_scans:
+        below_exchange = above.rpartition("Exchange")[2]
+        assert re.search(r"HashAggregate.*partial_", below_exchange)
+
+
 @pytest.mark.parametrize(
     "name", ["silver_canonical_types", "joint_imputation", "learned_price_fill"]
 )
