@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormer import schemas
+from dormer.functions.listing import property_age
 from dormer.gold.dimensions import DIMENSIONS, Dimension, build_dimension, new_members
 from dormer.gold.star import FACT_TABLE, Star
 from dormer.operators.concurrency import in_parallel
@@ -22,11 +23,27 @@ from dormer.sources.layer import Layer, Release
 def build_star(silver: DataFrame, gold: Layer) -> Star:
     """Replace the four gold tables. Silver is read four times, so it should be a stored table."""
     with gold.release() as release:
-        members = _write_dimensions(release, lambda dimension: build_dimension(silver, dimension))
-        release.replace(FACT_TABLE, build_fact(silver, members))
+        return write_star(silver, release)
+
+
+def write_star(silver: DataFrame, release: Release) -> Star:
+    """`build_star` within a release that may hold further tables."""
+    members = _write_dimensions(release, lambda dimension: build_dimension(silver, dimension))
+    release.replace(FACT_TABLE, build_fact(silver, members))
     return Star(release.read)
 
 
+def replace_dimension(members: DataFrame, dimension: Dimension, gold: Layer) -> DataFrame:
+    """Publish one dimension alone. Under published facts, every key must keep its meaning."""
+    columns = [dimension.key, *dimension.attributes]
+    with gold.release() as release:
+        published = release.read(dimension.table, missing=members.schema).select(columns)
+        stored = release.replace(dimension.table, members)
+        if FACT_TABLE in release.tables and not published.subtract(stored[columns]).isEmpty():
+            raise ValueError(f"the new {dimension.table} would mislabel facts; rebuild the star")
+    return stored
+
+
 def build_fact(silver: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """One fact row per silver row. A key is null where one of its attributes is null."""
     rows = silver
@@ -37,10 +54,11 @@ def build_fact(silver: DataFrame, members: Mapping[Dimension, DataFrame]) -> Dat
     return rows.selectExpr(*schemas.FACT_LISTING.names)
 
 
-def extend_star(star: Star, silver: DataFrame, gold: Layer) -> Star:
+def extend_star(star: Star, silver: DataFrame, gold: Layer, year: int | None = None) -> Star:
     """Merge silver rows into a published star by listing id, without changing any existing key.
 
     New members get new keys, and a member that stands under several keys is found by the smallest.
+    If the two were built in different years, give the `year` that all ages are to be counted to.
     """
 
     def extended(dimension: Dimension) -> DataFrame:
@@ -53,7 +71,10 @@ def extend_star(star: Star, silver: DataFrame, gold: Layer) -> Star:
         arrived = measured(silver.select("listing_id").distinct())
         fact = star.fact.selectExpr(*schemas.FACT_LISTING.names)
         kept = lookup(fact, arrived, ["listing_id"], "left_anti")
-        release.replace(FACT_TABLE, kept.union(build_fact(silver, keys)))
+        merged = kept.union(build_fact(silver, keys))
+        if year is not None:
+            merged = merged.withColumn("property_age", property_age("year_built", year))
+        release.replace(FACT_TABLE, merged)
     return Star(release.read)
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dormer.gold.build import build_star, extend_star, repair_star
+from dormer import defaults
+from dormer.gold.build import build_star, extend_star, repair_star, replace_dimension
 from dormer.gold.dimensions import (
     DATE,
     LOCATION,
@@ -42,13 +43,19 @@ def dim_location_upsert(
     """Add silver's new places to the published location dimension, keeping every existing key."""
     published = Star.exported(spark, data_dir).members(LOCATION)
     extended = extend_dimension(read_silver(spark, data_dir), LOCATION, published)
-    return layer_at(spark, output).replace(LOCATION.table, extended)
+    return replace_dimension(extended, LOCATION, layer_at(spark, output))
 
 
-def gold_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge silver into the published star without changing a key, and return the facts."""
+def gold_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = defaults.ARCHIVE_YEAR,
+    output: str | None = None,
+) -> DataFrame:
+    """Merge silver into the published star without changing a key, with all ages as of `year`."""
     star, silver = Star.exported(spark, data_dir), read_silver(spark, data_dir)
-    return extend_star(star, silver, layer_at(spark, output)).fact
+    return extend_star(star, silver, layer_at(spark, output), year).fact
 
 
 def gold_repair_members(
@@ -62,4 +69,4 @@ def _rebuild(
     spark: SparkSession, data_dir: str, dimension: Dimension, output: str | None
 ) -> DataFrame:
     members = build_dimension(read_silver(spark, data_dir), dimension)
-    return layer_at(spark, output).replace(dimension.table, members)
+    return replace_dimension(members, dimension, layer_at(spark, output))

@@ -18,11 +18,12 @@ dates AS (
         listing_date
     FROM (SELECT listing_date FROM (${dim_date}) EXCEPT SELECT listing_date FROM mart_date)
 )
-SELECT * FROM mart_fact ANTI JOIN silver_archive USING (listing_id)
+SELECT * REPLACE (2024 - year_built AS property_age)
+FROM mart_fact ANTI JOIN silver_archive USING (listing_id)
 UNION ALL
 SELECT
     listing_id, date_key, location_key, property_key, surface_m2, num_rooms, num_bathrooms, floor,
-    year_built, property_age, price, price_per_m2, listing_date
+    year_built, 2024 - year_built, price, price_per_m2, listing_date
 FROM silver_archive
 NATURAL LEFT JOIN (SELECT listing_date, min(date_key) AS date_key FROM dates GROUP BY ALL)
 NATURAL LEFT JOIN (

@@ -6,8 +6,8 @@ import pytest
 
 from dormer import schemas
 from dormer.catalog import VISUALS
-from dormer.gold.build import build_star, extend_star, repair_star
-from dormer.gold.dimensions import DATE, DIMENSIONS, LOCATION, extend_dimension
+from dormer.gold.build import build_star, extend_star, repair_star, replace_dimension
+from dormer.gold.dimensions import DATE, DIMENSIONS, LOCATION, build_dimension, extend_dimension
 from dormer.gold.star import FACT_TABLE, Star
 from dormer.quality.integrity import dimension_validity, key_integrity
 from dormer.sources.exports import read_silver
@@ -73,6 +73,21 @@ def test_extending_a_star_reads_like_a_rebuild_but_moves_no_key(spark, gold):
     ]
 
 
+def test_extending_a_star_can_count_all_ages_to_one_year(spark, gold):
+    before = build_star(silver_of(spark, [{"year_built": 2000, "property_age": 23}]), gold)
+    added = silver_of(spark, [{"listing_id": 2, "year_built": 2000, "property_age": 24}])
+    assert column_by_id(extend_star(before, added, gold, 2024).fact, "property_age") == [24, 24]
+
+
+def test_a_dimension_alone_cannot_renumber_the_keys_of_published_facts(spark, gold):
+    published = build_star(places(spark, ("IT", "Rome", "a")), gold).members(LOCATION)
+    other = places(spark, ("AT", "Graz", "a"), ("IT", "Rome", "a"))
+    with pytest.raises(ValueError, match="mislabel"):
+        replace_dimension(build_dimension(other, LOCATION), LOCATION, gold)
+    replace_dimension(extend_dimension(other, LOCATION, published), LOCATION, gold)
+    assert rows_of(Star.published(gold).listings("city")) == [("Rome",)]
+
+
 def test_a_repair_leaves_valid_dimensions_and_nothing_for_a_second_repair(spark, gold, data_dir):
     faulty = Star.exported(spark, data_dir)
     repaired = repair_star(faulty, gold)
