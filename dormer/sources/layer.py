@@ -14,9 +14,11 @@ back; `Layer.stale_folders` tells an operator which can go. A layer has one writ
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dormer.sources.files import JsonFolder, matching_entries, write_new, write_parts
@@ -27,6 +29,8 @@ _INSIDE = "<layer>"
 # The pattern of every name that `_new_folder` can give.
 _ANY_FOLDER = "[^_]*/" + "[0-9a-f]" * 32
 
+_BUCKET = "bucket"
+
 
 class Snapshot:
     """The tables of a layer as of one release, and the `marks` that jobs published with them."""
@@ -51,6 +55,16 @@ class Snapshot:
             raise LookupError(f"no table {table} has been published in {self.layer.root}")
         return self.layer.spark.read.schema(schema).parquet(*self.folders(table))
 
+    def read_buckets(self, table: str, keys: DataFrame) -> DataFrame:
+        """The buckets of a table that the one column of `keys` falls into; all, if it has none."""
+        if (buckets := self.tables[table].get("buckets")) is None:
+            return self.read(table)
+        numbers = keys.select(_bucket(*keys.columns, buckets)).distinct().collect()
+        names = {f"{_BUCKET}={number}" for (number,) in numbers}
+        folders = [folder for folder in self.folders(table) if folder.rpartition("/")[2] in names]
+        schema = StructType.fromJson(self.tables[table]["schema"])
+        return self.layer.spark.read.schema(schema).parquet(*folders)
+
     def _listed(self, table: str) -> list[str]:
         return self.tables[table]["folders"] if table in self.tables else []
 
@@ -76,6 +90,19 @@ class Release(Snapshot):
             folders = [f"{_INSIDE}/{folder}/{name}" for name in names]
             self._list(table, rows.select(*columns).schema, folders)
 
+    def replace_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """As `replace`, with one subfolder for each hash bucket of a key, for `read_buckets`.
+
+        The hash is that of Spark's shuffle. Rows that come from a shuffle by the key into as many
+        partitions are therefore written as one file per bucket, without another shuffle.
+        """
+        placed = rows.withColumn(_BUCKET, _bucket(key, buckets))
+        folder = _new_folder(table)
+        parts = write_parts(placed, _BUCKET, buckets, f"{self.layer.root}/{folder}")
+        self._list(table, rows.schema, [f"{_INSIDE}/{folder}/{name}" for name in chain(*parts)])
+        self.tables[table]["buckets"] = buckets
+        return self.read(table)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table without rewriting it and return the added rows as stored."""
         self._check_columns(table, rows.schema)
@@ -162,6 +189,10 @@ class Layer:
         return [path.toString() for path in paths if path.getName() not in names_in_use]
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
+
+
 def _new_folder(table: str) -> str:
     return f"{table}/{uuid.uuid4().hex}"
 

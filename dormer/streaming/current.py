@@ -1,7 +1,8 @@
 """A table of each listing's current raw version, and city figures that follow it.
 
 No row is ever too late and no listing expires, so the state is as large as the set of listings. It
-is therefore kept as a table, not in Spark's state store, where other jobs could not read it.
+is therefore kept as a table, not in Spark's state store, where other jobs could not read it. The
+table is stored in buckets by id, so that a small batch reads only the buckets of its own listings.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from dormer import schemas
 from dormer.functions.parsing import valid_price
 from dormer.operators.lookup import lookup
-from dormer.operators.sizing import estimated_bytes
+from dormer.operators.sizing import estimated_bytes, shuffle_tasks
 from dormer.operators.stacking import union_all
 from dormer.silver.dedup import latest_versions
 from dormer.sources.layer import Layer, Release, Snapshot
@@ -45,9 +46,11 @@ def track_city_prices(raw: DataFrame, layer: Layer, *, every: str | None = None)
 def current_listings(layer: Layer) -> DataFrame:
     """Each listing's latest raw row, including the batches that are still pending."""
     snapshot = layer.snapshot()
-    if PENDING_TABLE in snapshot.tables:
-        return latest_versions(union_all(_stored_tables(snapshot)))
-    return snapshot.read(CURRENT_TABLE, missing=schemas.RAW_LISTINGS)
+    stored = snapshot.read(CURRENT_TABLE, missing=schemas.RAW_LISTINGS)
+    if PENDING_TABLE not in snapshot.tables:
+        return stored
+    ids = materialize(snapshot.read(PENDING_TABLE).select("listing_id").distinct())
+    return lookup(stored, ids, ["listing_id"], "left_anti").unionByName(_latest_of(snapshot, ids))
 
 
 def city_prices(layer: Layer) -> DataFrame:
@@ -71,23 +74,29 @@ def _merge_city_prices(release: Release, batch: DataFrame) -> None:
     if _is_merge_due(release, batch):
         parts = _contributions(_rewrite(release, batch), 1)
     else:
-        stored = union_all(_stored_tables(release))
-        arrived = _hold_back(release, batch)
-        parts = release.read(CITY_TOTALS_TABLE).unionByName(_corrections(stored, arrived))
+        corrections = _corrections(release.layer.snapshot(), _hold_back(release, batch))
+        parts = release.read(CITY_TOTALS_TABLE).unionByName(corrections)
 
     sums = (F.expr(f"sum({name}) AS {name}") for name in ("listings", "priced", "amount"))
     totals = parts.groupBy("city", "magnitude").agg(*sums)
     release.replace(CITY_TOTALS_TABLE, totals.where("listings != 0"))
 
 
-def _corrections(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _corrections(published: Snapshot, arrived: DataFrame) -> DataFrame:
     """Take back what the arriving listings contributed before, and add what they contribute now."""
-    resent = lookup(stored, arrived.select("listing_id"), ["listing_id"], "left_semi")
-    before = materialize(latest_versions(resent))
+    before = materialize(_latest_of(published, arrived.select("listing_id")))
     after = latest_versions(before.unionByName(arrived))
     return _contributions(before, -1).union(_contributions(after, 1))
 
 
+def _latest_of(snapshot: Snapshot, ids: DataFrame) -> DataFrame:
+    """The latest stored or pending row of each of the given listings."""
+    tables = [snapshot.read_buckets(CURRENT_TABLE, ids)]
+    if PENDING_TABLE in snapshot.tables:
+        tables.append(snapshot.read(PENDING_TABLE))
+    return latest_versions(lookup(union_all(tables), ids, ["listing_id"], "left_semi"))
+
+
 def _is_merge_due(release: Release, batch: DataFrame) -> bool:
     if CURRENT_TABLE not in release.tables:
         return True
@@ -106,7 +115,8 @@ def _rewrite(release: Release, batch: DataFrame) -> DataFrame:
     """Merge the batch and everything pending into the table, and return that as stored."""
     versions = union_all([*_stored_tables(release), batch])
     release.drop(PENDING_TABLE)
-    return release.replace(CURRENT_TABLE, latest_versions(versions))
+    latest = latest_versions(versions)
+    return release.replace_bucketed(CURRENT_TABLE, latest, "listing_id", shuffle_tasks(latest))
 
 
 def _contributions(listings: DataFrame, sign: int) -> DataFrame:

@@ -13,11 +13,13 @@ from dormer.catalog import QUERIES
 from dormer.sources.exports import export_path, stream_bronze
 from dormer.sources.files import JsonFolder
 from dormer.sources.layer import Layer
+from dormer.sources.scratch import materialize
 from dormer.statements import sql_statements
 from dormer.streaming import current, monitors
 from tests.support import (
     arrow_table,
     assert_same_table,
+    executed_plan,
     raw_rows,
     rows_of,
     run_sql,
@@ -82,6 +84,27 @@ def test_small_batches_move_listings_without_a_rewrite(spark, tmp_path, arrive,
     assert current.current_listings(layer).count() == 20_002
 
 
+def test_a_small_batch_reads_and_shuffles_only_its_own_listings(
+    spark, tmp_path, arrive, layer, monkeypatch
+):
+    arrive({"neighborhood": str(random.Random(n).random())} for n in range(20_000))
+    current.track_city_prices(stream_bronze(spark, str(tmp_path)), layer)
+    buckets = []
+
+    def store(rows):
+        buckets.extend(file for file in rows.inputFiles() if current.CURRENT_TABLE in file)
+        return materialize(rows)
+
+    monkeypatch.setattr(current, "materialize", store)
+    arrive([{"city": "Graz", "load_timestamp": utc(2025, 6, 1)}])
+    current.track_city_prices(stream_bronze(spark, str(tmp_path)), layer)
+    assert (len(buckets), len(layer.read(current.CURRENT_TABLE).inputFiles())) == (1, 8)
+
+    plan = executed_plan(current.current_listings(layer))
+    _, shuffled = plan.split("Exchange hashpartitioning")
+    assert "LeftSemi" in shuffled and "LeftAnti" not in shuffled
+
+
 def test_a_replayed_batch_takes_effect_once(spark, tmp_path, arrive, layer, monkeypatch):
     publish = JsonFolder.create
 
