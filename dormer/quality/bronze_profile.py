@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormer import rules, schemas
@@ -10,7 +10,7 @@ from dormer.functions import listing
 from dormer.functions.constants import constant_table
 from dormer.functions.fingerprints import fingerprint
 from dormer.functions.parsing import listing_date, stated_price
-from dormer.functions.text import lowered, recode
+from dormer.functions.text import first_match, lowered, recode
 from dormer.operators.modes import elect
 from dormer.operators.stacking import stack, union_all
 from dormer.silver.dedup import identified
@@ -133,16 +133,40 @@ def country_conflicts(bronze: DataFrame) -> DataFrame:
 
 
 def unreadable_formats(bronze: DataFrame) -> DataFrame:
-    """The `shape`s of the price and date texts that cleaning cannot read, each with an `example`.
+    """The price and date texts that cleaning cannot read, by `reason` and `shape`, with examples.
 
-    In a shape, 9 stands for any run of digits. A shape with many rows is a format worth adding.
+    In a shape, 9 stands for one digit of a date or for a run of digits of a price. A date is
+    'month first', 'year first' or 'unpadded' if reading it so gives a real day, and an 'impossible
+    day' if it has one of those shapes and no reading does. Any other text has 'no digits' or is of
+    an 'other format'. A readable shape with many rows is a format worth adding.
     """
     readers = {"price": stated_price, "listing_date": listing_date}
     unread = bronze.select(
         *(F.when(F.isnull(read(name)), F.col(name)).alias(name) for name, read in readers.items())
     )
     texts = unread.unpivot([], list(readers), "column_name", "text").where("trim(text) != ''")
-    shape = F.expr("regexp_replace(text, '[0-9]+', '9') AS shape")
-    return texts.groupBy("column_name", shape).agg(
-        F.expr("count(*) AS row_count"), F.expr("min(text) AS example")
+    shape = F.expr("regexp_replace(text, IF(column_name = 'price', '[0-9]+', '[0-9]'), '9') shape")
+    distinct = texts.groupBy("column_name", "text").count()
+    return distinct.groupBy("column_name", _why_unreadable().alias("reason"), shape).agg(
+        F.expr("sum(count) AS row_count"), F.expr("min(text) AS example")
     )
+
+
+def _why_unreadable() -> Column:
+    def is_day(shape: str, *year_month_day: int) -> Column:
+        parts = [F.regexp_extract("text", shape, group).try_cast("int") for group in year_month_day]
+        return (parts[0] > 0) & F.format_string("%04d-%d-%d", *parts).try_cast("date").isNotNull()
+
+    year_last = r"\A([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})\z"
+    year_first = r"\A([0-9]{4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,2})\z"
+    text, day_first = F.col("text"), is_day(year_last, 3, 2, 1)
+    reasons = [
+        (~text.rlike("[0-9]"), "no digits"),
+        (F.col("column_name") == "price", "other format"),
+        (day_first & (F.length(text) < len("DD/MM/YYYY")), "unpadded"),
+        (day_first, "other format"),
+        (is_day(year_last, 3, 1, 2), "month first"),
+        (is_day(year_first, 1, 2, 3), "year first"),
+        (text.rlike(f"{year_last}|{year_first}"), "impossible day"),
+    ]
+    return first_match(reasons).otherwise("other format")
