@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from dormer.bronze import load
 from dormer.catalog import QUERIES, VISUALS
 from dormer.gold.star import Star
-from dormer.models.city_names import with_resolved_cities
 from dormer.plans import daily
 from dormer.plans.checks import check_warehouse
-from dormer.plans.rebuild import LAYERS, rebuild
+from dormer.plans.rebuild import CLEANING_OPTIONS, LAYERS, rebuild
 from dormer.session import get_session
 from dormer.sources.deliveries import Landing
-from dormer.sources.warehouse import Warehouse, register_views
+from dormer.sources.warehouse import Warehouse, refresh_views, register_views
 
 type Arguments = argparse.Namespace
 
@@ -42,6 +41,7 @@ def _daily(args: Arguments) -> int:
         Landing(args.landing),
         warehouse,
         args.run_time,
+        cleaning=_cleaning(args),
         retries=args.retries,
         retry_delay=timedelta(seconds=args.retry_seconds),
     )
@@ -54,20 +54,20 @@ def _adopt(args: Arguments) -> None:
     load.adopt_history(_warehouse(args).bronze, args.path)
 
 
-def _load(args: Arguments) -> None:
+def _load(args: Arguments) -> int:
     """Append the CSV files that bronze does not hold yet."""
     bronze = _warehouse(args).bronze
-    load.load_new_files(Landing(args.landing), bronze, datetime.now(UTC))
+    skipped = load.load_new_files(Landing(args.landing), bronze, datetime.now(UTC))
     load.type_new_loads(bronze)
+    refresh_views(bronze)
+    return 1 if skipped else 0
 
 
 def _build(args: Arguments) -> None:
     """Rebuild silver, gold or both."""
     warehouse = _warehouse(args)
     bronze = load.raw_listings(warehouse.bronze)
-    if args.resolve_cities:
-        bronze = with_resolved_cities(bronze)
-    rebuild(bronze, warehouse, args.year, args.select, canonical_types=args.canonical_types)
+    rebuild(bronze, warehouse, args.year, args.select, **_cleaning(args))
 
 
 def _test(args: Arguments) -> int:
@@ -80,7 +80,7 @@ def _test(args: Arguments) -> int:
 
 
 def _views(args: Arguments) -> None:
-    """Point catalog views at the published tables, for SQL clients and dashboard tools."""
+    """Publish the tables as described catalog views, which later builds and runs keep current."""
     warehouse = _warehouse(args)
     for layer in _ALL_LAYERS:
         for view in register_views(getattr(warehouse, layer), f"{args.prefix}{layer}"):
@@ -139,7 +139,12 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--save", metavar="FOLDER", help="write all rows to a new Parquet folder")
     result.add_argument("--rows", type=int, default=50, help="rows to print without --save")
 
-    run = command(_daily, warehouse, landing)
+    cleaning = argparse.ArgumentParser(add_help=False)
+    for option, purpose in CLEANING_OPTIONS.items():
+        flag = f"--{option.replace('_', '-')}"
+        cleaning.add_argument(flag, action=argparse.BooleanOptionalAction, help=purpose)
+
+    run = command(_daily, warehouse, landing, cleaning)
     run.add_argument("--run-time", type=_moment, default=today, help="default: today, 00:00 UTC")
     run.add_argument("--retries", type=int, default=daily.RETRIES)
     run.add_argument("--retry-seconds", type=float, default=daily.RETRY_DELAY.total_seconds())
@@ -147,11 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_adopt, warehouse).add_argument("path")
     command(_load, warehouse, landing)
 
-    build = command(_build, warehouse)
+    build = command(_build, warehouse, cleaning)
     build.add_argument("--select", nargs="+", choices=LAYERS, default=LAYERS)
     build.add_argument("--year", type=int, default=today.year, help="the year ages are counted to")
-    build.add_argument("--canonical-types", action="store_true", help="count 'apt' as 'apartment'")
-    build.add_argument("--resolve-cities", action="store_true", help="merge misspelt cities first")
 
     command(_test, warehouse)
     command(_views, warehouse).add_argument("--prefix", default="", help="of the schema names")
@@ -177,6 +180,11 @@ def _warehouse(args: Arguments) -> Warehouse:
     return Warehouse.at(get_session(), args.warehouse, **folders)
 
 
+def _cleaning(args: Arguments) -> dict[str, bool]:
+    """The cleaning options that were given; the warehouse remembers the others."""
+    return {name: vars(args)[name] for name in CLEANING_OPTIONS if vars(args)[name] is not None}
+
+
 def _options(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """Each value read like the option's default: as a time, as text, or else as JSON."""
     defaults = query.__kwdefaults__ or {}

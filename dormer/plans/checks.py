@@ -1,15 +1,19 @@
 """Every check that a built warehouse should pass."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dormer.bronze.load import raw_listings
 from dormer.gold.star import Star
+from dormer.operators.stacking import union_all
 from dormer.quality import integrity
 from dormer.quality.suite import SILVER_SUITE, run_suite
 from dormer.silver.build import SILVER_TABLE
 from dormer.sources.scratch import materialize
 from dormer.sources.warehouse import Warehouse
 
+GOLD_CHECKS_TABLE = "gold_checks"
+
 
 def check_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The stored result of each check by name; each row tells whether it `passed`.
@@ -27,3 +31,26 @@ def check_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
         results["dimension validity"] = materialize(integrity.dimension_validity(star))
         results["reconciliation"] = materialize(layers.selectExpr("*", agreement))
     return results
+
+
+def check_gold(warehouse: Warehouse) -> list[str]:
+    """Check gold's keys, dimensions and row count; publish the figures and name what failed."""
+    star, silver = Star.published(warehouse.gold), warehouse.silver.read(SILVER_TABLE)
+    in_silver = silver.selectExpr("count(*)").scalar()
+    counts = star.fact.selectExpr("count(*) AS fact_rows").withColumn("silver_rows", in_silver)
+    sizes = counts.selectExpr("'listings' AS subject", "*", "fact_rows = silver_rows AS passed")
+    figures = star_checks(star).union(_one_row_per_figure("row_count", sizes))
+    failed = warehouse.gold.replace(GOLD_CHECKS_TABLE, figures).where("NOT passed")
+    return sorted({f"{row.check_name} of {row.subject}" for row in failed.collect()})
+
+
+def star_checks(star: Star) -> DataFrame:
+    """The checks of keys and dimensions as rows of check_name, subject, passed, measure, value."""
+    checks = (integrity.key_integrity, integrity.dimension_validity)
+    return union_all(_one_row_per_figure(check.__name__, check(star)) for check in checks)
+
+
+def _one_row_per_figure(check_name: str, result: DataFrame) -> DataFrame:
+    subject, *figures, passed = result.columns
+    labels = [F.lit(check_name).alias("check_name"), F.col(subject).alias("subject"), passed]
+    return result.unpivot(labels, figures, "measure", "value")

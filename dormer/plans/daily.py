@@ -1,6 +1,6 @@
-"""The daily run: load the new files, rebuild silver and gold, test, and leave a notice."""
+"""The daily run: load the new files, rebuild and check silver and gold, and leave a notice."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -12,12 +12,13 @@ from dormer.bronze.load import load_new_files, raw_listings, type_new_loads
 from dormer.gold.dimensions import DIMENSIONS
 from dormer.gold.star import FACT_TABLE, Star
 from dormer.operators.stacking import union_all
+from dormer.plans.checks import check_gold
 from dormer.plans.rebuild import rebuild
 from dormer.plans.run_log import RunLog, StepFailed
 from dormer.quality.suite import RESULTS_TABLE, SILVER_SUITE, run_suite
 from dormer.silver.build import SILVER_TABLE
 from dormer.sources.deliveries import Landing
-from dormer.sources.warehouse import Warehouse
+from dormer.sources.warehouse import Warehouse, refresh_views
 
 RETRIES = 2
 RETRY_DELAY = timedelta(minutes=5)
@@ -25,14 +26,23 @@ RETRY_DELAY = timedelta(minutes=5)
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a run ended that got through all its steps. It has not `succeeded` if a test failed."""
+    """How a run ended that got through all its steps. With any `problem` it has not `succeeded`."""
 
     failed_tests: int
+    failed_gold_checks: Sequence[str]
+    skipped_files: Sequence[str]
     log: RunLog
 
+    @property
+    def problem(self) -> str | None:
+        problems = [f"{self.failed_tests} data tests failed"] if self.failed_tests else []
+        problems += [f"gold fails the {check}" for check in self.failed_gold_checks]
+        problems += [f"{path} must be renamed to be loaded" for path in self.skipped_files]
+        return "; ".join(problems) or None
+
     @property
     def succeeded(self) -> bool:
-        return self.failed_tests == 0
+        return self.problem is None
 
 
 def run_day(
@@ -40,6 +50,7 @@ def run_day(
     warehouse: Warehouse,
     run_time: datetime,
     *,
+    cleaning: Mapping[str, bool] | None = None,
     retries: int = RETRIES,
     retry_delay: timedelta = RETRY_DELAY,
     notify: Callable[[dict[str, Any]], object] | None = None,
@@ -47,39 +58,51 @@ def run_day(
     """Do the run of `run_time`, or what is left of it if it was started before.
 
     A step starts only after the one before it has succeeded, and raises `StepFailed` once it is
-    out of retries. Failed data tests undo nothing; they only mark the run as failed. Either way
-    the run ends with a notice in its log, which is also passed to `notify`.
+    out of retries. Failed tests and checks undo nothing; they only mark the run as failed. Either
+    way the run ends with a notice in its log, which is also passed to `notify`.
+
+    Silver is cleaned under the options it was last built with, changed by those in `cleaning`. The
+    slicer summary is replaced with the star, and registered views move on to the new tables.
     """
     if run_time.tzinfo is None:
         raise ValueError("the run time needs a time zone")
     log = RunLog(warehouse.bronze.spark, warehouse.run_logs, run_time)
     step = partial(log.complete, retries=retries, retry_delay=retry_delay)
 
-    def load() -> None:
-        load_new_files(landing, warehouse.bronze, run_time)
+    def load() -> list[str]:
+        skipped = load_new_files(landing, warehouse.bronze, run_time)
         type_new_loads(warehouse.bronze)
+        return skipped
 
     def build(layer: str) -> None:
-        rebuild(raw_listings(warehouse.bronze), warehouse, run_time.astimezone(UTC).year, [layer])
+        year = run_time.astimezone(UTC).year
+        rebuild(raw_listings(warehouse.bronze), warehouse, year, [layer], **cleaning or {})
 
     def test() -> int:
         return run_suite(warehouse.silver.read(SILVER_TABLE), SILVER_SUITE, warehouse.silver).failed
 
+    def refresh() -> None:
+        for layer in (warehouse.bronze, warehouse.silver, warehouse.gold):
+            refresh_views(layer)
+
     def close(problem: str | None) -> None:
         notice = log.record("notice", outcome="failed" if problem else "succeeded", problem=problem)
         if notify:
             notify(notice)
 
     try:
-        step("load_bronze", load)
+        skipped_files = step("load_bronze", load) or []
         step("build_silver", partial(build, "silver"))
         step("build_gold", partial(build, "gold"))
         failed_tests = step("test_silver", test)
+        failed_gold_checks = step("check_gold", partial(check_gold, warehouse))
+        step("refresh_views", refresh)
     except StepFailed as failure:
         close(str(failure))
         raise
-    close(f"{failed_tests} data tests failed" if failed_tests else None)
-    return Outcome(failed_tests, log)
+    outcome = Outcome(failed_tests, failed_gold_checks, skipped_files, log)
+    close(outcome.problem)
+    return outcome
 
 
 def run_report(warehouse: Warehouse) -> DataFrame:

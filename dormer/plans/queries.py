@@ -1,12 +1,16 @@
 """Jobs across layers that start from the bronze table of an export folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dormer import defaults
 from dormer.gold.star import Star
+from dormer.plans.lineage import trace_deliveries
+from dormer.plans.published import data_dictionary
 from dormer.plans.rebuild import preview_city_table, rebuild
-from dormer.sources.exports import read_bronze
-from dormer.sources.warehouse import Warehouse
+from dormer.sources.exports import read_bronze, read_export
+from dormer.sources.warehouse import Warehouse, register_views
 
 # What shows that a rebuilt star fits together: the keys, something from each dimension, the prices.
 _KEYS = ("listing_id", "date_key", "location_key", "property_key")
@@ -25,5 +29,34 @@ def warehouse_rebuild(
 def city_summary_from_raw(
     spark: SparkSession, data_dir: str, *, year: int = defaults.RUN_YEAR
 ) -> DataFrame:
-    """The dashboard's table of cities, computed from bronze in one job."""
+    """The dashboard's table of cities, from bronze through cleaning and the star in one job."""
     return preview_city_table(read_bronze(spark, data_dir), year)
+
+
+def warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = defaults.RUN_YEAR,
+    output: str | None = None,
+    prefix: str | None = None,
+) -> DataFrame:
+    """Rebuild and publish silver and gold with descriptions, and return their data dictionary.
+
+    The schemas are `<prefix>silver` and `<prefix>gold`. A scratch warehouse has the prefix
+    'scratch_' by default, so that it never takes over the names of a real one.
+    """
+    warehouse = Warehouse.at(spark, output) if output else Warehouse.temporary(spark)
+    rebuild(read_bronze(spark, data_dir), warehouse, year)
+    prefix = prefix or ("" if output else "scratch_")
+    register_views(warehouse.silver, f"{prefix}silver")
+    register_views(warehouse.gold, f"{prefix}gold")
+    return data_dictionary(spark, f"{prefix}silver", f"{prefix}gold")
+
+
+def delivery_lineage(
+    spark: SparkSession, data_dir: str, *, load_time: datetime = defaults.RUN_TIME
+) -> DataFrame:
+    """Per delivered file, which lines reach silver, why the others do not, and what it repeats."""
+    lines = read_export(spark, data_dir, "listing_files")
+    return trace_deliveries(lines, read_bronze(spark, data_dir), load_time)

@@ -1,38 +1,82 @@
 """Rebuilding silver from bronze and gold from silver."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from dormer.dashboard import figures
-from dormer.gold.build import build_star
+from dormer.dashboard.market import SLICER_SUMMARY_TABLE, slicer_summary
+from dormer.gold.build import build_star, write_star
+from dormer.gold.dimensions import DIMENSIONS
+from dormer.gold.star import FACT_TABLE, Star
+from dormer.models.city_names import with_resolved_cities
+from dormer.plans.checks import GOLD_CHECKS_TABLE
 from dormer.silver.build import SILVER_TABLE, clean
-from dormer.sources.warehouse import Warehouse
+from dormer.sources.layer import Layer, Release
+from dormer.sources.warehouse import Warehouse, refresh_views
 
 LAYERS = ("silver", "gold")
 
+# The choices about cleaning, all off until they are set.
+CLEANING_OPTIONS = {
+    "canonical_types": "count 'apt' as 'apartment'",
+    "country_by_vote": "fill a missing country with the one most often given for the city",
+    "resolve_cities": "merge misspelt cities first",
+}
+
 
 def rebuild(
     bronze: DataFrame,
     warehouse: Warehouse,
     year: int,
     layers: Collection[str] = LAYERS,
-    *,
-    canonical_types: bool = False,
+    **cleaning: bool,
 ) -> None:
-    """Replace the tables of the given layers in full. Gold is built from the published silver."""
+    """Replace the tables of the given layers in full, and point their views at the new ones.
+
+    Gold is built from the published silver. The `CLEANING_OPTIONS` that are given are published
+    with silver, and hold for later rebuilds and daily runs until they are given again.
+    """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"cannot rebuild {sorted(unknown)}; the layers are {LAYERS}")
+    if unknown := set(cleaning) - set(CLEANING_OPTIONS):
+        raise ValueError(f"{sorted(unknown)} are not among the options {list(CLEANING_OPTIONS)}")
     if "silver" in layers:
-        warehouse.silver.replace(SILVER_TABLE, clean(bronze, year, canonical_types=canonical_types))
+        _rebuild_silver(bronze, warehouse.silver, year, cleaning)
+        refresh_views(warehouse.silver)
     if "gold" in layers:
-        build_star(warehouse.silver.read(SILVER_TABLE), warehouse.gold)
+        with warehouse.gold.release() as release:
+            write_star(warehouse.silver.read(SILVER_TABLE), release)
+            _follow_star(release)
+        refresh_views(warehouse.gold)
+
+
+def copy_star(star: Star, gold: Layer) -> None:
+    """Publish a copy of an existing star as gold, together with its slicer summary."""
+    with gold.release() as release:
+        for table in (*(dimension.table for dimension in DIMENSIONS), FACT_TABLE):
+            release.replace(table, star.read(table))
+        _follow_star(release)
+    refresh_views(gold)
 
 
 def preview_city_table(bronze: DataFrame, year: int) -> DataFrame:
-    """The dashboard's unfiltered table of cities as a rebuild would leave it, with nothing written.
+    """The dashboard's unfiltered table of cities, from a silver table and a star in scratch."""
+    scratch = Warehouse.temporary(bronze.sparkSession)
+    silver = scratch.silver.replace(SILVER_TABLE, clean(bronze, year))
+    return figures.summarize(build_star(silver, scratch.gold), ["city"], figures.CITY_MEANS)
 
-    The star only swaps a listing's place for a key that the dashboard swaps back, so that round
-    trip cancels out and the cleaned rows go straight into the dashboard's aggregation.
-    """
-    return figures.summarize(clean(bronze, year), ["city"], figures.CITY_MEANS)
+
+def _rebuild_silver(bronze: DataFrame, silver: Layer, year: int, given: Mapping[str, bool]) -> None:
+    with silver.release() as release:
+        release.marks["cleaning"] = {**release.marks.get("cleaning", {}), **given}
+        options = dict(release.marks["cleaning"])
+        if options.pop("resolve_cities", False):
+            bronze = with_resolved_cities(bronze)
+        release.replace(SILVER_TABLE, clean(bronze, year, **options))
+
+
+def _follow_star(release: Release) -> None:
+    """Keep what is derived from the star from outliving it."""
+    release.replace(SLICER_SUMMARY_TABLE, slicer_summary(Star(release.read)))
+    release.drop(GOLD_CHECKS_TABLE)

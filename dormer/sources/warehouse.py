@@ -5,10 +5,13 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from dormer.descriptions import TABLES, describe_column
 from dormer.sources.files import absolute
-from dormer.sources.layer import Layer
+from dormer.sources.layer import Layer, Snapshot
 from dormer.sources.scratch import scratch_path
 
+_VIEW_SCHEMAS = "view_schemas"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -49,25 +52,40 @@ def layer_at(spark: SparkSession, root: str | None) -> Layer:
 
 
 def register_views(layer: Layer, schema_name: str) -> list[str]:
-    """Point the views `<schema_name>.<table>` at the layer's latest release, for SQL clients."""
-    spark, snapshot = layer.spark, layer.snapshot()
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema_name)}")
-    views = []
-    for table in sorted(snapshot.tables):
-        fields = snapshot.read(table).schema.fields
-        columns = ", ".join(_quoted(field.name) for field in fields)
-        nulls = ", ".join(
-            f"CAST(NULL AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
-            for field in fields
-        )
-        selects = [f"SELECT {nulls} WHERE false"] + [
-            f"SELECT {columns} FROM parquet.{_quoted(absolute(spark, folder))}"
-            for folder in snapshot.folders(table)
-        ]
-        view = f"{_quoted(schema_name)}.{_quoted(table)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
-        views.append(f"{schema_name}.{table}")
-    return views
+    """Publish the layer's tables to SQL clients as `<schema_name>.<table>`, with descriptions.
+
+    The layer remembers the name, so that rebuilds and daily runs keep the views current.
+    """
+    with layer.release() as release:
+        release.marks[_VIEW_SCHEMAS] = sorted({*release.marks.get(_VIEW_SCHEMAS, ()), schema_name})
+    refresh_views(layer)
+    return [f"{schema_name}.{table}" for table in sorted(release.tables)]
+
+
+def refresh_views(layer: Layer) -> None:
+    """Point the views that were registered for the layer, if any, at its latest release."""
+    snapshot = layer.snapshot()
+    for schema_name in snapshot.marks.get(_VIEW_SCHEMAS, ()):
+        layer.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema_name)}")
+        for table in snapshot.tables:
+            view = f"{_quoted(schema_name)}.{_quoted(table)}"
+            layer.spark.sql(f"CREATE OR REPLACE VIEW {view} {_view_definition(snapshot, table)}")
+
+
+def _view_definition(snapshot: Snapshot, table: str) -> str:
+    types = dict(snapshot.read(table).dtypes)
+    columns = ", ".join(map(_quoted, types))
+    described = ", ".join(_quoted(name) + _comment(describe_column(table, name)) for name in types)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in types.items())
+    selects = [f"SELECT {nulls} WHERE false"] + [
+        f"SELECT {columns} FROM parquet.{_quoted(absolute(snapshot.layer.spark, folder))}"
+        for folder in snapshot.folders(table)
+    ]
+    return f"({described}){_comment(TABLES.get(table))} AS {' UNION ALL '.join(selects)}"
+
+
+def _comment(text: str | None) -> str:
+    return " COMMENT '" + text.replace("'", r"\'") + "'" if text else ""
 
 
 def _quoted(name: str) -> str:

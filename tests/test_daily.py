@@ -9,11 +9,12 @@ from dormer.gold import build as gold_build
 from dormer.gold.star import Star
 from dormer.plans import daily
 from dormer.plans.checks import check_warehouse
+from dormer.plans.published import data_dictionary
 from dormer.plans.rebuild import rebuild
 from dormer.plans.run_log import RunLog, StepFailed
 from dormer.silver.build import SILVER_TABLE
 from dormer.sources.deliveries import Landing
-from dormer.sources.warehouse import Warehouse
+from dormer.sources.warehouse import Warehouse, register_views
 from tests.support import bronze_of, rows_of, sound_line, utc, write_delivery
 
 MONDAY, TUESDAY = utc(2026, 7, 6), utc(2026, 7, 7)
@@ -67,6 +68,35 @@ def test_two_days_of_which_the_second_fails_a_test(inbox, warehouse):
     ]
 
 
+def test_options_views_and_descriptions_outlast_a_daily_run(spark, inbox, warehouse):
+    rebuild(bronze_of(spark, [{}]), warehouse, 2026, country_by_vote=True)
+    register_views(warehouse.silver, "kept_silver")
+    register_views(warehouse.gold, "kept_gold")
+    in_town = [sound_line(3, city="Ulm", country="Germany"), sound_line(4, city="Ulm")]
+    write_delivery(inbox / "town.csv", in_town)
+    assert run(inbox, warehouse, MONDAY).succeeded
+
+    expected = [("Austria", 2), ("Germany", 2)]
+    summary = spark.table("kept_gold.slicer_summary").where("NOT (by_type OR by_condition)")
+    assert rows_of(Star.in_catalog(spark, "kept_gold").totals(["country"])) == expected
+    assert rows_of(summary.where("by_country").select("country", "listings")) == expected
+    assert rows_of(spark.table("kept_gold.gold_checks").groupBy("passed").count()) == [(True, 32)]
+
+    entries = data_dictionary(spark, "kept_silver", "kept_gold").collect()
+    assert len({(row.table_name, row.description) for row in entries if row.description}) == 47
+    (key,) = (row for row in entries if row[:2] == ("silver", "listing_id"))
+    assert (*key[2:4], *key[5:]) == (1, "bigint", "not_null,unique", 4, 0)
+    assert "dashboard's" in spark.catalog.getTable("kept_gold.slicer_summary").description
+
+
+def test_a_fact_table_that_loses_a_row_fails_the_run(inbox, warehouse, monkeypatch):
+    build_fact = gold_build.build_fact
+    monkeypatch.setattr(gold_build, "build_fact", lambda *tables: build_fact(*tables).limit(1))
+    outcome = run(inbox, warehouse, MONDAY)
+    assert (outcome.failed_tests, outcome.succeeded) == (0, False)
+    assert outcome.log.events[-1]["problem"] == "gold fails the row_count of listings"
+
+
 def test_a_run_that_dies_twice_ends_like_an_undisturbed_one(inbox, warehouse, monkeypatch):
     def die(*arguments, **options):
         raise KeyboardInterrupt

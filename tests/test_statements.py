@@ -14,7 +14,12 @@ STATEMENTS = sql_statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
 
 # These list every column even for an empty table, which their statements cannot.
-LISTING_EVERY_COLUMN = {"dq_missing_profile": 16, "imputation_audit": 13, "imputation_backtest": 13}
+LISTING_EVERY_COLUMN = {
+    "dq_missing_profile": 16,
+    "imputation_audit": 13,
+    "imputation_backtest": 13,
+    "warehouse_catalog": 47,
+}
 
 
 @contextmanager
