@@ -22,6 +22,8 @@ from dormer.llm.buffers import list_array, list_offsets
 from dormer.llm.byte_bpe import TOKEN_IDS, ByteBpe
 from dormer.llm.parts import collect_in_parts
 from dormer.llm.tasks import apply_to, struct_array, text_of, with_fields
+from dormer.operators.lookup import lookup
+from dormer.sources.scratch import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
@@ -52,10 +54,13 @@ def rotate_perspectives(
     named = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER))
     turns = turns.select("conv_id", "turn", named.alias("speaker"), text_of("text").alias("text"))
     parts = collect_in_parts(turns, "conv_id", ["turn", "speaker", "text"], turns_per_part)
-    speaking = turns.where(~F.col("speaker").isin(*narrators))
-    views = speaking.selectExpr("conv_id AS viewed", "speaker AS perspective").distinct()
 
-    viewed = parts.join(views, F.expr("conv_id <=> viewed"))
+    # A conversation in one part shows its own participants; only the longer ones need a join.
+    casts = materialize(_participants_of_long(turns, narrators, turns_per_part))
+    listed = lookup(parts, casts, ["conv_id"], null_safe=True, profile=turns)
+    present = F.array_except("members.speaker", F.lit(list(narrators)).cast("array<string>"))
+    perspectives = F.when(F.isnull("participant"), present).otherwise(F.array("participant"))
+    viewed = listed.withColumn("perspective", F.explode(perspectives))
     messages = F.transform("members", lambda turn: _message(turn, narrators))
     return viewed.withColumn("messages", messages).select(
         "conv_id",
@@ -76,6 +81,14 @@ def with_token_masks(dialogues: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     return with_fields(dialogues, apply_to(F.struct("text", "loss_spans"), encode, _MASKED_TOKENS))
 
 
+def _participants_of_long(turns: DataFrame, narrators: Sequence[str], limit: int) -> DataFrame:
+    """Each conv_id with more than `limit` turns, once for every `participant`."""
+    spoken = turns.groupBy("conv_id", F.col("speaker").alias("participant")).count()
+    long = spoken.selectExpr("*", "sum(count) OVER (PARTITION BY conv_id) AS turns")
+    taking_part = (F.col("turns") > limit) & ~F.col("participant").isin(*narrators)
+    return long.where(taking_part).select("conv_id", "participant")
+
+
 def _message(turn: Column, narrators: Sequence[str]) -> Column:
     own = turn["speaker"] == F.col("perspective")
     name = F.regexp_replace(turn["speaker"], r"[\s<|>]", "_")
