@@ -53,7 +53,7 @@ _DICTIONARY_BYTES = 256 << 10
 class ToxicityModel:
     """Two dictionaries, and the share of toxic documents at each threshold of the saving.
 
-    Even a window that stands in the toxic dictionary takes `fixed_bytes`, for headers and one match.
+    Even a window that is in the toxic dictionary takes `fixed_bytes`, for headers and one match.
     Lengths are compared beyond that, or a short insult could never save as much as a long one.
     """
 

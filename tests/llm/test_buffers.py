@@ -60,8 +60,8 @@ def test_a_row_beyond_the_slice_size_comes_whole_and_alone():
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, plain_ids, texts):
     expected = [plain_ids(text) for text in texts]
     assert tokenizer.encode(pa.array(texts, pa.string())).to_pylist() == expected
-    by_word = [[n for word in tokenizer.split(text or "") for n in plain_ids(word)] for text in texts]
-    assert by_word == expected
+    split = (tokenizer.split(text or "") for text in texts)
+    assert [[number for word in words for number in plain_ids(word)] for words in split] == expected
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts(vocabularies):

@@ -87,7 +87,8 @@ def test_the_everyday_phrases_are_counted_even_where_suppressed(spark, data_dir,
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     for text, row in zip(texts, by_id(license_findings(spark, str(tmp_path))), strict=True):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         runs = ((n, " ".join(words[n : n + size])) for n in range(len(words)) for size in (2, 3))
         places = {start: phrases[run] for start, run in runs if run in phrases}
         assert (row["n_words"], row["n_base"]) == (len(words), len(places))

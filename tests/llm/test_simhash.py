@@ -9,7 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dormer.llm.queries import near_duplicate_groups
-from dormer.llm.simhash import drop_near_duplicates, group_near_duplicates, key_masks, spanning_links
+from dormer.llm.simhash import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    key_masks,
+    spanning_links,
+)
 from dormer.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, stored, with_clashing
 from tests.support import rows_of, table

@@ -33,7 +33,7 @@ def store(spark, tokenizer, tmp_path_factory):
     return folder, write_tokens(docs, str(folder), tokenizer, end_id=0, shard_documents=100)
 
 
-def test_odd_rows_and_wide_ids_make_the_round_trip(spark, as_if_large, tokenizer, plain_ids, tmp_path):
+def test_odd_rows_and_wide_ids_come_back(spark, as_if_large, tokenizer, plain_ids, tmp_path):
     given = [(-5, "first"), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice"), (None, "last")]
     docs = with_clashing(table(spark, "doc_id int, text string", given[::-1]), "start", "packed")
     write_tokens(docs, str(tmp_path / "s"), tokenizer, end_id=70_000, shard_documents=2)

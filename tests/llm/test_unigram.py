@@ -14,7 +14,15 @@ from dormer.llm.inputs import piece_model
 from dormer.llm.queries import sentence_pieces
 from dormer.llm.trie import DoubleArrayTrie
 from dormer.llm.unigram import SPACE_MARKER, UnigramModel, decode_pieces, encode_pieces
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored, tricky_texts, with_clashing
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    stored,
+    tricky_texts,
+    with_clashing,
+)
 from tests.support import table
 
 keys = st.lists(st.sampled_from([0, 1, 97, 98, 255]), min_size=1, max_size=5).map(bytes)

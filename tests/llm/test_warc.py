@@ -57,16 +57,17 @@ def test_odd_pages_make_the_round_trip(spark, any_size, tmp_path):
     (entry,) = (row for row in index.to_pylist() if row["page_id"] == 1)
     member = (folder / entry["file"]).read_bytes()[entry["offset"] :][: entry["size"]]
     header, _, block = gzip.decompress(member).partition(b"\r\n\r\n")
-    assert header.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and b"\nWARC-Type: f" not in header
+    assert header.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
+    assert b"\nWARC-Type: forged" not in header
     assert header.endswith(b"Content-Length: %d" % (len(block) - 4))
     assert block.endswith(b"\r\n\r\n" + long.encode() + b"\r\n\r\n")
 
     of_record = chunks.where(chunks["record_id"] == entry["record_id"])
     so_far = b""
-    for _, data, digest, ok in rows_of(of_record["chunk_no", "data", "running_digest", "digest_matches"]):
-        so_far += data
-        assert len(data) <= 700 and digest == sha1(so_far)
-    assert so_far == long.encode() and ok
+    for chunk in of_record.orderBy("chunk_no").collect():
+        so_far += chunk.data
+        assert len(chunk.data) <= 700 and chunk.running_digest == sha1(so_far)
+    assert so_far == long.encode() and chunk.digest_matches
 
 
 def test_small_payloads_can_stay_responses(spark, tmp_path):
@@ -84,8 +85,8 @@ def test_no_pages_and_no_overwriting(spark, tmp_path):
 
 
 def test_plain_files_of_other_tools_are_read_and_drafts_of_dead_tasks_are_not(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nNote: two\r\n lines\r\nContent-Length: 2\r\n\r\nhi"
-    (tmp_path / "other.warc").write_bytes(record + b"\r\n\r\n")
+    record = b"WARC/1.0\r\nwarc-type: resource\r\nNote: two\r\n lines\r\nContent-Length: 2\r\n"
+    (tmp_path / "other.warc").write_bytes(record + b"\r\nhi\r\n\r\n")
     with pytest.raises(RuntimeError), create(tmp_path.as_uri(), "lost.warc") as file:
         file.write(record)
         raise RuntimeError("the executor is lost")
@@ -101,7 +102,8 @@ def test_a_huge_record_takes_the_memory_of_a_chunk():
     (last,) = (chunk for chunk in read_chunks(gzip.open(file), 1 << 16) if chunk["is_last"])
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert (last["chunk_no"], last["running_bytes"], last["digest_matches"]) == (1023, 1 << 26, False)
+    assert (last["chunk_no"], last["running_bytes"]) == (1023, 1 << 26)
+    assert last["digest_matches"] is False
     assert peak < 1 << 21
 
 
