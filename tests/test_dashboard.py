@@ -8,7 +8,7 @@ from dormer.dashboard import prices
 from dormer.gold.star import Star
 from tests.support import rows_of, write_export
 
-LOCATIONS = [(1, "FR", "Nice", "a"), (2, "FR", "Nice", "b"), (3, "FR", "Lyon", "a"), (4, "AT", None)]
+LOCATIONS = [(1, "FR", "Nice", "a"), (2, "FR", "Nice", "b"), (3, "FR", "Lyon", "a"), (4, "AT")]
 PROPERTIES = [(1, "house", "New", "gas", "YES", "A"), (2, "villa", "Old", "gas", None, "A")]
 DATES = [(1, None, 2020, 1, 1, 1), (2, None, 2020, 12, 1, 4), (3, None, 2021, 1, 1, 1)]
 

@@ -129,7 +129,8 @@ def test_no_listing_is_lost_or_multiplied_on_its_way_through_the_star(spark):
 
 
 def test_a_vote_fills_only_missing_countries_and_goes_before_the_list(spark):
-    places = [("Graz", "Peru"), ("Graz", "Chad"), ("Graz", None), ("Linz", ""), ("", "Mali"), ("", "")]
+    places = [("Graz", "Peru"), ("Graz", "Chad"), ("Graz", None), ("Linz", "")]
+    places += [("", "Mali"), ("", "")]
     bronze = bronze_of(spark, ({"city": city, "country": country} for city, country in places))
     countries = column_by_id(clean(bronze, 2026, country_by_vote=True), "country")
     assert countries == ["Peru", "Chad", "Chad", "Austria", "Mali", "Unknown"]
