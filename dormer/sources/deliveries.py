@@ -18,6 +18,7 @@ from dormer.sources.scratch import materialize
 
 # A field with the comma after it. Possessive quantifiers keep matching linear on any line.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_UNQUOTE = """f -> IF(f LIKE '"%"', replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
 
 # What Hadoop and Spark leave in a folder that they write to.
 _BOOKKEEPING = ("_SUCCESS", "_temporary", "_spark_metadata")
@@ -76,24 +77,18 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def _fields(lines: DataFrame) -> DataFrame:
     """Split each `line` that is not blank, or keep it whole if it has another number of fields."""
     expected = len(schemas.DELIVERED_FIELDS)
-    with_quotes = f"regexp_extract_all(line || ',', '{_FIELD}')"
+    with_quotes = f"transform(regexp_extract_all(line || ',', '{_FIELD}'), {_UNQUOTE})"
     written = f"""IF(contains(line, '"'), {with_quotes}, split(line, ',', {expected + 1}))"""
     split = lines.where("trim(line) != ''").selectExpr(
         f"{written} AS written", "line", "file_name", "received_at"
     )
-    sound = f"size(written) = {expected}"
+    sound = F.expr(f"IF(size(written) = {expected}, written, NULL)")
     fields = (
-        f"IF({sound}, {_unquoted(f'written[{position}]')}, NULL) AS {name}"
+        f"nullif(get(written, {position}), '') AS {name}"
         for position, name in enumerate(schemas.DELIVERED_FIELDS)
     )
-    corrupt = f"IF({sound}, NULL, line) AS corrupt_line"
-    return computed_once(split).selectExpr(*fields, corrupt, "file_name", "received_at")
-
-
-def _unquoted(field: str) -> str:
-    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    cases = f"""WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%"' THEN {inside}"""
-    return f"CASE {cases} ELSE {field} END"
+    others = "IF(written IS NULL, line, NULL) AS corrupt_line", "file_name", "received_at"
+    return computed_once(split).withColumn("written", sound).selectExpr(*fields, *others)
 
 
 def _with_source_file(text: DataFrame) -> DataFrame:

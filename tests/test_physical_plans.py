@@ -50,7 +50,7 @@ def test_facts_are_added_up_before_they_meet_a_large_dimension(spark, as_if_larg
 
 
 @pytest.mark.parametrize(
-    "name", ["silver_canonical_types", "joint_imputation", "learned_price_fill"]
+    "name", ["silver_canonical_types", "joint_imputation", "learned_price_fill", "bronze_typing"]
 )
 def test_the_longest_formulas_still_get_compiled(spark, data_dir, capsys, name):
     result = QUERIES[name](spark, data_dir)
