@@ -4,9 +4,12 @@ Spark's CSV reader cannot promise that: it skips lines of tabs or control charac
 first line with any text for the header, and fails the job on a line with very many fields.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,6 @@ from dormer import schemas
 from dormer.operators.lookup import lookup
 from dormer.operators.stacking import computed_once
 from dormer.sources.files import NO_FILE_IS_TOO_OLD, matching_entries
-from dormer.sources.scratch import materialize
 
 # A field with the comma after it. Possessive quantifiers keep matching linear on any line.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -101,11 +103,22 @@ def _with_source_file(text: DataFrame) -> DataFrame:
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:
-    """Text files carry no line numbers, but each scan of them meets the lines in the same order."""
-    numbered = lines.withColumn("position", F.monotonically_increasing_id())
-    starts = numbered.where("in_first_split").groupBy("source_path")
-    headers = materialize(starts.agg(F.min("position").alias("position")).select("position"))
-    return lookup(numbered, headers, ["position"], "left_anti")
+    """Text files carry no line numbers, but a task meets the lines of each split in their order.
+
+    Headers must be found by the same scan that drops them. Splits depend on the number of cores, so
+    the positions that one scan saw mean nothing to the next once an executor has come or gone.
+    """
+
+    def data_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_path = ""
+        for batch in filter(len, batches):
+            paths = batch["source_path"]
+            previous = pa.concat_arrays([pa.array([last_path], paths.type), paths[:-1]])
+            is_header = pc.and_(batch["in_first_split"], pc.not_equal(paths, previous))
+            yield batch.filter(pc.invert(is_header))
+            last_path = paths[-1].as_py()
+
+    return lines.mapInArrow(data_lines, lines.schema)
 
 
 def _path_part(position: int) -> str:

@@ -109,6 +109,23 @@ def test_only_first_lines_and_spaces_are_left_out(spark, inbox, bronze, loader):
     assert rows_of(loaded) == sound + [(None, line) for line in sorted(broken)]
 
 
+def test_headers_are_found_even_if_the_cluster_shrinks_during_a_load(spark, inbox):
+    for start in range(0, 20, 5):
+        lines = [csv_line(listing_id=number) for number in range(start, start + 5)]
+        write_delivery(inbox / f"{start}.csv", lines)
+    landing, cores = Landing(str(inbox)), "spark.sql.leafNodeDefaultParallelism"
+    with settings(spark, {cores: "4"}):
+        parsed = landing.parse(landing.read(spark))
+    with settings(spark, {cores: "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert rows_of(parsed.select("listing_id")) == sorted((str(n),) for n in range(20))
+
+
+def test_bytes_that_are_no_utf8_do_not_fail_the_load(inbox, bronze):
+    (inbox / "a.csv").write_bytes(f"{HEADER}\n{csv_line(city='Liège')}\n".encode("latin-1"))
+    loaded = load.load_folder(Landing(str(inbox)), bronze, NOON)
+    assert rows_of(loaded.select("city")) == [("Li\ufffdge",)]
+
+
 def test_files_that_spark_would_skip_are_reported(inbox, bronze):
     for name in ("may.csv", "_june.csv", "late/.july.csv", "_SUCCESS"):
         write_delivery(inbox / name, [csv_line(listing_id=1)])
