@@ -16,7 +16,7 @@ from dormer.gold.dimensions import DIMENSIONS, Dimension, build_dimension, new_m
 from dormer.gold.star import FACT_TABLE, Star
 from dormer.operators.concurrency import in_parallel
 from dormer.operators.lookup import lookup
-from dormer.operators.sizing import measured
+from dormer.operators.sizing import measure_together, measured
 from dormer.sources.layer import Layer, Release
 
 
@@ -46,11 +46,12 @@ def replace_dimension(members: DataFrame, dimension: Dimension, gold: Layer) ->
 
 def build_fact(silver: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """One fact row per silver row. A key is null where one of its attributes is null."""
+    keys = {d: members[d].selectExpr(d.key, *d.attributes) for d in DIMENSIONS}
+    measure_together(keys.values())
     rows = silver
     # The location comes last: if it needs a shuffle, the other attributes are gone by then.
     for dimension in reversed(DIMENSIONS):
-        keys = members[dimension].selectExpr(dimension.key, *dimension.attributes)
-        rows = lookup(rows, keys, dimension.attributes, profile=silver)
+        rows = lookup(rows, keys[dimension], dimension.attributes, profile=silver)
     return rows.selectExpr(*schemas.FACT_LISTING.names)
 
 

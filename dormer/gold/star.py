@@ -1,6 +1,6 @@
 """The star schema as a reader sees it: facts with the attributes they ask for, under filters."""
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import Self
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dormer import schemas
 from dormer.gold.dimensions import DIMENSIONS, Dimension
 from dormer.operators.lookup import lookup
-from dormer.operators.sizing import is_small
+from dormer.operators.sizing import is_small, measure_together
 from dormer.sources.exports import read_export
 from dormer.sources.layer import Layer
 
@@ -111,15 +111,18 @@ class Star:
                 rows = rows.join(members.hint("merge"), key, how)
         return add_up([*by, *bins])
 
-    def _joins(self, columns: Collection[str]) -> Iterator[tuple[str, DataFrame, str]]:
+    def _joins(self, columns: Collection[str]) -> list[tuple[str, DataFrame, str]]:
         """The key, the members and the kind of join of each dimension that a query needs."""
+        joins = []
         for dimension in DIMENSIONS:
             wanted = [column for column in columns if _HOMES.get(column) is dimension]
             filtered = any(_HOMES.get(column) is dimension for column in self.filters)
             if wanted or filtered:
                 members = self._passing(self.members(dimension), dimension)
                 how = "inner" if filtered else "left"
-                yield dimension.key, members.selectExpr(dimension.key, *wanted), how
+                joins.append((dimension.key, members.selectExpr(dimension.key, *wanted), how))
+        measure_together(members for _, members, _ in joins)
+        return joins
 
     def _filtered(self, column: str, condition: Column) -> Self:
         if column in self.filters:

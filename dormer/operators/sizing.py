@@ -4,11 +4,13 @@ All of them compare with the session's spark.sql.autoBroadcastJoinThreshold, so
 setting decides what counts as small, and -1 turns every shortcut off.
 """
 
+from collections.abc import Iterable
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dormer.operators.concurrency import in_parallel
 from dormer.sources.scratch import materialize
 
 # Spark holds a row as one word for its nulls and one for each column, followed by longer values.
@@ -44,6 +46,12 @@ def is_small(table: DataFrame) -> bool:
     return seems_small(table) and payload_bytes(table) <= _threshold(table)
 
 
+def measure_together(tables: Iterable[DataFrame]) -> None:
+    """Read side by side the tables that `is_small` would otherwise read one after the other."""
+    if len(doubtful := list(filter(seems_small, tables))) > 1:
+        in_parallel(doubtful[0].sparkSession, payload_bytes, doubtful)
+
+
 def is_small_per_task(table: DataFrame) -> bool:
     """Whether each task's part of the table is small, once a shuffle has spread it evenly."""
     limit = _threshold(table) * shuffle_tasks(table)
