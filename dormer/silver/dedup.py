@@ -1,6 +1,7 @@
 """One raw row per listing."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dormer import schemas
 
@@ -32,9 +33,17 @@ def versions_per_load(bronze: DataFrame) -> DataFrame:
 
 
 def counted_versions(bronze: DataFrame) -> DataFrame:
-    """`latest_versions`, each with the `row_count` of the raw rows that it stands for."""
-    counts = identified(bronze).groupBy("listing_id").count().toDF("listing_id", "row_count")
-    return latest_versions(bronze).join(counts.hint("merge"), "listing_id")
+    """`latest_versions`, each with the `row_count` of the raw rows that it stands for.
+
+    Counting would keep a ranking from dropping rows before its shuffle. The winner is therefore
+    found as the smallest struct, by the same aggregate that counts: one scan and one shuffle.
+    """
+    values = (f"isnull({name}), {name}" for name in schemas.LISTING_FIELDS)
+    winner = f"min(struct(-unix_micros(load_timestamp), {', '.join(values)}, load_timestamp))"
+    listings = identified(bronze).groupBy("listing_id")
+    counted = listings.agg(F.expr(f"{winner} AS winner"), F.expr("count(*) AS row_count"))
+    kept = (f"winner.{name}" for name in (*schemas.LISTING_FIELDS, "load_timestamp"))
+    return counted.select("listing_id", *kept, "row_count")
 
 
 def _winners(bronze: DataFrame, by: str, *tie_breakers: str) -> DataFrame:
