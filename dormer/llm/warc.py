@@ -6,7 +6,7 @@ carries a running SHA-1 from chunk to chunk, and the writer checks what it strea
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
@@ -19,11 +19,22 @@ from pyspark.sql import functions as F
 
 from dormer.llm.storage import create, new_folder, open_stream
 from dormer.llm.tasks import generate_rows, in_slices
-from dormer.llm.warc_format import REVISIT_PROFILE, base32, header_safe, read_chunks, write_record
+from dormer.llm.warc_format import (
+    REVISIT_PROFILE,
+    base32,
+    header_safe,
+    read_chunks,
+    write_member,
+    write_record,
+)
 from dormer.operators.lookup import lookup
 from dormer.sources.scratch import materialize
 
+# Streams the chunk rows of one record into a file, and returns the record's row of the index.
+type _RecordWriter = Callable[[pa.NativeFile, Iterator[dict]], dict]
+
 CHUNK_BYTES = 64 << 10
+FILE_BYTES = 1 << 30
 
 _HEADERS = pa.map_(pa.string(), pa.string())
 _CHUNK = pa.schema(
@@ -34,6 +45,7 @@ _CHUNK = pa.schema(
         "record_type": pa.string(),
         "chunk_no": pa.int64(),
         "is_last": pa.bool_(),
+        "head": pa.binary(),
         "data": pa.binary(),
         "running_bytes": pa.int64(),
         "running_digest": pa.string(),
@@ -65,7 +77,7 @@ def write_warc(
     *,
     min_revisit_bytes: int = 0,
     chunk_bytes: int = CHUNK_BYTES,
-    file_bytes: int = 1 << 30,
+    file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Archive pages (page_id, url, html) as `.warc.gz` files of about `file_bytes` in a new folder.
 
@@ -86,11 +98,28 @@ def write_warc(
     distinct = records.withColumn("copy", copy).where("copy = 1").drop("copy", "content")
     typed = distinct.join(revisits.hint("merge"), "record_id", "left")
     chunks = _in_chunks(typed.sortWithinPartitions("record_id"), chunk_bytes)
+    write = partial(_write_capture, date=_date(captured_at))
+    return _archive(chunks, ["record_id"], write, folder, captured_at, file_bytes)
 
-    date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_archives, folder=folder, date=date, file_bytes=file_bytes)
-    generate_rows(chunks, write, _INDEX).write.parquet(f"{folder}/index")
-    return pages.sparkSession.read.parquet(f"{folder}/index")
+
+def write_chunks(
+    chunks: DataFrame, path: str, written_at: datetime, *, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Write rows of `read_warc` to a new folder, to filter, merge or resize archives.
+
+    Every record comes out byte for byte as it was read, and is never held whole, by Spark or by
+    Python, so it may be larger than a task's memory. Rows may come in any order, repeated rows
+    count once, and other columns are ignored. A record that has lost a chunk, or whose data no
+    longer gives its running digest, fails the job; a null `data` is empty. Returns the index, as
+    `write_warc` does. An empty table makes no archive and an empty index.
+    """
+    folder = new_folder(chunks.sparkSession, path)
+    record = ["archive", "record_no"]
+    page_id = "try_cast(headers['warc-page-id'] AS bigint) AS page_id"
+    content = "head", "coalesce(data, X'') AS data", "running_digest"
+    rows = chunks.selectExpr(*record, "record_id", page_id, "chunk_no", "is_last", *content)
+    ordered = rows.repartition(*record).sortWithinPartitions(*record, "chunk_no")
+    return _archive(ordered, record, _copy_record, folder, written_at, file_bytes)
 
 
 def read_warc(spark: SparkSession, path: str, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -98,9 +127,10 @@ def read_warc(spark: SparkSession, path: str, *, chunk_bytes: int = CHUNK_BYTES)
 
     Every row names its archive, record_no, record_id, record_type and chunk_no, and holds the
     `data` with the `running_bytes` and `running_digest` (base32 SHA-1) of the payload so far. An
-    empty payload has one empty chunk. The row that `is_last` also has the record's `headers` and
-    `http_headers` by lower-case name, and whether the declared SHA-1 `digest_matches`, if there is
-    one to check. A damaged file fails the job with its name. Each file is read by one task.
+    empty payload has one empty chunk. The first chunk has as `head` the bytes before the payload.
+    The row that `is_last` has the record's `headers` and `http_headers` by lower-case name, and
+    whether the declared SHA-1 `digest_matches`, if there is one to check. A damaged file fails the
+    job with its name. Each file is read by one task.
     """
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
     files = spark.read.load(path, "binaryFile", **options).select("path")
@@ -178,18 +208,42 @@ def _in_chunks(records: DataFrame, size: int) -> DataFrame:
     return rows.drop("payload", "chunks")
 
 
+def _archive(
+    chunks: DataFrame,
+    record: Sequence[str],
+    write: _RecordWriter,
+    folder: str,
+    moment: datetime,
+    file_bytes: int,
+) -> DataFrame:
+    """Write chunks that each partition has in order, by the columns that name their `record`."""
+    options = {"folder": folder, "date": _date(moment), "file_bytes": file_bytes}
+    write_partition = partial(_write_archives, record=record, write=write, **options)
+    generate_rows(chunks, write_partition, _INDEX).write.parquet(f"{folder}/index")
+    return chunks.sparkSession.read.parquet(f"{folder}/index")
+
+
+def _date(moment: datetime) -> str:
+    return moment.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def _write_archives(
-    batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int
+    batches: Iterator[pa.RecordBatch],
+    record: Sequence[str],
+    write: _RecordWriter,
+    folder: str,
+    date: str,
+    file_bytes: int,
 ) -> Iterator[dict]:
     slices = (batch[rows] for batch in batches for rows in in_slices(batch["data"]))
     chunks = chain.from_iterable(some.to_pylist() for some in slices)
-    records = (of_record for _, of_record in groupby(chunks, itemgetter("record_id")))
+    records = (of_record for _, of_record in groupby(chunks, itemgetter(*record)))
     for number, first_record in enumerate(records):
         name = f"pages-{TaskContext.get().partitionId():08d}-{number:05d}.warc.gz"
         with create(folder, name) as file:
             offset = _write_description(file, name, f"{folder}/{name}", date)
             for of_record in chain([first_record], records):
-                entry = _write_capture(file, of_record, date)
+                entry = write(file, of_record)
                 yield {**entry, "file": name, "offset": offset}
                 offset += entry["size"]
                 if offset >= file_bytes:
@@ -242,6 +296,26 @@ def _verified(chunks: Iterator[dict], expected: bytes) -> Iterator[bytes]:
         raise ValueError("the chunks of a record do not add up to its payload")
 
 
+def _copy_record(file: pa.NativeFile, chunks: Iterator[dict]) -> dict:
+    entry = {}
+
+    def pieces() -> Iterator[bytes]:
+        digest = hashlib.sha1()
+        for expected, (chunk_no, copies) in enumerate(groupby(chunks, itemgetter("chunk_no"))):
+            chunk = next(copies)
+            digest.update(chunk["data"])
+            in_place = chunk_no == expected and bool(chunk["head"]) == (chunk_no == 0)
+            if not in_place or base32(digest.digest()) != chunk["running_digest"]:
+                raise ValueError(f"chunk {expected} of {chunk['record_id']} is lost or altered")
+            yield (chunk["head"] or b"") + chunk["data"]
+        if not chunk["is_last"]:
+            raise ValueError(f"the last chunk of {chunk['record_id']} is lost")
+        entry.update(record_id=chunk["record_id"], page_id=chunk["page_id"])
+
+    size = write_member(file, pieces())
+    return {**entry, "size": size}
+
+
 def _read_archives(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[dict]:
     for archive in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         with open_stream(archive) as file:

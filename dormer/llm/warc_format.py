@@ -5,7 +5,7 @@ import hashlib
 import string
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import count
+from itertools import chain, count
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -33,10 +33,13 @@ def write_record(
     """Append a record as a gzip member of its own and return its size. Null fields are left out."""
     named = {**fields, "Content-Length": block_bytes}
     lines = "".join(f"{name}: {value}\r\n" for name, value in named.items() if value is not None)
+    return write_member(file, chain([f"WARC/1.1\r\n{lines}\r\n".encode()], block))
+
+
+def write_member(file: BinaryIO, pieces: Iterable[bytes]) -> int:
+    """Append the bytes of a record and its closing lines as one gzip member; returns its size."""
     member = zlib.compressobj(wbits=31)
-    size = file.write(member.compress(f"WARC/1.1\r\n{lines}\r\n".encode()))
-    for piece in block:
-        size += file.write(member.compress(piece))
+    size = sum(file.write(member.compress(piece)) for piece in pieces)
     return size + file.write(member.compress(_END_OF_RECORD) + member.flush())
 
 
@@ -49,36 +52,38 @@ def read_chunks(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             return
         if not version.startswith(b"WARC/"):
             raise ValueError(f"record {record_no} does not begin with a WARC version")
-        headers, _ = _read_headers(file, _MAX_HEADER_BYTES)
+        headers, head = _read_headers(file, _MAX_HEADER_BYTES)
         if not headers.get("content-length", "").isdecimal():
             raise ValueError(f"record {record_no} does not state its length")
 
         remaining, http_headers = int(headers["content-length"]), None
         if headers.get("content-type", "").startswith("application/http"):
-            http_headers, used = _read_headers(file, remaining)
-            remaining -= used
+            http_headers, http_head = _read_headers(file, remaining)
+            head, remaining = head + http_head, remaining - len(http_head)
         record = {
             "record_no": record_no,
             "record_id": headers.get("warc-record-id"),
             "record_type": headers.get("warc-type"),
         }
         for chunk in _payload_chunks(file, remaining, chunk_bytes):
+            if chunk["chunk_no"] == 0:
+                chunk["head"] = version + head
             if chunk["is_last"]:
                 chunk |= {"headers": headers, "http_headers": http_headers}
                 chunk["digest_matches"] = _digest_matches(headers, chunk["running_digest"])
             yield record | chunk
 
 
-def _read_headers(file: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
+def _read_headers(file: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
     """The fields up to an empty line or `limit` bytes, by lower-case name, and the bytes read.
 
     An HTTP status or request line stands under the empty name, and repeated fields are joined.
     """
     headers: dict[str, str] = {}
-    name, used = "", 0
-    while line := file.readline(min(limit, _MAX_HEADER_BYTES) - used):
-        used += len(line)
-        if used >= _MAX_HEADER_BYTES:
+    name, read = "", bytearray()
+    while line := file.readline(min(limit, _MAX_HEADER_BYTES) - len(read)):
+        read += line
+        if len(read) >= _MAX_HEADER_BYTES:
             raise ValueError("a record's headers do not end")
         text = line.decode(errors="replace").rstrip("\r\n")
         if not text:
@@ -89,7 +94,7 @@ def _read_headers(file: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
         else:
             value, joint = text, " "
         headers[name] = headers[name] + joint + value.strip() if name in headers else value.strip()
-    return headers, used
+    return headers, bytes(read)
 
 
 def _payload_chunks(file: BinaryIO, size: int, chunk_bytes: int) -> Iterator[dict]:

@@ -7,10 +7,11 @@ import io
 import tracemalloc
 
 import pytest
+from pyspark.sql import functions as F
 
 from dormer.llm.queries import archived_pages
 from dormer.llm.storage import create
-from dormer.llm.warc import list_captures, read_warc, write_warc
+from dormer.llm.warc import list_captures, read_warc, write_chunks, write_warc
 from dormer.llm.warc_format import read_chunks, write_record
 from tests.llm.support import prose, stored, with_clashing
 from tests.support import rows_of, table, utc
@@ -94,6 +95,51 @@ def test_plain_files_of_other_tools_are_read_and_drafts_of_dead_tasks_are_not(sp
     assert rows_of(chunks) == [("resource", "two lines", b"hi")]
 
 
+def foreign_archive(folder):
+    """Store records as another tool might spell them, two with the same id; returns their bytes."""
+    http = b"HTTP/1.0 200 OK\nSet-Cookie: a\nSet-Cookie: \xe9\n\n"
+    fields = b"WARC/1.0\r\nwarc-type: %b\r\nWARC-Record-ID: <urn:%b>\r\nContent-Length: %d\r\n"
+    blocks = [(b"request", b""), (b"response", http), (b"response", http + bytes(range(256)) * 40)]
+    records = [
+        fields % (kind, kind, len(block)) + b"Content-Type: application/http\r\n\r\n%b" % block
+        for kind, block in blocks
+    ]
+    folder.mkdir()
+    (folder / "other.warc").write_bytes(b"\r\n\r\n".join([*records, b""]))
+    return [record + b"\r\n\r\n" for record in records]
+
+
+def test_chosen_records_are_written_from_their_chunks_byte_for_byte(spark, tmp_path):
+    _, *responses = foreign_archive(tmp_path / "in")
+    chunks = read_warc(spark, str(tmp_path / "in"), chunk_bytes=999)
+    chosen = with_clashing(chunks.where("record_type = 'response'"), "page_id", "size")
+    index = write_chunks(chosen.union(chosen).orderBy("running_digest"), str(tmp_path / "out"), DAY)
+    members = (
+        (tmp_path / "out" / row.file).read_bytes()[row.offset :][: row.size]
+        for row in index.collect()
+    )
+    assert sorted(map(gzip.decompress, members), key=len) == responses
+    assert write_chunks(chunks.limit(0), str(tmp_path / "none"), DAY).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "harm",
+    [
+        lambda chunks: chunks.where("chunk_no != 3"),
+        lambda chunks: chunks.where("NOT is_last"),
+        lambda chunks: chunks.withColumn("data", F.expr("IF(chunk_no = 3, NULL, data)")),
+        lambda chunks: chunks.withColumn("head", F.lit(None).cast("binary")),
+    ],
+    ids=["middle", "end", "data", "head"],
+)
+def test_an_incomplete_record_is_never_archived(spark, tmp_path, harm):
+    foreign_archive(tmp_path / "in")
+    chunks = read_warc(spark, str(tmp_path / "in"), chunk_bytes=999).where("record_no = 2")
+    with pytest.raises(Exception, match="chunk .*is lost"):
+        write_chunks(harm(chunks), str(tmp_path / "out"), DAY)
+    assert not list((tmp_path / "out").glob("*.warc.gz"))
+
+
 def test_a_huge_record_takes_the_memory_of_a_chunk():
     file, piece = io.BytesIO(), bytes(1 << 16)
     tracemalloc.start()
