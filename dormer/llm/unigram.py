@@ -8,7 +8,7 @@ has normalisation rules, applies them.
 
 import re
 from functools import cached_property
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,9 @@ _PROBE = "  Ａ\tﬁ É "
 
 _LATTICE_BYTES = 256 << 10
 
+# Few stretches are longer than this, such as a ruled line, so a step in NumPy no longer pays.
+_STEPS_SIDE_BY_SIDE = 256
+
 
 class UnigramModel:
     """The pieces and scores of a SentencePiece model file.
@@ -183,12 +186,20 @@ def _best_path(edges: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
     starts, ends, pieces = edges = edges.take(order, axis=1)
 
     best, last_edge = np.full(size + 1, -np.inf), np.zeros(size + 1, np.int64)
-    for low, high in pairwise(np.unique(offsets_of(np.bincount(steps))).tolist()):
+    borders = np.unique(offsets_of(np.bincount(steps)[:_STEPS_SIDE_BY_SIDE])).tolist()
+    for low, high in pairwise(borders):
         totals = scores[pieces[low:high]] + (best[starts[low:high]] if low else 0.0)
         better = np.flatnonzero(totals > best[ends[low:high]])
         reached = ends[low:high][better]
         best[reached], last_edge[reached] = totals[better], low + better
 
+    # Memory views give plain numbers, which are many times faster one at a time than NumPy's.
+    rest, best_at, last_edge_at = slice(borders[-1], None), best.data, last_edge.data
+    remaining = starts[rest].data, ends[rest].data, scores[pieces[rest]].data
+    for edge, start, end, score in zip(count(rest.start), *remaining):
+        if (total := best_at[start] + score) > best_at[end]:
+            best_at[end], last_edge_at[end] = total, edge
+
     on_path = ~is_inside
     position = np.flatnonzero(on_path)[1:]
     while len(position):

@@ -66,6 +66,7 @@ def test_the_ids_are_those_of_the_library(vocabularies, tmp_path, byte_fallback,
 
     ours, library = UnigramModel(str(path)), SentencePieceProcessor(model_file=str(path))
     texts = [*map(prose, range(50)), *ODD_TEXTS[1:-2], "  two   spaces ", "ᚠᚢ x 🦩🦩\n\n"]
+    texts += ["=" * length for length in (255, 256, 257, 258, 1000)] + ["ha" * 700 + " -" * 300]
     ids = ours.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
     assert ours.decode(ids).to_pylist() == [library.decode(some) for some in ids.to_pylist()]
