@@ -1,9 +1,12 @@
 """Signatures, their order and their gate. The notices are made up for the tests."""
 
 import re
+import string
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from dormer.llm.license_signatures import SIGNATURES, parse_signatures
 from dormer.llm.licenses import LicenseScanner, scan_licenses
@@ -58,6 +61,19 @@ def test_the_keyword_gate_loses_nothing(scanner):
     assert all(detections(scanner, notice) == detections(ungated, notice) for notice in NOTICES)
 
 
+@pytest.mark.parametrize("signature", SIGNATURES, ids=lambda each: f"{each.kind.name} {each.label}")
+@given(data=st.data())
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+def test_every_signature_finds_the_texts_that_it_describes(scanner, signature, data):
+    beyond_ascii = (letter for letter in signature.pattern if not letter.isascii())
+    letters = "".join([string.ascii_lowercase, string.digits, " ", *beyond_ascii])
+    text = data.draw(st.from_regex(signature.pattern, fullmatch=True, alphabet=letters))
+    found = detections(scanner, f"Before ({text.replace(' ', '\n * ')}), after.")
+    assert (signature.label, signature.kind.name, 1) in {
+        (each["label"], each["kind"], each["first_word"]) for each in found
+    }
+
+
 @pytest.mark.parametrize("pattern", ["none", "(<a>|b) c", "<a> b|c", "<ab>?", "<a.b>", "<a> <b>"])
 def test_a_keyword_that_a_match_could_lack_is_refused(pattern):
     with pytest.raises(ValueError, match="keyword"):
