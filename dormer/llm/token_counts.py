@@ -10,7 +10,7 @@ tokenizer that built it.
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import batched, pairwise, zip_longest
+from itertools import accumulate, batched, pairwise, zip_longest
 from operator import add
 
 import numpy as np
@@ -80,34 +80,43 @@ def apply_edit_log(
 
 
 class _Document:
-    """A text and its tree. Node 1 is the root, and node `i` has the children `2i` and `2i + 1`."""
+    """A text and its tree. Node 1 is the root, and node `i` has the children `2i` and `2i + 1`.
+
+    The text is held leaf by leaf, so that an edit copies its own region and nothing else.
+    """
 
     def __init__(self, text: str, chars: list[int], tokens: list[int]) -> None:
-        self.text, self.chars, self.tokens = text, chars, tokens
+        self.chars, self.tokens = chars, tokens
+        first_leaf = len(chars) // 2
+        spans = pairwise(accumulate(chars[first_leaf:], initial=0))
+        self.texts = [""] * first_leaf + [text[start:stop] for start, stop in spans]
         self.stale: set[int] = set()
 
     def replace(self, start: int, stop: int, replacement: str, tokenizer: ByteBpe) -> None:
         """Edit the text and mark the leaves whose tokens have to be counted again."""
-        start, stop = (min(max(place, 0), len(self.text)) for place in (start, max(start, stop)))
+        start, stop = (min(max(place, 0), self.chars[1]) for place in (start, max(start, stop)))
         # A border depends on the character on each side of it, so one character of context on
         # each side of the edit makes sure that the region's own borders still hold.
         first, last = self._leaf_at(max(start - 1, 0)), self._leaf_at(stop)
-        begin, end = self._start_of(first), self._start_of(last) + self.chars[last]
-        words = tokenizer.split(self.text[begin:start] + replacement + self.text[stop:end])
-        self.text = self.text[:start] + replacement + self.text[stop:]
+        region, begin = "".join(self.texts[first : last + 1]), self._start_of(first)
+        words = tokenizer.split(region[: start - begin] + replacement + region[stop - begin :])
 
-        leaves = range(first, last + 1)
+        leaves = self._with_spare_leaves(first, last, len(words) // LEAF_WORDS)
         per_leaf = max(LEAF_WORDS, -(-len(words) // len(leaves)))
         if per_leaf > 2 * LEAF_WORDS:
-            self._make_room(leaves, _run_lengths(words, LEAF_WORDS))
+            self._make_room(leaves, _runs(words, LEAF_WORDS))
             return
-        for leaf, length in zip_longest(leaves, _run_lengths(words, per_leaf), fillvalue=0):
-            _assign(self.chars, leaf, length)
+        for leaf, text in zip_longest(leaves, _runs(words, per_leaf), fillvalue=""):
+            self.texts[leaf] = text
+            _assign(self.chars, leaf, len(text))
         self.stale.update(leaves)
 
-    def text_of_leaf(self, leaf: int) -> str:
-        start = self._start_of(leaf)
-        return self.text[start : start + self.chars[leaf]]
+    def _with_spare_leaves(self, first: int, last: int, wanted: int) -> range:
+        """A region's leaves and the empty ones behind them, as far as that makes `wanted`."""
+        stop = last + 1
+        while stop < min(first + wanted, len(self.chars)) and not self.chars[stop]:
+            stop += 1
+        return range(first, stop)
 
     def _leaf_at(self, position: int) -> int:
         """The leaf that holds a character; beyond the end, the last one with any text."""
@@ -126,18 +135,20 @@ class _Document:
             node //= 2
         return start
 
-    def _make_room(self, replaced: range, lengths: Sequence[int]) -> None:
+    def _make_room(self, replaced: range, runs: Sequence[str]) -> None:
         """Lay the tree out anew around more leaves. The others keep their counts."""
 
-        def kept(nodes: range) -> list[tuple[int, int, bool]]:
+        def kept(nodes: range) -> list[tuple[str, int, bool]]:
             filled = (node for node in nodes if self.chars[node])
-            return [(self.chars[node], self.tokens[node], node in self.stale) for node in filled]
+            return [(self.texts[node], self.tokens[node], node in self.stale) for node in filled]
 
         before = kept(range(len(self.chars) // 2, replaced.start))
         after = kept(range(replaced.stop, len(self.chars)))
-        chars, tokens, stale = zip(*before, *((length, 0, True) for length in lengths), *after)
-        self.chars, self.tokens = _sums(chars), _sums(tokens)
-        self.stale = {leaf for leaf, marked in enumerate(stale, len(self.chars) // 2) if marked}
+        texts, tokens, stale = zip(*before, *((text, 0, True) for text in runs), *after)
+        self.chars, self.tokens = _sums(list(map(len, texts))), _sums(tokens)
+        first_leaf = len(self.chars) // 2
+        self.texts = [*[""] * first_leaf, *texts, *[""] * (first_leaf - len(texts))]
+        self.stale = {leaf for leaf, marked in enumerate(stale, first_leaf) if marked}
 
 
 def _sums(leaves: Sequence[int]) -> list[int]:
@@ -157,8 +168,8 @@ def _assign(nodes: list[int], leaf: int, value: int) -> None:
         node //= 2
 
 
-def _run_lengths(words: Sequence[str], size: int) -> list[int]:
-    return [sum(run) for run in batched(map(len, words), size)]
+def _runs(words: Sequence[str], size: int) -> list[str]:
+    return ["".join(run) for run in batched(words, size)]
 
 
 def _index(texts: pa.Array, tokenizer: ByteBpe) -> pa.StructArray:
@@ -186,7 +197,7 @@ def _edit(rows: pa.StructArray, tokenizer: ByteBpe) -> pa.StructArray:
         documents.append(document)
 
     # However many edits touched a leaf, it is encoded once, and all leaves in one call.
-    regions = [document.text_of_leaf(leaf) for document in documents for leaf in document.stale]
+    regions = [document.texts[leaf] for document in documents for leaf in document.stale]
     counts = iter(tokenizer.encode(pa.array(regions, pa.large_string())).value_lengths().tolist())
     results = []
     for document in documents:
@@ -194,5 +205,5 @@ def _edit(rows: pa.StructArray, tokenizer: ByteBpe) -> pa.StructArray:
             _assign(document.tokens, leaf, next(counts))
         tree = document.chars, document.tokens
         reencoded = sum(document.chars[leaf] for leaf in document.stale)
-        results.append((document.text, tree, document.tokens[1], reencoded))
+        results.append(("".join(document.texts), tree, document.tokens[1], reencoded))
     return pa.array(results, _EDITED)

@@ -57,6 +57,18 @@ def test_every_small_edit_around_the_border_of_two_leaves(spark, tokenizer, plai
         assert_sound(row, plain_ids)
 
 
+def test_a_growing_text_fills_the_spare_leaves(spark, tokenizer, plain_ids):
+    text = prose("log", 3200)
+    appended = [(10**9, 0, f" line {number}.\n") for number in range(1000)]
+    refilled = [(500, 3000, ""), *((500 + 5 * number, 0, " more") for number in range(300))]
+    rows = table(spark, EDITED, [(0, text, appended), (1, text, refilled)])
+    result = by_id(apply_edits(index_tokens(rows, tokenizer), tokenizer))
+    for edits, row in zip([appended, refilled], result, strict=True):
+        assert row["text"] == edited(text, edits)
+        assert row["reencoded_chars"] < sum(len(new) for _, _, new in edits) + 1000
+        assert_sound(row, plain_ids)
+
+
 def test_odd_rows_and_how_little_is_encoded_again(spark, tokenizer, plain_ids):
     odd_edits = [None, (None, 3, "x"), (2, None, "new"), (0, 1, None), (1, -5, "")]
     rows = [(number, text, odd_edits) for number, text in enumerate(ODD_TEXTS)]
