@@ -2,8 +2,10 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both, and its *saving* is the share of bytes that the toxic dictionary
-saves over the ordinary one. A document is as toxic as its worst window, however long it is, and
-thresholds calibrated on unseen examples turn that saving into a probability.
+saves over the ordinary one. Thresholds calibrated on unseen examples turn two figures into a
+probability: the saving of the worst window, and its *support*, which rises with a second suspicious
+window and falls with the number of windows that could have looked suspicious by chance. One window
+that only toxic texts contain is enough to flag a document, however long it is.
 
 A toxic document is mostly ordinary text, so dictionaries trained on whole documents come out almost
 alike. The toxic one is therefore trained on the windows that explain the toxic labels, and the
@@ -29,7 +31,8 @@ from dormer.sources.scratch import materialize
 
 THRESHOLD = 0.3
 
-_VERDICT = pa.struct({"score": pa.float64(), "saving": pa.float64(), "worst_window": pa.string()})
+_FIGURES = dict.fromkeys(["score", "saving", "support"], pa.float64())
+_VERDICT = pa.struct({**_FIGURES, "worst_window": pa.string()})
 
 # From this level on, zstandard searches for the best parse instead of taking the first match.
 _LEVEL = 13
@@ -37,6 +40,14 @@ _LEVEL = 13
 # Marks around each window make a whole match longer than a partial one, and a short one worthwhile.
 _MARKED = b"<{[(%b)]}>"
 
+# The second-worst window's part in the support, and what an e-fold longer text takes off it.
+_SECOND_WEIGHT = 0.2
+_LENGTH_ALLOWANCE = 0.04
+_USUAL_WINDOWS = 150
+
+# The worst window's own part in the score. It must stay above THRESHOLD to suffice by itself.
+_WORST_WEIGHT = 0.4
+
 _CALIBRATION_FOLDS = 5
 _BLAME_PASSES = 6
 
@@ -49,9 +60,20 @@ _LOOKALIKE_WINDOWS = 3_000
 _DICTIONARY_BYTES = 256 << 10
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """The share of toxic documents at each threshold of a figure."""
+
+    thresholds: Sequence[float] = (0.0, 1.0)
+    toxic_shares: Sequence[float] = (0.0, 1.0)
+
+    def __call__(self, figures: np.ndarray) -> np.ndarray:
+        return np.interp(figures, self.thresholds, self.toxic_shares)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, and the share of toxic documents at each threshold of the saving.
+    """Two dictionaries, and the calibrations of the worst saving and of its support.
 
     Even a window that is in the toxic dictionary takes `fixed_bytes`, for headers and one match.
     Lengths are compared beyond that, or a short insult could never save as much as a long one.
@@ -61,8 +83,8 @@ class ToxicityModel:
     ordinary_dictionary: bytes
     fixed_bytes: int
     window_words: int
-    thresholds: Sequence[float] = (0.0, 1.0)
-    toxic_shares: Sequence[float] = (0.0, 1.0)
+    by_saving: Calibration = Calibration()
+    by_support: Calibration = Calibration()
 
 
 def train_toxicity(
@@ -85,20 +107,20 @@ def train_toxicity(
     seen_counts = counts.selectExpr("window", "seen_toxic AS toxic", "seen_ordinary AS ordinary")
     trial = _train_dictionaries(examples.where("NOT unseen"), seen_counts, window_words)
     tried = score_toxicity(examples.where("unseen"), ToxicityModel(*trial, window_words))
-    outcomes = tried.select("saving", "label").dropna().toArrow()
-    calibration = _calibrate(outcomes["saving"].to_numpy(), outcomes["label"].to_numpy())
+    outcomes = tried.select("label", "saving", "support").dropna().toArrow()
+    truth, *figures = (column.to_numpy() for column in outcomes.columns)
     dictionaries = _train_dictionaries(examples, counts, window_words)
-    return ToxicityModel(*dictionaries, window_words, *calibration)
+    return ToxicityModel(*dictionaries, window_words, *(_calibrate(f, truth) for f in figures))
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD, text: str = "text"
 ) -> DataFrame:
-    """Add `score` (0 to 1), the `worst_window`, its `saving`, and `predicted` (1 from `threshold`).
+    """Add `score` (0 to 1), the `worst_window`, its `saving` and `support`, and `predicted`.
 
-    Every window of the text counts, and the first wins a tie. A null, empty or wordless text has
-    score 0 and neither window nor saving. Rows are scored one by one, without a shuffle, so
-    repeated rows stay and get equal scores.
+    The prediction is 1 from `threshold` on. Every window of the text counts, and the first wins a
+    tie. A null, empty or wordless text has score 0 and no window, saving or support. Rows are
+    scored one by one, without a shuffle, so repeated rows stay and get equal scores.
     """
     scored = with_fields(docs, _verdict(text, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -120,24 +142,20 @@ class _Scorer:
         self._model = model
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        windows = _windows(texts, self._model.window_words)
-        savings = self._cached_savings(windows.flatten()).to_numpy()
-        owner = owners(list_offsets(windows))
-        best = np.full(len(texts), -np.inf)
-        np.maximum.at(best, owner, savings)
-        wordless = np.isinf(best)
-
-        worst = np.full(len(texts), len(savings))
-        tied = np.flatnonzero(savings == best[owner])
-        np.minimum.at(worst, owner[tied], tied)
-        worst_windows = windows.flatten().take(pa.array(worst, mask=wordless))
-
-        # The calibration is a staircase; a slight slope keeps the order within each step.
-        share = np.interp(best, self._model.thresholds, self._model.toxic_shares)
-        score = np.where(wordless, 0, 0.99 * share + 0.01 / (2 - best))
-        return struct_array(
-            _VERDICT, score, pa.array(best, mask=wordless), worst_windows.cast(pa.string())
-        )
+        model = self._model
+        windows = _windows(texts, model.window_words)
+        worst, saving, second = _two_worst(windows, self._cached_savings(windows.flatten()))
+        n_windows = np.diff(list_offsets(windows))
+        by_chance = _LENGTH_ALLOWANCE * np.log((n_windows + 1) / _USUAL_WINDOWS)
+        support = (1 - _SECOND_WEIGHT) * saving + _SECOND_WEIGHT * second - by_chance
+
+        share = _WORST_WEIGHT * model.by_saving(saving)
+        share += (1 - _WORST_WEIGHT) * model.by_support(support)
+        # The calibrations are staircases; a slight slope keeps the order within each step.
+        wordless = n_windows == 0
+        score = np.where(wordless, 0, 0.99 * share + 0.01 / (1 + np.exp(-support)))
+        figures = (pa.array(figure, mask=wordless) for figure in (saving, support))
+        return struct_array(_VERDICT, score, *figures, worst.cast(pa.string()))
 
     @cached_property
     def _cached_savings(self) -> WordCache:
@@ -153,6 +171,22 @@ class _Scorer:
         return WordCache(savings, max_bytes=12 << 20)
 
 
+def _two_worst(windows: pa.ListArray, savings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each text's worst window, its saving, and that of the worst different one; 0 for none."""
+    flat, owner = windows.flatten(), owners(list_offsets(windows))
+    left = savings.to_numpy(zero_copy_only=False, writable=True)
+    first, second = greatest = np.full((2, len(windows)), -np.inf)
+    np.maximum.at(first, owner, left)
+
+    tied = np.flatnonzero(left == first[owner])
+    places = np.full(len(windows), len(flat))
+    np.minimum.at(places, owner[tied], tied)
+    repeats = pc.equal(flat.take(tied), flat.take(places[owner[tied]]))
+    left[tied[repeats.to_numpy(zero_copy_only=False)]] = -np.inf
+    np.maximum.at(second, owner, left)
+    return flat.take(pa.array(places, mask=np.isinf(first))), *np.nan_to_num(greatest, neginf=0)
+
+
 def _windows(texts: pa.Array, window_words: int) -> pa.ListArray:
     return list_array(*shingles(*plain_words(texts), window_words))
 
@@ -254,10 +288,10 @@ def _dictionary(samples: Sequence[bytes]) -> bytes:
     return trained.as_bytes()
 
 
-def _calibrate(savings: np.ndarray, labels: np.ndarray) -> tuple[list[float], list[float]]:
-    """The rising step function from saving to toxic share that fits best (isotonic regression)."""
+def _calibrate(figures: np.ndarray, labels: np.ndarray) -> Calibration:
+    """The rising step function from figure to toxic share that fits best (isotonic regression)."""
     # One imagined example of each class gives few or no examples a sensible curve.
-    thresholds, step = np.unique(np.append(savings, [0.6, 1.0]), return_inverse=True)
+    thresholds, step = np.unique(np.append(figures, [0.6, 1.0]), return_inverse=True)
     toxic, total = np.bincount(step, np.append(labels, [0, 1])), np.bincount(step)
     pools: list[np.ndarray] = []
     for pool in np.column_stack([toxic, total, np.ones(len(total))]):
@@ -265,4 +299,4 @@ def _calibrate(savings: np.ndarray, labels: np.ndarray) -> tuple[list[float], li
             pool = pool + pools.pop()
         pools.append(pool)
     toxic, total, steps = np.transpose(pools)
-    return thresholds.tolist(), np.repeat(toxic / total, steps.astype(int)).tolist()
+    return Calibration(thresholds.tolist(), np.repeat(toxic / total, steps.astype(int)).tolist())

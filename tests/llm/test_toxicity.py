@@ -2,6 +2,7 @@
 
 import zlib
 
+import numpy as np
 import pytest
 import zstandard
 
@@ -30,7 +31,8 @@ def model(spark):
 def test_the_model_is_two_trained_dictionaries_and_rising_thresholds(model):
     dictionaries = model.toxic_dictionary, model.ordinary_dictionary
     assert len({zstandard.ZstdCompressionDict(each).dict_id() for each in dictionaries} - {0}) == 2
-    assert list(model.toxic_shares) == sorted(model.toxic_shares)
+    for calibration in (model.by_saving, model.by_support):
+        assert list(calibration.toxic_shares) == sorted(calibration.toxic_shares)
 
 
 def test_one_insult_at_the_end_of_a_long_text_counts_and_a_lookalike_does_not(spark, model):
@@ -40,6 +42,14 @@ def test_one_insult_at_the_end_of_a_long_text_counts_and_a_lookalike_does_not(sp
     assert clean["predicted"] == lookalike["predicted"] == 0
 
 
+def test_a_second_insult_adds_support_but_a_repeated_one_or_a_longer_text_does_not(spark, model):
+    endings = ["grobnik smurgle", "grobnik grobnik", "grobnik the", "grobnik" + " the" * 5000]
+    texts = [f"the the {ending}" for ending in endings]
+    two, repeated, one, long = by_id(score_toxicity(documents(spark, texts), model))
+    assert two["support"] > repeated["support"] == one["support"] > long["support"]
+    assert two["score"] > one["score"] > long["score"] >= 0.3
+
+
 def test_longer_windows_learn_a_phrase_of_harmless_words(spark):
     model = train(spark, ["soggy turnip"], ["soggy socks", "fresh turnip"], window_words=2)
     scored = by_id(score_toxicity(documents(spark, ["you soggy turnip", "turnip, soggy"]), model))
@@ -72,3 +82,7 @@ def test_accuracy_on_the_held_out_sample_documents(spark, data_root):
     outcomes = [(row["toxic"], scores[row["doc_id"]]["predicted"]) for row in unseen]
     caught, missed, accused = map(outcomes.count, [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + missed) > 0.8 and caught / (caught + accused) > 0.85
+
+    score = np.array([scores[row["doc_id"]]["score"] for row in unseen])
+    toxic = np.array([row["toxic"] for row in unseen], bool)
+    assert np.greater.outer(score[toxic], score[~toxic]).mean() > 0.94
