@@ -2,7 +2,7 @@
 
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
@@ -51,6 +51,19 @@ def open_seekable(address: str) -> BinaryIO:
     return io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES)
 
 
+@contextmanager
+def open_members(address: str) -> Iterator[Callable[[int, int], BinaryIO]]:
+    """Open a gzip file once, as a function from a member's offset and size to its content."""
+    file_system, path = _resolve(address)
+    with file_system.open_input_file(path) as file:
+
+        def member(offset: int, size: int) -> BinaryIO:
+            unpacked = pa.CompressedInputStream(file.get_stream(offset, size), "gzip")
+            return io.BufferedReader(unpacked, _BUFFER_BYTES)
+
+        yield member
+
+
 def _resolve(address: str) -> tuple[FileSystem, str]:
     """Hadoop's addresses are not percent-encoded, and call S3 by the name of their connector."""
     scheme, _, rest = address.partition(":")

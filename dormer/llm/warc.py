@@ -7,6 +7,7 @@ carries a running SHA-1 from chunk to chunk, and the writer checks what it strea
 import hashlib
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dormer.llm.storage import create, new_folder, open_stream
+from dormer.llm.storage import create, new_folder, open_members, open_stream
 from dormer.llm.tasks import generate_rows, in_slices
 from dormer.llm.warc_format import (
     REVISIT_PROFILE,
@@ -28,6 +29,8 @@ from dormer.llm.warc_format import (
     write_record,
 )
 from dormer.operators.lookup import lookup
+from dormer.operators.sizing import shuffle_tasks
+from dormer.sources.files import absolute
 from dormer.sources.scratch import materialize
 
 # Streams the chunk rows of one record into a file, and returns the record's row of the index.
@@ -59,6 +62,7 @@ _INDEX = pa.schema(
         "record_id": pa.string(),
         "page_id": pa.int64(),
         "file": pa.string(),
+        "record_no": pa.int64(),
         "offset": pa.int64(),
         "size": pa.int64(),
     }
@@ -86,8 +90,8 @@ def write_warc(
     empty payload and a null url is about:blank. A record's id derives from the three columns, so
     rows that are equal in all of them are one record. Other columns are ignored.
 
-    Returns each record's file, offset and size. That index is stored last, in `<path>/index`, and
-    marks a finished folder. An empty table makes no archive and an empty index.
+    Returns each record's file, number, offset and size. That index is stored last, in
+    `<path>/index`, and marks a finished folder. An empty table makes no archive and an empty index.
     """
     folder = new_folder(pages.sparkSession, path)
     records = _records(pages)
@@ -137,6 +141,22 @@ def read_warc(spark: SparkSession, path: str, *, chunk_bytes: int = CHUNK_BYTES)
     return generate_rows(files, partial(_read_archives, chunk_bytes=chunk_bytes), _CHUNK, "data")
 
 
+def read_records(entries: DataFrame, path: str, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The rows of `read_warc` for just these entries of a folder's index.
+
+    Only the bytes of those records are read, and one file may be shared among many tasks. Repeated
+    entries count once, those with a null in their place are left out, and other columns are
+    ignored. No entries give no rows.
+    """
+    places = entries.select("file", "offset", "size", "record_no").dropna().distinct()
+    # Left to itself, Spark would size the tasks by the tiny entries and not by their records.
+    spread = places.repartitionByRange(shuffle_tasks(places), "file", "offset")
+    ordered = spread.sortWithinPartitions("file", "offset")
+    folder = absolute(entries.sparkSession, path)
+    read = partial(_read_entries, folder=folder, chunk_bytes=chunk_bytes)
+    return generate_rows(ordered, read, _CHUNK, "data")
+
+
 def list_captures(chunks: DataFrame) -> DataFrame:
     """One row per response or revisit: page_id, payload_bytes, payload_digest, record_type,
     refers_to (a page_id), record_id, url and n_chunks.
@@ -242,9 +262,9 @@ def _write_archives(
         name = f"pages-{TaskContext.get().partitionId():08d}-{number:05d}.warc.gz"
         with create(folder, name) as file:
             offset = _write_description(file, name, f"{folder}/{name}", date)
-            for of_record in chain([first_record], records):
+            for record_no, of_record in enumerate(chain([first_record], records), 1):
                 entry = write(file, of_record)
-                yield {**entry, "file": name, "offset": offset}
+                yield {**entry, "file": name, "record_no": record_no, "offset": offset}
                 offset += entry["size"]
                 if offset >= file_bytes:
                     break
@@ -318,9 +338,26 @@ def _copy_record(file: pa.NativeFile, chunks: Iterator[dict]) -> dict:
 
 def _read_archives(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[dict]:
     for archive in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        with open_stream(archive) as file:
-            try:
-                for chunk in read_chunks(file, chunk_bytes):
-                    yield {"archive": archive, **chunk}
-            except (OSError, ValueError) as error:
-                raise ValueError(f"cannot read {archive}: {error}") from error
+        with open_stream(archive) as file, _naming_errors(archive):
+            for chunk in read_chunks(file, chunk_bytes):
+                yield {"archive": archive, **chunk}
+
+
+def _read_entries(
+    batches: Iterator[pa.RecordBatch], folder: str, chunk_bytes: int
+) -> Iterator[dict]:
+    entries = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for name, of_file in groupby(entries, itemgetter("file")):
+        archive = f"{folder}/{name}"
+        with open_members(archive) as member, _naming_errors(archive):
+            for entry in of_file:
+                for chunk in read_chunks(member(entry["offset"], entry["size"]), chunk_bytes):
+                    yield {**chunk, "archive": archive, "record_no": entry["record_no"]}
+
+
+@contextmanager
+def _naming_errors(archive: str) -> Iterator[None]:
+    try:
+        yield
+    except (OSError, ValueError) as error:
+        raise ValueError(f"cannot read {archive}: {error}") from error

@@ -7,11 +7,12 @@ import io
 import tracemalloc
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from dormer.llm.queries import archived_pages
 from dormer.llm.storage import create
-from dormer.llm.warc import list_captures, read_warc, write_chunks, write_warc
+from dormer.llm.warc import list_captures, read_records, read_warc, write_chunks, write_warc
 from dormer.llm.warc_format import read_chunks, write_record
 from tests.llm.support import prose, stored, with_clashing
 from tests.support import rows_of, table, utc
@@ -71,6 +72,30 @@ def test_odd_pages_make_the_round_trip(spark, any_size, tmp_path):
     assert so_far == long.encode() and chunk.digest_matches
 
 
+def test_the_index_spreads_one_file_over_tasks_and_reads_only_what_is_asked(spark, tmp_path):
+    pages = [(None, None, None), *((n, f"u{n}", prose(n % 10, 400)) for n in range(12))]
+    folder = tmp_path / "with a space%20"
+    index = write_warc(table(spark, PAGES, pages), str(folder), DAY)
+    (file,) = folder.glob("*.warc.gz")
+
+    def listed(chunks):
+        return chunks.orderBy("record_no", "chunk_no").collect()
+
+    scanned = listed(read_warc(spark, str(folder), chunk_bytes=700).where("record_no > 0"))
+    odd = index.union(index).union(index.withColumn("offset", F.lit(None)))
+    fetched = read_records(with_clashing(odd, "archive", "data"), str(folder), chunk_bytes=700)
+    assert listed(fetched) == scanned
+    assert fetched.select(F.spark_partition_id()).distinct().count() > 1
+    assert read_records(index.limit(0), str(folder)).isEmpty()
+
+    first, *_, last = index.orderBy("offset").collect()
+    file.write_bytes(bytes(last.offset) + file.read_bytes()[last.offset :])
+    spared = read_records(index.where(f"offset = {last.offset}"), str(folder), chunk_bytes=700)
+    assert listed(spared) == [chunk for chunk in scanned if chunk.record_id == last.record_id]
+    with pytest.raises(PythonException, match="cannot read"):
+        read_records(index.where(index.record_no == first.record_no), str(folder)).collect()
+
+
 def test_small_payloads_can_stay_responses(spark, tmp_path):
     pages = [(1, "u", "tiny"), (2, "u", "tiny"), (3, "u", "large"), (4, "u", "large")]
     write_warc(table(spark, PAGES, pages), str(tmp_path / "a"), DAY, min_revisit_bytes=5)
