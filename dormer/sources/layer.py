@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dormer.sources.files import JsonFolder, matching_entries, write_new, write_parts
+from dormer.sources.files import JsonFolder, hadoop_path, matching_entries, write_new, write_parts
 
 # Folders inside the layer are listed relative to it, so that the layer can be copied elsewhere.
 _INSIDE = "<layer>"
 
-# The pattern of every name that `_new_folder` can give.
+# The pattern of every name that `Layer.new_folder` can give.
 _ANY_FOLDER = "[^_]*/" + "[0-9a-f]" * 32
 
 _BUCKET = "bucket"
@@ -84,7 +84,7 @@ class Release(Snapshot):
 
         `column` holds the position in `tables` of the table that a row goes to.
         """
-        folder = _new_folder(next(iter(tables)))
+        folder = self.layer.new_folder(next(iter(tables)))
         parts = write_parts(rows, column, len(tables), f"{self.layer.root}/{folder}")
         for (table, columns), names in zip(tables.items(), parts):
             folders = [f"{_INSIDE}/{folder}/{name}" for name in names]
@@ -97,7 +97,7 @@ class Release(Snapshot):
         partitions are therefore written as one file per bucket, without another shuffle.
         """
         placed = rows.withColumn(_BUCKET, _bucket(key, buckets))
-        folder = _new_folder(table)
+        folder = self.layer.new_folder(table)
         parts = write_parts(placed, _BUCKET, buckets, f"{self.layer.root}/{folder}")
         self._list(table, rows.schema, [f"{_INSIDE}/{folder}/{name}" for name in chain(*parts)])
         self.tables[table]["buckets"] = buckets
@@ -130,12 +130,22 @@ class Release(Snapshot):
 
 
 class Layer:
-    """The tables kept under one folder."""
+    """The tables kept under one folder.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    A stream supersedes folders with every batch. With `keep_releases`, those that this very object
+    wrote are removed once none of that many latest releases uses them. Adopted files and the
+    folders of earlier runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, keep_releases: int | None = None) -> None:
+        if keep_releases is not None and keep_releases < 1:
+            raise ValueError("at least the latest release must be kept")
         self.spark = spark
         self.root = root.rstrip("/")
         self._releases = JsonFolder(spark, f"{self.root}/_releases")
+        self._keep_releases = keep_releases
+        self._own_drafts: set[str] = set()
+        self._own_published: set[str] = set()
 
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The latest release, or an earlier one by its number."""
@@ -159,15 +169,24 @@ class Layer:
         yield Release(self, base.number + 1, after)
         if after != before:
             self._releases.create(_file_name(base.number + 1), after)
+            if self._keep_releases:
+                self._remove_own_superseded(self._keep_releases)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the whole table and return them as stored."""
         with self.release() as release:
             return release.replace(table, rows)
 
+    def new_folder(self, table: str) -> str:
+        """The name, relative to the layer, of a folder that nobody has written yet."""
+        folder = f"{table}/{uuid.uuid4().hex}"
+        if self._keep_releases:
+            self._own_drafts.add(folder)
+        return folder
+
     def write_folder(self, table: str, rows: DataFrame) -> str:
         """Write rows to a new, unpublished folder and return it as a release lists it."""
-        folder = _new_folder(table)
+        folder = self.new_folder(table)
         write_new(rows, f"{self.root}/{folder}")
         return f"{_INSIDE}/{folder}"
 
@@ -176,26 +195,36 @@ class Layer:
 
         These include what failed jobs left behind, and so also what a running job is writing.
         """
+        in_use = self._names_in_use(keep)
+        paths = (entry.getPath() for entry in matching_entries(self.spark, self.root, _ANY_FOLDER))
+        return [path.toString() for path in paths if path.getName() not in in_use]
+
+    def _remove_own_superseded(self, keep: int) -> None:
+        """A draft may belong to a release that is still open, so it stays until it is published."""
+        in_use = self._names_in_use(keep)
+        own = self._own_drafts | self._own_published
+        needed = {folder for folder in own if folder.rpartition("/")[2] in in_use}
+        for folder in self._own_published - needed:
+            file_system, location = hadoop_path(self.spark, f"{self.root}/{folder}")
+            file_system.delete(location, True)
+        self._own_drafts -= needed
+        self._own_published = needed
+
+    def _names_in_use(self, keep: int) -> set[str]:
         latest = self.snapshot()
         earlier = map(self.snapshot, range(max(latest.number - keep + 1, 1), latest.number))
-        names_in_use = {
+        return {
             name
             for snapshot in (latest, *earlier)
             for table in snapshot.tables
             for folder in snapshot.folders(table)
             for name in folder.split("/")
         }
-        paths = (entry.getPath() for entry in matching_entries(self.spark, self.root, _ANY_FOLDER))
-        return [path.toString() for path in paths if path.getName() not in names_in_use]
 
 
 def _bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.hash(key), F.lit(buckets))
 
 
-def _new_folder(table: str) -> str:
-    return f"{table}/{uuid.uuid4().hex}"
-
-
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

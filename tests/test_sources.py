@@ -61,6 +61,36 @@ def test_only_folders_that_no_kept_release_uses_are_stale(spark, layer):
     assert Path(stale).name == Path(replaced.inputFiles()[0]).parent.name
 
 
+def test_a_layer_that_keeps_two_releases_removes_what_it_wrote_before_them(spark, layer):
+    tidy = Layer(spark, layer.root, keep_releases=2)
+    tidy.replace("untouched", spark.range(1))
+    with tidy.release() as release:
+        release.replace_bucketed("numbers", spark.range(9), "id", 3)
+    for number in range(3):
+        tidy.replace("numbers", spark.range(number, number + 1))
+    assert len(list(Path(layer.root, "numbers").iterdir())) == 2
+    assert [rows_of(layer.snapshot(n).read("numbers")) for n in (4, 5)] == [[(1,)], [(2,)]]
+    assert rows_of(layer.read("untouched")) == [(0,)]
+    with pytest.raises(ValueError, match="must be kept"):
+        Layer(spark, layer.root, keep_releases=0)
+
+
+def test_adopted_files_drafts_and_folders_of_earlier_runs_are_never_removed(spark, layer):
+    earlier = layer.replace("numbers", spark.range(1))
+    # Named and placed like a folder of the layer's own.
+    adopted = f"{layer.root}/numbers/{'a' * 32}"
+    spark.range(5, 6).write.parquet(adopted)
+    tidy = Layer(spark, layer.root, keep_releases=1)
+    draft = tidy.write_folder("later", spark.range(7, 8))
+    with tidy.release() as release:
+        release.adopt("numbers", adopted, earlier.schema)
+    tidy.replace("numbers", spark.range(2))
+    with tidy.release() as release:
+        release.adopt("later", draft, earlier.schema)
+    assert rows_of(layer.snapshot(2).read("numbers")) == [(0,), (5,)]
+    assert rows_of(layer.read("later")) == [(7,)]
+
+
 def test_views_show_every_folder_of_the_latest_release(spark, layer):
     with layer.release() as release:
         release.replace("numbers", spark.range(1))

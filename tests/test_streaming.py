@@ -105,6 +105,15 @@ def test_a_small_batch_reads_and_shuffles_only_its_own_listings(
     assert "LeftSemi" in shuffled and "LeftAnti" not in shuffled
 
 
+def test_a_stream_that_keeps_one_release_leaves_no_stale_folder(spark, tmp_path, arrive, layer):
+    tidy = Layer(spark, layer.root, keep_releases=1)
+    for month, city in enumerate(["Graz", "Linz", "Faro"], 1):
+        arrive([{"city": city, "price": "2000", "load_timestamp": utc(2025, month, 1)}])
+        current.track_city_prices(stream_bronze(spark, str(tmp_path)), tidy)
+        assert rows_of(current.city_prices(layer)) == [(city, 1, 1, 2000)]
+    assert layer.stale_folders(keep=1) == []
+
+
 def test_a_replayed_batch_takes_effect_once(spark, tmp_path, arrive, layer, monkeypatch):
     publish = JsonFolder.create
 
