@@ -15,13 +15,13 @@ from dormer.functions.listing import property_age
 from dormer.gold.dimensions import DIMENSIONS, Dimension, build_dimension, new_members
 from dormer.gold.star import FACT_TABLE, Star
 from dormer.operators.concurrency import in_parallel
-from dormer.operators.lookup import lookup
+from dormer.operators.lookup import lookup, lookup_all
 from dormer.operators.sizing import measure_together, measured
 from dormer.sources.layer import Layer, Release
 
 
 def build_star(silver: DataFrame, gold: Layer) -> Star:
-    """Replace the four gold tables. Silver is read four times, so it should be a stored table."""
+    """Replace the four gold tables. Silver is read several times, so it should be stored."""
     with gold.release() as release:
         return write_star(silver, release)
 
@@ -46,13 +46,9 @@ def replace_dimension(members: DataFrame, dimension: Dimension, gold: Layer) ->
 
 def build_fact(silver: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
     """One fact row per silver row. A key is null where one of its attributes is null."""
-    keys = {d: members[d].selectExpr(d.key, *d.attributes) for d in DIMENSIONS}
+    keys = {d.attributes: members[d].selectExpr(d.key, *d.attributes) for d in DIMENSIONS}
     measure_together(keys.values())
-    rows = silver
-    # The location comes last: if it needs a shuffle, the other attributes are gone by then.
-    for dimension in reversed(DIMENSIONS):
-        rows = lookup(rows, keys[dimension], dimension.attributes, profile=silver)
-    return rows.selectExpr(*schemas.FACT_LISTING.names)
+    return lookup_all(silver, keys).selectExpr(*schemas.FACT_LISTING.names)
 
 
 def extend_star(star: Star, silver: DataFrame, gold: Layer, year: int | None = None) -> Star:

@@ -1,16 +1,27 @@
 """Joins of many rows to a table with one row per key, whatever its size and the rows' skew."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dormer.operators.sizing import is_small, is_small_per_task, shuffle_tasks
+from dormer.operators.sizing import (
+    broadcast_limit,
+    is_small,
+    is_small_per_task,
+    row_bytes,
+    shuffle_tasks,
+)
+from dormer.operators.stacking import union_all
 from dormer.sources.scratch import materialize
 
 # The sample only finds the hot keys. It decides how work is spread, never which rows come out.
 _PROFILE_FRACTION = 0.01
 
+# Likewise for the keys worth broadcasting, which can be far rarer than hot ones.
+_USAGE_FRACTION = 0.1
+
 # A hot key is cut into pieces of about a quarter of a task's fair share of the rows.
 _PIECES_PER_TASK = 4
 
@@ -45,6 +56,31 @@ def lookup(
     return join_on(rows, table.hint(strategy), on, how, null_safe=null_safe).drop("_salt")
 
 
+def lookup_all(
+    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], *, needed: Column | None = None
+) -> DataFrame:
+    """A left `lookup` in each table, by the columns it is listed under, that moves few rows.
+
+    Of a large table, as many of the most used entries are broadcast as fit. Only the rows that
+    find no answer there are shuffled to the whole table, and of those only the ones where `needed`
+    holds; the others may be left with nulls. That reads the rows twice, so they should be stored.
+    """
+    needed = F.lit(True) if needed is None else needed
+    if large := {on: table for on, table in tables.items() if on and not is_small(table)}:
+        keys = rows.where(needed).select(*dict.fromkeys(chain(*large)))
+        asked = materialize(keys.sample(_USAGE_FRACTION, seed=1))
+        common = {on: _most_used(table, on, asked) for on, table in large.items()}
+        answered, rest = _try_first(rows, common, needed)
+        _, profile = _try_first(asked, common, F.lit(True))
+        for on, table in large.items():
+            rest = lookup(rest, table, on, profile=profile)
+        rows = union_all([answered, rest])
+    for on, table in tables.items():
+        if on not in large:
+            rows = lookup(rows, table, on)
+    return rows
+
+
 def join_on(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, *, null_safe: bool = False
 ) -> DataFrame:
@@ -56,6 +92,32 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def _most_used(table: DataFrame, on: Sequence[str], rows: DataFrame) -> DataFrame:
+    """The table's entries that the rows ask for most often, as far as they fit a broadcast."""
+    if (limit := broadcast_limit(table)) <= 0:
+        return table.limit(0)
+    uses = rows.groupBy(*on).agg(F.expr("count(*) AS _uses"))
+    used = materialize(join_on(table, uses.hint("merge"), on, "inner"))
+    # Uses are told apart in four levels per doubling, so a few hundred sizes at most are collected.
+    level = F.expr("floor(4 * log2(_uses))")
+    sizes = sorted(used.groupBy(level).agg(F.sum(row_bytes(table))).collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [number for (number, _), total in zip(sizes, totals) if total <= limit]
+    return used.where(level.isin(fitting)).drop("_uses")
+
+
+def _try_first(
+    rows: DataFrame, tables: Mapping[tuple[str, ...], DataFrame], needed: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that some small tables settle, with their answers, and the other rows unchanged."""
+    flags = [f"_found_{number}" for number in range(len(tables))]
+    tried = rows
+    for flag, (on, table) in zip(flags, tables.items()):
+        tried = join_on(tried, F.broadcast(table.withColumn(flag, F.lit(True))), on, "left")
+    is_open = needed.eqNullSafe(True) & F.expr(" OR ".join(f"{flag} IS NULL" for flag in flags))
+    return tried.where(~is_open).drop(*flags), tried.where(is_open).select(*rows.columns)
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

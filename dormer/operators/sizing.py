@@ -7,7 +7,7 @@ setting decides what counts as small, and -1 turns every shortcut off.
 from collections.abc import Iterable
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormer.operators.concurrency import in_parallel
@@ -25,25 +25,29 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """What each of the table's rows takes in memory."""
+    longer = (name for name, kind in table.dtypes if kind.startswith(_LONGER_VALUES))
+    lengths = [f"coalesce(octet_length(string(`{name}`)), 0L)" for name in longer]
+    return F.expr(" + ".join([f"{_WORD_BYTES * (len(table.columns) + 1)}L", *lengths]))
+
+
 def payload_bytes(table: DataFrame) -> int:
     """What the rows take in memory, counted by reading them. Their files can be far smaller."""
     if table not in _payloads:
-        longer = (name for name, kind in table.dtypes if kind.startswith(_LONGER_VALUES))
-        lengths = [f"coalesce(octet_length(string(`{name}`)), 0L)" for name in longer]
-        row = " + ".join([f"{_WORD_BYTES * (len(table.columns) + 1)}L", *lengths])
         rows = table.coalesce(1) if seems_small(table) else table
-        _payloads[table] = rows.agg(F.expr(f"coalesce(sum({row}), 0)")).collect()[0][0]
+        _payloads[table] = rows.agg(F.sum(row_bytes(table))).collect()[0][0] or 0
     return _payloads[table]
 
 
 def seems_small(table: DataFrame) -> bool:
     """Whether the estimate is small, which is enough for work that can spill to disk."""
-    return estimated_bytes(table) <= _threshold(table)
+    return estimated_bytes(table) <= broadcast_limit(table)
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether the table may be broadcast. Only one that seems small is read to make sure."""
-    return seems_small(table) and payload_bytes(table) <= _threshold(table)
+    return seems_small(table) and payload_bytes(table) <= broadcast_limit(table)
 
 
 def measure_together(tables: Iterable[DataFrame]) -> None:
@@ -54,7 +58,7 @@ def measure_together(tables: Iterable[DataFrame]) -> None:
 
 def is_small_per_task(table: DataFrame) -> bool:
     """Whether each task's part of the table is small, once a shuffle has spread it evenly."""
-    limit = _threshold(table) * shuffle_tasks(table)
+    limit = broadcast_limit(table) * shuffle_tasks(table)
     return estimated_bytes(table) <= limit and payload_bytes(table) <= limit
 
 
@@ -62,7 +66,7 @@ def has_small_inputs(table: DataFrame) -> bool:
     """Whether all the stored tables that this one is computed from are small, taken together."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return sum(sizes) <= _threshold(table)
+    return sum(sizes) <= broadcast_limit(table)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -75,5 +79,6 @@ def shuffle_tasks(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _threshold(table: DataFrame) -> int:
+def broadcast_limit(table: DataFrame) -> int:
+    """The most bytes that count as small in the session; negative if nothing does."""
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

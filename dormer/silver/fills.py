@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from dormer import rules
 from dormer.functions import listing, parsing
 from dormer.functions.text import first_match, lowered, non_empty, recode, uppered
-from dormer.operators.lookup import lookup
+from dormer.operators.lookup import lookup_all
 from dormer.operators.sizing import is_small, measure_together, measured
-from dormer.operators.stacking import union_all
 from dormer.operators.statistics import Kind, Statistic, group_statistics
 from dormer.sources.scratch import materialize
 
@@ -80,17 +79,12 @@ def with_statistics(
     statistics = [statistic for fill in fills for statistic in fill.statistics]
     tables = {by: measured(table) for by, table in group_statistics(population, statistics).items()}
     measure_together(table for by, table in tables.items() if by)
-    if large := [by for by, table in tables.items() if by and not is_small(table)]:
-        served = (fill for fill in fills if any(s.by in large for s in fill.statistics))
-        has_gap = reduce(or_, (F.isnull(fill.given) for fill in served))
-        rows = materialize(rows) if costly_rows else rows
-        with_gaps = rows.where(has_gap)
-        for by in large:
-            with_gaps = lookup(with_gaps, tables.pop(by), by, profile=rows.where(has_gap))
-        rows = union_all([with_gaps, rows.where(~has_gap)])
-    for by, table in tables.items():
-        rows = lookup(rows, table, by)
-    return rows
+    large = [by for by, table in tables.items() if by and not is_small(table)]
+    served = (fill for fill in fills if any(s.by in large for s in fill.statistics))
+    has_gap = reduce(or_, (F.isnull(fill.given) for fill in served), F.lit(False))
+    if large and costly_rows:
+        rows = materialize(rows)
+    return lookup_all(rows, tables, needed=has_gap)
 
 
 def country() -> Fill:

@@ -131,6 +131,23 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Run the query and count the rows that its shuffles move with the column in them."""
+
+    def moved(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return moved(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return moved(step.plan())
+        counts = step.nodeName() == "Exchange" and column in step.schema().fieldNames()
+        own = step.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        inputs = step.children()
+        return own + sum(moved(inputs.apply(index)) for index in range(inputs.size()))
+
+    result.collect()
+    return moved(result._jdf.queryExecution().executedPlan())
+
+
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dormer.operators.components import connected_components
-from dormer.operators.lookup import lookup
+from dormer.operators.lookup import lookup, lookup_all
 from dormer.operators.medians import medians
 from dormer.operators.modes import modes
 from dormer.operators.ordering import number_rows
@@ -36,6 +36,15 @@ def test_lookup_equals_a_plain_join(any_size, skewed, answers, how):
     assert_same_table(lookup(skewed, answers, ["key"], how), skewed.join(answers, "key", how))
 
 
+@pytest.mark.parametrize("limit", ["-1", "1", "1k", "100k", "10m"])
+def test_lookup_all_equals_plain_joins_however_much_is_broadcast(spark, skewed, answers, limit):
+    by_id = answers.toDF("id", "other")
+    expected = skewed.join(answers, "key", "left").join(by_id, "id", "left")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = lookup_all(skewed, {("key",): answers, ("id",): by_id})
+        assert_same_table(joined, expected.select(joined.columns))
+
+
 def test_lookup_spreads_hot_keys_instead_of_broadcasting(spark, as_if_large, skewed, answers):
     joined = lookup(skewed.repartition(32, "id"), answers, ["key"])
     tasks = joined.groupBy(F.spark_partition_id()).count()

@@ -5,13 +5,21 @@ import re
 import pytest
 
 from dormer.catalog import QUERIES, VISUALS
-from dormer.gold.dimensions import LOCATION, build_dimension
+from dormer.gold.build import build_fact
+from dormer.gold.dimensions import DIMENSIONS, LOCATION, build_dimension
 from dormer.gold.star import Star
 from dormer.silver import fills
 from dormer.silver.build import clean
 from dormer.sources.exports import read_bronze, read_silver
 from dormer.sources.scratch import materialize
-from tests.support import bronze_of, executed_plan, settings
+from tests.support import (
+    assert_same_table,
+    bronze_of,
+    executed_plan,
+    settings,
+    shuffled_rows,
+    silver_of,
+)
 
 # The JVM leaves a longer method to its interpreter, which makes a stage several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -90,3 +98,15 @@ def test_a_large_dimension_is_not_numbered_in_one_task(spark, as_if_large, data_
     members = build_dimension(read_silver(spark, data_dir), LOCATION)
     assert len(members.inputFiles()) == 8
     assert "SinglePartition" not in executed_plan(members)
+
+
+def test_only_facts_in_rare_places_are_shuffled_to_a_large_dimension(spark):
+    cities = [*["Graz", "Linz"] * 1500, *(f"Town {number}" for number in range(1000)), None]
+    place = {"country": "Austria", "neighborhood": "center"}
+    silver = materialize(silver_of(spark, ({"city": city, **place} for city in cities)))
+    members = {d: materialize(build_dimension(silver, d)) for d in DIMENSIONS}
+    broadcast_whole = build_fact(silver, members).toArrow()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        fact = build_fact(silver, members)
+        assert 0 < shuffled_rows(fact, "listing_id") <= 1001
+        assert_same_table(fact, broadcast_whole)
