@@ -91,7 +91,7 @@ def changes_since(bronze: DataFrame, since: datetime, year: int) -> DataFrame:
     )
     sent = identified(bronze).where(is_recent).selectExpr("listing_id").distinct()
 
-    # All three have one row per id and are partitioned by it already, so the joins move no rows.
+    # All three have one row per id, so no key is hot, and both joins share one partitioning.
     pairs = later.join(earlier.hint("merge"), "listing_id", "left")
     pairs = pairs.join(sent.selectExpr("*", "true AS sent").hint("merge"), "listing_id", "left")
     status = "CASE WHEN known IS NULL THEN 'new' WHEN sent THEN 'resent' ELSE 'untouched' END"

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from dormer import schemas
 from dormer.functions import listing
 from dormer.functions.parsing import date_format
 from dormer.operators.lookup import lookup
+from dormer.operators.repeats import split_off_singles
 from dormer.operators.series import validity_periods
 from dormer.operators.sizing import has_small_inputs
 from dormer.silver.dedup import identified, latest_versions, versions_per_load
@@ -26,10 +28,14 @@ def clean(
     """One cleaned row per listing, with its age in `year` and its price per square metre.
 
     Duplicates are dropped before anything is filled, so that only the kept rows are parsed and
-    looked up. That is the only shuffle of whole rows while the stand-ins fit a broadcast.
+    looked up. That is the only shuffle of whole rows while the stand-ins fit a broadcast. In a
+    large table, listings that were sent only once stay out of it and are cleaned where they lie.
     """
     fills = every_fill(vote_on_country=country_by_vote)
-    cleaned = _cleaned(latest_versions(bronze), bronze, year, fills, canonical_types)
+    singles, rivals = None, bronze
+    if not has_small_inputs(bronze):
+        singles, rivals = split_off_singles(identified(bronze), "listing_id")
+    cleaned = _cleaned(latest_versions(rivals), bronze, year, fills, canonical_types, singles)
     return cleaned.selectExpr(*schemas.SILVER.names)
 
 
@@ -106,10 +112,17 @@ def upsert(existing: DataFrame, incoming: DataFrame, layer: Layer) -> DataFrame:
 
 
 def _cleaned(
-    kept: DataFrame, bronze: DataFrame, year: int, fills: Sequence[Fill], canonical_types: bool
+    kept: DataFrame,
+    bronze: DataFrame,
+    year: int,
+    fills: Sequence[Fill],
+    canonical_types: bool,
+    singles: DataFrame | None = None,
 ) -> DataFrame:
-    rows, population = (with_groups(t, canonical_types=canonical_types) for t in (kept, bronze))
-    filled = with_statistics(rows, fills, population, costly_rows=True).withColumns(
+    grouped = partial(with_groups, canonical_types=canonical_types)
+    more = None if singles is None else grouped(singles)
+    rows = with_statistics(grouped(kept), fills, grouped(bronze), costly_rows=True, more_rows=more)
+    filled = rows.withColumns(
         {
             "property_type": listing.standard_type("property_type"),
             "city": F.trim("city"),

@@ -17,6 +17,7 @@ from dormer.functions import listing, parsing
 from dormer.functions.text import first_match, lowered, non_empty, recode, uppered
 from dormer.operators.lookup import lookup_all
 from dormer.operators.sizing import is_small, measure_together, measured
+from dormer.operators.stacking import union_all
 from dormer.operators.statistics import Kind, Statistic, group_statistics
 from dormer.sources.scratch import materialize
 
@@ -69,12 +70,18 @@ def with_groups(bronze: DataFrame, *, canonical_types: bool = False) -> DataFram
 
 
 def with_statistics(
-    rows: DataFrame, fills: Sequence[Fill], population: DataFrame, *, costly_rows: bool = False
+    rows: DataFrame,
+    fills: Sequence[Fill],
+    population: DataFrame,
+    *,
+    costly_rows: bool = False,
+    more_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the statistics of `population` that the fills fall back on.
 
     Tables too large to broadcast are joined only to the rows with a gap that they could fill. That
-    reads the rows twice, so `costly_rows` are then stored first.
+    reads the rows twice, so `costly_rows` are then stored first. `more_rows` are treated like the
+    others, except that they are cheap to read and never stored.
     """
     statistics = [statistic for fill in fills for statistic in fill.statistics]
     tables = {by: measured(table) for by, table in group_statistics(population, statistics).items()}
@@ -84,6 +91,8 @@ def with_statistics(
     has_gap = reduce(or_, (F.isnull(fill.given) for fill in served), F.lit(False))
     if large and costly_rows:
         rows = materialize(rows)
+    if more_rows is not None:
+        rows = union_all([more_rows, rows])
     return lookup_all(rows, tables, needed=has_gap)
 
 

@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from dormer.operators import repeats
 from dormer.operators.components import connected_components
 from dormer.operators.lookup import lookup, lookup_all
 from dormer.operators.medians import medians
@@ -67,6 +68,17 @@ def test_a_small_file_with_a_large_payload_is_not_broadcast(spark, skewed):
     assert "ShuffledHashJoin" in joins
 
 
+@pytest.mark.parametrize("most_words, fewest_singles", [(1 << 20, 3800), (1, 0)])
+def test_no_row_of_a_repeated_key_counts_as_single(spark, monkeypatch, most_words, fewest_singles):
+    monkeypatch.setattr(repeats, "_MOST_WORDS", most_words)
+    keys = [*range(-1000, 4000), *range(-1000, 0), None, None]
+    rows = table(spark, "key bigint", ((key,) for key in keys))
+    singles, others = repeats.split_off_singles(rows, "key")
+    assert_same_table(singles.union(others), rows)
+    found = {key for (key,) in rows_of(singles)}
+    assert found <= set(range(4000)) and len(found) >= fewest_singles
+
+
 @pytest.mark.parametrize("long_series", [False, True])
 def test_periods_are_the_runs_of_equal_values(spark, as_if_large, long_series):
     chance = random.Random(3)

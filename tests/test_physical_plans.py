@@ -8,7 +8,7 @@ from dormer.catalog import QUERIES, VISUALS
 from dormer.gold.build import build_fact
 from dormer.gold.dimensions import DIMENSIONS, LOCATION, build_dimension
 from dormer.gold.star import Star
-from dormer.silver import fills
+from dormer.silver import audit, fills
 from dormer.silver.build import clean
 from dormer.sources.exports import read_bronze, read_silver
 from dormer.sources.scratch import materialize
@@ -19,6 +19,7 @@ from tests.support import (
     settings,
     shuffled_rows,
     silver_of,
+    utc,
 )
 
 # The JVM leaves a longer method to its interpreter, which makes a stage several times slower.
@@ -110,3 +111,21 @@ def test_only_facts_in_rare_places_are_shuffled_to_a_large_dimension(spark):
         fact = build_fact(silver, members)
         assert 0 < shuffled_rows(fact, "listing_id") <= 1001
         assert_same_table(fact, broadcast_whole)
+
+
+def test_comparing_large_builds_ranks_and_stores_only_repeated_listings(spark, monkeypatch):
+    recent = {"load_timestamp": utc(2026, 2, 1), "neighborhood": "east", "price": "9000"}
+    rows = [{"city": f"Town {n % 500}", "neighborhood": "west" * (n < 250)} for n in range(2000)]
+    rows += [{"listing_id": n, "city": f"Town {n % 500}", **recent} for n in range(1951, 2051)]
+    bronze = materialize(bronze_of(spark, rows))
+    ranked_whole = audit.changes_since(bronze, utc(2026, 1, 1), 2026).toArrow()
+    stored = []
+
+    def store(rows):
+        stored.append(table := materialize(rows))
+        return table
+
+    monkeypatch.setattr(fills, "materialize", store)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert_same_table(audit.changes_since(bronze, utc(2026, 1, 1), 2026), ranked_whole)
+    assert 50 <= sum(table.count() for table in stored) < 200
