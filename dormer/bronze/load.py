@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dormer import schemas
 from dormer.bronze.numbers import with_typed_numbers
 from dormer.sources.deliveries import Landing
-from dormer.sources.files import absolute
+from dormer.sources.files import absolute, listing_in_bulk
 from dormer.sources.layer import Layer, Release
 from dormer.streaming.sink import merge_stream
 
@@ -34,7 +34,8 @@ def load_folder(landing: Landing, bronze: Layer, load_time: datetime) -> DataFra
     """
     if hidden := landing.hidden_files(bronze.spark):
         raise ValueError(f"rename or remove what begins with _ or a dot: {hidden}")
-    lines = landing.parse(landing.read(bronze.spark))
+    with listing_in_bulk(bronze.spark):
+        lines = landing.parse(landing.read(bronze.spark))
     with bronze.release() as release:
         _append(release, lines, load_time)
     return release.read(DELIVERED_TABLE)
@@ -64,8 +65,9 @@ def load_new_files(
         if every:
             hidden_files()
 
-    lines = landing.stream(bronze.spark, files_per_batch)
-    merge_stream(lines, bronze, "deliveries", append, every=every)
+    with listing_in_bulk(bronze.spark):
+        lines = landing.stream(bronze.spark, files_per_batch)
+        merge_stream(lines, bronze, "deliveries", append, every=every)
     return hidden_files()
 
 

@@ -33,7 +33,8 @@ def decimal_number(text: str, at_least: float = -_LARGEST_DOUBLE) -> Column:
     """A finite decimal number with optional sign and exponent; null if below `at_least`."""
     number = f"try_cast({text} AS double)"
     in_range = f"{number} >= {at_least}D AND {number} <= {_LARGEST_DOUBLE}D"
-    return F.expr(f"IF({text} RLIKE r'{_DECIMAL_NUMBER}' AND {in_range}, {number}, NULL)")
+    # Beside the check of the shape, Spark would cast first and pay an exception for each bad text.
+    return F.expr(f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', IF({in_range}, {number}, NULL), NULL)")
 
 
 def stated_price(text: str, at_least: float = -_LARGEST_DOUBLE) -> Column:

@@ -3,7 +3,8 @@
 import json
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 # By default a file stream ignores a file that is a week older than the newest one it has seen.
 NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS_PER_CORE = 2
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path as that file system names it."""
@@ -31,6 +35,21 @@ def matching_entries(spark: SparkSession, folder: str, pattern: str) -> Any:
     return file_system.globStatus(glob)
 
 
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Within the block, the session lists many files or folders with a few tasks per core.
+
+    By default each path gets a task of its own, which takes far longer to start than to run.
+    """
+    before = spark.conf.get(_LISTING_TASKS)
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    spark.conf.set(_LISTING_TASKS, min(int(before), tasks))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
+
 def write_new(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write rows as Parquet to a folder that must not exist yet.
 

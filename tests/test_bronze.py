@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from dormer import schemas
 from dormer.bronze import load
@@ -187,3 +188,22 @@ def test_unreadable_numbers_are_counted_but_blank_ones_are_not(spark):
     lines = table(spark, schemas.LISTING_FILES, [("a", 1, HEADER, NOON), ("a", 2, line, NOON)])
     numbers = typed_listings(split_lines(lines)).select(*fields, "year_built", "bad_numbers")
     assert rows_of(numbers) == [(7, None, 1.5, None, None, 2)]
+
+
+@pytest.mark.parametrize("loader", [load.load_folder, load.load_new_files])
+def test_many_deliveries_are_listed_without_a_task_for_each(spark, inbox, bronze, loader):
+    files = 4 * spark.sparkContext.defaultParallelism + 40
+    for number in range(files):
+        write_delivery(inbox / f"upload{number}" / "june.csv", [csv_line(listing_id=number)])
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+
+    def next_task_number():
+        task = spark.sparkContext.parallelize([0], 1)
+        return task.map(lambda _: TaskContext.get().taskAttemptId()).collect()[0]
+
+    first = next_task_number()
+    loader(Landing(str(inbox)), bronze, NOON)
+    assert next_task_number() - first < files
+    assert bronze.read(load.DELIVERED_TABLE).count() == files
+    assert spark.conf.get(setting) == before
